@@ -30,7 +30,7 @@ def _multiply_tile(entries: pa.Table, senders: pa.Table) -> pa.Table:
     receivers = entries["dst"].combine_chunks().dictionary_encode()
     columns = pc.index_in(entries["src"], senders["node"].combine_chunks()).to_numpy()
     shape = (len(receivers.dictionary), len(senders))
-    tile = SparseMatrix(receivers.indices.to_numpy(), columns, entries["weight"].to_numpy(), shape)
+    tile = SparseMatrix.of(receivers.indices.to_numpy(), columns, entries["weight"].to_numpy(), shape)
     return pa.table({"node": receivers.dictionary, "vector": to_lists(tile @ to_matrix(senders["vector"]))})
 
 

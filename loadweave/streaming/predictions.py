@@ -37,7 +37,7 @@ class PredictionMetrics(FeedJob):
         def newest(counts: DataFrame) -> DataFrame:
             return with_rates(counts.groupBy(*RUN_SPLIT).agg(*(F.max(cell).alias(cell) for cell in CONFUSION)))
 
-        self.metrics.merge(batch_no, rows, newest)
+        self.metrics.merge(batch_no, with_rates(rows), newest)
 
     def result(self) -> DataFrame:
         return self.metrics.read()
