@@ -27,6 +27,7 @@ class MergeTable:
     def __init__(self, store: Store, name: str, schema: str, partition: Column, *, in_order: bool = False):
         self.store = store.child(name)
         self.schema = schema
+        self.columns = StructType.fromDDL(schema).names
         self.partition = partition.alias(_PART)
         self.in_order = in_order
         has_manifest = self.store.has("manifest")
@@ -55,7 +56,7 @@ class MergeTable:
         """Make ``rows`` the whole content of ``partitions``, unless the change was already applied."""
         if self.has_applied(change):
             return
-        placed = rows.select(*StructType.fromDDL(self.schema).names, self.partition).hint("rebalance", _PART)
+        placed = rows.select(*self.columns, self.partition).hint("rebalance", _PART)
         path = self.store.export("data", placed, "parquet", partition_by=[_PART], compression="zstd")
         folders = {key: folder for key, folder in self.manifest["folders"].items() if int(key) not in partitions}
         for name in files.list_names(self.store.spark, path):
@@ -72,7 +73,7 @@ class MergeTable:
         ``combine`` reduces the new and the stored rows of those partitions to one row per key.
         """
         if not self.has_applied(change):
-            rows = checkpointed(rows)
+            rows = checkpointed(rows.select(self.columns))
             touched = {row[_PART] for row in rows.select(self.partition).distinct().collect()}
             self.replace(change, touched, combine(self.read(touched).unionByName(rows)))
         return set(self.manifest["changes"][str(change)])

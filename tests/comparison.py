@@ -45,3 +45,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
     for name in actual.column_names:
         _assert_same_values(actual[name].combine_chunks(), expected[name].combine_chunks(), name, tolerance)
+
+
+def roc_auc(labels, scores) -> float:
+    """The area under the ROC curve, from the mid-ranks of two pandas series."""
+    n_positive, n_negative = (labels == 1).sum(), (labels == 0).sum()
+    return (scores.rank()[labels == 1].sum() - n_positive * (n_positive + 1) / 2) / (n_positive * n_negative)
