@@ -53,20 +53,3 @@ def array_quantile(values: Column, count: int, fraction: float) -> Column:
         return F.lit(None).cast("double")
     below, above, share = quantile_position(fraction, count)
     return bind(F.sort_array(values), lambda rising: rising[below] + (rising[above] - rising[below]) * share)
-
-
-def fill_gaps(positions: Column, values: Column, filler: Column) -> Column:
-    """Spread ``values`` over their ascending ``positions``, with ``filler`` in those between."""
-
-    def after_gap(places: Column, value: Column, index: Column) -> Column:
-        gap = places[index] - places[F.greatest(index - 1, F.lit(0))] - 1
-        alone = F.array(value)
-        return F.when(gap > 0, F.concat(F.array_repeat(filler, gap), alone)).otherwise(alone)
-
-    return F.flatten(bind(positions, lambda places: F.transform(values, lambda x, index: after_gap(places, x, index))))
-
-
-def trailing_slices(values: Column, count: int, length: int) -> Column:
-    """Every run of ``length`` elements that is followed by another of the ``count`` elements."""
-    starts = F.slice(F.sequence(F.lit(1), F.lit(max(count, 1))), 1, max(count - length, 0))
-    return bind(values, lambda bound: F.transform(starts, lambda start: F.slice(bound, start, length)))

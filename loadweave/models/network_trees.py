@@ -18,10 +18,9 @@ from loadweave.functions.numbers import exceeds
 from loadweave.limits import limit
 from loadweave.models import tree_search
 from loadweave.models.trees import TrainingSet, TreeParams, Trees
-from loadweave.operators.ordering import number_rows
 from loadweave.operators.series import MeterSeries
 from loadweave.operators.splits import N_FOLDS, assign_folds
-from loadweave.operators.staging import checkpointed, side_by_side, small_frame
+from loadweave.operators.staging import checkpointed, side_by_side, small_frame, spread_by
 from loadweave.sources.store import Store
 
 # Probabilities are kept this far from 0 and 1 before their log-odds are taken.
@@ -50,10 +49,10 @@ def _fit_block(hours: DataFrame, width: int, params: TreeParams, trials: int, st
     return checkpointed(trees.score(hours)), small_frame(hours.sparkSession, used, "position bigint, importance double")
 
 
-def _hour_vectors(scaled: MeterSeries, order: DataFrame) -> DataFrame:
-    cells = scaled.with_frame(scaled.frame.join(order, "meter_id")).rows("scaled", keep=["block", "position"])
+def _hour_vectors(placed: MeterSeries) -> DataFrame:
+    cells = placed.rows("scaled", keep=["block", "position"])
     features = F.sort_array(F.collect_list(F.struct("position", "scaled")))["scaled"].alias("features")
-    return cells.repartition("block", "hour_index").groupBy("block", "hour_index").agg(features)
+    return spread_by(cells, "block", "hour_index").groupBy("block", "hour_index").agg(features)
 
 
 def _averaged(scores: Sequence[DataFrame]) -> DataFrame:
@@ -71,14 +70,15 @@ def fit_network_trees(
     With ``trials`` above 0, a search of that many trials replaces ``params``.
     """
     spark = store.spark
-    ranked, n_meters = number_rows(scaled.frame.select("meter_id"), ["meter_id"], "rank")
+    ranked = scaled.with_positions()
+    n_meters = ranked.n_meters
     if not n_meters:
         raise DataError("there are no train hours")
     n_blocks = math.ceil(n_meters / limit(spark, "treeFeatures"))
     width = math.ceil(n_meters / n_blocks)
-    places = {"block": F.col("rank") % n_blocks, "position": F.expr(f"rank div {n_blocks}")}
-    order = ranked.withColumns(places).drop("rank")
-    labelled = scaled.calendar.join(_hour_vectors(scaled, order), labels.drop("load_total_kw"))
+    placed = ranked.with_columns(block=F.col("position") % n_blocks, position=F.expr(f"position div {n_blocks}"))
+    order = placed.frame.select("meter_id", "block", "position")
+    labelled = scaled.calendar.join(_hour_vectors(placed), labels.drop("load_total_kw"))
     hours = Store(spark).write("vectors", labelled, partition_by=["block"])
 
     with store.bundle("tree_model") as parts:

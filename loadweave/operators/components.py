@@ -53,7 +53,7 @@ def _final_leaders(edges: DataFrame) -> DataFrame:
             break
     leaders = edges.groupBy().applyInArrow(_finish_contraction, passes[0].table.schema.toNullable())
     for earlier in reversed(passes):
-        followed = Lookup(leaders, "node").attach(earlier.table, "leader", how="left", prefix="next_")
+        followed = Lookup(leaders, "node").attach(earlier.table, {"leader": "next_"}, how="left")
         leaders = followed.select("node", F.coalesce("next_leader", "leader").alias("leader"))
     return leaders
 

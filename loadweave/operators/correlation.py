@@ -107,11 +107,12 @@ def _scan_groups(grouped: DataFrame, n_tiles: int, reducer: Reducer) -> DataFram
         F.pmod(F.xxhash64("meter_id"), F.col("n_blocks")).alias("block"),
         F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("partner"),
     )
-    tiled = copies.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    # A tile is small to move but costly to compute, so tasks are counted by tiles and not by bytes.
-    n_tasks = max(1, min(n_tiles, 16 * parallelism(spark)))
-    tile_key = ["group", "low", "high"]
-    return tiled.repartition(n_tasks, *tile_key).groupBy(*tile_key).applyInArrow(reduce_tile, reducer.schema)
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    # A tile is small to move but costly to compute, so tiles are dealt out in turn and not by bytes.
+    n_tasks = max(min(n_tiles, 2 * parallelism(spark)), math.isqrt(n_tiles), 1)
+    task = F.pmod(F.col("group") + high * (high + 1) / 2 + low, n_tasks).cast("int")
+    tiles = copies.withColumns({"low": low, "high": high, "task": task}).repartitionById(n_tasks, "task")
+    return tiles.groupBy("group", "low", "high", "task").applyInArrow(reduce_tile, reducer.schema)
 
 
 class Correlations:

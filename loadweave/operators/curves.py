@@ -7,8 +7,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadweave.operators.metrics import decision_metrics
+from loadweave.operators.metrics import CONFUSION, confusion_cells, with_rates
 from loadweave.operators.ordering import SortedGroups
+from loadweave.operators.staging import checkpointed
 
 # Standing in for a class by this many quantiles, each off by at most 1/accuracy in rank, moves the
 # area by at most 1/(2*quantiles) + 1/accuracy. For both classes that is 0.003.
@@ -23,34 +24,39 @@ class ScoreSweep:
     ``tp`` and ``fp`` those at or above it.
     """
 
-    def __init__(self, predictions: DataFrame, keys: Sequence[str], score: str = "y_proba"):
+    def __init__(self, predictions: DataFrame, keys: Sequence[str], score: str = "y_proba", *, reused: bool = False):
+        """If the predictions have ``y_pred``, confusion counts come along at no extra shuffle."""
         self.keys = list(keys)
-        steps = predictions.groupBy(*keys, F.col(score).alias("threshold")).agg(
-            F.count_if(F.col("y_true") == 1).alias("pos"), F.count_if(F.col("y_true") == 0).alias("neg")
+        self.cells = list(CONFUSION) if "y_pred" in predictions.columns else []
+        ties = predictions.groupBy(*keys, F.col(score).alias("threshold")).agg(
+            F.count_if(F.col("y_true") == 1).alias("pos"),
+            F.count_if(F.col("y_true") == 0).alias("neg"),
+            *(count.alias(f"n_{cell}") for cell, count in zip(self.cells, confusion_cells())),
         )
-        ordered = SortedGroups.of(steps, keys, "threshold", descending=True)
-        self.steps = ordered.with_running_sums(tp=F.col("pos"), fp=F.col("neg"), step_no=F.lit(1))
+        sums = {"tp": F.col("pos"), "fp": F.col("neg"), "step_no": F.lit(1)}
+        steps = SortedGroups.of(ties, keys, F.desc("threshold")).running(sums, following=["pos", "neg"])
+        self.steps = checkpointed(steps) if reused else steps
 
     def areas(self) -> DataFrame:
         """``n_pos``, ``n_neg``, ``roc_auc`` (null with one class) and ``pr_auc`` (null without positives)."""
         tp, fp, pos, neg = map(F.col, ("tp", "fp", "pos", "neg"))
         previous_precision = F.coalesce(F.try_divide(tp - pos, tp - pos + fp - neg), F.lit(1.0))
         n_pos, n_neg = F.sum(pos), F.sum(neg)
-        return self.steps.rows.groupBy(*self.keys).agg(
+        return self.steps.groupBy(*self.keys).agg(
             n_pos.alias("n_pos"),
             n_neg.alias("n_neg"),
             F.try_divide(F.sum(neg * (tp - pos / 2)), n_pos.cast("double") * n_neg).alias("roc_auc"),
             F.try_divide(F.sum(pos * (tp / (tp + fp) + previous_precision) / 2), n_pos).alias("pr_auc"),
+            *(F.sum(f"n_{cell}").alias(cell) for cell in self.cells),
         )
 
     def roc_points(self) -> DataFrame:
         """The ROC curves of groups with both classes, without points inside a run of equal steps."""
-        rise = F.struct("pos", "neg")
-        bends = (F.col("step_no") == 1) | ~F.col("next_rise").eqNullSafe(rise)
+        repeats = F.col("next_pos").eqNullSafe(F.col("pos")) & F.col("next_neg").eqNullSafe(F.col("neg"))
         both_classes = (F.col("tp_total") > 0) & (F.col("fp_total") > 0)
-        kept = self.steps.with_next("next_rise", rise).where(bends & both_classes)
+        kept = checkpointed(self.steps.where(both_classes & ((F.col("step_no") == 1) | ~repeats)))
         return self._from_origin(
-            kept.with_running_sums(point_no=F.lit(1)).rows,
+            SortedGroups(kept, self.keys).running({"point_no": F.lit(1)}),
             F.col("point_no"),
             fp=(0, F.col("fp")),
             tp=(0, F.col("tp")),
@@ -61,7 +67,7 @@ class ScoreSweep:
     def precision_recall_points(self) -> DataFrame:
         """The precision-recall curves of groups with a positive, one point per threshold."""
         return self._from_origin(
-            self.steps.rows.where(F.col("tp_total") > 0),
+            self.steps.where(F.col("tp_total") > 0),
             F.col("step_no"),
             precision=(1.0, F.col("tp") / (F.col("tp") + F.col("fp"))),
             recall=(0.0, F.try_divide("tp", "tp_total")),
@@ -78,8 +84,8 @@ class ScoreSweep:
 
 
 def all_metrics(predictions: DataFrame, keys: Sequence[str], score: str = "y_proba") -> DataFrame:
-    """``decision_metrics`` together with the areas under both curves."""
-    return decision_metrics(predictions, keys).join(ScoreSweep(predictions, keys, score).areas(), list(keys))
+    """Confusion counts, the metrics that follow from them, and the areas under both curves."""
+    return with_rates(ScoreSweep(predictions, keys, score).areas())
 
 
 def _share_of_pairs_won(positives: pd.Series, negatives: pd.Series) -> pd.Series:

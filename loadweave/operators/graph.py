@@ -28,7 +28,7 @@ def both_directions(edges: DataFrame) -> DataFrame:
 
 def attach_to_ends(edges: DataFrame, per_node: Lookup, how: str = "inner") -> DataFrame:
     """Add the columns of a node table for both ends, as ``src_<name>`` and ``dst_<name>``."""
-    return per_node.attach(per_node.attach(edges, "src", how=how, prefix="src_"), "dst", how=how, prefix="dst_")
+    return per_node.attach(edges, {"src": "src_", "dst": "dst_"}, how=how)
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadweave.errors import DataError
 from loadweave.functions.numbers import reproducible_sum
 from loadweave.operators.calendar import WINDOW_HOURS
-from loadweave.operators.graph import Graph, attach_to_ends, distinct_edges
+from loadweave.operators.graph import Graph, attach_to_ends, distinct_edges, ordered_ends
 from loadweave.operators.joins import Lookup
 from loadweave.operators.propagation import Propagator
 from loadweave.operators.series import MeterSeries
@@ -16,10 +16,17 @@ from loadweave.operators.staging import checkpointed
 from loadweave.operators.windows import scaled_windows
 
 
-def indexed_edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The distinct edges between ``nodes`` (``meter_id``, ``node_index``), by id and by index."""
-    positions = Lookup(nodes.select("meter_id", F.col("node_index").alias("index")), "meter_id")
-    return attach_to_ends(distinct_edges(links), positions)
+def node_positions(nodes: DataFrame) -> Lookup:
+    """The ``index`` of each of the stored ``nodes`` (``meter_id``, ``node_index``)."""
+    return Lookup(nodes.select("meter_id", F.col("node_index").alias("index")), "meter_id", stored=True)
+
+
+def indexed_edges(links: DataFrame, positions: Lookup) -> DataFrame:
+    """The distinct edges between the nodes, by id and by index."""
+    if not positions.is_small:
+        return attach_to_ends(distinct_edges(links), positions)
+    # Links between other meters are dropped during the scan, before anything is shuffled.
+    return attach_to_ends(links.where(F.col("src") != F.col("dst")).select(*ordered_ends()), positions).distinct()
 
 
 @dataclass(frozen=True)
@@ -31,12 +38,13 @@ class NodeSeries:
     n_edges: int
 
     @classmethod
-    def of(cls, series: MeterSeries, nodes: DataFrame, n_nodes: int, links: DataFrame) -> "NodeSeries":
-        """Restrict series and links to ``nodes`` (``meter_id``, ``node_index``)."""
-        edges = checkpointed(indexed_edges(links, nodes).select("src_index", "dst_index").toDF("src", "dst"))
-        indices = nodes.select("meter_id", F.col("node_index").alias("node"))
-        members = MeterSeries(series.frame.join(indices, "meter_id"), series.calendar, n_nodes)
-        return cls(members, Graph(indices.select("node"), edges), edges.count())
+    def of(cls, series: MeterSeries, nodes: DataFrame, links: DataFrame) -> "NodeSeries":
+        """Restrict series and links to the stored ``nodes`` (``meter_id``, ``node_index``)."""
+        positions = node_positions(nodes)
+        edges = checkpointed(indexed_edges(links, positions).select("src_index", "dst_index").toDF("src", "dst"))
+        frame = positions.attach(series.frame).withColumnRenamed("index", "node")
+        graph = Graph(positions.table.select(F.col("index").alias("node")), edges)
+        return cls(MeterSeries(frame, series.calendar, positions.n_rows), graph, edges.count())
 
     @property
     def n_nodes(self) -> int:
@@ -52,7 +60,7 @@ class NodeSeries:
 
     def sample_rows(self) -> DataFrame:
         """One row per target hour and node with the node's window ``x`` and its ``degree``."""
-        with_degrees = self.series.with_frame(self.series.frame.join(self.graph.degrees(), "node"))
+        with_degrees = self.series.joined_with(checkpointed(self.graph.degrees()), "node")
         return scaled_windows(with_degrees, ["node", "meter_id", "degree"])
 
     def propagated(self, n_hops: int) -> MeterSeries:
@@ -76,7 +84,7 @@ class NodeSeries:
         for _ in range(n_hops):
             reach = propagator.apply(reach)
         weights = checkpointed(reach.select("node", F.col("vector")[0].alias("weight")))
-        terms = self.series.with_frame(self.series.frame.join(weights, "node")).rows("scaled", keep=["weight"])
+        terms = self.series.joined_with(weights, "node").rows("scaled", keep=["weight"])
         hour = F.col("hour_index")
         means = terms.groupBy(hour).agg((reproducible_sum(terms.scaled * terms.weight) / self.n_nodes).alias("mean"))
         uses = means.withColumn("target", F.explode(F.sequence(hour + 1, hour + WINDOW_HOURS)))
@@ -87,7 +95,7 @@ class NodeSeries:
 
 def sample_defects(samples: DataFrame, n_nodes: int) -> DataFrame:
     """The target hours that lack a node, a value of a window or a single label."""
-    full_window = F.size(F.array_compact("x")) == WINDOW_HOURS
+    full_window = F.size("x") == WINDOW_HOURS
     sound = (F.count("*") == n_nodes) & (F.count_if(full_window) == n_nodes) & (F.count("label") == n_nodes)
     findings = samples.groupBy("target_ts").agg((sound & (F.min("label") == F.max("label"))).alias("sound"))
     return findings.where(~F.col("sound")).drop("sound")

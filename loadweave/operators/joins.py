@@ -12,7 +12,10 @@ from loadweave.operators.staging import checkpointed
 
 # Keys beyond the most frequent ones hold under a thousandth of the rows each and need no salt.
 _SALTED_KEYS = 1024
-_MOST_SALTS = 4096
+_SAMPLED_PER_TASK = 100
+# Salts land in partitions by hash, so it takes several per task to fill them evenly.
+_SALTS_PER_TASK = 16
+_MOST_SALTS = 16_384
 _SALT = "_salt"
 
 
@@ -27,35 +30,46 @@ def _bytes_of(value: Column, data_type: DataType) -> Column:
 
 
 class Lookup:
-    """A table with one row per key, computed once and measured.
+    """A table with one row per key, computed once (unless it is ``stored`` already) and measured.
 
     It is broadcast if its measured size allows. Otherwise both sides are shuffled, and the rows of
     a hot key (a hub, a giant component, a huge file) are dealt over many tasks.
     """
 
-    def __init__(self, table: DataFrame, key: str):
-        self.table = checkpointed(table)
+    def __init__(self, table: DataFrame, key: str, *, stored: bool = False):
+        self.table = table if stored else checkpointed(table)
         self.key = key
         row_bytes = add_all(_bytes_of(F.col(field.name), field.dataType) for field in table.schema)
         self.n_rows, n_bytes = self.table.agg(F.count("*"), F.sum(row_bytes)).first()
         self.is_small = (n_bytes or 0) <= limit(table.sparkSession, "broadcastBytes")
 
-    def attach(self, rows: DataFrame, on: str | None = None, *, how: str = "inner", prefix: str = "") -> DataFrame:
-        """Add the table's other columns, renamed with ``prefix``, by an inner or left join."""
-        on = on or self.key
-        table = self.table.toDF(*(on if name == self.key else prefix + name for name in self.table.columns))
-        if self.is_small:
-            return rows.join(F.broadcast(table), on, how)
-        return _salted_join(rows, table, on, how)
+    def attach(self, rows: DataFrame, prefixes: dict[str, str] | None = None, *, how: str = "inner") -> DataFrame:
+        """Add the table's other columns by an inner or left join.
 
+        ``prefixes`` names the columns of the rows to look up, each with a prefix for the columns it
+        adds. By default that is the column named like the key, without a prefix.
+        """
+        prefixes = prefixes or {self.key: ""}
+        hot = {} if self.is_small else _hot_keys(rows.select(F.explode(F.array(*prefixes))))
+        for on, prefix in prefixes.items():
+            table = self.table.toDF(*(on if name == self.key else prefix + name for name in self.table.columns))
+            rows = rows.join(F.broadcast(table), on, how) if self.is_small else _salted_join(rows, table, on, how, hot)
+        return rows
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: str, how: str) -> DataFrame:
-    task_rows = limit(rows.sparkSession, "taskRows")
-    usage = rows.groupBy(on).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > task_rows)
-    hot = dict(usage.orderBy(F.desc("n_rows")).take(_SALTED_KEYS))
+
+def _hot_keys(keys: DataFrame) -> dict:
+    """The keys with more rows than a task should get, each with the tasks it needs, by a sample."""
+    task_rows = max(limit(keys.sparkSession, "taskRows"), 1)
+    per_task = min(task_rows, _SAMPLED_PER_TASK)
+    seen = keys.toDF("key").sample(per_task / task_rows, seed=0).groupBy("key").count()
+    hottest = seen.where(F.col("count") > per_task).orderBy(F.desc("count")).take(_SALTED_KEYS)
+    return {key: math.ceil(count / per_task) for key, count in hottest}
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, on: str, how: str, hot: dict) -> DataFrame:
     if not hot:
         return rows.join(table.hint("merge"), on, how)
-    n_salts = min(math.ceil(max(hot.values()) / task_rows), _MOST_SALTS)
+    n_salts = min(max(hot.values()) * _SALTS_PER_TASK, _MOST_SALTS)
     is_hot = F.col(on).isNull() | F.col(on).isin([key for key in hot if key is not None])
     dealt = rows.withColumn(_SALT, F.when(is_hot, F.pmod(F.hash(*rows.columns), n_salts)).otherwise(0))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0))))

@@ -108,7 +108,7 @@ def cross_entropy(logits: DataFrame, batch_size: int) -> DataFrame:
         class_weight(n_normal, n_congested).alias("weight_normal"),
         class_weight(n_congested, n_normal).alias("weight_congestion"),
     )
-    rows = ordered.with_running_sums(row_no=F.lit(1)).rows
+    rows = ordered.running({"row_no": F.lit(1)})
     batches = rows.groupBy(*RUN_SPLIT, F.expr(f"(row_no - 1) div {int(batch_size)}")).agg(*class_loss_sums())
     weights = [F.col("weight_normal"), F.col("weight_congestion")]
     splits = (
@@ -139,8 +139,8 @@ def diagnostics(predictions: DataFrame, n_first: int) -> DataFrame:
         F.count_if(~usable).alias("n_unusable"),
     )
     # Spark applies a limit on a row number within each task before the shuffle.
-    rank = F.row_number().over(Window.partitionBy(*RUN_SPLIT).orderBy("sample_index"))
-    leading = predictions.where(usable).withColumn("rank", rank).where(F.col("rank") <= n_first)
+    rank = F.row_number().over(Window.partitionBy(*RUN_SPLIT).orderBy(~usable, "sample_index"))
+    leading = predictions.withColumn("rank", rank).where((F.col("rank") <= n_first) & usable)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "y_proba", "y_true")))
     return counts.join(leading.groupBy(*RUN_SPLIT).agg(in_order.alias("first")), list(RUN_SPLIT), "left").select(
         *counts.columns,

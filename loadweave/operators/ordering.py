@@ -5,18 +5,22 @@ the order instead. Each range is handled on its own and corrected by the totals
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadweave.functions.arrays import long_array
 from loadweave.functions.numbers import quantile_position
+from loadweave.limits import limit
 from loadweave.operators.staging import checkpointed
 
+_SERIAL = "_serial"
 _RANGE = "_range"
+# Ranges land in partitions by hash, so it takes several per task to fill them evenly.
+_RANGES_PER_TASK = 64
 
 # monotonically_increasing_id() is the partition number followed by this many bits of row number.
 _ROW_BITS = 33
@@ -41,52 +45,42 @@ def number_rows(frame: DataFrame, order: Sequence[str | Column], name: str) -> N
 
 @dataclass(frozen=True)
 class SortedGroups:
-    """Groups of any size, each ordered by a column whose values are distinct within the group."""
+    """Rows sorted within groups of any size, and cut into short ranges of consecutive rows."""
 
     rows: DataFrame
-    keys: tuple[str, ...]
-    order: str
-    descending: bool
+    keys: Sequence[str]
 
     @classmethod
-    def of(cls, frame: DataFrame, keys: Sequence[str], order: str, *, descending: bool = False) -> "SortedGroups":
-        """Cut the rows into even ranges; a large group spans many of them."""
-        ranges = frame.repartitionByRange(*keys, F.desc(order) if descending else F.asc(order))
-        return cls(checkpointed(ranges.withColumn(_RANGE, F.spark_partition_id())), tuple(keys), order, descending)
-
-    def _rows_of_range(self) -> WindowSpec:
-        order = F.desc(self.order) if self.descending else F.asc(self.order)
-        return Window.partitionBy(*self.keys, _RANGE).orderBy(order)
-
-    def _ranges_of_group(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(_RANGE)
-
-    def where(self, condition: Column) -> "SortedGroups":
-        """Keep the rows that meet the condition."""
-        return replace(self, rows=self.rows.where(condition))
-
-    def with_running_sums(self, **terms: Column) -> "SortedGroups":
-        """Add ``<name>``, the sum of a term up to and including the row, and ``<name>_total``."""
-        earlier = self._ranges_of_group().rowsBetween(Window.unboundedPreceding, -1)
-        whole = self._ranges_of_group().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        so_far = self._rows_of_range().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        subtotals = self.rows.groupBy(*self.keys, _RANGE).agg(*(F.sum(terms[name]).alias(name) for name in terms))
+    def of(cls, frame: DataFrame, keys: Sequence[str], order: str | Column) -> "SortedGroups":
+        """Sort by an ``order`` that leaves no ties within a group."""
+        range_rows = max(2, limit(frame.sparkSession, "taskRows") // _RANGES_PER_TASK)
+        rows = checkpointed(frame.orderBy(*keys, order).withColumn(_SERIAL, F.monotonically_increasing_id()))
+        return cls(rows.withColumn(_RANGE, F.expr(f"{_SERIAL} div {range_rows}")), keys)
+
+    def running(self, sums: dict[str, Column], following: Sequence[str] = ()) -> DataFrame:
+        """The rows with, for each term of ``sums``, its sum up to and including the row and in all.
+
+        Those are named ``<name>`` and ``<name>_total``. For each non-null column in ``following``,
+        ``next_<name>`` is its value in the group's next row.
+        """
+        place = [_RANGE, *self.keys]
+        ranges = Window.partitionBy(*self.keys).orderBy(_RANGE)
+        all_ranges = ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        subtotals = self.rows.groupBy(place).agg(
+            *(F.sum(term).alias(name) for name, term in sums.items()),
+            *(F.min_by(name, _SERIAL).alias(name) for name in following),
+        )
         carried = subtotals.select(
-            *self.keys,
-            _RANGE,
-            *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in terms),
-            *(F.sum(name).over(whole).alias(f"{name}_total") for name in terms),
+            *place,
+            *((F.sum(name).over(ranges) - F.col(name)).alias(name) for name in sums),
+            *(F.sum(name).over(all_ranges).alias(f"{name}_total") for name in sums),
+            *(F.lead(name).over(ranges).alias(f"next_{name}") for name in following),
         )
-        running = {name: F.col(name) + F.sum(term).over(so_far) for name, term in terms.items()}
-        return replace(self, rows=self.rows.join(carried, [*self.keys, _RANGE]).withColumns(running))
-
-    def with_next(self, name: str, value: Column) -> "SortedGroups":
-        """Add the next row's non-null ``value``; null in the last row of a group."""
-        first = (F.max_by if self.descending else F.min_by)(value, self.order)
-        heads = self.rows.groupBy(*self.keys, _RANGE).agg(first.alias(name))
-        carried = heads.withColumn(name, F.lead(name).over(self._ranges_of_group()))
-        following = F.coalesce(F.lead(value).over(self._rows_of_range()), name)
-        return replace(self, rows=self.rows.join(carried, [*self.keys, _RANGE]).withColumn(name, following))
+        in_range = Window.partitionBy(*place).orderBy(_SERIAL)
+        so_far = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        columns = {name: F.col(name) + F.sum(term).over(so_far) for name, term in sums.items()}
+        columns |= {f"next_{name}": F.coalesce(F.lead(name).over(in_range), f"next_{name}") for name in following}
+        return self.rows.join(carried.hint("merge"), place).withColumns(columns)
 
 
 def exact_quantiles(counts: DataFrame, fractions: Sequence[float], *, interpolate: bool = True) -> list[float | None]:
@@ -95,7 +89,7 @@ def exact_quantiles(counts: DataFrame, fractions: Sequence[float], *, interpolat
     Without interpolation, a quantile is the lowest value with that share at or below it.
     """
     distinct = counts.groupBy("value").agg(F.sum("n").alias("n")).withColumn("group", F.lit(0))
-    ranked = SortedGroups.of(distinct, ["group"], "value").with_running_sums(seen=F.col("n")).rows
+    ranked = SortedGroups.of(distinct, ["group"], "value").running({"seen": F.col("n")})
 
     def holds(fraction: Column) -> Column:
         position = fraction * (F.col("seen_total") - 1)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadweave.functions.arrays import array_mean, array_stddev, array_sum, varies
 from loadweave.functions.numbers import finite_or_null, is_finite
-from loadweave.functions.times import hour_number
+from loadweave.functions.times import day_number, hour_number
 from loadweave.operators.hourly import is_late
 from loadweave.operators.series import MeterSeries
 from loadweave.operators.staging import checkpointed
@@ -17,7 +17,8 @@ _SKETCH_ACCURACY = 1000
 def reading_gaps(readings: DataFrame) -> DataFrame:
     """Count each meter's missing, repeated and late readings, and the hours without any.
 
-    Counting goes from instants to hours to meters, so no step holds all rows of a busy meter.
+    Counting goes from instants to days to meters, so no step holds all rows of a busy meter. A
+    day's filled hours are the bits of one integer.
     """
     counts = ("n_rows", "n_no_time", "n_missing_kw", "n_late", "n_repeats")
     sums = [F.sum(name).alias(name) for name in counts]
@@ -32,12 +33,16 @@ def reading_gaps(readings: DataFrame) -> DataFrame:
         .withColumn("n_no_time", F.when(F.col("ts").isNull(), F.col("n_rows")).otherwise(0))
         .withColumn("n_repeats", F.when(F.col("ts").isNull(), 0).otherwise(F.col("n_rows") - 1))
     )
-    hours = instants.groupBy("meter_id", hour_number(F.col("ts")).alias("hour")).agg(*sums)
-    meters = checkpointed(
-        hours.groupBy("meter_id").agg(
-            *sums, F.count("hour").alias("n_filled"), F.min("hour").alias("first"), F.max("hour").alias("last")
-        )
+    hour = hour_number(F.col("ts"))
+    days = instants.groupBy("meter_id", day_number(F.col("ts"))).agg(
+        *sums,
+        F.bit_count(F.bit_or(F.expr("shiftleft(1, hour(ts))"))).alias("n_filled"),
+        F.min(hour).alias("first"),
+        F.max(hour).alias("last"),
     )
+    n_filled = F.coalesce(F.sum("n_filled"), F.lit(0)).alias("n_filled")
+    span = F.min("first").alias("first"), F.max("last").alias("last")
+    meters = checkpointed(days.groupBy("meter_id").agg(*sums, n_filled, *span))
     n_hours = meters.agg(F.coalesce(F.max("last") - F.min("first") + 1, F.lit(0))).scalar()
     return meters.select("meter_id", *counts, (n_hours - F.col("n_filled")).alias("n_empty_hours"))
 

@@ -46,7 +46,7 @@ def scaled_loads() -> Column:
 
 def with_scaled_loads(series: MeterSeries, scaler: DataFrame | None = None) -> MeterSeries:
     """Add the array ``scaled``, by a stored scaler or else by one fitted on the calibration hours."""
-    fitted = with_fitted_scaler(series) if scaler is None else series.with_frame(series.frame.join(scaler, "meter_id"))
+    fitted = with_fitted_scaler(series) if scaler is None else series.joined_with(scaler)
     return fitted.with_columns(scaled=scaled_loads())
 
 

@@ -10,9 +10,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadweave.functions.arrays import fill_gaps
+from loadweave.functions.arrays import bind
 from loadweave.operators.calendar import Calendar
-from loadweave.operators.staging import staged
+from loadweave.operators.joins import Lookup
+from loadweave.operators.ordering import number_rows
+from loadweave.operators.staging import spread_by, staged
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,15 @@ class MeterSeries:
         """Add arrays or per-meter values."""
         return self.with_frame(self.frame.withColumns(columns))
 
+    def joined_with(self, table: DataFrame, key: str = "meter_id") -> "MeterSeries":
+        """Keep the meters of a stored table that has one row per key, and add its columns."""
+        return self.with_frame(Lookup(table, key, stored=True).attach(self.frame))
+
+    def with_positions(self) -> "MeterSeries":
+        """Add each meter's ``position`` from 0 in the order of the ids."""
+        positions, n_meters = number_rows(self.frame.select("meter_id"), ["meter_id"], "position")
+        return replace(self.joined_with(positions), n_meters=n_meters)
+
     def calibration_loads(self) -> Column:
         """The part of ``load_kw`` that may be used for fitting."""
         return F.slice("load_kw", 1, self.calendar.n_calibration)
@@ -58,14 +69,27 @@ def gather_spans(rows: DataFrame, fillers: dict[str, float | None]) -> DataFrame
 
     The rows are already one per meter and hour, so no meter has more of them than there are hours.
     """
-    entries = F.sort_array(F.collect_list(F.struct("hour", *fillers))).alias("entries")
-    gathered = rows.repartition("meter_id").groupBy("meter_id").agg(entries)
-    columns = gathered.select("meter_id", *(F.col("entries")[name].alias(name) for name in ("hour", *fillers)))
-    return columns.select(
+    in_order = F.sort_array(F.collect_list(F.struct("hour", *fillers)))
+    gathered = spread_by(rows, "meter_id").groupBy("meter_id").agg(in_order.alias("entries"))
+    entries = F.col("entries")
+
+    def gap_before(index: Column) -> Column:
+        return F.get(entries, index)["hour"] - entries[index - 1]["hour"] - 1
+
+    def filled(name: str, filler: Column) -> Column:
+        def run_and_gap(ends: Column, end: Column, number: Column) -> Column:
+            start = F.coalesce(F.get(ends, number - 1), F.lit(0))
+            gap = F.array_repeat(filler, F.coalesce(gap_before(end), F.lit(0)))
+            return F.concat(F.slice(entries, start + 1, end - start)[name], gap)
+
+        return bind(F.col("ends"), lambda ends: F.flatten(F.transform(ends, lambda end, n: run_and_gap(ends, end, n))))
+
+    run_ends = F.filter(F.sequence(F.lit(1), F.size(entries)), lambda index: ~gap_before(index).eqNullSafe(0))
+    return gathered.withColumn("ends", run_ends).select(
         "meter_id",
-        F.element_at("hour", 1).alias("first_hour"),
-        F.element_at("hour", -1).alias("last_hour"),
-        *(fill_gaps(F.col("hour"), F.col(name), F.lit(filler)).alias(name) for name, filler in fillers.items()),
+        F.element_at(entries, 1)["hour"].alias("first_hour"),
+        F.element_at(entries, -1)["hour"].alias("last_hour"),
+        *(filled(name, F.lit(filler)).alias(name) for name, filler in fillers.items()),
     )
 
 

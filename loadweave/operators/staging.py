@@ -17,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Staged rows hold long arrays; short row groups keep a reader's column batches small.
 _ROW_GROUP_BYTES = 16 * 2**20
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 _MOST_THREADS = 16
 
 
@@ -53,10 +54,25 @@ def staged(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def _estimated_bytes(frame: DataFrame) -> int:
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that is too small to split but costly to parse."""
     cores = parallelism(scan.sparkSession)
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if _estimated_bytes(scan) < cores * _SMALLEST_SPLIT_BYTES else scan
+
+
+def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
+    """Partition by keys into at least one task per core.
+
+    Adaptive execution merges partitions by their bytes, which leaves cores idle where few bytes
+    stand for much work, as with series that are about to be cut into windows.
+    """
+    spark = frame.sparkSession
+    by_size = min(_estimated_bytes(frame) // _SMALLEST_SPLIT_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartition(max(parallelism(spark), by_size), *keys)
 
 
 def side_by_side(spark: SparkSession, tasks: Sequence[Callable]) -> list:

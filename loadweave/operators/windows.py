@@ -5,16 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadweave.functions.arrays import bind, trailing_slices
-from loadweave.functions.numbers import add_all, exceeds
+from loadweave.functions.arrays import array_mean, array_stddev, bind, long_array
+from loadweave.functions.numbers import exceeds
 from loadweave.operators.calendar import WINDOW_HOURS
 from loadweave.operators.labels import CONGESTION_QUANTILE, with_own_thresholds
-from loadweave.operators.ordering import number_rows
 from loadweave.operators.series import MeterSeries
-from loadweave.operators.staging import checkpointed
+from loadweave.operators.staging import checkpointed, spread_by
 
 LAG_COLUMNS = ("lag_1", "lag_2", "lag_24", "mean_24", "std_24", "min_24", "max_24")
 
+# A series is first cut into pieces with this many targets, so that no row carries the whole of it.
+_PIECE_TARGETS = 48
+
 
 def window_rows(series: MeterSeries, values: Column, keep: Sequence[str] = ("meter_id",)) -> DataFrame:
     """One row per series and hour that has a full window before it.
@@ -24,13 +26,20 @@ def window_rows(series: MeterSeries, values: Column, keep: Sequence[str] = ("met
     """
     calendar = series.calendar
 
-    def samples(bound: Column) -> Column:
-        windows = trailing_slices(bound, calendar.n_hours, WINDOW_HOURS)
-        return F.arrays_zip(windows.alias("x"), F.slice(bound, WINDOW_HOURS + 1, calendar.n_hours).alias("y"))
-
-    rows = series.frame.select(*keep, F.posexplode(bind(values, samples)).alias("start", "sample"))
-    index = F.col("start") + WINDOW_HOURS
-    return rows.select(*keep, index.alias("hour_index"), calendar.time_of(index).alias("target_ts"), "sample.*")
+    def pieces(bound: Column) -> Column:
+        starts = long_array(range(0, calendar.n_hours - WINDOW_HOURS, _PIECE_TARGETS)).cast("array<int>")
+        return F.transform(starts, lambda start: F.slice(bound, start + 1, WINDOW_HOURS + _PIECE_TARGETS))
+
+    cut = series.frame.select(*keep, F.posexplode(bind(values, pieces)).alias("piece_no", "piece"))
+    place = F.col("place")
+    index = F.col("piece_no") * _PIECE_TARGETS + place
+    return cut.withColumn("place", F.explode(F.sequence(F.lit(WINDOW_HOURS), F.size("piece") - 1))).select(
+        *keep,
+        index.alias("hour_index"),
+        calendar.time_of(index).alias("target_ts"),
+        F.slice("piece", place - WINDOW_HOURS + 1, WINDOW_HOURS).alias("x"),
+        F.col("piece")[place].alias("y"),
+    )
 
 
 def scaled_windows(series: MeterSeries, keep: Sequence[str] = ("meter_id",)) -> DataFrame:
@@ -41,23 +50,18 @@ def scaled_windows(series: MeterSeries, keep: Sequence[str] = ("meter_id",)) ->
 def lag_rows(series: MeterSeries, quantile: float = CONGESTION_QUANTILE) -> DataFrame:
     """Lags and rolling statistics of unscaled loads, labelled by the meter's own threshold."""
     windows = window_rows(with_own_thresholds(series, quantile), F.col("load_kw"), ["meter_id", "threshold_kw"])
-    # Sums are spelled out element by element because lambdas would leave generated code.
-    past = [F.col("x")[position] for position in range(WINDOW_HOURS)]
-    centre = F.col("mean_24")
-    variance = add_all((load - centre) * (load - centre) for load in past) / (WINDOW_HOURS - 1)
-    features = windows.withColumns(
-        {
-            "lag_1": past[-1],
-            "lag_2": past[-2],
-            "lag_24": past[-24],
-            "mean_24": add_all(past) / WINDOW_HOURS,
-            "min_24": F.array_min("x"),
-            "max_24": F.array_max("x"),
-            "label": exceeds(F.col("y"), F.col("threshold_kw")),
-        }
-    )
-    spread = F.when(F.col("min_24") < F.col("max_24"), F.sqrt(variance)).otherwise(0.0)
-    return features.withColumn("std_24", spread).drop("x", "y")
+    past = F.col("x")
+    features = {
+        "lag_1": F.element_at(past, -1),
+        "lag_2": F.element_at(past, -2),
+        "lag_24": F.element_at(past, -24),
+        "mean_24": array_mean(past),
+        "std_24": array_stddev(past),
+        "min_24": F.array_min(past),
+        "max_24": F.array_max(past),
+        "label": exceeds(F.col("y"), F.col("threshold_kw")),
+    }
+    return windows.withColumns(features).drop("x", "y")
 
 
 def flat_window_lines(series: MeterSeries, block_size: int) -> DataFrame:
@@ -81,10 +85,9 @@ def text_blocks(series: MeterSeries, texts: Column, block_size: int) -> DataFram
 
     One row per ``block_no``, with ``meter_ids``, ``n_meters`` and the per-hour array ``cells``.
     """
-    positions = number_rows(series.frame.select("meter_id"), ["meter_id"], "position").rows
-    members = series.frame.join(positions, "meter_id").withColumn("block_no", F.expr(f"position div {int(block_size)}"))
+    members = series.with_positions().frame.withColumn("block_no", F.expr(f"position div {int(block_size)}"))
     gathered = F.sort_array(F.collect_list(F.struct("meter_id", texts.alias("texts")))).alias("members")
-    blocks = members.repartition("block_no").groupBy("block_no").agg(gathered)
+    blocks = spread_by(members, "block_no").groupBy("block_no").agg(gathered)
 
     def cells_of(_: Column, hour: Column) -> Column:
         return F.array_join(F.transform("members", lambda member: member["texts"][hour]), ",")

@@ -9,6 +9,7 @@ from loadweave.functions.numbers import finite_or_null
 from loadweave.functions.times import day_number, day_of_hour
 from loadweave.operators import hourly
 from loadweave.operators.series import MeterSeries
+from loadweave.operators.staging import checkpointed
 from loadweave.sources.merge_table import MergeTable
 from loadweave.sources.store import Store
 from loadweave.sources.tables import SCHEMAS, read_table
@@ -33,7 +34,9 @@ class HourlyTable:
 
     def merge(self, delivery: int, readings: DataFrame) -> None:
         """Add a delivery, unless one with this number was already added."""
-        sums = hourly.hourly_sums(readings).withColumn("last_delivery", F.lit(delivery))
+        if self.table.has_applied(delivery):
+            return
+        sums = checkpointed(hourly.hourly_sums(readings)).withColumn("last_delivery", F.lit(delivery))
         latest = F.max("last_delivery").alias("last_delivery")
         self.table.merge(delivery, sums, lambda rows: hourly.merge_sums(rows, latest))
 

@@ -8,7 +8,7 @@ from loadweave.functions.scores import has_finite_logits, log_odds, softmax_colu
 from loadweave.operators import curves, metrics
 from loadweave.operators.curves import ScoreSweep
 from loadweave.operators.metrics import HEADLINE_METRICS, RUN_SPLIT, SAMPLE_KEY, has_decision, has_probability
-from loadweave.operators.staging import checkpointed
+from loadweave.operators.staging import checkpointed, side_by_side, spread
 from loadweave.sources import run_logs
 from loadweave.sources.store import Store
 from loadweave.sources.tables import read_optional_table, read_table
@@ -17,8 +17,12 @@ HISTOGRAM_BINS = 39
 DASHBOARD_BINS = 29
 
 
+def _once(rows: DataFrame) -> DataFrame:
+    return rows.dropDuplicates(list(SAMPLE_KEY))
+
+
 def _tree_rows(spark: SparkSession, data_dir: str, usable: Column, *columns: str) -> DataFrame:
-    return read_table(spark, data_dir, "tree_predictions").where(usable).select(*SAMPLE_KEY, *columns).distinct()
+    return _once(read_table(spark, data_dir, "tree_predictions").where(usable).select(*SAMPLE_KEY, *columns))
 
 
 def _probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +65,13 @@ def probability_histogram(spark: SparkSession, data_dir: str, *, bins: int = HIS
 
 def prediction_diagnostics(spark: SparkSession, data_dir: str, *, first: int = 10) -> DataFrame:
     """Expose broken runs by their label counts, predicted counts and first predictions."""
-    return metrics.diagnostics(read_table(spark, data_dir, "tree_predictions").distinct(), first)
+    return metrics.diagnostics(_once(read_table(spark, data_dir, "tree_predictions")), first)
 
 
 def softmax_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the graph network's logits into class probabilities and decisions, and store both."""
     store = Store(spark, output_dir)
-    logits = read_table(spark, data_dir, "gcn_logits").where(has_finite_logits()).distinct()
+    logits = _once(read_table(spark, data_dir, "gcn_logits").where(has_finite_logits()))
     predictions = store.write("predictions", logits.withColumns(softmax_columns()))
     store.write("probabilities", predictions.select(*SAMPLE_KEY, "prob_normal", "prob_congestion"))
     return predictions.drop("logit_normal", "logit_congestion")
@@ -75,7 +79,7 @@ def softmax_predictions(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def weighted_cross_entropy(spark: SparkSession, data_dir: str, *, batch_size: int = 32) -> DataFrame:
     """Recompute the class-weighted training loss of every run and split from its logged logits."""
-    return metrics.cross_entropy(_labelled_logits(spark, data_dir).distinct(), batch_size)
+    return metrics.cross_entropy(_once(_labelled_logits(spark, data_dir)), batch_size)
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,11 +88,11 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     gcn = _labelled_logits(spark, data_dir).withColumns(softmax_columns())
 
     def side(rows: DataFrame, model: str, score: Column) -> DataFrame:
-        return rows.select(*SAMPLE_KEY, "y_true", "y_pred", F.lit(model).alias("model"), score.alias("score"))
+        tested = rows.where(F.col("split") == "test").select(*SAMPLE_KEY, "y_true", "y_pred", score.alias("score"))
+        return _once(tested).withColumn("model", F.lit(model))
 
     both = side(tree, "tree", F.col("y_proba")).unionByName(side(gcn, "gcn", log_odds()))
-    tested = checkpointed(both.where(F.col("split") == "test").distinct())
-    return metrics.compare_models(curves.all_metrics(tested, ["run_id", "model"], "score"), ["run_id"])
+    return metrics.compare_models(curves.all_metrics(both, ["run_id", "model"], "score"), ["run_id"])
 
 
 def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,16 +109,24 @@ def tree_evaluation_report(spark: SparkSession, data_dir: str, output_dir: str |
     store = Store(spark, output_dir)
     usable = (F.col("split") == "test") & has_decision() & has_probability()
     tested = checkpointed(_tree_rows(spark, data_dir, usable, "y_true", "y_pred", "y_proba"))
-    sweep = ScoreSweep(tested, ["run_id"])
-    store.write("roc_points", sweep.roc_points())
-    store.write("precision_recall_points", sweep.precision_recall_points())
-    areas = store.write("areas", sweep.areas())
-    for n_bins in (HISTOGRAM_BINS, DASHBOARD_BINS):
+    sweep = ScoreSweep(tested, ["run_id"], reused=True)
+
+    def metric_table() -> DataFrame:
+        reported = run_logs.stored_test_metrics(spread(read_optional_table(spark, data_dir, "tree_reports")))
+        logged = reported.select("run_id", F.struct(*HEADLINE_METRICS).alias("logged"))
+        runs = metrics.with_rates(store.write("areas", sweep.areas())).join(logged, "run_id", "left")
+        source = F.when(F.col("logged").isNull(), "computed").otherwise("stored")
+        chosen = runs.withColumn("chosen", F.coalesce("logged", F.struct(*HEADLINE_METRICS)))
+        return store.write("metrics", chosen.select("run_id", source.alias("source"), *metrics.CONFUSION, "chosen.*"))
+
+    def histogram(n_bins: int) -> None:
         store.write(f"histogram_{n_bins}", metrics.probability_bins(tested, ["run_id"], n_bins))
 
-    reported = run_logs.stored_test_metrics(read_optional_table(spark, data_dir, "tree_reports"))
-    logged = reported.select("run_id", F.struct(*HEADLINE_METRICS).alias("logged"))
-    runs = metrics.decision_metrics(tested, ["run_id"]).join(areas, "run_id").join(logged, "run_id", "left")
-    source = F.when(F.col("logged").isNull(), "computed").otherwise("stored")
-    chosen = runs.withColumn("chosen", F.coalesce("logged", F.struct(*HEADLINE_METRICS)))
-    return store.write("metrics", chosen.select("run_id", source.alias("source"), *metrics.CONFUSION, "chosen.*"))
+    outputs = [
+        metric_table,
+        lambda: store.write("roc_points", sweep.roc_points()),
+        lambda: store.write("precision_recall_points", sweep.precision_recall_points()),
+        lambda: histogram(HISTOGRAM_BINS),
+        lambda: histogram(DASHBOARD_BINS),
+    ]
+    return side_by_side(spark, outputs)[0]

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from loadweave.errors import DataError
 from loadweave.operators.graph import both_directions
-from loadweave.operators.graph_samples import NodeSeries, indexed_edges, sample_defects
+from loadweave.operators.graph_samples import NodeSeries, indexed_edges, node_positions, sample_defects
 from loadweave.operators.hourly import is_placeable
 from loadweave.operators.labels import NetworkHours
 from loadweave.operators.scaling import with_scaled_loads
 from loadweave.operators.series import MeterSeries
+from loadweave.operators.staging import side_by_side
 from loadweave.plans.loads import load_series
 from loadweave.sources import node_list
 from loadweave.sources.store import Store
@@ -31,7 +32,13 @@ def listed_nodes(series: MeterSeries, data_dir: str) -> NodeSeries:
     spark = series.frame.sparkSession
     scaled = with_scaled_loads(series)
     nodes = node_list.number_nodes(_listed(spark, data_dir), scaled.frame.select("meter_id"))
-    return NodeSeries.of(scaled, nodes.rows, nodes.n_rows, read_table(spark, data_dir, "meter_links"))
+    return NodeSeries.of(scaled, nodes, read_table(spark, data_dir, "meter_links"))
+
+
+def nodes_and_labels(series: MeterSeries, data_dir: str) -> tuple[NodeSeries, NetworkHours]:
+    """``listed_nodes``, and the labelled hours, to which all meters count."""
+    steps = [lambda: listed_nodes(series, data_dir), lambda: NetworkHours.from_series(series)]
+    return tuple(side_by_side(series.frame.sparkSession, steps))
 
 
 def node_list_positions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -44,8 +51,8 @@ def node_list_positions(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def directed_edge_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the stored graph into the model's edge index: node positions, in both directions."""
-    nodes = node_list.number_nodes(_listed(spark, data_dir), _measured(spark, data_dir)).rows
-    edges = indexed_edges(read_table(spark, data_dir, "meter_links"), nodes)
+    nodes = node_list.number_nodes(_listed(spark, data_dir), _measured(spark, data_dir))
+    edges = indexed_edges(read_table(spark, data_dir, "meter_links"), node_positions(nodes))
     ends = [F.struct(F.col(end).alias("id"), F.col(f"{end}_index").alias("index")).alias(end) for end in ("src", "dst")]
     arcs = both_directions(edges.select(*ends))
     return arcs.select("src.index", "dst.index", "src.id", "dst.id").toDF("src_index", "dst_index", "src", "dst")
@@ -57,10 +64,10 @@ def prepare_graph_samples(spark: SparkSession, data_dir: str, output_dir: str |
     series = load_series(spark, data_dir)
     unmeasured = _listed(spark, data_dir).join(series.frame, "meter_id", "anti")
     store.report("unmeasured_meters", node_list.unmeasured_report(unmeasured, "line_no"))
-    nodes = listed_nodes(series, data_dir)
+    nodes, hours = nodes_and_labels(series, data_dir)
     nodes.require_graph()
     store.write("edges", both_directions(nodes.graph.edges).toDF("src_index", "dst_index"))
-    rows = NetworkHours.from_series(series).attach(nodes.sample_rows(), "label", "split")
+    rows = hours.attach(nodes.sample_rows(), "label", "split")
     table = rows.select("target_ts", F.col("node").alias("node_index"), "meter_id", "x", "degree", "label", "split")
     samples = store.write("samples", table, partition_by=["split"])
     if defect := sample_defects(samples, nodes.n_nodes).first():
@@ -77,7 +84,7 @@ def propagate_loads(spark: SparkSession, data_dir: str, *, hops: int = N_HOPS) -
 def graph_readout(spark: SparkSession, data_dir: str, *, hops: int = N_HOPS) -> DataFrame:
     """Pool each propagated sample into one 24-value feature vector for the whole network."""
     series = load_series(spark, data_dir)
-    nodes = listed_nodes(series, data_dir)
-    samples = NetworkHours.from_series(series).attach(nodes.pooled_windows(hops), "hour_ts", "label", "split")
+    nodes, hours = nodes_and_labels(series, data_dir)
+    samples = hours.attach(nodes.pooled_windows(hops), "hour_ts", "label", "split")
     n_nodes = F.lit(nodes.n_nodes).cast("long").alias("n_nodes")
     return samples.select(F.col("hour_ts").alias("target_ts"), "pooled", n_nodes, "label", "split")

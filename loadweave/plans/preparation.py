@@ -5,7 +5,7 @@ files. Hours and samples are each split at random within their classes.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from loadweave.operators.hourly import hourly_series
 from loadweave.operators.labels import CONGESTION_QUANTILE, NetworkHours
 from loadweave.operators.series import MeterSeries
 from loadweave.operators.splits import SEED
+from loadweave.operators.staging import side_by_side
 from loadweave.operators.windows import window_rows
 from loadweave.sources import exports
 from loadweave.sources.store import Store
@@ -49,40 +50,46 @@ def prepare_hours(
 ) -> MeterSeries:
     """Parse, resample, label and split. Store all that later steps need, the scaler last."""
     classified = exports.classify_lines(lines)
-    store.write("quarantine", exports.rejects(classified))
-    series = hourly_series(exports.readings(classified))
+    parsing = [
+        lambda: hourly_series(exports.readings(classified)),
+        lambda: store.write("quarantine", exports.rejects(classified)),
+    ]
+    series, _ = side_by_side(store.spark, parsing)
     network = NetworkHours.from_series(series, quantile)
-    hours = network.frame.drop("split")
+    loads, hours = series.rows("load_kw"), network.frame.drop("split")
     targets = hours.where(hours.hour_index >= WINDOW_HOURS).withColumnRenamed("hour_ts", "target_ts")
-    hour_splits = splits.stratified_split(hours, "hour_index", seed=seed)
-    sample_splits = splits.stratified_split(targets.drop("load_total_kw"), "target_ts", seed=seed)
-
-    store.write("hourly_loads", network.attach(series.rows("load_kw"), "load_total_kw").drop("hour_index"))
-    labels = store.write("labels", hour_splits)
+    outputs = [
+        lambda: store.write("labels", splits.stratified_split(hours, "hour_index", seed=seed)),
+        lambda: store.write("sample_targets", splits.stratified_split(targets, "target_ts", seed=seed)),
+        lambda: store.write("hourly_loads", network.attach(loads, "load_total_kw").drop("hour_index")),
+        lambda: store.write("threshold", network.summary().withColumn("percentile", F.lit(quantile * 100))),
+    ]
+    labels, *_ = side_by_side(store.spark, outputs)
     classes = splits.class_report(labels)
     store.report("hour_classes", classes)
     splits.require_both_classes(classes)
-    store.write("sample_targets", sample_splits)
-    store.write("threshold", network.summary().withColumn("percentile", F.lit(quantile * 100)))
-    train_loads = series.calendar.join(series.rows("load_kw"), labels.where(F.col("split") == "train"), "semi")
-    store.write("scaler", scaling.fit_scaler(train_loads))
+    store.write("scaler", scaling.fit_scaler(series.calendar.join(loads, labels.where("split = 'train'"), "semi")))
     return series
 
 
-def write_scaled(store: Store, series: MeterSeries) -> DataFrame:
+def with_stored_scaling(store: Store, series: MeterSeries) -> MeterSeries:
+    """Add the array ``scaled`` by the stored scaler."""
+    return scaling.with_scaled_loads(series, stored(store, "scaler"))
+
+
+def write_scaled(store: Store, scaled: MeterSeries) -> DataFrame:
     """Store the scaled table in time order, as a whole and with one folder per split."""
-    loads = scaling.with_scaled_loads(series, stored(store, "scaler")).rows("load_kw", "scaled")
-    table = series.calendar.join(loads, stored(store, "labels").drop("hour_ts"))
+    table = scaled.calendar.join(scaled.rows("load_kw", "scaled"), stored(store, "labels").drop("hour_ts"))
     columns = ["meter_id", "hour_ts", "load_kw", "load_total_kw", "label", "split", "scaled"]
     whole = store.write("scaled", table.select(columns), order_by=["hour_ts", "meter_id"])
     return store.write("scaled_by_split", whole, partition_by=["split"], order_by=["hour_ts", "meter_id"])
 
 
-def split_samples(store: Store, series: MeterSeries, split: str) -> DataFrame:
+def split_samples(store: Store, scaled: MeterSeries, split: str) -> DataFrame:
     """One split's samples: per meter its scaled window ``x``, the next load ``y`` and the label."""
-    windows = window_rows(scaling.with_scaled_loads(series, stored(store, "scaler")), F.col("scaled"))
+    windows = window_rows(scaled, F.col("scaled"))
     targets = stored(store, "sample_targets").where(F.col("split") == split).select("hour_index", "label")
-    return series.calendar.join(windows, targets).drop("hour_index")
+    return scaled.calendar.join(windows, targets).drop("hour_index")
 
 
 def stored_samples(store: Store) -> DataFrame:
@@ -91,10 +98,10 @@ def stored_samples(store: Store) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def write_samples(store: Store, series: MeterSeries, names: Sequence[str] = SPLITS) -> None:
+def write_samples(store: Store, scaled: MeterSeries, names: Sequence[str] = SPLITS) -> None:
     """Store the samples of these splits, each as a table of its own."""
-    for split in names:
-        store.write(f"samples/{split}", split_samples(store, series, split))
+    writes = [partial(store.write, f"samples/{split}", split_samples(store, scaled, split)) for split in names]
+    side_by_side(store.spark, writes)
 
 
 def check_samples(store: Store) -> None:
@@ -115,10 +122,10 @@ def preprocess_load_exports(
     """Prepare wide load files for modelling, and return the scaled, labelled and split loads."""
     store = Store(spark, output_dir)
     series = prepare_hours(read_table(spark, data_dir, "load_export_lines"), store, seed, quantile)
-    scaled = write_scaled(store, series)
-    write_samples(store, series)
+    scaled = with_stored_scaling(store, series)
+    table, _ = side_by_side(spark, [lambda: write_scaled(store, scaled), lambda: write_samples(store, scaled)])
     check_samples(store)
-    return scaled
+    return table
 
 
 def resume_samples(spark: SparkSession, prepared_dir: str) -> DataFrame:
@@ -133,7 +140,7 @@ def resume_samples(spark: SparkSession, prepared_dir: str) -> DataFrame:
     splits.require_both_classes(splits.class_report(stored(store, "labels")))
     missing = [split for split in SPLITS if not store.has(f"samples/{split}")]
     if missing:
-        write_samples(store, stored_series(store), missing)
+        write_samples(store, with_stored_scaling(store, stored_series(store)), missing)
     check_samples(store)
     window_kw = array_sum(F.col("x")) * F.col("divisor") + F.size("x") * F.col("min_kw")
     samples = stored_samples(store).join(scaler, "meter_id").withColumn("reused", ~F.col("split").isin(missing))

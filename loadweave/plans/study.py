@@ -90,11 +90,10 @@ class Study:
 
     def _train_network(self, output: Store) -> None:
         graph = self.store.child("graph")
-        n_nodes = graph.read_json("reports/graph")["n_nodes"]
-        if not n_nodes:
-            raise DataError("no meter varies during calibration, so the graph has no nodes")
         scaled = with_scaled_loads(self._series, self._prepared("scaler"))
-        nodes = NodeSeries.of(scaled, graph.read("nodes", NODES_SCHEMA), n_nodes, graph.read("edges", EDGES_SCHEMA))
+        nodes = NodeSeries.of(scaled, graph.read("nodes", NODES_SCHEMA), graph.read("edges", EDGES_SCHEMA))
+        if not nodes.n_nodes:
+            raise DataError("no meter varies during calibration, so the graph has no nodes")
         samples = GraphSamples(nodes, self._prepared("sample_targets"))
         run = training.Run(default_network(self.seed), output)
         (best,) = training.train(samples, [run], training.Settings(epochs=self.epochs, seed=self.seed))

@@ -26,8 +26,8 @@ def check_matrices(lines: DataFrame) -> DataFrame:
 
 
 def matrix_edges(lines: DataFrame, findings: DataFrame) -> DataFrame:
-    """One row per cell above 0 in the accepted matrices."""
-    accepted = Lookup(findings.where(F.col("reason").isNull()).drop("reason"), "matrix_id")
+    """One row per cell above 0 in the matrices that the stored ``findings`` accept."""
+    accepted = Lookup(findings.where(F.col("reason").isNull()).drop("reason"), "matrix_id", stored=True)
     cells = accepted.attach(lines).select(
         "matrix_id", "row_no", "n_nodes", F.posexplode(F.split("line", ",")).alias("position", "cell")
     )

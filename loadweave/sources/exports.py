@@ -45,8 +45,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def readings(classified: DataFrame) -> DataFrame:
     """One row per good line and named column; ``kw`` is null for a cell that is not a number."""
-    pairs = F.posexplode(F.arrays_zip("meter_ids", "cells")).alias("position", "cell")
-    cells = classified.where(F.col("status") == GOOD).select("file_id", "line_no", "ts", pairs)
+    pairs = F.when(F.col("status") == GOOD, F.arrays_zip("meter_ids", "cells"))
+    cells = classified.select("file_id", "line_no", "ts", F.posexplode(pairs).alias("position", "cell"))
     named = cells.where(F.col("cell.meter_ids") != "").withColumn("text", clean_field(F.col("cell.cells")))
     return named.select(
         "file_id",

@@ -10,7 +10,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
-from loadweave.operators.staging import checkpointed, small_frame
+from loadweave.operators.staging import small_frame
 from loadweave.sources import files
 from loadweave.sources.store import Store
 
@@ -70,10 +70,11 @@ class MergeTable:
     def merge(self, change: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set[int]:
         """Merge new rows in, once, and return the partitions they touch.
 
-        ``combine`` reduces the new and the stored rows of those partitions to one row per key.
+        ``combine`` reduces the new and the stored rows of those partitions to one row per key. The
+        rows are read twice, so they should be a plain scan or a checkpoint.
         """
         if not self.has_applied(change):
-            rows = checkpointed(rows.select(self.columns))
+            rows = rows.select(self.columns)
             touched = {row[_PART] for row in rows.select(self.partition).distinct().collect()}
             self.replace(change, touched, combine(self.read(touched).unionByName(rows)))
         return set(self.manifest["changes"][str(change)])

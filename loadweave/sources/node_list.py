@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadweave.errors import DataError
 from loadweave.functions.text import UNICODE_WHITE_SPACE, strip
-from loadweave.operators.ordering import Numbered, number_rows
+from loadweave.operators.ordering import number_rows
 from loadweave.sources.store import Store
 
 _EXAMPLES = 5
@@ -17,10 +17,10 @@ def listed_meters(lines: DataFrame) -> DataFrame:
     return ids.where(F.col("meter_id") != "").groupBy("meter_id").agg(F.min("line_no").alias("line_no"))
 
 
-def number_nodes(listed: DataFrame, meters: DataFrame) -> Numbered:
+def number_nodes(listed: DataFrame, meters: DataFrame) -> DataFrame:
     """The listed meters that are among ``meters``, with their ``node_index`` in list order."""
     nodes = number_rows(listed.join(meters, "meter_id", "semi"), ["line_no", "meter_id"], "node_index")
-    return nodes._replace(rows=nodes.rows.drop("line_no"))
+    return nodes.rows.drop("line_no")
 
 
 def positions(listed: DataFrame, meters: DataFrame) -> DataFrame:

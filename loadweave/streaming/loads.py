@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loadweave.functions.times import day_number, day_of_hour, hour_start
 from loadweave.operators import hourly, labels
+from loadweave.operators.staging import checkpointed
 from loadweave.plans.loads import congestion_threshold, load_series
 from loadweave.sources.store import Store
 from loadweave.sources.tables import SCHEMAS, read_table
@@ -34,7 +35,7 @@ class ReadingsJob(FeedJob):
 
     def _add(self, readings: DataFrame, batch_no: int) -> set[int]:
         """Add readings to the sums and return the days that changed."""
-        return self.sums.merge(batch_no, hourly.hourly_sums(readings), hourly.merge_sums)
+        return self.sums.merge(batch_no, checkpointed(hourly.hourly_sums(readings)), hourly.merge_sums)
 
     def _loads(self, days: set[int] | None = None) -> DataFrame:
         return hourly.with_mean_load(self.sums.read(days)).withColumn("hour_ts", hour_start(F.col("hour")))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadweave.operators.metrics import CONFUSION, RUN_SPLIT, SAMPLE_KEY, confusion_cells, has_decision, with_rates
+from loadweave.operators.staging import checkpointed
 from loadweave.sources.store import Store
 from loadweave.sources.tables import read_table
 from loadweave.streaming.feeds import REPLAY_BATCHES, FeedJob
@@ -37,7 +38,7 @@ class PredictionMetrics(FeedJob):
         def newest(counts: DataFrame) -> DataFrame:
             return with_rates(counts.groupBy(*RUN_SPLIT).agg(*(F.max(cell).alias(cell) for cell in CONFUSION)))
 
-        self.metrics.merge(batch_no, with_rates(rows), newest)
+        self.metrics.merge(batch_no, with_rates(checkpointed(rows)), newest)
 
     def result(self) -> DataFrame:
         return self.metrics.read()

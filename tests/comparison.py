@@ -14,7 +14,7 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:

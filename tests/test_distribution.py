@@ -45,14 +45,13 @@ def test_positions_run_on_across_partitions(cramped):
 
 def test_sorted_groups_agree_with_plain_windows(cramped):
     rows = cramped.range(600).withColumn("key", F.when(F.col("id") % 5 > 0, -1).otherwise(F.col("id") % 7))
-    groups = SortedGroups.of(rows, ["key"], "id", descending=True)
-    found = groups.with_running_sums(sum=F.col("id")).with_next("next", F.col("id")).rows
+    found = SortedGroups.of(rows, ["key"], F.desc("id")).running({"sum": F.col("id")}, following=["id"])
     downwards = Window.partitionBy("key").orderBy(F.desc("id"))
     expected = rows.select(
         "id",
         F.sum("id").over(downwards).alias("sum"),
         F.sum("id").over(Window.partitionBy("key")).alias("sum_total"),
-        F.lead("id").over(downwards).alias("next"),
+        F.lead("id").over(downwards).alias("next_id"),
     )
     assert_same_rows(found.select(expected.columns), expected)
 

@@ -81,7 +81,7 @@ def test_preparation_labels_splits_and_scales_the_parsed_loads(prepared, awkward
 def test_a_stopped_preparation_resumes_to_the_samples_of_an_unbroken_one(spark, prepared, awkward_dir, tmp_path):
     store = Store(spark, tmp_path)
     series = preparation.prepare_hours(read_table(spark, awkward_dir, "load_export_lines"), store)
-    preparation.write_samples(store, series, ["train", "val"])
+    preparation.write_samples(store, preparation.with_stored_scaling(store, series), ["train", "val"])
     Path(store.path("samples/val"), "_SUCCESS").unlink()
     train_path = store.path("samples/train")
 
