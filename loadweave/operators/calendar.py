@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadweave.errors import DataError
-from loadweave.functions.times import hour_number, hour_start
+from loadweave.functions.times import hour_start
 from loadweave.limits import PREFIX, limit
 
 SPLITS = ("train", "val", "test")
@@ -67,10 +67,6 @@ class Calendar:
         """The start of an hour."""
         return hour_start(hour_index + self.first_hour)
 
-    def index_of(self, time: Column) -> Column:
-        """The index of the hour that holds a time."""
-        return hour_number(time) - self.first_hour
-
     def split_of(self, hour_index: Column) -> Column:
         """The hour's part of the chronological 70/15/15 split."""
         held_out = F.when(hour_index < self.n_before_test, "val").otherwise("test")

@@ -1,6 +1,7 @@
 """What the graph models learn from: the nodes' series and one fixed graph between them."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +14,15 @@ from loadweave.operators.joins import Lookup
 from loadweave.operators.propagation import Propagator
 from loadweave.operators.series import MeterSeries
 from loadweave.operators.staging import checkpointed
-from loadweave.operators.windows import scaled_windows
 
 
 def node_positions(nodes: DataFrame) -> Lookup:
-    """The ``index`` of each of the stored ``nodes`` (``meter_id``, ``node_index``)."""
-    return Lookup(nodes.select("meter_id", F.col("node_index").alias("index")), "meter_id", stored=True)
+    """The number ``node`` of each of the stored ``nodes`` (``meter_id``, ``node_index``)."""
+    return Lookup(nodes.select("meter_id", F.col("node_index").alias("node")), "meter_id", stored=True)
 
 
 def indexed_edges(links: DataFrame, positions: Lookup) -> DataFrame:
-    """The distinct edges between the nodes, by id and by index."""
+    """The distinct edges between the nodes, by id and by number."""
     if not positions.is_small:
         return attach_to_ends(distinct_edges(links), positions)
     # Links between other meters are dropped during the scan, before anything is shuffled.
@@ -30,42 +30,62 @@ def indexed_edges(links: DataFrame, positions: Lookup) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class NodeSeries:
-    """``series`` holds exactly the nodes, each with its index ``node`` from 0; ``graph`` links those."""
+class NodeGraph(Graph):
+    """A counted graph whose nodes are numbered from 0; ``positions`` maps meter ids to those numbers."""
 
-    series: MeterSeries
-    graph: Graph
+    positions: Lookup
     n_edges: int
 
     @classmethod
-    def of(cls, series: MeterSeries, nodes: DataFrame, links: DataFrame) -> "NodeSeries":
-        """Restrict series and links to the stored ``nodes`` (``meter_id``, ``node_index``)."""
+    def of(cls, nodes: DataFrame, links: DataFrame) -> "NodeGraph":
+        """Restrict the links to the stored ``nodes`` (``meter_id``, ``node_index``)."""
         positions = node_positions(nodes)
-        edges = checkpointed(indexed_edges(links, positions).select("src_index", "dst_index").toDF("src", "dst"))
-        frame = positions.attach(series.frame).withColumnRenamed("index", "node")
-        graph = Graph(positions.table.select(F.col("index").alias("node")), edges)
-        return cls(MeterSeries(frame, series.calendar, positions.n_rows), graph, edges.count())
+        edges = checkpointed(indexed_edges(links, positions).select("src_node", "dst_node").toDF("src", "dst"))
+        return cls(positions.table.select("node"), edges, positions, edges.count())
 
     @property
     def n_nodes(self) -> int:
         """How many nodes there are."""
-        return self.series.n_meters
+        return self.positions.n_rows
 
-    def require_graph(self) -> None:
+    @cached_property
+    def mixing(self) -> DataFrame:
+        """The ``normalised`` matrix, prepared once."""
+        return self.normalised()
+
+    def require_edges(self) -> None:
         """Fail if there is no node or no edge."""
         if not self.n_nodes:
             raise DataError("no meter of the node list has readings")
         if not self.n_edges:
             raise DataError(f"no stored link joins two of the {self.n_nodes} nodes")
 
-    def sample_rows(self) -> DataFrame:
-        """One row per target hour and node with the node's window ``x`` and its ``degree``."""
-        with_degrees = self.series.joined_with(checkpointed(self.graph.degrees()), "node")
-        return scaled_windows(with_degrees, ["node", "meter_id", "degree"])
+    def described_nodes(self) -> Lookup:
+        """The ``node_index`` and ``degree`` of each ``meter_id``."""
+        described = self.positions.table.join(self.degrees(), "node").withColumnRenamed("node", "node_index")
+        return Lookup(described, "meter_id")
+
+
+@dataclass(frozen=True)
+class NodeSeries:
+    """``series`` holds exactly the nodes of ``graph``, each with its number ``node``."""
+
+    series: MeterSeries
+    graph: NodeGraph
+
+    @classmethod
+    def of(cls, series: MeterSeries, graph: NodeGraph) -> "NodeSeries":
+        """Restrict the series to the graph's nodes, all of which must have one."""
+        return cls(MeterSeries(graph.positions.attach(series.frame), series.calendar, graph.n_nodes), graph)
+
+    @property
+    def n_nodes(self) -> int:
+        """How many nodes there are."""
+        return self.graph.n_nodes
 
     def propagated(self, n_hops: int) -> MeterSeries:
         """The arrays ``hop_1`` and so on: the scaled loads after each pass over the graph."""
-        propagator = Propagator(self.graph.normalised(), self.n_nodes, self.series.calendar.n_hours)
+        propagator = Propagator(self.graph.mixing, self.n_nodes, self.series.calendar.n_hours)
         vectors = self.series.frame.select("node", F.col("scaled").alias("vector"))
         hops = self.series.frame.select("node", "meter_id")
         for hop in range(1, n_hops + 1):
@@ -79,7 +99,7 @@ class NodeSeries:
         The matrix is symmetric, so that mean is a weighted mean of the original loads whose weights
         come from propagating one number per node. No series ever travels along an edge.
         """
-        propagator = Propagator(self.graph.normalised(), self.n_nodes, 1)
+        propagator = Propagator(self.graph.mixing, self.n_nodes, 1)
         reach = self.graph.nodes.select("node", F.array(F.lit(1.0)).alias("vector"))
         for _ in range(n_hops):
             reach = propagator.apply(reach)

@@ -64,15 +64,20 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if _estimated_bytes(scan) < cores * _SMALLEST_SPLIT_BYTES else scan
 
 
+def task_count(frame: DataFrame) -> int:
+    """One task per core, or more for large data, up to the session's shuffle partitions."""
+    spark = frame.sparkSession
+    by_size = min(_estimated_bytes(frame) // _SMALLEST_SPLIT_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(parallelism(spark), by_size)
+
+
 def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
-    """Partition by keys into at least one task per core.
+    """Partition by keys into ``task_count`` tasks.
 
     Adaptive execution merges partitions by their bytes, which leaves cores idle where few bytes
     stand for much work, as with series that are about to be cut into windows.
     """
-    spark = frame.sparkSession
-    by_size = min(_estimated_bytes(frame) // _SMALLEST_SPLIT_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return frame.repartition(max(parallelism(spark), by_size), *keys)
+    return frame.repartition(task_count(frame), *keys)
 
 
 def side_by_side(spark: SparkSession, tasks: Sequence[Callable]) -> list:

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from loadweave.errors import DataError
 from loadweave.operators.graph import both_directions
-from loadweave.operators.graph_samples import NodeSeries, indexed_edges, node_positions, sample_defects
+from loadweave.operators.graph_samples import NodeGraph, NodeSeries, indexed_edges, node_positions, sample_defects
 from loadweave.operators.hourly import is_placeable
+from loadweave.operators.joins import Lookup
 from loadweave.operators.labels import NetworkHours
 from loadweave.operators.scaling import with_scaled_loads
 from loadweave.operators.series import MeterSeries
-from loadweave.operators.staging import side_by_side
-from loadweave.plans.loads import load_series
+from loadweave.operators.staging import checkpointed, side_by_side
+from loadweave.operators.windows import scaled_windows
+from loadweave.plans.loads import WINDOWS_SCHEMA, load_series
 from loadweave.sources import node_list
 from loadweave.sources.store import Store
 from loadweave.sources.tables import read_table
@@ -27,12 +29,17 @@ def _measured(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "meter_readings").where(is_placeable()).select("meter_id").distinct()
 
 
+def listed_graph(meters: DataFrame, data_dir: str) -> NodeGraph:
+    """The stored graph between those of ``meters`` that are on the node list, numbered in its order."""
+    spark = meters.sparkSession
+    nodes = node_list.number_nodes(_listed(spark, data_dir), meters.select("meter_id"))
+    return NodeGraph.of(nodes, read_table(spark, data_dir, "meter_links"))
+
+
 def listed_nodes(series: MeterSeries, data_dir: str) -> NodeSeries:
     """The scaled series of the listed meters that have readings, on the stored graph."""
-    spark = series.frame.sparkSession
     scaled = with_scaled_loads(series)
-    nodes = node_list.number_nodes(_listed(spark, data_dir), scaled.frame.select("meter_id"))
-    return NodeSeries.of(scaled, nodes, read_table(spark, data_dir, "meter_links"))
+    return NodeSeries.of(scaled, listed_graph(scaled.frame, data_dir))
 
 
 def nodes_and_labels(series: MeterSeries, data_dir: str) -> tuple[NodeSeries, NetworkHours]:
@@ -53,24 +60,42 @@ def directed_edge_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the stored graph into the model's edge index: node positions, in both directions."""
     nodes = node_list.number_nodes(_listed(spark, data_dir), _measured(spark, data_dir))
     edges = indexed_edges(read_table(spark, data_dir, "meter_links"), node_positions(nodes))
-    ends = [F.struct(F.col(end).alias("id"), F.col(f"{end}_index").alias("index")).alias(end) for end in ("src", "dst")]
+    ends = [F.struct(F.col(end).alias("id"), F.col(f"{end}_node").alias("node")).alias(end) for end in ("src", "dst")]
     arcs = both_directions(edges.select(*ends))
-    return arcs.select("src.index", "dst.index", "src.id", "dst.id").toDF("src_index", "dst_index", "src", "dst")
+    return arcs.select("src.node", "dst.node", "src.id", "dst.id").toDF("src_index", "dst_index", "src", "dst")
 
 
-def prepare_graph_samples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store checked graph samples: every node's window per target hour, and the edges once."""
-    store = Store(spark, output_dir)
-    series = load_series(spark, data_dir)
-    unmeasured = _listed(spark, data_dir).join(series.frame, "meter_id", "anti")
+def _checked_graph(meters: DataFrame, data_dir: str, store: Store) -> Lookup:
+    """Report listed meters that are not among ``meters``, store the edges and describe the nodes."""
+    unmeasured = _listed(store.spark, data_dir).join(meters, "meter_id", "anti")
     store.report("unmeasured_meters", node_list.unmeasured_report(unmeasured, "line_no"))
-    nodes, hours = nodes_and_labels(series, data_dir)
-    nodes.require_graph()
-    store.write("edges", both_directions(nodes.graph.edges).toDF("src_index", "dst_index"))
-    rows = hours.attach(nodes.sample_rows(), "label", "split")
-    table = rows.select("target_ts", F.col("node").alias("node_index"), "meter_id", "x", "degree", "label", "split")
+    graph = listed_graph(meters, data_dir)
+    graph.require_edges()
+    store.write("edges", both_directions(graph.edges).toDF("src_index", "dst_index"))
+    return graph.described_nodes()
+
+
+def prepare_graph_samples(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, windows_dir: str | None = None
+) -> DataFrame:
+    """Store checked graph samples: every node's window per target hour, and the edges once.
+
+    The windows are those that ``sliding_windows`` stored in ``windows_dir``, or else are cut afresh.
+    """
+    store = Store(spark, output_dir)
+    if windows_dir:
+        windows = Store(spark, windows_dir).read("windows", WINDOWS_SCHEMA)
+        nodes = _checked_graph(checkpointed(windows.select("meter_id").distinct()), data_dir, store)
+        rows = nodes.attach(windows)
+    else:
+        series = load_series(spark, data_dir)
+        steps = [lambda: _checked_graph(series.frame, data_dir, store), lambda: NetworkHours.from_series(series)]
+        nodes, hours = side_by_side(spark, steps)
+        members = with_scaled_loads(series.with_frame(nodes.attach(series.frame)))
+        rows = hours.attach(scaled_windows(members, nodes.table.columns), "label", "split")
+    table = rows.select("target_ts", "node_index", "meter_id", "x", "degree", "label", "split")
     samples = store.write("samples", table, partition_by=["split"])
-    if defect := sample_defects(samples, nodes.n_nodes).first():
+    if defect := sample_defects(samples, nodes.n_rows).first():
         raise DataError(f"the sample for {defect.target_ts} lacks a node, a value or its label")
     return samples
 

@@ -64,7 +64,8 @@ def meter_congestion_classifier(
     is_train = F.col("split") == "train"
     n_train = series.n_meters * max(series.calendar.n_calibration - WINDOW_HOURS, 0)
     train = TrainingSet.of(samples.where(is_train).drop("split"), ["meter_id", "target_ts"], n_train, len(features))
-    trees = Trees.fit(train, TreeParams(n_estimators, max_depth, learning_rate, subsample=1.0, colsample=1.0, seed=seed))
+    params = TreeParams(n_estimators, max_depth, learning_rate, subsample=1.0, colsample=1.0, seed=seed)
+    trees = Trees.fit(train, params)
     with Store(spark, output_dir).bundle("tree_model") as parts:
         trees.save(parts)
     scored = trees.score(samples.where(~is_train))

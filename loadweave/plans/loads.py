@@ -12,6 +12,8 @@ from loadweave.sources import wide_hourly
 from loadweave.sources.store import Store
 from loadweave.sources.tables import read_table
 
+WINDOWS_SCHEMA = "meter_id string, target_ts timestamp_ntz, x array<float>, y float, label int, split string"
+
 
 def load_series(spark: SparkSession, data_dir: str) -> MeterSeries:
     """The hourly loads of all meters. This is a job's only pass over the raw readings."""

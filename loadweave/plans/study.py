@@ -1,13 +1,13 @@
 """The whole study: preparation, graph, both models and their comparison.
 
 Each stage reads only what earlier stages stored, in a folder of its own, and ends by storing the
-document ``finished``. A restart skips the stages that have it, up to the first that does not.
+document ``finished``. A restart skips the stages that have it, unless their inputs were made anew.
 """
 
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +19,11 @@ from loadweave.models.network_trees import fit_network_trees
 from loadweave.models.trees import TreeParams
 from loadweave.operators.correlation import EDGES_SCHEMA
 from loadweave.operators.curves import all_metrics
-from loadweave.operators.graph_samples import NodeSeries
+from loadweave.operators.graph_samples import NodeGraph, NodeSeries
 from loadweave.operators.metrics import compare_models
-from loadweave.operators.scaling import with_scaled_loads
 from loadweave.operators.series import MeterSeries
 from loadweave.operators.splits import SEED
+from loadweave.operators.staging import side_by_side
 from loadweave.plans import preparation
 from loadweave.plans.gcn import default_network
 from loadweave.plans.run_logs import curves_of
@@ -46,26 +46,24 @@ class Study:
     tree_trials: int
     seed: int
 
-    def stages(self) -> dict[str, Callable[[Store], None]]:
-        """Each stage by its name, in order."""
-        return {
-            "prepared": self._prepare,
-            "graph": self._build_graph,
-            "gcn": self._train_network,
-            "tree": self._train_trees,
-            "comparison": self._compare,
-        }
-
     def run(self) -> None:
-        """Run the first unfinished stage and all after it."""
-        resuming = True
-        for name, stage in self.stages().items():
-            output = self.store.child(name)
-            resuming = resuming and output.has("finished")
-            log.info("stage %s: %s", name, "already finished" if resuming else "running")
-            if not resuming:
-                stage(output)
-                output.write_json("finished", {"stage": name, "seed": self.seed})
+        """Run the unfinished stages and all that depend on them. The two models train side by side."""
+        steps = [
+            {"prepared": self._prepare},
+            {"graph": self._build_graph},
+            {"gcn": self._train_network, "tree": self._train_trees},
+            {"comparison": self._compare},
+        ]
+        inputs_changed = False
+        for stages in steps:
+            due = [name for name in stages if inputs_changed or not self.store.has(f"{name}/finished")]
+            side_by_side(self.store.spark, [partial(self._run_stage, name, stages[name]) for name in due])
+            inputs_changed = bool(due)
+
+    def _run_stage(self, name: str, stage: Callable[[Store], None]) -> None:
+        log.info("running stage %s", name)
+        stage(self.store.child(name))
+        self.store.write_json(f"{name}/finished", {"stage": name, "seed": self.seed})
 
     def predictions(self) -> DataFrame:
         """Both models' stored predictions, told apart by ``model``."""
@@ -80,7 +78,8 @@ class Study:
 
     @cached_property
     def _series(self) -> MeterSeries:
-        return preparation.stored_series(self.store.child("prepared"))
+        prepared = self.store.child("prepared")
+        return preparation.with_stored_scaling(prepared, preparation.stored_series(prepared))
 
     def _prepare(self, output: Store) -> None:
         preparation.preprocess_load_exports(output.spark, self.data_dir, output.root, seed=self.seed)
@@ -89,12 +88,11 @@ class Study:
         store_similarity_graph(self._series, output)
 
     def _train_network(self, output: Store) -> None:
-        graph = self.store.child("graph")
-        scaled = with_scaled_loads(self._series, self._prepared("scaler"))
-        nodes = NodeSeries.of(scaled, graph.read("nodes", NODES_SCHEMA), graph.read("edges", EDGES_SCHEMA))
-        if not nodes.n_nodes:
+        stored = self.store.child("graph")
+        graph = NodeGraph.of(stored.read("nodes", NODES_SCHEMA), stored.read("edges", EDGES_SCHEMA))
+        if not graph.n_nodes:
             raise DataError("no meter varies during calibration, so the graph has no nodes")
-        samples = GraphSamples(nodes, self._prepared("sample_targets"))
+        samples = GraphSamples(NodeSeries.of(self._series, graph), self._prepared("sample_targets"))
         run = training.Run(default_network(self.seed), output)
         (best,) = training.train(samples, [run], training.Settings(epochs=self.epochs, seed=self.seed))
         history = read_documents(output.spark, output.path("history")).toDF("run_id", "doc")
@@ -103,8 +101,8 @@ class Study:
         output.write("predictions", scored.withColumnsRenamed({"target_ts": "hour_ts", "prob_congestion": "y_proba"}))
 
     def _train_trees(self, output: Store) -> None:
-        scaled = with_scaled_loads(self._series, self._prepared("scaler"))
-        fit = fit_network_trees(scaled, self._prepared("labels"), TreeParams(seed=self.seed), output, self.tree_trials)
+        params = TreeParams(seed=self.seed)
+        fit = fit_network_trees(self._series, self._prepared("labels"), params, output, self.tree_trials)
         output.write("meter_importance", fit.importances)
         output.write("predictions", fit.predictions)
 

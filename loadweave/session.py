@@ -1,5 +1,8 @@
 """A Spark session with settings that suit these jobs. The jobs also run in any other session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -20,3 +23,19 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """Start or join a session; ``settings`` are applied on top of the defaults above."""
     builder = SparkSession.builder.appName("loadweave").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def overriding(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -7,7 +7,7 @@ every partition. Until then readers see the table as it was. One job writes at a
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loadweave.operators.staging import small_frame
@@ -59,9 +59,8 @@ class MergeTable:
         placed = rows.select(*self.columns, self.partition).hint("rebalance", _PART)
         path = self.store.export("data", placed, "parquet", partition_by=[_PART], compression="zstd")
         folders = {key: folder for key, folder in self.manifest["folders"].items() if int(key) not in partitions}
-        for name in files.list_names(self.store.spark, path):
-            if name.startswith(f"{_PART}="):
-                folders[name.removeprefix(f"{_PART}=")] = files.join("data", path.rsplit("/", 1)[1], name)
+        for name in _partition_names(self.store.spark, path):
+            folders[name.removeprefix(f"{_PART}=")] = files.join("data", path.rsplit("/", 1)[1], name)
         earlier = {} if self.in_order else self.manifest["changes"]
         manifest = {"changes": earlier | {str(change): sorted(partitions)}, "folders": folders}
         self.store.write_json("manifest", manifest)
@@ -78,3 +77,17 @@ class MergeTable:
             touched = {row[_PART] for row in rows.select(self.partition).distinct().collect()}
             self.replace(change, touched, combine(self.read(touched).unionByName(rows)))
         return set(self.manifest["changes"][str(change)])
+
+    def superseded_folders(self) -> list[str]:
+        """The partition folders that the table no longer uses, for its owner to expire between changes."""
+        spark, root = self.store.spark, self.store.root
+        written = (
+            files.join("data", version, name)
+            for version in files.list_names(spark, files.join(root, "data"))
+            for name in _partition_names(spark, files.join(root, "data", version))
+        )
+        return [files.join(root, folder) for folder in written if folder not in self.manifest["folders"].values()]
+
+
+def _partition_names(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in files.list_names(spark, folder) if name.startswith(f"{_PART}=")]

@@ -139,6 +139,8 @@ class Store:
         return json.loads(files.read_bytes(self.spark, files.join(self.path(name), _DOCUMENT)))
 
     def report(self, name: str, findings: dict | list) -> None:
-        """Log findings for the operator of the job and keep them under ``reports``."""
+        """Log findings for the operator of the job and keep them under ``reports``, if they are new."""
         log.info("%s: %s", name, findings)
-        self.write_json(f"reports/{name}", findings)
+        name = f"reports/{name}"
+        if not (self.has(name) and self.read_json(name) == findings):
+            self.write_json(name, findings)

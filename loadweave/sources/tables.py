@@ -49,8 +49,8 @@ def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
 
 
 def feature_names(frame: DataFrame) -> list[str]:
-    """The feature columns of a tabular extract, in their order."""
-    return [name for name in frame.columns if name.lower().startswith(FEATURE_PREFIX)]
+    """The feature columns of a tabular extract, in the order of their names."""
+    return sorted(name for name in frame.columns if name.lower().startswith(FEATURE_PREFIX))
 
 
 def _read_raw(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -33,7 +33,9 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """
     block = F.concat_ws("@", "path", "block_start")
     counted = checkpointed(lines.withColumns({"serial": F.monotonically_increasing_id(), "block": block}))
-    blocks = counted.groupBy("block", "path", "block_start").agg(F.min("serial").alias("first"), F.count("*").alias("n"))
+    blocks = counted.groupBy("block", "path", "block_start").agg(
+        F.min("serial").alias("first"), F.count("*").alias("n")
+    )
     in_file = Window.partitionBy("path").orderBy("block_start")
     shifts = blocks.select("block", (F.sum("n").over(in_file) - F.col("n") - F.col("first")).alias("shift"))
     placed = Lookup(shifts, "block").attach(counted)

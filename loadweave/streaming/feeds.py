@@ -1,7 +1,8 @@
 """What all streaming jobs share: a folder of arriving files, recorded progress, and replays."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,3 +92,9 @@ def by_arrival(readings: DataFrame, n_batches: int) -> Iterator[DataFrame]:
     first, last = readings.agg(F.min("received_at"), F.max("received_at")).first()
     cuts = [str(first + (last - first) * number / n_batches) for number in range(1, n_batches)] if first else []
     return cut_by_arrival(readings, cuts)
+
+
+def by_hash(rows: DataFrame, columns: Sequence[str], n_batches: int) -> Iterator[DataFrame]:
+    """All rows, dealt into batches by a hash of some columns and so regardless of file layout."""
+    bounds = [-(2**31) + 2**32 * number // n_batches for number in range(n_batches + 1)]
+    return (rows.where(F.hash(*columns).between(start, end - 1)) for start, end in pairwise(bounds))

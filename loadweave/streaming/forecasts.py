@@ -10,8 +10,8 @@ from loadweave.models.gcn.checkpoints import Checkpoint, choose_checkpoint
 from loadweave.models.gcn.samples import execution_plan
 from loadweave.operators import scaling
 from loadweave.operators.calendar import WINDOW_HOURS, Calendar
-from loadweave.operators.graph import Graph
-from loadweave.operators.graph_samples import NodeSeries
+from loadweave.operators.graph_samples import NodeGraph, NodeSeries
+from loadweave.operators.joins import Lookup
 from loadweave.operators.series import MeterSeries, gather_spans, pad_spans
 from loadweave.plans.graph_inputs import listed_nodes
 from loadweave.plans.loads import load_series
@@ -25,7 +25,7 @@ FORECASTS_SCHEMA = "target_ts timestamp_ntz, prob_congestion double, y_pred int"
 
 def store_forecast_model(store: Store, nodes: NodeSeries, checkpoint: Checkpoint) -> None:
     """Store what ``Forecasts`` needs: the nodes with their scaler, the edges and the checkpoint."""
-    nodes.require_graph()
+    nodes.graph.require_edges()
     store.write("nodes", nodes.series.frame.select("node", *scaling.SCALER_COLUMNS))
     store.write("edges", nodes.graph.edges)
     checkpoint.save(store)
@@ -37,8 +37,9 @@ class Forecasts(ReadingsJob):
     def __init__(self, store: Store):
         super().__init__(store)
         self.nodes = store.read("nodes", f"node bigint, {scaling.SCALER_SCHEMA}")
-        self.graph = Graph(self.nodes.select("node"), store.read("edges", "src bigint, dst bigint"))
-        self.n_nodes, self.n_edges = self.nodes.count(), self.graph.edges.count()
+        edges = store.read("edges", "src bigint, dst bigint")
+        positions = Lookup(self.nodes.select("meter_id", "node"), "meter_id", stored=True)
+        self.graph = NodeGraph(self.nodes.select("node"), edges, positions, edges.count())
         self.network = Checkpoint.load(store).network
         self.forecasts = self._table("forecasts", FORECASTS_SCHEMA, day_number(F.col("target_ts")))
 
@@ -56,9 +57,9 @@ class Forecasts(ReadingsJob):
         loads = self._loads({*(targets // 24), *((targets - WINDOW_HOURS) // 24)})
         spans = gather_spans(loads.where(loads.hour.between(calendar.first_hour, calendar.last_hour)), {"load_kw": 0.0})
         frame = self.nodes.join(pad_spans(spans, calendar, {"load_kw": 0.0}).hint("merge"), "meter_id", "left")
-        silent_as_zero = frame.withColumn("load_kw", F.coalesce("load_kw", F.array_repeat(F.lit(0.0), calendar.n_hours)))
-        series = MeterSeries(silent_as_zero.withColumn("scaled", scaling.scaled_loads()), calendar, self.n_nodes)
-        return NodeSeries(series, self.graph, self.n_edges)
+        series = MeterSeries(frame, calendar, self.graph.n_nodes)
+        filled = series.with_columns(load_kw=F.coalesce("load_kw", F.array_repeat(F.lit(0.0), calendar.n_hours)))
+        return NodeSeries(filled.with_columns(scaled=scaling.scaled_loads()), self.graph)
 
     def apply_batch(self, rows: DataFrame, batch_no: int) -> None:
         targets = self._stale_targets(self._add(rows, batch_no))

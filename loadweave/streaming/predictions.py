@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from loadweave.operators.metrics import CONFUSION, RUN_SPLIT, SAMPLE_KEY, confusion_cells, has_decision, with_rates
-from loadweave.operators.staging import checkpointed
+from loadweave.operators.staging import checkpointed, task_count
+from loadweave.session import overriding
 from loadweave.sources.store import Store
 from loadweave.sources.tables import read_table
-from loadweave.streaming.feeds import REPLAY_BATCHES, FeedJob
+from loadweave.streaming.feeds import REPLAY_BATCHES, FeedJob, by_hash
 
 METRICS_SCHEMA = (
     "run_id bigint, split string, tn bigint, fp bigint, fn bigint, tp bigint, "
@@ -15,20 +17,30 @@ METRICS_SCHEMA = (
 )
 
 _TABLE_PARTITIONS = 8
+_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class PredictionMetrics(FeedJob):
     """Confusion counts, precision, recall and F1 per run and split.
 
     A prediction may be delivered again at any time, so the state store remembers every key. It is
-    partitioned by the whole key, which spreads even the largest run evenly.
+    partitioned by the whole key, which spreads even the largest run evenly, and is kept on disk
+    unless the session names another provider. The first start fixes the number of its partitions.
     """
 
     output_mode = "update"
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, state_partitions: int | None = None):
         super().__init__(store)
         self.metrics = self._table("metrics", METRICS_SCHEMA, F.pmod(F.hash("run_id"), _TABLE_PARTITIONS))
+        self.settings = {_PROVIDER_SETTING: self.spark.conf.get(_PROVIDER_SETTING, _ROCKSDB)}
+        if state_partitions:
+            self.settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+
+    def start(self, feed_dir: str, interval: str | None = None) -> StreamingQuery:
+        with overriding(self.spark, self.settings):
+            return super().start(feed_dir, interval)
 
     def stream(self, feed_dir: str) -> DataFrame:
         decisions = self._parquet_feed(feed_dir, "tree_predictions").where(has_decision())
@@ -47,6 +59,6 @@ class PredictionMetrics(FeedJob):
 def stream_prediction_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Replay all logged tree predictions in random batches and return the metrics they add up to."""
-    dealt = read_table(spark, data_dir, "tree_predictions").randomSplit([1.0] * batches, seed=0)
-    return PredictionMetrics(Store(spark, output_dir)).replay(dealt)
+    """Replay all logged tree predictions in batches and return the metrics they add up to."""
+    logged = read_table(spark, data_dir, "tree_predictions")
+    return PredictionMetrics(Store(spark, output_dir), task_count(logged)).replay(by_hash(logged, SAMPLE_KEY, batches))

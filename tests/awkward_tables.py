@@ -20,7 +20,8 @@ N_HOURS = 9 * 24
 # Ids that differ only in case or blanks, hold CSV syntax, or sort differently in UTF-8 and UTF-16.
 VARYING_METERS = ["MT_A", "MT_A ", "mt_a", 'MT_"B",x', "MT_C", "MT_D", "MT_E", "\N{FULLWIDTH TILDE}", "\U0001f50c"]
 
-TABULAR_SCHEMA = f"{SCHEMAS['tabular_rows']}, mt_01 double, mt_02 double, mt_03 double, mt_tariff string, mt_serviced string"
+FEATURES = "mt_01 double, mt_02 double, mt_03 double, mt_tariff string, mt_serviced string"
+TABULAR_SCHEMA = f"{SCHEMAS['tabular_rows']}, {FEATURES}"
 
 
 def write_table(folder: Path, name: str, rows: list[tuple], schema: str | None = None) -> str:
@@ -176,10 +177,10 @@ def checkpoint(checkpoint_id: int, val_f1: float, hidden: int, n_layers: int, co
     random = np.random.default_rng(checkpoint_id)
     widths = [24, *[hidden] * (n_layers + 1), 2]
     layers = [
-        {"weight": random.normal(0.1, n_in**-0.5, (n_out, n_in)).tolist(), "bias": random.normal(0, 0.1, n_out).tolist()}
+        dict(weight=random.normal(0.1, n_in**-0.5, (n_out, n_in)).tolist(), bias=random.normal(0, 0.1, n_out).tolist())
         for n_in, n_out in zip(widths, widths[1:])
     ]
-    config = {"in_channels": 24, "hidden_channels": hidden, "num_gcn_layers": n_layers, "dropout": 0.3, "num_classes": 2}
+    config = dict(in_channels=24, hidden_channels=hidden, num_gcn_layers=n_layers, dropout=0.3, num_classes=2)
     return checkpoint_id, 1, val_f1, config if configured else None, layers
 
 

@@ -12,7 +12,7 @@ from loadweave.operators.correlation import EDGES_SCHEMA, Correlations
 from loadweave.operators.graph import Graph
 from loadweave.operators.propagation import Propagator
 from loadweave.operators.series import MeterSeries
-from loadweave.plans import similarity, topology, topology_sql
+from loadweave.plans import graph_inputs, graph_inputs_sql, loads, similarity, topology, topology_sql
 from loadweave.sources.store import Store
 from tests.awkward_tables import write_table
 from tests.comparison import assert_same_rows, run_sql
@@ -110,3 +110,10 @@ def test_refreshing_the_graph_again_changes_nothing(spark, awkward_dir, tmp_path
     second = similarity.graph_refresh_merge(spark, awkward_dir, tmp_path)
     assert {row.action for row in second.collect()} == {"confirmed", "untouched"}
     assert_same_rows(Store(spark, tmp_path).read("edges", EDGES_SCHEMA), edges)
+
+
+def test_graph_samples_can_be_built_from_stored_windows(spark, awkward_dir, tmp_path):
+    loads.sliding_windows(spark, awkward_dir, tmp_path)
+    samples = graph_inputs.prepare_graph_samples(spark, awkward_dir, tmp_path, windows_dir=tmp_path)
+    assert_same_rows(samples, run_sql(graph_inputs_sql.PREPARE_GRAPH_SAMPLES, awkward_dir))
+    assert Store(spark, tmp_path).read_json("reports/unmeasured_meters") == {"count": 1, "first": ["MT_GONE"]}

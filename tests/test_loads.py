@@ -68,7 +68,8 @@ def test_an_absurd_time_span_stops_the_job(spark, tmp_path):
 
 def test_sketched_thresholds_stay_within_one_percent_in_rank(spark, tmp_path):
     random = Random(0)
-    values = {"BUSY": [random.lognormvariate(0, 2) for _ in range(60_000)], "TIED": [1.0] * 90 + [2.0] * 3, "ONE": [7.0]}
+    busy = [random.lognormvariate(0, 2) for _ in range(60_000)]
+    values = {"BUSY": busy, "TIED": [1.0] * 90 + [2.0] * 3, "ONE": [7.0]}
     rows = [reading(meter_id, None, kw) for meter_id, kws in values.items() for kw in [*kws, None, np.inf]]
     found = loads.approx_meter_thresholds(spark, write_table(tmp_path, "meter_readings", rows)).collect()
     assert len(found) == 3

@@ -56,6 +56,8 @@ def test_a_merge_rewrites_only_touched_partitions_once_and_atomically(spark, tmp
     assert_same_rows(table().read(), spark.range(7))
     table().replace(3, {0, 1}, spark.range(0))
     assert_same_rows(table().read(), spark.range(2, 7, 3))
+    superseded = [folder.split("/data/")[1] for folder in table().superseded_folders()]
+    assert superseded == ["v000001/part=0", "v000001/part=1", "v000002/part=0"]
 
 
 def test_upserts_give_the_same_table_in_any_order_and_when_repeated(spark, awkward_dir, tmp_path):

@@ -73,14 +73,16 @@ def test_each_landed_file_is_ingested_once_by_its_own_header(spark, tmp_path):
     exports.ingest_landed_exports(spark, feed, output)
     (feed / "b.txt").write_text('"";"M2"\n"2023-01-01 00:30:00";4\n')
     for _ in range(2):
-        found = exports.ingest_landed_exports(spark, feed, output).select("meter_id", "n_readings", "n_missing", "sum_kw")
+        ingested = exports.ingest_landed_exports(spark, feed, output)
+        found = ingested.select("meter_id", "n_readings", "n_missing", "sum_kw")
         assert sorted(found.collect()) == [("M1", 1, 0, 1.5), ("M2", 1, 0, 4.0), ("M2", 1, 1, 0.0)]
     quarantined = exports.ExportIngest(Store(spark, output)).quarantine.read()
     assert quarantined.select("line_no", "reason").collect() == [(2, "bad_time")]
 
 
 def test_forecasts_match_brute_force_in_any_order_of_arrival(spark, awkward_dir, tmp_path):
-    in_order = forecasts.stream_gcn_scoring(spark, awkward_dir, tmp_path / "a", batches=2).orderBy("target_ts").toArrow()
+    replayed = forecasts.stream_gcn_scoring(spark, awkward_dir, tmp_path / "a", batches=2)
+    in_order = replayed.orderBy("target_ts").toArrow()
     model = Store(spark, tmp_path / "a")
     logits = DenseSamples(awkward_dir).logits(Checkpoint.load(model).network)
     assert in_order.num_rows == len(logits) + 1

@@ -42,7 +42,8 @@ def test_a_saved_model_scores_alike_and_ignores_held_out_labels(spark, awkward_d
     flipped.repartition(3).write.parquet(str(tmp_path / "tabular_rows.parquet"))
     trees.train_tree_baseline(spark, tmp_path, tmp_path / "model")
     reloaded = trees.score_with_saved_trees(spark, awkward_dir, model_dir=tmp_path / "model")
-    fitted = trees.train_tree_baseline(spark, awkward_dir).select("sample_id", F.col("y_proba").alias("prob_congestion"))
+    predictions = trees.train_tree_baseline(spark, awkward_dir)
+    fitted = predictions.select("sample_id", F.col("y_proba").alias("prob_congestion"))
     assert_same_rows(reloaded.join(fitted, "sample_id", "semi").select(fitted.columns), fitted, tolerance=0)
     assert requested == [TreeParams(100, 6, 0.1, 0.8, 0.8, seed=42)] * 2
 
