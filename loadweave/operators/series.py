@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadweave.functions.arrays import bind
+from loadweave.limits import limit
 from loadweave.operators.calendar import Calendar
 from loadweave.operators.joins import Lookup
 from loadweave.operators.ordering import number_rows
@@ -85,11 +86,14 @@ def gather_spans(rows: DataFrame, fillers: dict[str, float | None]) -> DataFrame
         return bind(F.col("ends"), lambda ends: F.flatten(F.transform(ends, lambda end, n: run_and_gap(ends, end, n))))
 
     run_ends = F.filter(F.sequence(F.lit(1), F.size(entries)), lambda index: ~gap_before(index).eqNullSafe(0))
+    first, last = (F.element_at(entries, place)["hour"] for place in (1, -1))
+    # A span that no calendar would accept is not filled, so that it fails with a message and not for memory.
+    plausible = last - first < limit(rows.sparkSession, "calendarHours")
     return gathered.withColumn("ends", run_ends).select(
         "meter_id",
-        F.element_at(entries, 1)["hour"].alias("first_hour"),
-        F.element_at(entries, -1)["hour"].alias("last_hour"),
-        *(filled(name, F.lit(filler)).alias(name) for name, filler in fillers.items()),
+        first.alias("first_hour"),
+        last.alias("last_hour"),
+        *(F.when(plausible, filled(name, F.lit(filler))).alias(name) for name, filler in fillers.items()),
     )
 
 

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from loadweave.models import tree_search
 from loadweave.models.trees import PRESET, TreeParams, Trees
+from loadweave.operators.tabular import with_resolved_labels
 from loadweave.plans import graph_inputs, load_models, study, tabular, trees
 from loadweave.sources import run_logs
 from loadweave.sources.store import Store
+from loadweave.sources.tables import read_table
 from loadweave.sources.text_files import read_documents
 from tests.comparison import assert_same_rows, roc_auc
 
@@ -37,7 +39,7 @@ def test_the_baseline_is_accurate_on_held_out_samples(spark, medium_dir, tmp_pat
 
 
 def test_a_saved_model_scores_alike_and_ignores_held_out_labels(spark, awkward_dir, tmp_path, requested):
-    rows = tabular.labelled_rows(spark, awkward_dir)
+    rows = with_resolved_labels(*tabular.read_extracts(spark, awkward_dir))
     flipped = rows.withColumn("label", F.when(rows.split == "train", rows.label).otherwise(1 - rows.label))
     flipped.repartition(3).write.parquet(str(tmp_path / "tabular_rows.parquet"))
     trees.train_tree_baseline(spark, tmp_path, tmp_path / "model")
@@ -50,7 +52,7 @@ def test_a_saved_model_scores_alike_and_ignores_held_out_labels(spark, awkward_d
 
 def test_batch_scoring_covers_unlabelled_rows(spark, awkward_dir, requested):
     found = trees.tree_batch_scoring(spark, awkward_dir).toPandas()
-    assert len(found) == tabular.labelled_rows(spark, awkward_dir).count()
+    assert len(found) == read_table(spark, awkward_dir, "tabular_rows").count()
     np.testing.assert_allclose(found.prob_normal + found.prob_congestion, 1)
     assert requested == [PRESET]
 
