@@ -18,9 +18,10 @@ from loadweave.functions.numbers import exceeds
 from loadweave.limits import limit
 from loadweave.models import tree_search
 from loadweave.models.trees import TrainingSet, TreeParams, Trees
+from loadweave.operators.parallel import side_by_side, spread_by
 from loadweave.operators.series import MeterSeries
 from loadweave.operators.splits import N_FOLDS, assign_folds
-from loadweave.operators.staging import checkpointed, side_by_side, small_frame, spread_by
+from loadweave.operators.staging import checkpointed, small_frame
 from loadweave.sources.store import Store
 
 # Probabilities are kept this far from 0 and 1 before their log-odds are taken.

@@ -15,7 +15,8 @@ from loadweave.limits import limit
 from loadweave.operators.calendar import Calendar
 from loadweave.operators.joins import Lookup
 from loadweave.operators.ordering import number_rows
-from loadweave.operators.staging import spread_by, staged
+from loadweave.operators.parallel import spread_by
+from loadweave.operators.staging import staged
 
 
 @dataclass(frozen=True)

@@ -9,8 +9,9 @@ from loadweave.functions.arrays import array_mean, array_stddev, bind, long_arra
 from loadweave.functions.numbers import exceeds
 from loadweave.operators.calendar import WINDOW_HOURS
 from loadweave.operators.labels import CONGESTION_QUANTILE, with_own_thresholds
+from loadweave.operators.parallel import spread_by
 from loadweave.operators.series import MeterSeries
-from loadweave.operators.staging import checkpointed, spread_by
+from loadweave.operators.staging import checkpointed
 
 LAG_COLUMNS = ("lag_1", "lag_2", "lag_24", "mean_24", "std_24", "min_24", "max_24")
 

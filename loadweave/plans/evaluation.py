@@ -8,7 +8,8 @@ from loadweave.functions.scores import has_finite_logits, log_odds, softmax_colu
 from loadweave.operators import curves, metrics
 from loadweave.operators.curves import ScoreSweep
 from loadweave.operators.metrics import HEADLINE_METRICS, RUN_SPLIT, SAMPLE_KEY, has_decision, has_probability
-from loadweave.operators.staging import checkpointed, side_by_side, spread
+from loadweave.operators.parallel import side_by_side, spread
+from loadweave.operators.staging import checkpointed
 from loadweave.sources import run_logs
 from loadweave.sources.store import Store
 from loadweave.sources.tables import read_optional_table, read_table

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadweave.operators.staging import checkpointed, spread
+from loadweave.operators.parallel import spread
+from loadweave.operators.staging import checkpointed
 from loadweave.sources import adjacency, exports
 from loadweave.sources.store import Store
 from loadweave.sources.tables import read_table

@@ -9,9 +9,10 @@ from loadweave.operators.graph_samples import NodeGraph, NodeSeries, indexed_edg
 from loadweave.operators.hourly import is_placeable
 from loadweave.operators.joins import Lookup
 from loadweave.operators.labels import NetworkHours
+from loadweave.operators.parallel import side_by_side
 from loadweave.operators.scaling import with_scaled_loads
 from loadweave.operators.series import MeterSeries
-from loadweave.operators.staging import checkpointed, side_by_side
+from loadweave.operators.staging import checkpointed
 from loadweave.operators.windows import scaled_windows
 from loadweave.plans.loads import WINDOWS_SCHEMA, load_series
 from loadweave.sources import node_list

@@ -16,9 +16,9 @@ from loadweave.operators import scaling, splits
 from loadweave.operators.calendar import SPLITS, WINDOW_HOURS
 from loadweave.operators.hourly import hourly_series
 from loadweave.operators.labels import CONGESTION_QUANTILE, NetworkHours
+from loadweave.operators.parallel import side_by_side
 from loadweave.operators.series import MeterSeries
 from loadweave.operators.splits import SEED
-from loadweave.operators.staging import side_by_side
 from loadweave.operators.windows import window_rows
 from loadweave.sources import exports
 from loadweave.sources.store import Store

@@ -21,9 +21,9 @@ from loadweave.operators.correlation import EDGES_SCHEMA
 from loadweave.operators.curves import all_metrics
 from loadweave.operators.graph_samples import NodeGraph, NodeSeries
 from loadweave.operators.metrics import compare_models
+from loadweave.operators.parallel import side_by_side
 from loadweave.operators.series import MeterSeries
 from loadweave.operators.splits import SEED
-from loadweave.operators.staging import side_by_side
 from loadweave.plans import preparation
 from loadweave.plans.gcn import default_network
 from loadweave.plans.run_logs import curves_of

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadweave.functions.text import clean_field, decimal_comma_number, is_blank
 from loadweave.functions.times import exact_time
 from loadweave.operators.joins import Lookup
-from loadweave.operators.staging import spread
+from loadweave.operators.parallel import spread
 
 READINGS_SCHEMA = "file_id bigint, line_no bigint, column_no int, meter_id string, ts timestamp_ntz, kw double"
 REJECTS_SCHEMA = "file_id bigint, line_no bigint, line string, reason string"

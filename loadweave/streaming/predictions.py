@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadweave.operators.metrics import CONFUSION, RUN_SPLIT, SAMPLE_KEY, confusion_cells, has_decision, with_rates
-from loadweave.operators.staging import checkpointed, task_count
+from loadweave.operators.parallel import task_count
+from loadweave.operators.staging import checkpointed
 from loadweave.session import overriding
 from loadweave.sources.store import Store
 from loadweave.sources.tables import read_table
