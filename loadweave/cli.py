@@ -16,9 +16,11 @@ from loadweave.plans import (
     evaluation,
     exports,
     gcn,
+    gcn_grid,
     graph_inputs,
     load_models,
     loads,
+    network,
     preparation,
     run_logs,
     similarity,
@@ -33,8 +35,8 @@ from loadweave.streaming import forecasts, predictions
 from loadweave.streaming import loads as live_loads
 
 _MODULES = (
-    *(exports, preparation, loads, deliveries, similarity, topology, graph_inputs, tabular),
-    *(trees, load_models, gcn, evaluation, run_logs, study),
+    *(exports, preparation, loads, network, deliveries, similarity, topology, graph_inputs, tabular),
+    *(trees, load_models, gcn, gcn_grid, evaluation, run_logs, study),
     *(live_exports, live_loads, forecasts, predictions),
 )
 
@@ -81,19 +83,19 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_parameter(command, parameter)
-        command.add_argument("--save-result", metavar="PATH", help="also write the result to this new Parquet folder")
+        command.add_argument("--save-result", metavar="PATH", help="write the result to this new folder")
+        command.add_argument("--result-format", choices=["parquet", "csv", "json"], default="parquet")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and print the start of its result."""
+    """Run one job, save its result if asked to, and print the start of it."""
     options = vars(build_parser().parse_args(argv))
-    job, n_rows, result_path = jobs()[options.pop("job")], options.pop("show"), options.pop("save_result")
+    job, n_rows, path, file_format = (options.pop(name) for name in ("job", "show", "save_result", "result_format"))
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("loadweave").setLevel(logging.INFO)
-    spark = build_session()
-    result = job(spark, **options)
-    if result_path:
-        result.write.parquet(result_path)
-        result = spark.read.parquet(result_path)
+    result = jobs()[job](build_session(), **options)
+    if path:
+        result.write.save(path, file_format, header=True)
+        result = result.sparkSession.read.load(path, file_format, result.schema, header=True)
     result.show(n_rows)

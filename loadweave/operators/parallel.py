@@ -25,8 +25,9 @@ def spread(scan: DataFrame) -> DataFrame:
 def task_count(frame: DataFrame) -> int:
     """One task per core, or more for large data, up to the session's shuffle partitions."""
     spark = frame.sparkSession
-    by_size = min(_estimated_bytes(frame) // _SMALLEST_SPLIT_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(parallelism(spark), by_size)
+    most = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    most = int(most or spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(parallelism(spark), min(_estimated_bytes(frame) // _SMALLEST_SPLIT_BYTES, most))
 
 
 def spread_by(frame: DataFrame, *keys: str) -> DataFrame:

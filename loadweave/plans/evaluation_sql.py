@@ -9,7 +9,8 @@ LOGITS = """(
     FROM gcn_logits WHERE isfinite(logit_normal) AND isfinite(logit_congestion))"""
 
 
-def _rates(rows: str, keys: str) -> str:
+def rates(rows: str, keys: str) -> str:
+    """SQL for the confusion counts of these rows and the metrics that follow from them."""
     return f"""(
     SELECT *, (tn + tp) / (tn + fp + fn + tp) AS accuracy, coalesce(tp / nullif(tp + fp, 0), 0) AS precision,
            coalesce(tp / nullif(tp + fn, 0), 0) AS recall, coalesce(tn / nullif(tn + fp, 0), 0) AS specificity,
@@ -48,7 +49,7 @@ precision_recall AS (
     UNION ALL SELECT DISTINCT run_id, split, 0, NULL, 1, 0 FROM thresholds WHERE n_pos > 0
 )"""
 
-CLASSIFICATION_METRICS = f"SELECT * FROM {_rates(DECISIONS, 'run_id, split')}"
+CLASSIFICATION_METRICS = f"SELECT * FROM {rates(DECISIONS, 'run_id, split')}"
 
 AUC_SCORES = f"""
 WITH {THRESHOLDS},
@@ -123,7 +124,7 @@ WITH tested AS (
 scores AS (
     SELECT run_id, model, unnest(['accuracy', 'precision', 'recall', 'f1', 'roc_auc']) AS metric,
            unnest([accuracy, precision, recall, f1, roc_auc]) AS value
-    FROM {_rates("tested", "run_id, model")} JOIN {_rank_auc("tested", "run_id, model", "score")} USING (run_id, model)
+    FROM {rates("tested", "run_id, model")} JOIN {_rank_auc("tested", "run_id, model", "score")} USING (run_id, model)
 )
 SELECT run_id, metric, tree.value AS tree_value, gcn.value AS gcn_value, gcn.value - tree.value AS gain,
        gain / nullif(tree.value, 0) AS relative_gain
@@ -153,5 +154,5 @@ _CHOSEN_METRICS = ", ".join(
 TREE_EVALUATION_REPORT = f"""
 WITH tested AS (SELECT * FROM {PROBABILITIES} WHERE split = 'test' AND y_pred IN (0, 1))
 SELECT run_id, CASE WHEN doc IS NULL THEN 'computed' ELSE 'stored' END AS source, tn, fp, fn, tp, {_CHOSEN_METRICS}
-FROM {_rates("tested", "run_id")} JOIN {_rank_auc("tested", "run_id", "y_proba")} USING (run_id)
+FROM {rates("tested", "run_id")} JOIN {_rank_auc("tested", "run_id", "y_proba")} USING (run_id)
 LEFT JOIN (SELECT * FROM {readable("tree_reports")} WHERE len(json_keys(doc, '$.test_metrics')) > 0) USING (run_id)"""

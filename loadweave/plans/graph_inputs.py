@@ -17,7 +17,7 @@ from loadweave.operators.windows import scaled_windows
 from loadweave.plans.loads import WINDOWS_SCHEMA, load_series
 from loadweave.sources import node_list
 from loadweave.sources.store import Store
-from loadweave.sources.tables import read_table
+from loadweave.sources.tables import read_readings, read_table
 
 N_HOPS = 3
 
@@ -27,7 +27,7 @@ def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _measured(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "meter_readings").where(is_placeable()).select("meter_id").distinct()
+    return read_readings(spark, data_dir).where(is_placeable()).select("meter_id").distinct()
 
 
 def listed_graph(meters: DataFrame, data_dir: str) -> NodeGraph:

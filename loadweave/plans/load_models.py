@@ -17,19 +17,27 @@ from loadweave.operators.profiles import varying_meters
 from loadweave.operators.scaling import with_scaled_loads
 from loadweave.operators.splits import SEED
 from loadweave.operators.staging import checkpointed
+from loadweave.plans import preparation
 from loadweave.plans.graph_inputs import graph_readout
 from loadweave.plans.loads import load_series
 from loadweave.sources.store import Store
 
 
 def network_tree_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = SEED
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, trials: int = 0, seed: int = SEED
 ) -> DataFrame:
-    """Detect congested hours with trees that see every meter's scaled load in the same hour."""
-    store = Store(spark, output_dir)
-    series = load_series(spark, data_dir)
-    labels = NetworkHours.from_series(series).frame
-    fit = fit_network_trees(with_scaled_loads(series), labels, TreeParams(seed=seed), store)
+    """Detect congested hours with trees that see every meter's scaled load in the same hour.
+
+    Hours are split in time order, or in a study folder as its ``prepared`` tables say. With
+    ``trials`` above 0 the trees' parameters are searched first.
+    """
+    store, prepared = Store(spark, output_dir), Store(spark, data_dir).child("prepared")
+    if prepared.has("scaler"):
+        scaled, labels = preparation.stored_scaled_series(prepared), preparation.stored(prepared, "labels")
+    else:
+        series = load_series(spark, data_dir)
+        scaled, labels = with_scaled_loads(series), NetworkHours.from_series(series).frame
+    fit = fit_network_trees(scaled, labels, TreeParams(seed=seed), store, trials)
     store.write("meter_importance", fit.importances, order_by=[F.desc("importance"), "meter_id"])
     n_features = F.lit(fit.n_features).cast("long").alias("n_features")
     return fit.predictions.select("hour_ts", "split", n_features, "y_true", "y_pred", "y_proba")

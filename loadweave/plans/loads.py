@@ -10,19 +10,19 @@ from loadweave.operators.labels import CONGESTION_QUANTILE, NetworkHours
 from loadweave.operators.series import MeterSeries
 from loadweave.sources import wide_hourly
 from loadweave.sources.store import Store
-from loadweave.sources.tables import read_table
+from loadweave.sources.tables import read_readings
 
 WINDOWS_SCHEMA = "meter_id string, target_ts timestamp_ntz, x array<float>, y float, label int, split string"
 
 
 def load_series(spark: SparkSession, data_dir: str) -> MeterSeries:
     """The hourly loads of all meters. This is a job's only pass over the raw readings."""
-    return hourly_series(read_table(spark, data_dir, "meter_readings"))
+    return hourly_series(read_readings(spark, data_dir))
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per meter what is missing, repeated or late, and how many hours resampling must fill."""
-    return profiles.reading_gaps(read_table(spark, data_dir, "meter_readings"))
+    return profiles.reading_gaps(read_readings(spark, data_dir))
 
 
 def resample_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def resample_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Missing values count as 0 in the mean, and so does an hour without readings.
     """
-    means = hourly_means(read_table(spark, data_dir, "meter_readings"))
+    means = hourly_means(read_readings(spark, data_dir))
     return MeterSeries.from_hours(means, load_kw=0.0, n_readings=0).rows("load_kw", "n_readings").drop("hour_index")
 
 
@@ -41,14 +41,14 @@ def meter_activation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_meter_thresholds(spark: SparkSession, data_dir: str, *, quantile: float = CONGESTION_QUANTILE) -> DataFrame:
     """Estimate a high quantile of each meter's raw readings in one pass, however many it has."""
-    return profiles.sketched_thresholds(read_table(spark, data_dir, "meter_readings"), quantile)
+    return profiles.sketched_thresholds(read_readings(spark, data_dir), quantile)
 
 
 def congestion_threshold(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, quantile: float = CONGESTION_QUANTILE
 ) -> DataFrame:
     """Calibrate the network's threshold on the first 70% of hours and store it as ``threshold``."""
-    hours = NetworkHours.from_readings(read_table(spark, data_dir, "meter_readings"), quantile)
+    hours = NetworkHours.from_readings(read_readings(spark, data_dir), quantile)
     row = hours.summary().withColumn("percentile", F.lit(quantile * 100))
     return Store(spark, output_dir).write("threshold", row).drop("percentile")
 
@@ -57,7 +57,7 @@ def congestion_labels(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, quantile: float = CONGESTION_QUANTILE
 ) -> DataFrame:
     """Label each hour as congested if the network's total load exceeds the calibrated threshold."""
-    hours = NetworkHours.from_readings(read_table(spark, data_dir, "meter_readings"), quantile)
+    hours = NetworkHours.from_readings(read_readings(spark, data_dir), quantile)
     table = hours.frame.select("hour_ts", "load_total_kw", hours.threshold(), "label")
     return Store(spark, output_dir).write("labels", table)
 

@@ -39,12 +39,6 @@ def stored(store: Store, name: str) -> DataFrame:
     return store.read(name, SCHEMAS[name])
 
 
-def stored_series(store: Store) -> MeterSeries:
-    """The stored hourly loads as series."""
-    loads = stored(store, "hourly_loads").withColumn("hour", hour_number(F.col("hour_ts")))
-    return MeterSeries.from_hours(loads, load_kw=0.0)
-
-
 def prepare_hours(
     lines: DataFrame, store: Store, seed: int = SEED, quantile: float = CONGESTION_QUANTILE
 ) -> MeterSeries:
@@ -77,6 +71,12 @@ def with_stored_scaling(store: Store, series: MeterSeries) -> MeterSeries:
     return scaling.with_scaled_loads(series, stored(store, "scaler"))
 
 
+def stored_scaled_series(store: Store) -> MeterSeries:
+    """The stored hourly loads as series, with the array ``scaled``."""
+    loads = stored(store, "hourly_loads").withColumn("hour", hour_number(F.col("hour_ts")))
+    return with_stored_scaling(store, MeterSeries.from_hours(loads, load_kw=0.0))
+
+
 def write_scaled(store: Store, scaled: MeterSeries) -> DataFrame:
     """Store the scaled table in time order, as a whole and with one folder per split."""
     table = scaled.calendar.join(scaled.rows("load_kw", "scaled"), stored(store, "labels").drop("hour_ts"))
@@ -140,7 +140,7 @@ def resume_samples(spark: SparkSession, prepared_dir: str) -> DataFrame:
     splits.require_both_classes(splits.class_report(stored(store, "labels")))
     missing = [split for split in SPLITS if not store.has(f"samples/{split}")]
     if missing:
-        write_samples(store, with_stored_scaling(store, stored_series(store)), missing)
+        write_samples(store, stored_scaled_series(store), missing)
     check_samples(store)
     window_kw = array_sum(F.col("x")) * F.col("divisor") + F.size("x") * F.col("min_kw")
     samples = stored_samples(store).join(scaler, "meter_id").withColumn("reused", ~F.col("split").isin(missing))

@@ -7,27 +7,20 @@ document ``finished``. A restart skips the stages that have it, unless their inp
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadweave.errors import DataError
-from loadweave.models.gcn import training
-from loadweave.models.gcn.samples import GraphSamples
-from loadweave.models.network_trees import fit_network_trees
-from loadweave.models.trees import TreeParams
-from loadweave.operators.correlation import EDGES_SCHEMA
 from loadweave.operators.curves import all_metrics
-from loadweave.operators.graph_samples import NodeGraph, NodeSeries
 from loadweave.operators.metrics import compare_models
 from loadweave.operators.parallel import side_by_side
-from loadweave.operators.series import MeterSeries
 from loadweave.operators.splits import SEED
 from loadweave.plans import preparation
-from loadweave.plans.gcn import default_network
+from loadweave.plans.gcn import train_gcn
+from loadweave.plans.load_models import network_tree_classifier
 from loadweave.plans.run_logs import curves_of
-from loadweave.plans.similarity import NODES_SCHEMA, store_similarity_graph
+from loadweave.plans.similarity import store_similarity_graph
 from loadweave.sources.store import Store
 from loadweave.sources.text_files import read_documents
 
@@ -36,7 +29,7 @@ PREDICTIONS_SCHEMA = "hour_ts timestamp_ntz, split string, y_true int, y_pred in
 log = logging.getLogger(__name__)
 
 
-@dataclass
+@dataclass(frozen=True)
 class Study:
     """The stages of one study, which lives in ``store``."""
 
@@ -73,38 +66,21 @@ class Study:
         )
         return tree.union(gcn)
 
-    def _prepared(self, name: str) -> DataFrame:
-        return preparation.stored(self.store.child("prepared"), name)
-
-    @cached_property
-    def _series(self) -> MeterSeries:
-        prepared = self.store.child("prepared")
-        return preparation.with_stored_scaling(prepared, preparation.stored_series(prepared))
-
     def _prepare(self, output: Store) -> None:
         preparation.preprocess_load_exports(output.spark, self.data_dir, output.root, seed=self.seed)
 
     def _build_graph(self, output: Store) -> None:
-        store_similarity_graph(self._series, output)
+        store_similarity_graph(preparation.stored_scaled_series(self.store.child("prepared")), output)
 
     def _train_network(self, output: Store) -> None:
-        stored = self.store.child("graph")
-        graph = NodeGraph.of(stored.read("nodes", NODES_SCHEMA), stored.read("edges", EDGES_SCHEMA))
-        if not graph.n_nodes:
-            raise DataError("no meter varies during calibration, so the graph has no nodes")
-        samples = GraphSamples(NodeSeries.of(self._series, graph), self._prepared("sample_targets"))
-        run = training.Run(default_network(self.seed), output)
-        (best,) = training.train(samples, [run], training.Settings(epochs=self.epochs, seed=self.seed))
+        scored = train_gcn(output.spark, self.store.root, output.root, epochs=self.epochs, seed=self.seed)
+        output.write("predictions", scored.withColumnsRenamed({"target_ts": "hour_ts", "prob_congestion": "y_proba"}))
         history = read_documents(output.spark, output.path("history")).toDF("run_id", "doc")
         output.write("learning_curves", curves_of(history).drop("run_id"))
-        scored = samples.predictions([best.network]).select("target_ts", "split", "y_true", "y_pred", "prob_congestion")
-        output.write("predictions", scored.withColumnsRenamed({"target_ts": "hour_ts", "prob_congestion": "y_proba"}))
 
     def _train_trees(self, output: Store) -> None:
-        params = TreeParams(seed=self.seed)
-        fit = fit_network_trees(self._series, self._prepared("labels"), params, output, self.tree_trials)
-        output.write("meter_importance", fit.importances)
-        output.write("predictions", fit.predictions)
+        options = {"trials": self.tree_trials, "seed": self.seed}
+        output.write("predictions", network_tree_classifier(output.spark, self.store.root, output.root, **options))
 
     def _compare(self, output: Store) -> None:
         tested = all_metrics(self.predictions().where(F.col("split") == "test"), ["split", "model"])

@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from loadweave.errors import DataError
 from loadweave.operators.staging import small_frame
-from loadweave.sources import files
-from loadweave.sources.text_files import read_documents, read_lines
+from loadweave.sources import exports, files
+from loadweave.sources.text_files import read_documents, read_joined_lines, read_lines
 
 # Columns of the tabular extracts with this prefix, in any case, are features.
 FEATURE_PREFIX = "mt_"
@@ -56,8 +56,10 @@ def feature_names(frame: DataFrame) -> list[str]:
 def _read_raw(spark: SparkSession, path: str, name: str) -> DataFrame:
     if name == "adjacency_lines":
         return read_lines(spark, path).toDF("matrix_id", "row_no", "line")
-    if name in ("load_export_lines", "node_list_lines"):
+    if name == "load_export_lines":
         return read_lines(spark, path)
+    if name == "node_list_lines":
+        return read_joined_lines(spark, path)
     if name in ("tree_reports", "gcn_histories"):
         return read_documents(spark, path).toDF("run_id", "doc")
     scan = spark.read.csv(path, header=True, enforceSchema=False, escape='"')
@@ -92,3 +94,12 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
         return read_table(spark, data_dir, name)
     except FileNotFoundError:
         return small_frame(spark, [], SCHEMAS[name])
+
+
+def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table ``meter_readings``, or without it the readings in the wide load files."""
+    try:
+        return read_table(spark, data_dir, "meter_readings")
+    except FileNotFoundError:
+        parsed = exports.readings(exports.classify_lines(read_table(spark, data_dir, "load_export_lines")))
+        return parsed.select("meter_id", "ts", "kw", F.col("ts").alias("received_at"))

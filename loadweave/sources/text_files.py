@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadweave.operators.joins import Lookup
+from loadweave.operators.ordering import number_rows
 from loadweave.operators.staging import checkpointed
 
 # Only a line feed ends a line; a carriage return is padding that the parsers strip.
@@ -43,9 +44,19 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return placed.select(file_number(F.col("path")).alias("file_id"), line_no.alias("line_no"), "line")
 
 
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    return with_origin(spark.read.format("text").options(**LINE_OPTIONS).load(str(path)))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of a text file or of all files below a folder, compressed or not."""
-    return number_lines(with_origin(spark.read.format("text").options(**LINE_OPTIONS).load(str(path))))
+    return number_lines(_scan(spark, path))
+
+
+def read_joined_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``line_no`` and ``line`` of one text that may be cut into several files, in name order."""
+    counted = checkpointed(_scan(spark, path).withColumn("serial", F.monotonically_increasing_id()))
+    return number_rows(counted, ["path", "block_start", "serial"], "line_no").rows.select("line_no", "line")
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:

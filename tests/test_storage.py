@@ -12,6 +12,7 @@ from loadweave.errors import DataError, MissingOutputError
 from loadweave.plans import deliveries, evaluation, exports, loads, run_logs, tabular
 from loadweave.sources import wide_hourly
 from loadweave.sources.merge_table import MergeTable
+from loadweave.sources.node_list import write_node_list
 from loadweave.sources.store import Store
 from loadweave.sources.tables import read_table
 from loadweave.sources.text_files import read_lines
@@ -114,10 +115,18 @@ def test_raw_files_stand_in_for_absent_tables(spark, tmp_path):
         (tmp_path / name).write_bytes(content)
     readings = exports.parse_load_exports(spark, tmp_path).select("meter_id", "kw").collect()
     assert sorted(readings) == [("M1", 0.0), ("M2", 1.5), ("M2", 2.25)]
+    assert sorted(row.load_kw for row in loads.resample_hourly(spark, tmp_path).collect()) == [0.0, 1.875]
     assert exports.adjacency_to_edges(spark, tmp_path).collect() == [(7, 0, 1, 2)]
     assert run_logs.learning_curves(spark, tmp_path).collect() == [(3, 1, None, None, None, 0.5)]
 
 
+def test_a_node_list_in_several_files_reads_back_in_order(cramped, tmp_path):
+    ids = cramped.range(100, 150).select(F.col("id").cast("string").alias("meter_id"))
+    shutil.copytree(write_node_list(Store(cramped, tmp_path), "list", ids), tmp_path / "node_list_lines")
+    assert len(list((tmp_path / "node_list_lines").glob("part-*"))) > 1
+    assert sorted(read_table(cramped, tmp_path, "node_list_lines").collect()) == [(n, str(100 + n)) for n in range(50)]
+
+
 def test_csv_extracts_without_a_label_column_use_the_label_files(spark, tmp_path):
     (tmp_path / "tabular_rows").mkdir()
     rows = b"sample_id,file_id,row_no,split,MT_001,total\n1,1,0,train,0.5,9\n2,1,1,train,,9\n3,1,2,train,1,9\n"

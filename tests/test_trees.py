@@ -129,7 +129,7 @@ def test_the_forecast_beats_repeating_the_last_load(spark, medium_dir):
 
 def test_the_study_resumes_after_its_last_finished_stage(spark, awkward_dir, tmp_path, requested, monkeypatch):
     with monkeypatch.context() as broken, pytest.raises(NameError):
-        broken.delattr(study, "fit_network_trees")
+        broken.delattr(study, "network_tree_classifier")
         study.congestion_study_end_to_end(spark, awkward_dir, tmp_path, epochs=2)
     found = study.congestion_study_end_to_end(spark, "no raw files", tmp_path, epochs=2, tree_trials=1).toPandas()
 
