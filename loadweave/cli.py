@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from loadweave.errors import DataError
 from loadweave.plans import (
     deliveries,
     evaluation,
@@ -94,7 +95,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, n_rows, path, file_format = (options.pop(name) for name in ("job", "show", "save_result", "result_format"))
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("loadweave").setLevel(logging.INFO)
-    result = jobs()[job](build_session(), **options)
+    try:
+        result = jobs()[job](build_session(), **options)
+    except (DataError, FileNotFoundError) as error:
+        raise SystemExit(f"{job}: {error}") from error
     if path:
         result.write.save(path, file_format, header=True)
         result = result.sparkSession.read.load(path, file_format, result.schema, header=True)

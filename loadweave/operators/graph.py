@@ -103,8 +103,3 @@ def degree_bins(degrees: DataFrame, n_bins: int) -> DataFrame:
     return bins.select(
         bins.bin.cast("int"), boundary(bins.bin).alias("bin_start"), boundary(bins.bin + 1).alias("bin_end"), "n_nodes"
     )
-
-
-def as_key_values(figures: DataFrame) -> DataFrame:
-    """A row of numbers as a table of ``key`` and ``value``."""
-    return figures.select(*(F.col(name).cast("double") for name in figures.columns)).unpivot([], None, "key", "value")

@@ -56,7 +56,7 @@ class NodeGraph(Graph):
     def require_edges(self) -> None:
         """Fail if there is no node or no edge."""
         if not self.n_nodes:
-            raise DataError("no meter of the node list has readings")
+            raise DataError("the graph has no nodes: no listed meter has readings, or there are no train hours")
         if not self.n_edges:
             raise DataError(f"no stored link joins two of the {self.n_nodes} nodes")
 

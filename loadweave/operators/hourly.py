@@ -39,13 +39,14 @@ def cut_by_arrival(readings: DataFrame, cuts: Sequence[str]) -> Iterator[DataFra
 def hourly_sums(readings: DataFrame) -> DataFrame:
     """Mergeable sums per meter and hour. A missing or non-finite reading counts as 0 kW."""
     kw = F.coalesce(finite_or_null(F.col("kw")), F.lit(0.0)).alias("kw")
-    placed = readings.where(is_placeable()).select("meter_id", hour_number(F.col("ts")).alias("hour"), kw)
-    return placed.groupBy("meter_id", "hour").agg(
+    placed = readings.where(is_placeable()).select("meter_id", F.window("ts", "1 hour").start.alias("hour"), kw)
+    sums = placed.groupBy("meter_id", "hour").agg(
         F.sum("kw").alias("kw_sum"),
         F.min("kw").alias("kw_min"),
         F.max("kw").alias("kw_max"),
         F.count("*").alias("n_readings"),
     )
+    return sums.withColumn("hour", hour_number(F.col("hour")))
 
 
 def merge_sums(sums: DataFrame, *extra: Column) -> DataFrame:
@@ -77,3 +78,8 @@ def hourly_means(readings: DataFrame) -> DataFrame:
 def hourly_series(readings: DataFrame) -> MeterSeries:
     """Every meter's ``load_kw`` on the shared calendar, 0 in hours without readings."""
     return MeterSeries.from_hours(hourly_means(readings), load_kw=0.0)
+
+
+def series_of_loads(loads: DataFrame) -> MeterSeries:
+    """The series of a stored table of ``meter_id``, ``hour_ts`` and ``load_kw``."""
+    return MeterSeries.from_hours(loads.withColumn("hour", hour_number(F.col("hour_ts"))), load_kw=0.0)

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadweave.functions.arrays import array_sum
-from loadweave.functions.times import hour_number
 from loadweave.operators import scaling, splits
 from loadweave.operators.calendar import SPLITS, WINDOW_HOURS
-from loadweave.operators.hourly import hourly_series
+from loadweave.operators.hourly import hourly_series, series_of_loads
 from loadweave.operators.labels import CONGESTION_QUANTILE, NetworkHours
 from loadweave.operators.parallel import side_by_side
 from loadweave.operators.series import MeterSeries
@@ -73,8 +72,7 @@ def with_stored_scaling(store: Store, series: MeterSeries) -> MeterSeries:
 
 def stored_scaled_series(store: Store) -> MeterSeries:
     """The stored hourly loads as series, with the array ``scaled``."""
-    loads = stored(store, "hourly_loads").withColumn("hour", hour_number(F.col("hour_ts")))
-    return with_stored_scaling(store, MeterSeries.from_hours(loads, load_kw=0.0))
+    return with_stored_scaling(store, series_of_loads(stored(store, "hourly_loads")))
 
 
 def write_scaled(store: Store, scaled: MeterSeries) -> DataFrame:

@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadweave.functions.times import hour_number
 from loadweave.operators import components, graph, profiles
 from loadweave.operators.correlation import EDGE_THRESHOLD, EDGES_SCHEMA, Correlations
 from loadweave.operators.graph import Graph
+from loadweave.operators.hourly import series_of_loads
 from loadweave.operators.joins import Lookup
 from loadweave.operators.ordering import number_rows
+from loadweave.operators.parallel import side_by_side
 from loadweave.operators.propagation import Propagator
 from loadweave.operators.scaling import with_scaled_loads
 from loadweave.operators.series import MeterSeries
@@ -89,32 +90,49 @@ def correlation_threshold_sweep(
     return Correlations(load_series(spark, data_dir)).threshold_sweep(percents)
 
 
-def store_similarity_graph(series: MeterSeries, store: Store, threshold: float = EDGE_THRESHOLD) -> DataFrame:
-    """Store the graph of these loads with its statistics, and last of all the returned ``nodes``."""
+def store_similarity_graph(
+    series: MeterSeries, store: Store, threshold: float = EDGE_THRESHOLD, approximate: bool = False
+) -> DataFrame:
+    """Store the graph of these loads with its statistics, and return its ``nodes``."""
     screened = profiles.variance_screen(series)
-    store.write("reports/constant_meters", screened.where(~F.col("kept")).select("meter_id", "mean_kw"))
-    positions = number_rows(screened.where("kept").select("meter_id"), ["meter_id"], "node_index").rows
-    write_node_list(store, "node_list", positions)
-    positions = positions.withColumnRenamed("meter_id", "node")
-    built = Graph(positions.select("node"), store.write("edges", Correlations(series).edges(threshold)))
-    nodes = checkpointed(positions.join(built.degrees(), "node").join(components.components(built), "node"))
 
-    summary = graph.degree_summary(nodes)
-    density = F.round("density", 4).alias("density")
-    info = summary.select(F.lit(threshold).alias("threshold"), "n_nodes", "n_edges", density, "n_isolated")
-    store.write("graph_info", graph.as_key_values(info))
-    store.report("graph", summary.first().asDict() | components.component_report(nodes))
-    return store.write("nodes", nodes.withColumnRenamed("node", "meter_id"))
+    def list_nodes() -> DataFrame:
+        store.write("reports/constant_meters", screened.where(~F.col("kept")).select("meter_id", "mean_kw"))
+        numbered = number_rows(screened.where("kept").select("meter_id"), ["meter_id"], "node_index").rows
+        write_node_list(store, "node_list", numbered)
+        return numbered.withColumnRenamed("meter_id", "node")
+
+    def find_edges() -> DataFrame:
+        pairs = Correlations(series)
+        return store.write("edges", pairs.likely_edges(threshold, SEED) if approximate else pairs.edges(threshold))
+
+    positions, edges = side_by_side(store.spark, [list_nodes, find_edges])
+    built = Graph(positions.select("node"), edges)
+    described = positions.join(built.degrees(), "node").join(components.components(built), "node")
+    nodes = store.write("nodes", described.withColumnRenamed("node", "meter_id"))
+
+    figures = graph.degree_summary(nodes).first().asDict()
+    store.report("graph", figures | components.component_report(nodes.withColumnRenamed("meter_id", "node")))
+    info = {"threshold": threshold} | {key: figures[key] for key in ("n_nodes", "n_edges", "density", "n_isolated")}
+    store.write_figures("graph_info", info | {"density": round(figures["density"], 4)})
+    return nodes
 
 
 def build_similarity_graph(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, threshold: float = EDGE_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    threshold: float = EDGE_THRESHOLD,
+    approximate: bool = False,
 ) -> DataFrame:
-    """Build and store the similarity graph, and return each node's index, degree and component."""
+    """Build and store the similarity graph, and return each node's index, degree and component.
+
+    ``approximate`` takes the edges of ``approx_similarity_edges``, for many millions of meters.
+    """
     store = Store(spark, output_dir)
     loads = store.write("hourly_loads", load_series(spark, data_dir).rows("load_kw").drop("hour_index"))
-    series = MeterSeries.from_hours(loads.withColumn("hour", hour_number(F.col("hour_ts"))), load_kw=0.0)
-    return store_similarity_graph(series, store, threshold)
+    return store_similarity_graph(series_of_loads(loads), store, threshold, approximate)
 
 
 def weighted_graph_propagation(spark: SparkSession, data_dir: str, *, threshold: float = EDGE_THRESHOLD) -> DataFrame:

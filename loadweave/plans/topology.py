@@ -18,7 +18,7 @@ def _stored_graph(spark: SparkSession, data_dir: str) -> Graph:
 def graph_info(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise the graph by its size, density, isolated nodes and degrees, and store the figures."""
     summary = checkpointed(graph.degree_summary(_stored_graph(spark, data_dir).degrees()))
-    Store(spark, output_dir).write("graph_info", graph.as_key_values(summary))
+    Store(spark, output_dir).write_figures("graph_info", summary.first().asDict())
     return summary
 
 

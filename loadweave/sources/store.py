@@ -125,6 +125,11 @@ class Store:
         pq.write_table(arrow_table(rows, schema), content)
         self._write_file(name, "part-00000.parquet", content.getvalue())
 
+    def write_figures(self, name: str, figures: dict[str, float | None]) -> None:
+        """Write named numbers as a table of ``key`` and ``value``."""
+        rows = [{"key": key, "value": None if value is None else float(value)} for key, value in figures.items()]
+        self.write_rows(name, rows, "key string, value double")
+
     def read_rows(self, name: str) -> list[dict]:
         """Read what ``write_rows`` wrote."""
         content = files.read_bytes(self.spark, files.join(self.path(name), "part-00000.parquet"))

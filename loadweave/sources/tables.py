@@ -70,6 +70,11 @@ def _read_raw(spark: SparkSession, path: str, name: str) -> DataFrame:
     return scan.withColumns({column: F.col(column).try_cast("double") for column in numeric & set(feature_names(scan))})
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds the table in either form."""
+    return any(files.exists(spark, files.join(data_dir, entry)) for entry in (f"{name}.parquet", name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with the columns and types of ``SCHEMAS``; fail if a column is absent."""
     path = files.join(data_dir, name)
@@ -90,16 +95,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like ``read_table``, but a table that does not exist is empty."""
-    try:
+    if has_table(spark, data_dir, name):
         return read_table(spark, data_dir, name)
-    except FileNotFoundError:
-        return small_frame(spark, [], SCHEMAS[name])
+    return small_frame(spark, [], SCHEMAS[name])
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table ``meter_readings``, or without it the readings in the wide load files."""
-    try:
+    if has_table(spark, data_dir, "meter_readings") or not has_table(spark, data_dir, "load_export_lines"):
         return read_table(spark, data_dir, "meter_readings")
-    except FileNotFoundError:
-        parsed = exports.readings(exports.classify_lines(read_table(spark, data_dir, "load_export_lines")))
-        return parsed.select("meter_id", "ts", "kw", F.col("ts").alias("received_at"))
+    parsed = exports.readings(exports.classify_lines(read_table(spark, data_dir, "load_export_lines")))
+    return parsed.select("meter_id", "ts", "kw", F.col("ts").alias("received_at"))

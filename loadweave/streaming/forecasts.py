@@ -45,7 +45,7 @@ class Forecasts(ReadingsJob):
 
     def _stale_targets(self, changed_days: set[int]) -> np.ndarray:
         """The hour numbers to forecast: whole days whose windows changed or that gained a target."""
-        seen = Calendar.covering(self.sums.read_outermost())
+        seen = self._calendar()
         done = Calendar.covering(self.forecasts.read_outermost().select(hour_number(F.col("target_ts")).alias("hour")))
         targets = np.arange(seen.first_hour + WINDOW_HOURS, seen.last_hour + 2)
         new = targets[(targets < done.first_hour) | (targets > done.last_hour)]

@@ -5,13 +5,13 @@ would drop a reading for the order it came in, and without one the state would g
 memory for ever. Here a batch rewrites just the days it touches, however late it is.
 """
 
-from abc import abstractmethod
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadweave.functions.times import day_number, day_of_hour, hour_start
 from loadweave.operators import hourly, labels
+from loadweave.operators.calendar import Calendar
+from loadweave.operators.joins import Lookup
 from loadweave.operators.staging import checkpointed
 from loadweave.plans.loads import congestion_threshold, load_series
 from loadweave.sources.store import Store
@@ -37,6 +37,10 @@ class ReadingsJob(FeedJob):
         """Add readings to the sums and return the days that changed."""
         return self.sums.merge(batch_no, checkpointed(hourly.hourly_sums(readings)), hourly.merge_sums)
 
+    def _calendar(self) -> Calendar:
+        """The hours from the first to the last reading so far."""
+        return Calendar.covering(self.sums.read_outermost())
+
     def _loads(self, days: set[int] | None = None) -> DataFrame:
         return hourly.with_mean_load(self.sums.read(days)).withColumn("hour_ts", hour_start(F.col("hour")))
 
@@ -57,48 +61,52 @@ class HourlyLoads(ReadingsJob):
         return self._loads().select("meter_id", "hour_ts", "load_kw", "n_readings")
 
 
-class _AlertJob(ReadingsJob):
-    """Works out the alerts of the changed days afresh, which raises, updates and withdraws them."""
+class CongestionAlerts(ReadingsJob):
+    """Hours whose total load is above the store's ``threshold``.
+
+    The alerts of the changed days are worked out afresh, which raises, updates and withdraws them.
+    """
 
-    def __init__(self, store: Store, schema: str):
+    def __init__(self, store: Store):
         super().__init__(store)
+        self.threshold_kw = store.read("threshold", "threshold_kw double").first().threshold_kw
+        schema = "hour_ts timestamp_ntz, load_total_kw double, threshold_kw double, n_meters bigint"
         self.alerts = self._table("alerts", schema, day_number(F.col("hour_ts")))
 
-    @abstractmethod
-    def _alerts_in(self, loads: DataFrame) -> DataFrame:
-        """The alerts that these hourly loads call for."""
-
     def apply_batch(self, rows: DataFrame, batch_no: int) -> None:
         days = self._add(rows, batch_no)
-        self.alerts.replace(batch_no, days, self._alerts_in(self._loads(days)))
+        loads = self._loads(days)
+        if (self.threshold_kw or 0) < 0:
+            # A network that mostly feeds power in is above its threshold even in hours without readings.
+            calendar = self._calendar()
+            days = range(calendar.first_hour // 24, calendar.last_hour // 24 + 1)
+            hours = calendar.hours(self.spark).select(calendar.time_of(F.col("hour_index")).alias("hour_ts"))
+            loads = self._loads().unionByName(hours.withColumn("load_kw", F.lit(0.0)), allowMissingColumns=True)
+        threshold = F.lit(self.threshold_kw).cast("double").alias("threshold_kw")
+        totals = loads.groupBy("hour_ts").agg(labels.total_load(), threshold, F.count("meter_id").alias("n_meters"))
+        self.alerts.replace(batch_no, days, totals.where(totals.load_total_kw > totals.threshold_kw))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
 
-class CongestionAlerts(_AlertJob):
-    """Hours whose total load is above the store's ``threshold``."""
-
-    def __init__(self, store: Store):
-        super().__init__(store, "hour_ts timestamp_ntz, load_total_kw double, threshold_kw double, n_meters bigint")
-        self.threshold_kw = store.read("threshold", "threshold_kw double").first().threshold_kw
-
-    def _alerts_in(self, loads: DataFrame) -> DataFrame:
-        totals = loads.groupBy("hour_ts").agg(labels.total_load(), F.count("*").alias("n_meters"))
-        threshold = F.lit(self.threshold_kw).cast("double")
-        return totals.where(totals.load_total_kw > threshold).withColumn("threshold_kw", threshold)
-
-
-class MeterAlerts(_AlertJob):
+class MeterAlerts(ReadingsJob):
     """Meters and hours whose load is above the meter's entry in the store's ``thresholds``."""
 
     def __init__(self, store: Store):
+        super().__init__(store)
+        thresholds = store.read("thresholds", "meter_id string, threshold_kw double")
+        self.thresholds = Lookup(thresholds, "meter_id", stored=True)
         schema = "meter_id string, hour_ts timestamp_ntz, load_kw double, threshold_kw double, n_readings bigint"
-        super().__init__(store, schema)
-        self.thresholds = store.read("thresholds", "meter_id string, threshold_kw double")
+        self.alerts = self._table("alerts", schema, day_number(F.col("hour_ts")))
 
-    def _alerts_in(self, loads: DataFrame) -> DataFrame:
-        return loads.join(self.thresholds, "meter_id").where(F.col("load_kw") > F.col("threshold_kw"))
+    def apply_batch(self, rows: DataFrame, batch_no: int) -> None:
+        days = self._add(rows, batch_no)
+        loads = self.thresholds.attach(self._loads(days))
+        self.alerts.replace(batch_no, days, loads.where(loads.load_kw > loads.threshold_kw))
+
+    def result(self) -> DataFrame:
+        return self.alerts.read()
 
 
 def stream_hourly_loads(

@@ -117,3 +117,14 @@ def test_graph_samples_can_be_built_from_stored_windows(spark, awkward_dir, tmp_
     samples = graph_inputs.prepare_graph_samples(spark, awkward_dir, tmp_path, windows_dir=tmp_path)
     assert_same_rows(samples, run_sql(graph_inputs_sql.PREPARE_GRAPH_SAMPLES, awkward_dir))
     assert Store(spark, tmp_path).read_json("reports/unmeasured_meters") == {"count": 1, "first": ["MT_GONE"]}
+
+
+def test_the_graph_job_stores_its_node_list_and_figures(spark, awkward_dir, tmp_path):
+    nodes = similarity.build_similarity_graph(spark, awkward_dir, tmp_path, approximate=True).orderBy("node_index")
+    ids, store = [row.meter_id for row in nodes.collect()], Store(spark, tmp_path)
+    assert [row.value for row in spark.read.text(store.path("node_list")).collect()] == ids
+    figures = dict(store.read("graph_info", "key string, value double").collect())
+    n_edges = store.read("edges", EDGES_SCHEMA).count()
+    assert (figures["n_nodes"], figures["n_edges"], figures["density"]) == (9, n_edges, round(n_edges / 36, 4))
+    dropped = store.read("reports/constant_meters", "meter_id string").collect()
+    assert sorted(row.meter_id for row in dropped) == ["MT_IDLE", "MT_JOINS", "MT_STUCK"]

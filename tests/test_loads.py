@@ -1,5 +1,6 @@
 """Rules of resampling, labelling, scaling and windowing, on rows small enough to check by hand."""
 
+from datetime import datetime
 from random import Random
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 
 from loadweave.errors import DataError
 from loadweave.operators.calendar import Calendar
-from loadweave.plans import loads, loads_sql, similarity, similarity_sql
+from loadweave.plans import loads, loads_sql, network, similarity, similarity_sql
 from tests.awkward_tables import reading, write_table
 from tests.comparison import assert_same_rows, run_sql
 
@@ -77,3 +78,17 @@ def test_sketched_thresholds_stay_within_one_percent_in_rank(spark, tmp_path):
         own = np.array(values[row.meter_id])
         assert (row.n_values, row.max_kw) == (len(own), own.max())
         assert (own < row.threshold_kw).mean() <= 0.96 and (own <= row.threshold_kw).mean() >= 0.94
+
+
+def test_hours_before_1970_start_on_the_hour_too(spark, tmp_path):
+    times = [datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(1970, 1, 1)]
+    data_dir = write_table(tmp_path, "meter_readings", [("M", time, 1.0, time) for time in times])
+    found = loads.resample_hourly(spark, data_dir).select("hour_ts", "n_readings").collect()
+    assert sorted(found) == [(datetime(1969, 12, 31, 23), 1), (datetime(1970, 1, 1), 1)]
+
+
+def test_the_audit_tells_skipped_from_doubled_hours(spark, tmp_path):
+    rows = [reading(meter_id, hour, 1.0) for meter_id in "AB" for hour in (0, 2, 3, 3, 4)]
+    busy = [reading("BUSY", n / 100, 1.0) for n in range(500)]
+    found = network.hour_coverage_audit(spark, write_table(tmp_path, "meter_readings", rows + busy)).orderBy("hour_ts")
+    assert [row.status for row in found.collect()] == ["normal", "skipped", "normal", "doubled", "normal"]

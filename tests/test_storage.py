@@ -162,3 +162,5 @@ def test_the_command_line_passes_options_to_the_job(spark, awkward_dir, tmp_path
     options = cli.build_parser().parse_args(["correlation_quantiles", "data", "--percents", "10", "20"])
     assert options.percents == [10, 20]
     assert "train_gcn" in cli.build_parser().format_help()
+    with pytest.raises(SystemExit, match="resample_hourly: .* holds neither meter_readings"):
+        cli.main(["resample_hourly", str(tmp_path)])

@@ -21,9 +21,9 @@ def readings(spark, *rows):
     return spark.createDataFrame([reading(*row) for row in rows], SCHEMAS["meter_readings"])
 
 
-def alert_job(spark, folder):
+def alert_job(spark, folder, threshold_kw=10.0):
     store = Store(spark, folder)
-    store.write_rows("threshold", [{"threshold_kw": 10.0}], "threshold_kw double")
+    store.write_rows("threshold", [{"threshold_kw": threshold_kw}], "threshold_kw double")
     return loads.CongestionAlerts(store)
 
 
@@ -34,6 +34,11 @@ def test_a_late_reading_withdraws_an_alert(spark, tmp_path):
     assert [row[1:] for row in alert_job(spark, tmp_path).replay(batches).collect()] == [(12.0, 10.0, 2)]
 
 
+def test_an_empty_hour_exceeds_a_negative_threshold(spark, tmp_path):
+    batches = [readings(spark, ("A", 22, -9.0)), readings(spark, ("A", 25, -9.0))]
+    assert [row[1:] for row in alert_job(spark, tmp_path, -5.0).replay(batches).collect()] == [(0.0, -5.0, 0)] * 2
+
+
 def test_a_stop_between_two_tables_neither_loses_nor_doubles_rows(spark, tmp_path, monkeypatch):
     batches, replace = [readings(spark, ("A", 0, 12.0))], MergeTable.replace
 
@@ -93,3 +98,16 @@ def test_forecasts_match_brute_force_in_any_order_of_arrival(spark, awkward_dir,
     rows, day = read_table(spark, awkward_dir, "meter_readings"), F.coalesce(F.day("ts"), F.lit(0))
     scattered = [rows.where(day == 23), rows.where(day.isin(19, 27)), rows.where(~day.isin(19, 23, 27))]
     assert_same_rows(forecasts.Forecasts(Store(spark, tmp_path / "b")).replay(scattered), in_order)
+
+
+def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
+    job, feed = alert_job(spark, tmp_path), tmp_path / "feed"
+    feed.mkdir()
+    query = job.start(feed, interval="100 milliseconds")
+    try:
+        for hour in (0, 1):
+            readings(spark, ("A", hour, 12.0)).coalesce(1).write.mode("append").parquet(str(feed))
+            query.processAllAvailable()
+            assert job.result().count() == hour + 1
+    finally:
+        query.stop()

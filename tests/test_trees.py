@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loadweave.models import tree_search
 from loadweave.models.trees import PRESET, TreeParams, Trees
 from loadweave.operators.tabular import with_resolved_labels
-from loadweave.plans import graph_inputs, load_models, study, tabular, trees
+from loadweave.plans import gcn, graph_inputs, load_models, study, tabular, trees
 from loadweave.sources import run_logs
 from loadweave.sources.store import Store
 from loadweave.sources.tables import read_table
@@ -140,3 +140,8 @@ def test_the_study_resumes_after_its_last_finished_stage(spark, awkward_dir, tmp
     assert store.path("gcn/history").endswith("v000001")
     assert store.read("gcn/learning_curves", "val_f1 double").count() == 2
     assert store.read("comparison/test_metrics", "gain double").dropna().count() == 5
+
+    rescored = gcn.predict_gcn(spark, tmp_path, model_dir=tmp_path / "gcn").orderBy("target_ts").toPandas()
+    tested = found[(found.model == "gcn") & (found.split == "test")].sort_values("hour_ts")
+    assert rescored.sample_index.tolist() == list(range(len(tested)))
+    assert rescored.prob_congestion.tolist() == pytest.approx(tested.y_proba.tolist())
