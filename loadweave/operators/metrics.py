@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loadweave.functions.numbers import is_binary, ratio
 from loadweave.functions.scores import class_weight, scaled_cross_entropy, unscaled_loss
+from loadweave.operators.joins import Lookup
 from loadweave.operators.ordering import SortedGroups
 
 RUN_SPLIT = ("run_id", "split")
@@ -112,7 +113,8 @@ def cross_entropy(logits: DataFrame, batch_size: int) -> DataFrame:
     batches = rows.groupBy(*RUN_SPLIT, F.expr(f"(row_no - 1) div {int(batch_size)}")).agg(*class_loss_sums())
     weights = [F.col("weight_normal"), F.col("weight_congestion")]
     splits = (
-        batches.join(run_weights, "run_id")
+        Lookup(run_weights, "run_id")
+        .attach(batches)
         .groupBy(*RUN_SPLIT, *weights)
         .agg(
             F.avg(weighted_mean_loss(weights)).alias("batch_loss"),

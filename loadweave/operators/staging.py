@@ -6,7 +6,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from loadweave.sources import files
 
@@ -14,6 +14,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Staged rows hold long arrays; short row groups keep a reader's column batches small.
 _ROW_GROUP_BYTES = 16 * 2**20
+_PER_VALUE_OPTIONS = (
+    "parquet.enable.dictionary",
+    "parquet.column.statistics.enabled",
+    "parquet.size.statistics.enabled",
+)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,11 +46,18 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def parquet_options(frame: DataFrame) -> dict[str, str]:
+    """How to write a table. Arrays go plain: that is faster, and overlapping windows then compress."""
+    arrays = [field.name for field in frame.schema if isinstance(field.dataType, ArrayType)]
+    plain = {f"{option}#{name}.list.element": "false" for name in arrays for option in _PER_VALUE_OPTIONS}
+    return {"compression": "zstd"} | plain
+
+
 def staged(frame: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table: compact, and later reads can prune columns."""
     spark = frame.sparkSession
     path = files.join(scratch_folder(spark, "staged"), "table")
-    frame.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    frame.write.options(**parquet_options(frame)).option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadweave.functions.arrays import array_mean, array_stddev, bind, long_array
-from loadweave.functions.numbers import exceeds
+from loadweave.functions.arrays import bind, long_array
+from loadweave.functions.numbers import add_all, exceeds
 from loadweave.operators.calendar import WINDOW_HOURS
 from loadweave.operators.labels import CONGESTION_QUANTILE, with_own_thresholds
 from loadweave.operators.parallel import spread_by
@@ -51,18 +51,20 @@ def scaled_windows(series: MeterSeries, keep: Sequence[str] = ("meter_id",)) ->
 def lag_rows(series: MeterSeries, quantile: float = CONGESTION_QUANTILE) -> DataFrame:
     """Lags and rolling statistics of unscaled loads, labelled by the meter's own threshold."""
     windows = window_rows(with_own_thresholds(series, quantile), F.col("load_kw"), ["meter_id", "threshold_kw"])
-    past = F.col("x")
+    # Spelling out the mean is fastest. Doing so for the squares too would be too much code to compile.
+    past = [F.get("x", position) for position in range(WINDOW_HOURS)]
+    squares = F.aggregate("x", F.lit(0.0), lambda total, load: total + F.pow(load - F.col("mean_24"), 2))
     features = {
-        "lag_1": F.element_at(past, -1),
-        "lag_2": F.element_at(past, -2),
-        "lag_24": F.element_at(past, -24),
-        "mean_24": array_mean(past),
-        "std_24": array_stddev(past),
-        "min_24": F.array_min(past),
-        "max_24": F.array_max(past),
+        "lag_1": past[-1],
+        "lag_2": past[-2],
+        "lag_24": past[-24],
+        "mean_24": add_all(past) / WINDOW_HOURS,
+        "min_24": F.array_min("x"),
+        "max_24": F.array_max("x"),
         "label": exceeds(F.col("y"), F.col("threshold_kw")),
     }
-    return windows.withColumns(features).drop("x", "y")
+    spread = F.when(F.col("min_24") < F.col("max_24"), F.sqrt(squares / (WINDOW_HOURS - 1))).otherwise(0.0)
+    return windows.withColumns(features).withColumn("std_24", spread).drop("x", "y")
 
 
 def flat_window_lines(series: MeterSeries, block_size: int) -> DataFrame:

@@ -1,13 +1,13 @@
 """Jobs that fit tree and linear models on features derived from the readings."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadweave.errors import DataError
-from loadweave.functions.numbers import add_all, exceeds, finite_or_null
+from loadweave.functions.numbers import exceeds, finite_or_null
 from loadweave.models.network_trees import fit_network_trees
 from loadweave.models.trees import TrainingSet, TreeParams, Trees, feature_array
 from loadweave.operators import splits, windows
@@ -80,6 +80,11 @@ def meter_congestion_classifier(
     return scored.select("meter_id", "target_ts", "split", F.col("label").alias("y_true"), "y_pred", "y_proba")
 
 
+def _save_coefficients(model: LogisticRegressionModel | LinearRegressionModel, store: Store) -> None:
+    weights = model.coefficients.toArray().tolist()
+    store.write_json("coefficients", {"intercept": model.intercept, "coefficients": weights})
+
+
 def linear_graph_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, regularisation: float = 0.01
 ) -> DataFrame:
@@ -93,8 +98,7 @@ def linear_graph_classifier(
     weight = F.lit(list(splits.balancing_weights(classes["train"])))[F.col("label")]
     train = samples.where(F.col("split") == "train").withColumn("weight", weight)
     model = LogisticRegression(weightCol="weight", regParam=regularisation).fit(train)
-    coefficients = {"intercept": model.intercept, "coefficients": model.coefficients.toArray().tolist()}
-    Store(spark, output_dir).write_json("coefficients", coefficients)
+    _save_coefficients(model, Store(spark, output_dir))
     probability = vector_to_array(F.col("probability"))[1]
     decision = exceeds(probability, 0.5).alias("y_pred")
     scored = model.transform(samples)
@@ -109,15 +113,18 @@ def next_hour_load_forecast(
     The normal equations need a single pass over the train samples.
     """
     series = load_series(spark, data_dir)
-    samples = windows.scaled_windows(with_scaled_loads(varying_meters(series)))
-    samples = samples.withColumn("split", series.calendar.split_of(F.col("hour_index")))
-    train = samples.where(F.col("split") == "train").select(array_to_vector(F.col("x")).alias("features"), "y")
+    samples = windows.scaled_windows(with_scaled_loads(varying_meters(series))).select(
+        "meter_id",
+        "target_ts",
+        series.calendar.split_of(F.col("hour_index")).alias("split"),
+        F.col("y").cast("double"),
+        F.element_at("x", -1).cast("double").alias("y_last"),
+        array_to_vector(F.col("x")).alias("features"),
+    )
+    train = samples.where(F.col("split") == "train")
     if train.isEmpty():
         raise DataError("there are no train samples")
     model = LinearRegression(labelCol="y", solver="normal", regParam=regularisation).fit(train)
-    weights = model.coefficients.toArray().tolist()
-    Store(spark, output_dir).write_json("coefficients", {"intercept": model.intercept, "coefficients": weights})
-    past = [F.col("x")[position].cast("double") for position in range(WINDOW_HOURS)]
-    forecast = model.intercept + add_all(load * weight for load, weight in zip(past, weights))
-    y_hat = F.coalesce(finite_or_null(forecast), F.lit(model.intercept)).alias("y_hat")
-    return samples.select("meter_id", "target_ts", "split", F.col("y").cast("double"), past[-1].alias("y_last"), y_hat)
+    _save_coefficients(model, Store(spark, output_dir))
+    y_hat = F.coalesce(finite_or_null(F.col("prediction")), F.lit(model.intercept))
+    return model.transform(samples).withColumn("y_hat", y_hat).drop("features", "prediction")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loadweave.errors import MissingOutputError
-from loadweave.operators.staging import arrow_table, scratch_folder
+from loadweave.operators.staging import arrow_table, parquet_options, scratch_folder
 from loadweave.sources import files
 
 COMPLETE = "_SUCCESS"
@@ -102,7 +102,7 @@ class Store:
     ) -> DataFrame:
         """Write a compressed Parquet table and return the stored copy."""
         ordered = frame.orderBy(*partition_by, *order_by) if order_by else frame
-        path = self.export(name, ordered, "parquet", partition_by=partition_by, compression="zstd")
+        path = self.export(name, ordered, "parquet", partition_by=partition_by, **parquet_options(frame))
         return self.spark.read.schema(frame.schema).parquet(path).select(frame.columns)
 
     def read(self, name: str, schema: str) -> DataFrame:
