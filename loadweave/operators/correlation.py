@@ -1,24 +1,16 @@
-"""Pearson correlations between meters' load profiles.
-
-Meters are dealt into blocks of bounded size. A tile is a pair of blocks: one task receives both and
-gets all their correlations from a matrix product, strip by strip. Each job reduces a strip on the
-spot to what it needs (edges, extremes, a histogram), so pairs are neither joined nor shuffled.
-"""
+"""Pearson correlations between meters' load profiles, computed and reduced tile by tile."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadweave.functions.matrices import to_lists, to_matrix
 from loadweave.functions.numbers import quantile_position, ratio
 from loadweave.limits import limit, parallelism
-from loadweave.operators.joins import Lookup
 from loadweave.operators.ordering import exact_quantiles
+from loadweave.operators.pair_tiles import Pairs, Reducer, scan_groups
 from loadweave.operators.profiles import varying_meters
 from loadweave.operators.series import MeterSeries
 
@@ -27,94 +19,16 @@ EDGES_SCHEMA = "src string, dst string, r double"
 
 # Blocks are not made smaller than this merely to occupy more cores.
 _SMALLEST_BLOCK = 128
-# A strip's correlations and their two index arrays, with room for temporaries.
-_BYTES_PER_PAIR = 64
 _HISTOGRAM_BINS = 2**14
 # Estimated quantiles pair each meter with the others of a random group of about this size.
 _SAMPLE_GROUP = 1024
 _SUMMARY_POINTS = 2048
-# Hashing aims for buckets of this size and misses a pair right on the threshold this often.
-_BUCKET_METERS = 256
-_MISS_RATE = 0.005
-_MOST_HASH_BITS = 16
-
-
-class Pairs(NamedTuple):
-    """A strip of a tile. ``first`` and ``second`` index ``meter_ids``; the first id is the smaller."""
-
-    meter_ids: pa.Array
-    first: np.ndarray
-    second: np.ndarray
-    r: np.ndarray
-
-
-class Reducer(NamedTuple):
-    """Turns each strip into columns of ``schema``; it only sees pairs with r ``at_least`` as given."""
-
-    reduce: Callable[[Pairs], dict]
-    schema: str
-    at_least: float = -1.0
-
-
-def _unit_rows(profiles: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Centred rows of length 1, whose dot products are their correlations."""
-    rows = to_matrix(profiles)
-    rows = rows - rows[:, :1]
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    rows -= rows.mean(axis=1, keepdims=True)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
-
-
-def _strips(tile: pa.Table, low_block: int, high_block: int, strip_pairs: int, at_least: float) -> Iterator[Pairs]:
-    tile = tile.sort_by("meter_id")
-    ids, unit, block = tile["meter_id"].combine_chunks(), _unit_rows(tile["profile"]), tile["block"].to_numpy()
-    rows, columns = np.flatnonzero(block == low_block), np.flatnonzero(block == high_block)
-    right = unit[columns].T
-    height = max(1, strip_pairs // max(len(columns), 1))
-    for start in range(0, len(rows), height):
-        strip = rows[start : start + height]
-        r = np.clip(unit[strip] @ right, -1.0, 1.0)
-        wanted = r.astype(np.float32) >= np.float32(at_least)
-        if low_block == high_block:
-            wanted &= strip[:, None] < columns
-        one, other = np.nonzero(wanted)
-        if len(one):
-            yield Pairs(ids, np.minimum(strip[one], columns[other]), np.maximum(strip[one], columns[other]), r[wanted])
-
-
-def _named_pairs(pairs: Pairs) -> dict:
-    return {"src": pairs.meter_ids.take(pairs.first), "dst": pairs.meter_ids.take(pairs.second), "r": pairs.r}
 
 
 def _bin_of(r: np.ndarray) -> np.ndarray:
     return ((r + 1) * (_HISTOGRAM_BINS / 2)).astype(np.int32)
 
 
-def _scan_groups(grouped: DataFrame, n_tiles: int, reducer: Reducer) -> DataFrame:
-    """Reduce the pairs within each ``group`` of profiles, which is cut into ``n_blocks``."""
-    spark = grouped.sparkSession
-    strip_pairs = limit(spark, "taskBytes") // _BYTES_PER_PAIR
-
-    def reduce_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(batches)
-        for pairs in _strips(tile, key[1].as_py(), key[2].as_py(), strip_pairs, reducer.at_least):
-            yield pa.record_batch(reducer.reduce(pairs))
-
-    copies = grouped.select(
-        "group",
-        "meter_id",
-        "profile",
-        F.pmod(F.xxhash64("meter_id"), F.col("n_blocks")).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("partner"),
-    )
-    low, high = F.least("block", "partner"), F.greatest("block", "partner")
-    # A tile is small to move but costly to compute, so tiles are dealt out in turn and not by bytes.
-    n_tasks = max(min(n_tiles, 2 * parallelism(spark)), math.isqrt(n_tiles), 1)
-    task = F.pmod(F.col("group") + high * (high + 1) / 2 + low, n_tasks).cast("int")
-    tiles = copies.withColumns({"low": low, "high": high, "task": task}).repartitionById(n_tasks, "task")
-    return tiles.groupBy("group", "low", "high", "task").applyInArrow(reduce_tile, reducer.schema)
-
-
 class Correlations:
     """All pairs of the meters that vary during calibration, correlated over those hours."""
 
@@ -130,11 +44,11 @@ class Correlations:
         for_all_cores = min(math.isqrt(2 * parallelism(self.spark)), self.n_meters // _SMALLEST_BLOCK)
         n_blocks = max(2, for_all_cores, math.ceil(self.n_meters / self.block_meters))
         grouped = self.profiles.withColumns({"group": F.lit(0), "n_blocks": F.lit(n_blocks)})
-        return _scan_groups(grouped, math.comb(n_blocks + 1, 2), reducer)
+        return scan_groups(grouped, math.comb(n_blocks + 1, 2), reducer)
 
     def edges(self, threshold: float = EDGE_THRESHOLD) -> DataFrame:
         """``src`` < ``dst`` and ``r`` of every pair that reaches the threshold in single precision."""
-        return self._scan(Reducer(_named_pairs, EDGES_SCHEMA, threshold))
+        return self._scan(Reducer(Pairs.named, EDGES_SCHEMA, threshold))
 
     def summary(self) -> DataFrame:
         """Range and mean of the full correlation matrix with a zero diagonal."""
@@ -172,12 +86,13 @@ class Correlations:
             for found in np.searchsorted(counts.cumsum(), quantile_position(fraction, self.n_pairs)[:2], "right"):
                 near[max(found - 1, 0) : found + 2] = True
         stretch_start = np.maximum.accumulate(np.where(near, np.arange(len(near)) + 1, 0))
-        stand_in = (stretch_start + 0.5) / (_HISTOGRAM_BINS / 2) - 1
 
         def candidates(pairs: Pairs) -> dict:
             bin_no = _bin_of(pairs.r)
-            values, n = np.unique(np.where(near[bin_no], pairs.r, stand_in[bin_no]), return_counts=True)
-            return {"value": values, "n": n}
+            values, n = np.unique(pairs.r[near[bin_no]], return_counts=True)
+            others = np.bincount(stretch_start[bin_no[~near[bin_no]]])
+            stand_ins = (np.flatnonzero(others) + 0.5) / (_HISTOGRAM_BINS / 2) - 1
+            return {"value": np.concatenate([values, stand_ins]), "n": np.concatenate([n, others[others > 0]])}
 
         return exact_quantiles(self._scan(Reducer(candidates, "value double, n bigint")), fractions)
 
@@ -188,7 +103,7 @@ class Correlations:
 
         def ends_by_level(pairs: Pairs) -> dict:
             level = np.searchsorted(thresholds, pairs.r.astype(np.float32), "right") - 1
-            ends = np.bincount(np.concatenate([end * len(thresholds) + level for end in (pairs.first, pairs.second)]))
+            ends = np.bincount(np.concatenate([end * len(thresholds) + level for end in pairs.ends()]))
             meter, reached = np.divmod(np.flatnonzero(ends), len(thresholds))
             return {"meter_id": pairs.meter_ids.take(meter), "level": reached, "n": ends[ends > 0]}
 
@@ -227,31 +142,5 @@ class Correlations:
         group = F.pmod(F.xxhash64(F.lit(seed), "meter_id"), n_groups)
         grouped = self.profiles.withColumns({"group": group, "n_blocks": F.lit(n_blocks)})
         n_tiles = n_groups * math.comb(n_blocks + 1, 2)
-        summaries = _scan_groups(grouped, n_tiles, Reducer(summarise, "value double, n bigint"))
+        summaries = scan_groups(grouped, n_tiles, Reducer(summarise, "value double, n bigint"))
         return exact_quantiles(summaries, fractions, interpolate=False)
-
-    def likely_edges(self, threshold: float, seed: int, bucket_meters: int = _BUCKET_METERS) -> DataFrame:
-        """Nearly all ``edges``, and no others, comparing only meters that share a hash bucket.
-
-        A meter's bucket is the side it takes of some random hyperplanes (Charikar, 2002). Several
-        independent tables make a miss unlikely. A crowded bucket is tiled like any other group.
-        """
-        n_bits = min(_MOST_HASH_BITS, math.ceil(math.log2(max(self.n_meters / bucket_meters, 2))))
-        collision = (1 - math.acos(threshold) / math.pi) ** n_bits
-        n_tables = 1 if collision == 1 else math.ceil(math.log(_MISS_RATE) / math.log1p(-collision))
-        shape = (self.n_hours, n_tables * n_bits)
-
-        def with_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            planes = np.random.default_rng(seed).standard_normal(shape)
-            for batch in batches:
-                sides = (_unit_rows(batch["profile"]) @ planes > 0).reshape(len(batch), n_tables, n_bits)
-                buckets = sides @ (1 << np.arange(n_bits)) + (np.arange(n_tables) << n_bits)
-                yield batch.append_column("buckets", to_lists(buckets))
-
-        hashed = self.profiles.mapInArrow(with_buckets, "meter_id string, profile array<double>, buckets array<bigint>")
-        members = hashed.select("meter_id", "profile", F.explode("buckets").alias("group"))
-        shared = members.groupBy("group").count().where(F.col("count") > 1)
-        buckets = Lookup(shared.select("group", F.ceil(F.col("count") / self.block_meters).alias("n_blocks")), "group")
-        n_tiles = buckets.n_rows + n_tables * (self.n_meters // self.block_meters)
-        found = _scan_groups(buckets.attach(members), n_tiles, Reducer(_named_pairs, EDGES_SCHEMA, threshold))
-        return found.groupBy("src", "dst").agg(F.max("r").alias("r"))

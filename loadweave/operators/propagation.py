@@ -1,11 +1,4 @@
-"""Message passing: multiplying one vector per node by a distributed sparse matrix.
-
-The matrix is cut into tiles by blocks of receiving nodes. A node's vector is sent once to each tile
-that needs it, not once per edge, and each tile is multiplied in one task. A block with more senders
-than a task should hold, such as a hub's, is cut further by sender and its partial sums are added.
-"""
-
-import math
+"""Message passing: multiplying one vector per node by a distributed sparse matrix."""
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,14 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadweave.functions.matrices import SparseMatrix, to_lists, to_matrix
-from loadweave.limits import limit, parallelism
-from loadweave.operators.joins import Lookup
-from loadweave.operators.staging import checkpointed
-
-# With this many senders and an eighth as many receivers, even a full tile has a few million entries.
-_MOST_SENDERS = 8192
-_SENDERS_PER_RECEIVER = 8
-_TILE = ("block", "shard")
+from loadweave.operators.edge_tiles import EdgeTiles
 
 
 def _multiply_tile(entries: pa.Table, senders: pa.Table) -> pa.Table:
@@ -34,31 +20,14 @@ def _multiply_tile(entries: pa.Table, senders: pa.Table) -> pa.Table:
     return pa.table({"node": receivers.dictionary, "vector": to_lists(tile @ to_matrix(senders["vector"]))})
 
 
-class Propagator:
-    """A matrix (``src``, ``dst``, ``weight``), tiled once for vectors of up to ``width`` numbers."""
-
-    def __init__(self, matrix: DataFrame, n_nodes: int, width: int):
-        spark = matrix.sparkSession
-        senders = max(_SENDERS_PER_RECEIVER, min(limit(spark, "taskBytes") // (8 * max(width, 1)), _MOST_SENDERS))
-        n_blocks = max(parallelism(spark), math.ceil(n_nodes * _SENDERS_PER_RECEIVER / senders))
-        tiles = checkpointed(matrix.withColumns({"block": F.pmod(F.xxhash64("dst"), n_blocks), "shard": F.lit(0)}))
-        self.has_partial_sums = False
-        if n_nodes > senders:
-            sizes = tiles.groupBy("block").agg(F.ceil(F.count_distinct("src") / senders).alias("n_shards"))
-            crowded = Lookup(sizes.where(F.col("n_shards") > 1), "block")
-            self.has_partial_sums = crowded.n_rows > 0
-            if self.has_partial_sums:
-                shard = F.coalesce(F.pmod(F.hash("src"), F.col("n_shards")), F.lit(0))
-                tiles = checkpointed(crowded.attach(tiles, how="left").withColumn("shard", shard).drop("n_shards"))
-        self.tiles = tiles
-        self.routes = tiles.select(*_TILE, "src").toDF("to_block", "to_shard", "node").distinct()
+class Propagator(EdgeTiles):
+    """A tiled matrix: edges with a ``weight``. Each tile is multiplied in one task."""
 
     def apply(self, vectors: DataFrame) -> DataFrame:
         """Give each receiving ``node`` the weighted sum of its senders' ``vector`` arrays."""
         vectors = vectors.select("node", "vector")
-        delivered = self.routes.join(vectors.hint("merge"), "node").groupBy("to_block", "to_shard")
-        sums = self.tiles.groupBy(*_TILE).cogroup(delivered).applyInArrow(_multiply_tile, vectors.schema.toNullable())
-        if not self.has_partial_sums:
+        sums = self.map(vectors, ["src"], _multiply_tile, vectors.schema.toNullable())
+        if not self.splits_receivers:
             return sums
         total = vector_to_array(Summarizer.sum(array_to_vector(F.col("vector"))))
         return sums.groupBy("node").agg(total.cast(sums.schema["vector"].dataType).alias("vector"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loadweave.operators import components, graph, profiles
 from loadweave.operators.correlation import EDGE_THRESHOLD, EDGES_SCHEMA, Correlations
 from loadweave.operators.graph import Graph
+from loadweave.operators.hashed_edges import likely_edges
 from loadweave.operators.hourly import series_of_loads
 from loadweave.operators.joins import Lookup
 from loadweave.operators.ordering import number_rows
@@ -80,7 +81,7 @@ def approx_similarity_edges(
     spark: SparkSession, data_dir: str, *, threshold: float = EDGE_THRESHOLD, seed: int = SEED
 ) -> DataFrame:
     """Find nearly all strongly correlated pairs without comparing every meter with every other."""
-    return Correlations(load_series(spark, data_dir)).likely_edges(threshold, seed)
+    return likely_edges(Correlations(load_series(spark, data_dir)), threshold, seed)
 
 
 def correlation_threshold_sweep(
@@ -104,7 +105,7 @@ def store_similarity_graph(
 
     def find_edges() -> DataFrame:
         pairs = Correlations(series)
-        return store.write("edges", pairs.likely_edges(threshold, SEED) if approximate else pairs.edges(threshold))
+        return store.write("edges", likely_edges(pairs, threshold, SEED) if approximate else pairs.edges(threshold))
 
     positions, edges = side_by_side(store.spark, [list_nodes, find_edges])
     built = Graph(positions.select("node"), edges)

@@ -1,7 +1,7 @@
 """The whole study: preparation, graph, both models and their comparison.
 
 Each stage reads only what earlier stages stored, in a folder of its own, and ends by storing the
-document ``finished``. A restart skips the stages that have it, unless their inputs were made anew.
+document ``finished``. A restart skips the stages that have it, unless their options or inputs changed.
 """
 
 import logging
@@ -40,23 +40,34 @@ class Study:
     seed: int
 
     def run(self) -> None:
-        """Run the unfinished stages and all that depend on them. The two models train side by side."""
+        """Run the stages that are due, in order. The two models train side by side."""
         steps = [
             {"prepared": self._prepare},
             {"graph": self._build_graph},
             {"gcn": self._train_network, "tree": self._train_trees},
             {"comparison": self._compare},
         ]
-        inputs_changed = False
+        options = {
+            "prepared": {"seed": self.seed},
+            "gcn": {"epochs": self.epochs},
+            "tree": {"trials": self.tree_trials},
+        }
+        inputs = {}
         for stages in steps:
-            due = [name for name in stages if inputs_changed or not self.store.has(f"{name}/finished")]
-            side_by_side(self.store.spark, [partial(self._run_stage, name, stages[name]) for name in due])
-            inputs_changed = bool(due)
-
-    def _run_stage(self, name: str, stage: Callable[[Store], None]) -> None:
-        log.info("running stage %s", name)
-        stage(self.store.child(name))
-        self.store.write_json(f"{name}/finished", {"stage": name, "seed": self.seed})
+            runs = [
+                partial(self._run_stage, name, stage, {"options": options.get(name), "inputs": inputs})
+                for name, stage in stages.items()
+            ]
+            inputs = dict(zip(stages, side_by_side(self.store.spark, runs)))
+
+    def _run_stage(self, name: str, stage: Callable[[Store], None], basis: dict) -> str:
+        """Run the stage unless it finished on the same basis, and return the version that it is at."""
+        output = self.store.child(name)
+        if not (output.has("finished") and output.read_json("finished") == basis):
+            log.info("running stage %s", name)
+            stage(output)
+            output.write_json("finished", basis)
+        return output.path("finished").rsplit("/", 1)[1]
 
     def predictions(self) -> DataFrame:
         """Both models' stored predictions, told apart by ``model``."""

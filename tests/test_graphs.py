@@ -10,6 +10,7 @@ from loadweave.operators.calendar import Calendar
 from loadweave.operators.components import components
 from loadweave.operators.correlation import EDGES_SCHEMA, Correlations
 from loadweave.operators.graph import Graph
+from loadweave.operators.hashed_edges import likely_edges
 from loadweave.operators.propagation import Propagator
 from loadweave.operators.series import MeterSeries
 from loadweave.plans import graph_inputs, graph_inputs_sql, loads, similarity, topology, topology_sql
@@ -53,7 +54,7 @@ def test_tiles_find_every_edge_once(families):
 
 def test_hashing_finds_nearly_all_edges_and_no_others(families):
     correlations, truth = families
-    found = checked_pairs(correlations.likely_edges(0.85, seed=1, bucket_meters=30), truth)
+    found = checked_pairs(likely_edges(correlations, 0.85, seed=1, bucket_meters=30), truth)
     assert found <= true_edges(truth)
     assert len(found) >= 0.95 * len(true_edges(truth))
 
@@ -84,7 +85,7 @@ def test_a_hub_is_summed_from_several_tiles(spark):
     n_nodes = 100
     spokes = session.range(1, n_nodes - 1).select(F.lit(0).cast("long").alias("src"), F.col("id").alias("dst"))
     propagator = Propagator(Graph(session.range(n_nodes).toDF("node"), spokes).normalised(), n_nodes, 3)
-    assert propagator.has_partial_sums
+    assert propagator.splits_receivers
 
     values = np.random.default_rng(0).normal(size=(n_nodes, 3))
     adjacency = np.eye(n_nodes)
