@@ -14,7 +14,7 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     The optimizer inlines a derived column into a lambda that uses it, where it would be computed
     again for every element. A lambda variable cannot be inlined.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.transform(F.array(value), body)[0]
 
 
 def long_array(values: Iterable[int]) -> Column:

@@ -22,6 +22,15 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def _is_dense(n_entries: int, shape: tuple[int, int]) -> bool:
+    return n_entries >= _DENSE_FROM * shape[0] * shape[1]
+
+
+def matrix_bytes(n_entries: int, shape: tuple[int, int]) -> int:
+    """An upper bound on the size of a ``SparseMatrix``."""
+    return 8 * (shape[0] * shape[1] if _is_dense(n_entries, shape) else 2 * n_entries + shape[0])
+
+
 class SparseMatrix(NamedTuple):
     """A matrix given by its distinct non-zero entries that can be multiplied with a dense one.
 
@@ -36,7 +45,7 @@ class SparseMatrix(NamedTuple):
     @classmethod
     def of(cls, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, shape: tuple[int, int]) -> "SparseMatrix":
         """Arrange the entries for repeated products."""
-        if len(values) >= _DENSE_FROM * shape[0] * shape[1]:
+        if _is_dense(len(values), shape):
             dense = np.zeros(shape)
             dense[rows, columns] = values
             return cls(shape[0], dense, [])

@@ -16,8 +16,9 @@ DEFAULTS = {
     "taskBytes": 64 * 2**20,
     # Most rows of one key, or of one contracted graph, that a single task takes.
     "taskRows": 1_000_000,
-    # Most nodes for which one task evaluates a graph sample on its own.
+    # Largest graph that is copied to every task, so that each evaluates whole samples on its own.
     "replicatedNodes": 65_536,
+    "replicatedBytes": 128 * 2**20,
     # Widest feature vector that one boosted-tree model is given.
     "treeFeatures": 20_000,
     # Longest hourly calendar. It bounds each meter's series and every table with one row per hour.

@@ -17,8 +17,8 @@ from loadweave.operators.series import MeterSeries
 EDGE_THRESHOLD = 0.85
 EDGES_SCHEMA = "src string, dst string, r double"
 
-# Blocks are not made smaller than this merely to occupy more cores.
-_SMALLEST_BLOCK = 128
+# Blocks are not made smaller than this merely to occupy more cores, nor larger for short profiles.
+_SMALLEST_BLOCK, _LARGEST_BLOCK = 128, 16_384
 _HISTOGRAM_BINS = 2**14
 # Estimated quantiles pair each meter with the others of a random group of about this size.
 _SAMPLE_GROUP = 1024
@@ -38,7 +38,7 @@ class Correlations:
         self.n_meters = self.profiles.count()
         self.n_pairs = math.comb(self.n_meters, 2)
         self.n_hours = series.calendar.n_calibration
-        self.block_meters = max(2, limit(self.spark, "taskBytes") // (8 * max(self.n_hours, 1)))
+        self.block_meters = max(2, min(limit(self.spark, "taskBytes") // (8 * max(self.n_hours, 1)), _LARGEST_BLOCK))
 
     def _scan(self, reducer: Reducer) -> DataFrame:
         for_all_cores = min(math.isqrt(2 * parallelism(self.spark)), self.n_meters // _SMALLEST_BLOCK)

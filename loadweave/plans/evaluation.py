@@ -66,7 +66,7 @@ def probability_histogram(spark: SparkSession, data_dir: str, *, bins: int = HIS
 
 def prediction_diagnostics(spark: SparkSession, data_dir: str, *, first: int = 10) -> DataFrame:
     """Expose broken runs by their label counts, predicted counts and first predictions."""
-    return metrics.diagnostics(_once(read_table(spark, data_dir, "tree_predictions")), first)
+    return metrics.diagnostics(checkpointed(_once(read_table(spark, data_dir, "tree_predictions"))), first)
 
 
 def softmax_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loadweave.limits import parallelism
 from loadweave.operators.joins import Lookup
 from loadweave.operators.ordering import number_rows
 from loadweave.operators.staging import checkpointed
@@ -38,10 +39,14 @@ def number_lines(lines: DataFrame) -> DataFrame:
         F.min("serial").alias("first"), F.count("*").alias("n")
     )
     in_file = Window.partitionBy("path").orderBy("block_start")
-    shifts = blocks.select("block", (F.sum("n").over(in_file) - F.col("n") - F.col("first")).alias("shift"))
-    placed = Lookup(shifts, "block").attach(counted)
-    line_no = F.col("serial") + F.col("shift")
-    return placed.select(file_number(F.col("path")).alias("file_id"), line_no.alias("line_no"), "line")
+    shift = F.sum("n").over(in_file) - F.col("n") - F.col("first")
+    shifts = Lookup(blocks.select("block", "n", shift.alias("shift")), "block")
+    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
+    numbered = shifts.attach(counted).select(file_number(F.col("path")).alias("file_id"), line_no, "line")
+    # One large file among small ones would otherwise be parsed by a single core.
+    cores = parallelism(lines.sparkSession)
+    uneven = shifts.table.agg(F.max("n") * cores > 2 * F.sum("n")).first()[0]
+    return numbered.repartition(cores) if uneven else numbered
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
