@@ -1,10 +1,11 @@
 """Joining a keyed table onto rows whose keys may be very unevenly used."""
 
+import copy
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from loadweave.functions.numbers import add_all
 from loadweave.limits import limit
@@ -21,8 +22,12 @@ _SALT = "_salt"
 
 def _bytes_of(value: Column, data_type: DataType) -> Column:
     slot = F.lit(16).cast("long")
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(data_type, StructType):
+        return add_all([slot, *(_bytes_of(value[field.name], field.dataType) for field in data_type)])
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        return slot * (1 + F.coalesce(F.array_size(value), F.lit(0)))
     if isinstance(data_type, ArrayType):
         content = F.aggregate(value, slot, lambda total, item: total + _bytes_of(item, data_type.elementType))
         return F.coalesce(content, slot)
@@ -43,6 +48,12 @@ class Lookup:
         self.n_rows, n_bytes = self.table.agg(F.count("*"), F.sum(row_bytes)).first()
         self.is_small = (n_bytes or 0) <= limit(table.sparkSession, "broadcastBytes")
 
+    def alike(self, table: DataFrame) -> "Lookup":
+        """A lookup of a table that is known to be no larger than this one, without measuring it."""
+        other = copy.copy(self)
+        other.table = table
+        return other
+
     def attach(self, rows: DataFrame, prefixes: dict[str, str] | None = None, *, how: str = "inner") -> DataFrame:
         """Add the table's other columns by an inner or left join.
 
