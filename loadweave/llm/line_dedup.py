@@ -31,7 +31,9 @@ def common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_length
     common if it has ``min_length`` code points and occurs in ``min_documents`` different documents.
     Only 128-bit hashes of the keys are shuffled, and a frequent one is counted in many tasks.
     """
-    lines = docs.select(document_key(), F.posexplode(_lines()).alias("position", "line"))
+    # Beside the explode, the key would hash the whole text again for each of its lines.
+    keyed = docs.select(document_key(), _lines().alias("lines"))
+    lines = keyed.select("doc_key", F.posexplode("lines").alias("position", "line"))
     bare = lines.withColumn("line", strip(F.col("line"), WHITE_SPACE)).where(F.length("line") >= min_length)
     hashed = staged(bare.select("doc_key", "position", F.unhex(F.md5(_ascii_lower(F.col("line")))).alias("key")))
     counts = hashed.groupBy("key").agg(F.count_distinct("doc_key").alias("n_documents"))
