@@ -27,29 +27,21 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def array_mean(values: Column) -> Column:
-    """The mean of the elements, null without any."""
-    return F.try_divide(array_sum(values), F.size(values))
-
-
-def varies(values: Column) -> Column:
-    """True unless all elements are equal or there are none."""
-    return F.coalesce(F.array_min(values) < F.array_max(values), F.lit(False))
-
-
-def array_stddev(values: Column) -> Column:
-    """The sample standard deviation: exactly 0 for equal elements, null for fewer than two."""
-    squares = bind(
-        array_mean(values),
-        lambda mean: F.aggregate(values, F.lit(0.0), lambda total, x: total + (x - mean) * (x - mean)),
-    )
-    count = F.size(values)
-    return F.when(varies(values), F.sqrt(F.try_divide(squares, count - 1))).when(count > 1, 0.0)
+def squared_deviations(values: Column, centre: Column) -> Column:
+    """The sum of the elements' squared distances from a value."""
+    return bind(centre, lambda mean: F.aggregate(values, F.lit(0.0), lambda total, x: total + (x - mean) * (x - mean)))
 
 
 def array_quantile(values: Column, count: int, fraction: float) -> Column:
-    """The exact, linearly interpolated quantile of an array of ``count`` elements."""
+    """The exact, linearly interpolated quantile of ``count`` numbers. The array may leave out their zeros."""
     if count == 0:
         return F.lit(None).cast("double")
-    below, above, share = quantile_position(fraction, count)
-    return bind(F.sort_array(values), lambda rising: rising[below] + (rising[above] - rising[below]) * share)
+    *ranks, share = quantile_position(fraction, count)
+
+    def interpolate(rising: Column) -> Column:
+        # A negative number keeps its rank, and a positive one moves up by the zeros left out.
+        n_zeros, zero = count - F.size(rising), F.lit(0.0)
+        low, high = (F.least(F.get(rising, n), zero) + F.greatest(F.get(rising, n - n_zeros), zero) for n in ranks)
+        return low + (high - low) * share
+
+    return bind(F.sort_array(values), interpolate)

@@ -56,6 +56,12 @@ def reproducible_sum(value: Column) -> Column:
     return add_all(F.sum(part) for part in [value, *reversed(parts)])
 
 
+def checksum(columns: Iterable[str], where: Column | None = None) -> Column:
+    """An aggregate text that changes when a row is added, removed or altered, but not with the rows' order."""
+    hashed = F.when(F.lit(True) if where is None else where, F.xxhash64(*columns))
+    return F.concat_ws(":", F.count(hashed), F.bit_xor(hashed), F.sum(F.shiftright(hashed, 44)))
+
+
 def quantile_position(fraction: float, count: int) -> tuple[int, int, float]:
     """The two sorted positions, from 0, that a quantile lies between, and the share of the gap."""
     position = fraction * (count - 1)

@@ -1,8 +1,7 @@
 """Size limits that choose between execution strategies.
 
 Each one can be changed with the Spark setting ``spark.loadweave.<name>``. Crossing a limit never
-drops data: the job switches to a more distributed plan. The one exception is ``calendarHours``,
-which stops the job, because a calendar of over a century means that a timestamp is wrong.
+changes a result: the job only switches to a more distributed plan.
 """
 
 from pyspark.sql import SparkSession
@@ -19,10 +18,8 @@ DEFAULTS = {
     # Largest graph that is copied to every task, so that each evaluates whole samples on its own.
     "replicatedNodes": 65_536,
     "replicatedBytes": 128 * 2**20,
-    # Widest feature vector that one boosted-tree model is given.
-    "treeFeatures": 20_000,
-    # Longest hourly calendar. It bounds each meter's series and every table with one row per hour.
-    "calendarHours": 1_000_000,
+    # Most hours of a meter's series that one row holds.
+    "periodHours": 4096,
 }
 
 

@@ -1,13 +1,13 @@
 """The hourly calendar that all meters share."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadweave.errors import DataError
 from loadweave.functions.times import hour_start
-from loadweave.limits import PREFIX, limit
+from loadweave.limits import DEFAULTS, limit
 
 SPLITS = ("train", "val", "test")
 TRAIN_SHARE = 0.7
@@ -15,34 +15,43 @@ VAL_SHARE = 0.15
 WINDOW_HOURS = 24
 
 _HOURS_PER_TASK = 100_000
+# No value of a table with one row per hour, be it a number, a time or a split's name, takes more.
+_BYTES_PER_VALUE = 24
 
 
 @dataclass(frozen=True)
 class Calendar:
     """Every clock hour from the first to the last reading. ``hour_index`` counts them from 0.
 
-    Its length follows the time span and not the amount of data, and is checked on creation. That
-    is the size bound for each meter's series and for tables with one row per hour.
+    It may be of any length. Series are held in periods of ``period_hours``, numbered from 1970 on.
+    ``cuts`` are the indices at which validation and test start, where they are not set by shares.
     """
 
     first_hour: int
     n_hours: int
+    period_hours: int = DEFAULTS["periodHours"]
+    cuts: tuple[int, int] | None = None
 
     @classmethod
     def between(cls, spark: SparkSession, first_hour: int | None, last_hour: int | None) -> "Calendar":
         """The calendar from one hour number to another, both included; empty for nulls."""
         if first_hour is None:
             return cls(0, 0)
-        n_hours = last_hour - first_hour + 1
-        if n_hours > limit(spark, "calendarHours"):
-            raise DataError(f"the readings span {n_hours} hours; correct their times or raise {PREFIX}calendarHours")
-        return cls(first_hour, n_hours)
+        return cls(first_hour, last_hour - first_hour + 1, period_hours(spark))
 
     @classmethod
     def covering(cls, rows: DataFrame) -> "Calendar":
         """The calendar that spans the ``hour`` numbers of these rows."""
         return cls.between(rows.sparkSession, *rows.agg(F.min("hour"), F.max("hour")).first())
 
+    def split_after(self, train_end: str, val_end: str) -> "Calendar":
+        """The same hours, split after two wall-clock times instead of by shares."""
+        times = map(datetime.fromisoformat, (train_end, val_end))
+        ends = [(time - datetime(1970, 1, 1)) // timedelta(hours=1) for time in times]
+        if ends[0] > ends[1]:
+            raise ValueError(f"validation cannot end at {val_end}, before training ends at {train_end}")
+        return replace(self, cuts=tuple(min(max(end + 1 - self.first_hour, 0), self.n_hours) for end in ends))
+
     @property
     def last_hour(self) -> int:
         """The number of the last hour."""
@@ -51,12 +60,21 @@ class Calendar:
     @property
     def n_calibration(self) -> int:
         """How many early hours thresholds, scalers and graphs are fitted on: the train hours."""
-        return int(self.n_hours * TRAIN_SHARE)
+        return self.cuts[0] if self.cuts else int(self.n_hours * TRAIN_SHARE)
 
     @property
     def n_before_test(self) -> int:
         """How many hours the train and validation splits hold together."""
-        return self.n_calibration + int(self.n_hours * VAL_SHARE)
+        return self.cuts[1] if self.cuts else self.n_calibration + int(self.n_hours * VAL_SHARE)
+
+    @property
+    def periods(self) -> range:
+        """The numbers of the periods that have one of its hours."""
+        return range(self.first_hour // self.period_hours, self.last_hour // self.period_hours + 1)
+
+    def start_of(self, period: Column, lead: int = 0) -> Column:
+        """The index of the hour that lies ``lead`` hours before a period, held within the calendar."""
+        return F.least(F.greatest(period * self.period_hours - (self.first_hour + lead), F.lit(0)), F.lit(self.n_hours))
 
     def hours(self, spark: SparkSession) -> DataFrame:
         """One ``hour_index`` per hour."""
@@ -68,10 +86,17 @@ class Calendar:
         return hour_start(hour_index + self.first_hour)
 
     def split_of(self, hour_index: Column) -> Column:
-        """The hour's part of the chronological 70/15/15 split."""
+        """The hour's part of the chronological split."""
         held_out = F.when(hour_index < self.n_before_test, "val").otherwise("test")
         return F.when(hour_index < self.n_calibration, "train").otherwise(held_out)
 
     def join(self, rows: DataFrame, per_hour: DataFrame, how: str = "inner") -> DataFrame:
-        """Join on ``hour_index`` a table with at most one row for each of the calendar's hours."""
-        return rows.join(F.broadcast(per_hour), "hour_index", how)
+        """Join on ``hour_index`` a table with at most one row per hour. Only a short one is broadcast."""
+        n_bytes = self.n_hours * len(per_hour.columns) * _BYTES_PER_VALUE
+        strategy = "broadcast" if n_bytes <= limit(rows.sparkSession, "broadcastBytes") else "merge"
+        return rows.join(per_hour.hint(strategy), "hour_index", how)
+
+
+def period_hours(spark: SparkSession) -> int:
+    """The session's length of a period. It is at least a window, so that one period can supply the next one's lead."""
+    return max(limit(spark, "periodHours"), WINDOW_HOURS)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadweave.functions.arrays import long_array
 from loadweave.limits import limit, parallelism
 from loadweave.operators.joins import Lookup
 from loadweave.operators.staging import checkpointed
@@ -24,9 +25,9 @@ _TILE = ("block", "shard")
 
 
 class EdgeTiles:
-    """Distinct edges (``src``, ``dst``), tiled once for vectors of up to ``width`` numbers."""
+    """Distinct edges (``src``, ``dst``), tiled once for vectors of up to ``width`` numbers at their ``ends``."""
 
-    def __init__(self, edges: DataFrame, n_nodes: int, width: int):
+    def __init__(self, edges: DataFrame, n_nodes: int, width: int, ends: Sequence[str] = ("src",)):
         spark = edges.sparkSession
         senders = max(_SENDERS_PER_RECEIVER, min(limit(spark, "taskBytes") // (8 * max(width, 1)), _MOST_SENDERS))
         n_blocks = max(parallelism(spark), math.ceil(n_nodes * _SENDERS_PER_RECEIVER / senders))
@@ -40,15 +41,33 @@ class EdgeTiles:
                 shard = F.coalesce(F.pmod(F.hash("src"), F.col("n_shards")), F.lit(0))
                 tiles = checkpointed(crowded.attach(tiles, how="left").withColumn("shard", shard).drop("n_shards"))
         self.tiles = tiles
+        self.routes = tiles.select(*_TILE, F.explode(F.array(*ends))).toDF("to_block", "to_shard", "node").distinct()
+
+    def pin(self) -> None:
+        """For repeated use: cache tiles and routes as ``map`` needs them, so that only vectors are shuffled."""
+        n_tasks = int(self.tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.tiles = self.tiles.repartition(n_tasks, *_TILE).sortWithinPartitions(*_TILE).persist()
+        self.routes = self.routes.repartition(n_tasks, "node").sortWithinPartitions("node").persist()
+
+    def release(self) -> None:
+        """Free what ``pin`` cached."""
+        self.tiles.unpersist()
+        self.routes.unpersist()
 
     def map(
         self,
         vectors: DataFrame,
-        ends: Sequence[str],
         compute: Callable[[pa.Table, pa.Table], pa.Table],
         schema: StructType | str,
+        parts: Sequence[int] = (),
     ) -> DataFrame:
-        """Call ``compute`` with each tile's edges and the ``node`` and ``vector`` of their ``ends``."""
-        routes = self.tiles.select(*_TILE, F.explode(F.array(*ends))).toDF("to_block", "to_shard", "node").distinct()
-        delivered = routes.join(vectors.hint("merge"), "node").groupBy("to_block", "to_shard")
-        return self.tiles.groupBy(*_TILE).cogroup(delivered).applyInArrow(compute, schema)
+        """Call ``compute`` with each tile's edges and the ``node`` and ``vector`` of their ends.
+
+        With several ``parts``, every node has one row for each ``part``, and a call gets those of one.
+        """
+        tiles, delivered = self.tiles, self.routes.join(vectors.hint("merge"), "node")
+        tile_key, delivery_key = list(_TILE), ["to_block", "to_shard"]
+        if len(parts) > 1:
+            tiles = tiles.withColumn("for_part", F.explode(long_array(parts).cast("array<int>")))
+            tile_key, delivery_key = [*tile_key, "for_part"], [*delivery_key, "part"]
+        return tiles.groupBy(tile_key).cogroup(delivered.groupBy(delivery_key)).applyInArrow(compute, schema)

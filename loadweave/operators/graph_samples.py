@@ -3,10 +3,12 @@
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadweave.errors import DataError
+from loadweave.functions.matrices import SparseMatrix
 from loadweave.functions.numbers import reproducible_sum
 from loadweave.operators.calendar import WINDOW_HOURS
 from loadweave.operators.graph import Graph, attach_to_ends, distinct_edges, ordered_ends
@@ -14,6 +16,7 @@ from loadweave.operators.joins import Lookup
 from loadweave.operators.propagation import Propagator
 from loadweave.operators.series import MeterSeries
 from loadweave.operators.staging import checkpointed
+from loadweave.operators.windows import hour_windows
 
 
 def node_positions(nodes: DataFrame) -> Lookup:
@@ -53,6 +56,14 @@ class NodeGraph(Graph):
         """The ``normalised`` matrix, prepared once."""
         return self.normalised()
 
+    @cached_property
+    def copied_mixing(self) -> Broadcast:
+        """For a graph that was counted to be small: the fields of ``mixing`` as a ``SparseMatrix``, sent once."""
+        entries = self.mixing.toArrow()
+        matrix = SparseMatrix.of(*(entries[name].to_numpy() for name in ("dst", "src", "weight")), (self.n_nodes,) * 2)
+        # As a plain tuple, because a broadcast value is unpickled without this package's classes.
+        return self.edges.sparkSession.sparkContext.broadcast(tuple(matrix))
+
     def require_edges(self) -> None:
         """Fail if there is no node or no edge."""
         if not self.n_nodes:
@@ -85,12 +96,13 @@ class NodeSeries:
 
     def propagated(self, n_hops: int) -> MeterSeries:
         """The arrays ``hop_1`` and so on: the scaled loads after each pass over the graph."""
-        propagator = Propagator(self.graph.mixing, self.n_nodes, self.series.calendar.n_hours)
-        vectors = self.series.frame.select("node", F.col("scaled").alias("vector"))
-        hops = self.series.frame.select("node", "meter_id")
+        calendar = self.series.calendar
+        propagator = Propagator.for_series(self.graph.mixing, self.n_nodes, calendar)
+        vectors = self.series.frame.select("period", "node", "scaled").toDF("part", "node", "vector")
+        hops = self.series.frame.select("period", "node", "meter_id")
         for hop in range(1, n_hops + 1):
-            vectors = checkpointed(propagator.apply(vectors))
-            hops = hops.join(vectors.toDF("node", f"hop_{hop}").hint("merge"), "node")
+            vectors = checkpointed(propagator.apply(vectors, calendar.periods))
+            hops = hops.join(vectors.toDF("period", "node", f"hop_{hop}").hint("merge"), ["period", "node"])
         return self.series.with_frame(hops)
 
     def pooled_windows(self, n_hops: int) -> DataFrame:
@@ -100,17 +112,14 @@ class NodeSeries:
         come from propagating one number per node. No series ever travels along an edge.
         """
         propagator = Propagator(self.graph.mixing, self.n_nodes, 1)
-        reach = self.graph.nodes.select("node", F.array(F.lit(1.0)).alias("vector"))
+        reach = self.graph.nodes.select(F.lit(0).alias("part"), "node", F.array(F.lit(1.0)).alias("vector"))
         for _ in range(n_hops):
             reach = propagator.apply(reach)
         weights = checkpointed(reach.select("node", F.col("vector")[0].alias("weight")))
         terms = self.series.joined_with(weights, "node").rows("scaled", keep=["weight"])
         hour = F.col("hour_index")
         means = terms.groupBy(hour).agg((reproducible_sum(terms.scaled * terms.weight) / self.n_nodes).alias("mean"))
-        uses = means.withColumn("target", F.explode(F.sequence(hour + 1, hour + WINDOW_HOURS)))
-        targets = uses.where(F.col("target").between(WINDOW_HOURS, self.series.calendar.n_hours - 1))
-        window = F.sort_array(F.collect_list(F.struct(hour, "mean")))["mean"]
-        return targets.groupBy("target").agg(window).toDF("hour_index", "pooled")
+        return hour_windows(means, "mean", "pooled").where(hour < self.series.calendar.n_hours)
 
 
 def sample_defects(samples: DataFrame, n_nodes: int) -> DataFrame:

@@ -28,11 +28,14 @@ def is_late() -> Column:
 
 
 def cut_by_arrival(readings: DataFrame, cuts: Sequence[str]) -> Iterator[DataFrame]:
-    """All readings in parts by ``received_at``; each of the ascending times starts a new part."""
+    """All readings in parts by ``received_at``; each of the ascending times starts a new part.
+
+    A reading without that time counts as the earliest.
+    """
     arrival = F.col("received_at")
     for start, end in pairwise([None, *cuts, None]):
         since = arrival >= wall_clock(start) if start else F.lit(True)
-        until = arrival < wall_clock(end) if end else F.lit(True)
+        until = arrival.isNull() | (arrival < wall_clock(end)) if end else F.lit(True)
         yield readings.where(since & until)
 
 

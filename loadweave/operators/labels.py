@@ -89,13 +89,13 @@ def total_load() -> Column:
 
 def with_own_thresholds(series: MeterSeries, quantile: float = CONGESTION_QUANTILE) -> MeterSeries:
     """Give each meter the quantile of its own calibration loads as ``threshold_kw``."""
-    threshold = array_quantile(series.calibration_loads(), series.calendar.n_calibration, quantile)
-    return series.with_columns(threshold_kw=threshold)
+    loads = series.overall_non_zero(series.calibration_loads())
+    return series.with_summaries(threshold_kw=array_quantile(loads, series.calendar.n_calibration, quantile))
 
 
 def peak_threshold(series: MeterSeries, quantile: float = CONGESTION_QUANTILE) -> float | None:
     """One threshold for all meters: the quantile of their highest calibration loads."""
-    peaks = series.frame.select(F.array_max(series.calibration_loads()).alias("value"), F.lit(1).alias("n"))
+    peaks = series.summarise(value=series.overall(F.max, F.array_max(series.calibration_loads())), n=F.lit(1))
     return exact_quantiles(peaks, [quantile])[0] if series.calendar.n_calibration else None
 
 

@@ -1,12 +1,13 @@
 """Per-meter profiles of data quality and activity."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadweave.functions.arrays import array_mean, array_stddev, array_sum, varies
+from loadweave.functions.arrays import array_sum, squared_deviations
 from loadweave.functions.numbers import finite_or_null, is_finite
 from loadweave.functions.times import day_number, hour_number
 from loadweave.operators.hourly import is_late
+from loadweave.operators.scaling import load_range
 from loadweave.operators.series import MeterSeries
 from loadweave.operators.staging import checkpointed
 
@@ -50,12 +51,13 @@ def reading_gaps(readings: DataFrame) -> DataFrame:
 def activity_spans(series: MeterSeries) -> DataFrame:
     """When each meter first and last drew or fed power, and its mean load in between."""
     calendar = series.calendar
-    flagged = series.frame.withColumn("active", F.transform("load_kw", lambda load: load != 0))
-    spans = flagged.select(
-        "meter_id",
-        (F.nullif(F.array_position("active", True), F.lit(0)) - 1).alias("first"),
-        (calendar.n_hours - F.nullif(F.array_position(F.reverse("active"), True), F.lit(0))).alias("last"),
-        array_sum(F.col("load_kw")).alias("total"),
+    flagged = series.with_columns(active=F.transform(series.own("load_kw"), lambda load: load != 0))
+    directions = F.col("active"), F.reverse("active")
+    from_start, from_end = (F.nullif(F.array_position(flags, True), F.lit(0)) for flags in directions)
+    spans = flagged.summarise(
+        first=series.overall(F.min, series.own_index + from_start - 1),
+        last=series.overall(F.max, series.own_index + F.size("active") - from_end),
+        total=series.overall(F.sum, array_sum(series.own("load_kw"))),
     )
     first, last = F.col("first"), F.col("last")
     n_leading = F.coalesce(first, F.lit(calendar.n_hours))
@@ -69,20 +71,26 @@ def activity_spans(series: MeterSeries) -> DataFrame:
     )
 
 
+def _varies(series: MeterSeries) -> Column:
+    lowest, highest = load_range(series, series.calibration_loads())
+    return F.coalesce(lowest < highest, F.lit(False))
+
+
 def variance_screen(series: MeterSeries) -> DataFrame:
-    """Mean and spread of each meter's calibration loads; only meters that vary are ``kept``."""
-    loads = F.col("loads")
-    return series.frame.select("meter_id", series.calibration_loads().alias("loads")).select(
-        "meter_id",
-        array_mean(loads).alias("mean_kw"),
-        array_stddev(loads).alias("std_kw"),
-        varies(loads).alias("kept"),
-    )
+    """Mean and spread of each meter's calibration loads; only meters that vary are ``kept``.
+
+    The spread is the sample standard deviation: exactly 0 for equal loads, null for fewer than two.
+    """
+    loads, count = series.calibration_loads(), F.lit(series.calendar.n_calibration)
+    centred = series.with_summaries(mean_kw=F.try_divide(series.overall(F.sum, array_sum(loads)), count))
+    squares = series.overall(F.sum, squared_deviations(loads, F.col("mean_kw")))
+    spread = F.when(_varies(series), F.sqrt(F.try_divide(squares, count - 1))).when(count > 1, 0.0)
+    return centred.summarise("mean_kw", std_kw=spread, kept=_varies(series))
 
 
 def varying_meters(series: MeterSeries) -> MeterSeries:
     """Only the meters that ``variance_screen`` keeps."""
-    return series.with_frame(series.frame.where(varies(series.calibration_loads())))
+    return series.with_frame(series.with_summaries(kept=_varies(series)).frame.where("kept").drop("kept"))
 
 
 def sketched_thresholds(readings: DataFrame, quantile: float) -> DataFrame:

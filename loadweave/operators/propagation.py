@@ -1,5 +1,7 @@
 """Message passing: multiplying one vector per node by a distributed sparse matrix."""
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -8,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadweave.functions.matrices import SparseMatrix, to_lists, to_matrix
+from loadweave.operators.calendar import WINDOW_HOURS, Calendar
 from loadweave.operators.edge_tiles import EdgeTiles
 
 
@@ -17,17 +20,23 @@ def _multiply_tile(entries: pa.Table, senders: pa.Table) -> pa.Table:
     columns = pc.index_in(entries["src"], senders["node"].combine_chunks()).to_numpy()
     shape = (len(receivers.dictionary), len(senders))
     tile = SparseMatrix.of(receivers.indices.to_numpy(), columns, entries["weight"].to_numpy(), shape)
-    return pa.table({"node": receivers.dictionary, "vector": to_lists(tile @ to_matrix(senders["vector"]))})
+    sums = to_lists(tile @ to_matrix(senders["vector"]))
+    return pa.table({"part": pa.repeat(senders["part"][0], len(sums)), "node": receivers.dictionary, "vector": sums})
 
 
 class Propagator(EdgeTiles):
     """A tiled matrix: edges with a ``weight``. Each tile is multiplied in one task."""
 
-    def apply(self, vectors: DataFrame) -> DataFrame:
-        """Give each receiving ``node`` the weighted sum of its senders' ``vector`` arrays."""
-        vectors = vectors.select("node", "vector")
-        sums = self.map(vectors, ["src"], _multiply_tile, vectors.schema.toNullable())
+    @classmethod
+    def for_series(cls, matrix: DataFrame, n_nodes: int, calendar: Calendar) -> "Propagator":
+        """For vectors that are the arrays of series, with the calendar's periods as their parts."""
+        return cls(matrix, n_nodes, min(calendar.n_hours, calendar.period_hours + WINDOW_HOURS))
+
+    def apply(self, vectors: DataFrame, parts: Sequence[int] = ()) -> DataFrame:
+        """Give each receiving ``node`` the weighted sum of its senders' ``vector`` arrays, for each ``part``."""
+        vectors = vectors.select("part", "node", "vector")
+        sums = self.map(vectors, _multiply_tile, vectors.schema.toNullable(), parts)
         if not self.splits_receivers:
             return sums
         total = vector_to_array(Summarizer.sum(array_to_vector(F.col("vector"))))
-        return sums.groupBy("node").agg(total.cast(sums.schema["vector"].dataType).alias("vector"))
+        return sums.groupBy("part", "node").agg(total.cast(sums.schema["vector"].dataType).alias("vector"))

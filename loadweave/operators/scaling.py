@@ -23,10 +23,15 @@ def scale(load: Column) -> Column:
     return (load - F.col("min_kw")) / F.col("divisor")
 
 
+def load_range(series: MeterSeries, loads: Column) -> tuple[Column, Column]:
+    """The lowest and the highest of a meter's loads, as ``overall`` values."""
+    return series.overall(F.min, F.array_min(loads)), series.overall(F.max, F.array_max(loads))
+
+
 def with_fitted_scaler(series: MeterSeries) -> MeterSeries:
     """Add the scaler's columns, fitted on the calibration hours. Without any, no meter is left."""
-    train = series.calibration_loads()
-    fitted = series.with_columns(min_kw=F.array_min(train), max_kw=F.array_max(train)).with_columns(divisor=_divisor())
+    lowest, highest = load_range(series, series.calibration_loads())
+    fitted = series.with_summaries(min_kw=lowest, max_kw=highest).with_columns(divisor=_divisor())
     return fitted.with_frame(fitted.frame.where(F.lit(series.calendar.n_calibration > 0)))
 
 
@@ -52,13 +57,15 @@ def with_scaled_loads(series: MeterSeries, scaler: DataFrame | None = None) -> M
 
 def scaler_drift(series: MeterSeries) -> DataFrame:
     """The fitted scaler, with how far and how often each meter's loads leave its range."""
+    loads = series.own("load_kw")
     outside = bind(
         F.struct("min_kw", "max_kw"),
-        lambda fit: F.size(F.filter("load_kw", lambda load: ~load.between(fit["min_kw"], fit["max_kw"]))),
+        lambda fit: F.size(F.filter(loads, lambda load: ~load.between(fit["min_kw"], fit["max_kw"]))),
     )
-    return with_fitted_scaler(series).frame.select(
-        *SCALER_COLUMNS,
-        scale(F.array_min("load_kw")).alias("scaled_min"),
-        scale(F.array_max("load_kw")).alias("scaled_max"),
-        outside.cast("long").alias("n_outside"),
+    lowest, highest = load_range(series, loads)
+    return with_fitted_scaler(series).summarise(
+        *SCALER_COLUMNS[1:],
+        scaled_min=scale(lowest),
+        scaled_max=scale(highest),
+        n_outside=series.overall(F.sum, outside).cast("long"),
     )

@@ -1,27 +1,29 @@
-"""Hourly values held as one row per meter, with one array element per calendar hour.
+"""Hourly values held as one row per meter and period, with one array element per hour.
 
 Almost everything done to hourly loads (scaling, thresholds, windows, screening) concerns one meter
-at a time. In this form such steps are plain projections that need no further shuffle or join.
+at a time. In this form such steps are plain projections. An array begins with the 24 hours before its
+period, so that windows need no other row, and its length is bounded however long the calendar is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadweave.functions.arrays import bind
-from loadweave.limits import limit
-from loadweave.operators.calendar import Calendar
+from loadweave.operators.calendar import WINDOW_HOURS, Calendar, period_hours
 from loadweave.operators.joins import Lookup
 from loadweave.operators.ordering import number_rows
 from loadweave.operators.parallel import spread_by
-from loadweave.operators.staging import staged
+from loadweave.operators.staging import checkpointed, staged
+
+_KEY = ("meter_id", "period")
 
 
 @dataclass(frozen=True)
 class MeterSeries:
-    """``frame`` has ``meter_id`` and arrays as long as the calendar, in at most ``n_meters`` rows."""
+    """``frame`` has ``meter_id``, ``period`` and arrays, for every period of at most ``n_meters`` meters."""
 
     frame: DataFrame
     calendar: Calendar
@@ -33,10 +35,71 @@ class MeterSeries:
 
         Each keyword names a column to gather and gives its value for hours without a row.
         """
-        spans = staged(gather_spans(rows, fillers))
-        first, last, n_meters = spans.agg(F.min("first_hour"), F.max("last_hour"), F.count("*")).first()
-        calendar = Calendar.between(rows.sparkSession, first, last)
-        return cls(pad_spans(spans, calendar, fillers), calendar, n_meters)
+        spans = staged(_gather_spans(rows, fillers))
+        *extent, n_meters = spans.agg(F.min("first_hour"), F.max("last_hour"), F.count_distinct("meter_id")).first()
+        calendar = Calendar.between(rows.sparkSession, *extent)
+        if len(calendar.periods) > 1:
+            absent = _every_period(spans.select("meter_id").distinct(), calendar).join(spans, list(_KEY), "anti")
+            spans = spans.unionByName(checkpointed(spread_by(absent, *_KEY)), allowMissingColumns=True)
+        return cls(_pad_spans(spans, calendar, fillers), calendar, n_meters)
+
+    @classmethod
+    def of_meters(cls, meters: DataFrame, n_meters: int, loads: DataFrame, calendar: Calendar) -> "MeterSeries":
+        """The ``load_kw`` of exactly these meters and hours, with the meters' own columns; 0 without a row."""
+        fillers = {"load_kw": 0.0}
+        spans = _gather_spans(loads.where(F.col("hour").between(calendar.first_hour, calendar.last_hour)), fillers)
+        wanted = _every_period(meters, calendar).join(spans.hint("merge"), list(_KEY), "left")
+        return cls(_pad_spans(wanted, calendar, fillers), calendar, n_meters)
+
+    @property
+    def is_cut(self) -> bool:
+        """Whether a meter has more than one row."""
+        return len(self.calendar.periods) > 1
+
+    @property
+    def first_index(self) -> Column:
+        """The ``hour_index`` of the first element of a row's arrays."""
+        return self.calendar.start_of(F.col("period"), WINDOW_HOURS) if self.is_cut else F.lit(0)
+
+    @property
+    def own_index(self) -> Column:
+        """The ``hour_index`` of the first element that no earlier row has."""
+        return self.calendar.start_of(F.col("period")) if self.is_cut else F.lit(0)
+
+    def own(self, array: str, end: int | None = None) -> Column:
+        """The elements that no earlier row has, before the hour with the index ``end`` if one is given."""
+        if end is None and not self.is_cut:
+            return F.col(array)
+        length = F.greatest((self.calendar.n_hours if end is None else end) - self.own_index, F.lit(0))
+        return F.slice(array, self.own_index - self.first_index + 1, length)
+
+    def calibration_loads(self) -> Column:
+        """A row's own part of the loads that may be used for fitting."""
+        return self.own("load_kw", self.calendar.n_calibration)
+
+    def overall(self, aggregate: Callable[[Column], Column], of_row: Column) -> Column:
+        """A value of each row combined over all rows of its meter, for use in ``summarise`` and ``with_summaries``."""
+        return aggregate(of_row) if self.is_cut else of_row
+
+    def overall_non_zero(self, values: Column) -> Column:
+        """Like ``overall``: all elements but the zeros, and so no more than the meter has hours with readings."""
+        return self.overall(lambda parts: F.flatten(F.collect_list(parts)), F.array_remove(values, 0))
+
+    def summarise(self, *keep: str, **summaries: Column) -> DataFrame:
+        """One row per meter, with some of its per-meter columns and with expressions over ``overall`` values."""
+        named = [summary.alias(name) for name, summary in summaries.items()]
+        keys = ["meter_id", *keep]
+        return self.frame.groupBy(*keys).agg(*named) if self.is_cut else self.frame.select(*keys, *named)
+
+    def with_summaries(self, **summaries: Column) -> "MeterSeries":
+        """Add what ``summarise`` gives to every row of the meter."""
+        if not self.is_cut:
+            return self.with_columns(**summaries)
+        return self.joined_with(checkpointed(self.summarise(**summaries)))
+
+    def meters(self) -> DataFrame:
+        """One row of each meter, for its id and its per-meter columns."""
+        return self.frame.where(F.col("period") == self.calendar.periods.start)
 
     def with_frame(self, frame: DataFrame) -> "MeterSeries":
         """The same calendar with other columns or fewer meters."""
@@ -52,27 +115,33 @@ class MeterSeries:
 
     def with_positions(self) -> "MeterSeries":
         """Add each meter's ``position`` from 0 in the order of the ids."""
-        positions, n_meters = number_rows(self.frame.select("meter_id"), ["meter_id"], "position")
+        positions, n_meters = number_rows(self.meters().select("meter_id"), ["meter_id"], "position")
         return replace(self.joined_with(positions), n_meters=n_meters)
 
-    def calibration_loads(self) -> Column:
-        """The part of ``load_kw`` that may be used for fitting."""
-        return F.slice("load_kw", 1, self.calendar.n_calibration)
+    def rows(self, *arrays: str, keep: Sequence[str] = (), key: str = "meter_id") -> DataFrame:
+        """One row per ``key`` and hour, with ``hour_index``, ``hour_ts`` and the arrays' elements."""
+        zipped = F.arrays_zip(*(self.own(name).alias(name) for name in arrays))
+        starts = self.frame.select(key, *keep, self.own_index.alias("start"), zipped.alias("hours"))
+        hours = starts.select("*", F.posexplode("hours").alias("place", "hour"))
+        index = F.col("start") + F.col("place")
+        hour_ts = self.calendar.time_of(index).alias("hour_ts")
+        return hours.select(key, index.alias("hour_index"), hour_ts, "hour.*", *keep)
+
 
-    def rows(self, *arrays: str, keep: Sequence[str] = ()) -> DataFrame:
-        """One row per meter and hour, with ``hour_index``, ``hour_ts`` and the arrays' elements."""
-        hours = self.frame.select("meter_id", *keep, F.posexplode(F.arrays_zip(*arrays)).alias("hour_index", "hour"))
-        hour_ts = self.calendar.time_of(F.col("hour_index")).alias("hour_ts")
-        return hours.select("meter_id", "hour_index", hour_ts, "hour.*", *keep)
+def _every_period(meters: DataFrame, calendar: Calendar) -> DataFrame:
+    return meters.withColumn("period", F.explode(F.sequence(F.lit(calendar.periods[0]), F.lit(calendar.periods[-1]))))
 
 
-def gather_spans(rows: DataFrame, fillers: dict[str, float | None]) -> DataFrame:
-    """Per meter, arrays without gaps from its own ``first_hour`` to its ``last_hour``.
+def _gather_spans(rows: DataFrame, fillers: dict[str, float | None]) -> DataFrame:
+    """Per meter and period, arrays without gaps from its own ``first_hour`` to its ``last_hour``.
 
-    The rows are already one per meter and hour, so no meter has more of them than there are hours.
+    The rows are already one per meter and hour, so no group has more of them than a period and its lead have hours.
     """
+    length = period_hours(rows.sparkSession)
+    own, led = (F.floor((F.col("hour") + lead) / length).cast("int") for lead in (0, WINDOW_HOURS))
     in_order = F.sort_array(F.collect_list(F.struct("hour", *fillers)))
-    gathered = spread_by(rows, "meter_id").groupBy("meter_id").agg(in_order.alias("entries"))
+    placed = rows.withColumn("period", F.explode(F.sequence(own, led)))
+    gathered = spread_by(placed, *_KEY).groupBy(*_KEY).agg(in_order.alias("entries"))
     entries = F.col("entries")
 
     def gap_before(index: Column) -> Column:
@@ -87,23 +156,24 @@ def gather_spans(rows: DataFrame, fillers: dict[str, float | None]) -> DataFrame
         return bind(F.col("ends"), lambda ends: F.flatten(F.transform(ends, lambda end, n: run_and_gap(ends, end, n))))
 
     run_ends = F.filter(F.sequence(F.lit(1), F.size(entries)), lambda index: ~gap_before(index).eqNullSafe(0))
-    first, last = (F.element_at(entries, place)["hour"] for place in (1, -1))
-    # A span that no calendar would accept is not filled, so that it fails with a message and not for memory.
-    plausible = last - first < limit(rows.sparkSession, "calendarHours")
     return gathered.withColumn("ends", run_ends).select(
-        "meter_id",
-        first.alias("first_hour"),
-        last.alias("last_hour"),
-        *(F.when(plausible, filled(name, F.lit(filler))).alias(name) for name, filler in fillers.items()),
+        *_KEY,
+        F.element_at(entries, 1)["hour"].alias("first_hour"),
+        F.element_at(entries, -1)["hour"].alias("last_hour"),
+        *(filled(name, F.lit(filler)).alias(name) for name, filler in fillers.items()),
     )
 
 
-def pad_spans(spans: DataFrame, calendar: Calendar, fillers: dict[str, float | None]) -> DataFrame:
-    """Extend the arrays of ``gather_spans`` to a calendar that contains them."""
-    before = F.col("first_hour") - calendar.first_hour
-    after = calendar.last_hour - F.col("last_hour")
+def _pad_spans(spans: DataFrame, calendar: Calendar, fillers: dict[str, float | None]) -> DataFrame:
+    """Extend the arrays of ``_gather_spans``, or nulls in their place, to their whole period and its lead."""
+    period = F.col("period")
+    start, end = calendar.start_of(period, WINDOW_HOURS), calendar.start_of(period + 1)
+    before = F.col("first_hour") - calendar.first_hour - start
+    after = end - (F.col("last_hour") - calendar.first_hour + 1)
 
     def padded(name: str, filler: Column) -> Column:
-        return F.concat(F.array_repeat(filler, before), name, F.array_repeat(filler, after)).alias(name)
+        around = F.concat(F.array_repeat(filler, before), name, F.array_repeat(filler, after))
+        return F.coalesce(around, F.array_repeat(filler, end - start))
 
-    return spans.select("meter_id", *(padded(name, F.lit(filler)) for name, filler in fillers.items()))
+    arrays = {name: padded(name, F.lit(filler)) for name, filler in fillers.items()}
+    return spans.where(period < calendar.periods.stop).withColumns(arrays).drop("first_hour", "last_hour")

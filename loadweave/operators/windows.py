@@ -19,30 +19,51 @@ LAG_COLUMNS = ("lag_1", "lag_2", "lag_24", "mean_24", "std_24", "min_24", "max_2
 _PIECE_TARGETS = 48
 
 
-def window_rows(series: MeterSeries, values: Column, keep: Sequence[str] = ("meter_id",)) -> DataFrame:
-    """One row per series and hour that has a full window before it.
-
-    ``x`` holds the ``values`` of the window, oldest first, and ``y`` that of the hour itself,
-    which is given by ``hour_index`` and ``target_ts``.
-    """
+def window_pieces(series: MeterSeries, values: Column, keep: Sequence[str]) -> DataFrame:
+    """Overlapping stretches of the ``values``. A ``piece`` is the window before ``first_target`` and a few targets."""
     calendar = series.calendar
+    most_targets = min(calendar.n_hours - WINDOW_HOURS, calendar.period_hours)
 
     def pieces(bound: Column) -> Column:
-        starts = long_array(range(0, calendar.n_hours - WINDOW_HOURS, _PIECE_TARGETS)).cast("array<int>")
+        starts = long_array(range(0, most_targets, _PIECE_TARGETS)).cast("array<int>")
         return F.transform(starts, lambda start: F.slice(bound, start + 1, WINDOW_HOURS + _PIECE_TARGETS))
 
-    cut = series.frame.select(*keep, F.posexplode(bind(values, pieces)).alias("piece_no", "piece"))
-    place = F.col("place")
-    index = F.col("piece_no") * _PIECE_TARGETS + place
-    return cut.withColumn("place", F.explode(F.sequence(F.lit(WINDOW_HOURS), F.size("piece") - 1))).select(
+    cut = series.frame.select(*keep, "period", F.posexplode(bind(values, pieces)).alias("piece_no", "piece"))
+    first_target = series.first_index + F.col("piece_no") * _PIECE_TARGETS + WINDOW_HOURS
+    return cut.where(F.size("piece") > WINDOW_HOURS).select(*keep, first_target.alias("first_target"), "piece")
+
+
+def window_rows(
+    series: MeterSeries, values: Column, keep: Sequence[str] = ("meter_id",), targets: DataFrame | None = None
+) -> DataFrame:
+    """One row per series and hour that has a full window before it.
+
+    ``x`` holds the ``values`` of the window, oldest first, and ``y`` that of the hour itself, which is
+    given by ``hour_index`` and ``target_ts``. With a table of ``targets``, windows are cut only for its
+    hours, and its other columns come along.
+    """
+    calendar, place = series.calendar, F.col("place")
+    places = F.explode(F.sequence(F.lit(WINDOW_HOURS), F.size("piece") - 1))
+    hours = window_pieces(series, values, keep).withColumn("place", places)
+    hours = hours.withColumn("hour_index", F.col("first_target") + place - WINDOW_HOURS)
+    return (hours if targets is None else calendar.join(hours, targets)).select(
         *keep,
-        index.alias("hour_index"),
-        calendar.time_of(index).alias("target_ts"),
+        "hour_index",
+        calendar.time_of(F.col("hour_index")).alias("target_ts"),
         F.slice("piece", place - WINDOW_HOURS + 1, WINDOW_HOURS).alias("x"),
         F.col("piece")[place].alias("y"),
+        *([] if targets is None else targets.drop("hour_index").columns),
     )
 
 
+def hour_windows(hours: DataFrame, value: str, name: str) -> DataFrame:
+    """From one row per ``hour_index``: each index that follows 24 of them, with their values, oldest first."""
+    hour = F.col("hour_index")
+    uses = hours.withColumn("target", F.explode(F.sequence(hour + 1, hour + WINDOW_HOURS)))
+    window = F.sort_array(F.collect_list(F.struct(hour, value)))[value]
+    return uses.groupBy("target").agg(window).toDF("hour_index", name).where(F.size(name) == WINDOW_HOURS)
+
+
 def scaled_windows(series: MeterSeries, keep: Sequence[str] = ("meter_id",)) -> DataFrame:
     """``window_rows`` of the scaled loads in single precision: the models' input."""
     return window_rows(series, F.col("scaled").cast("array<float>"), keep)
@@ -86,17 +107,18 @@ def flat_window_lines(series: MeterSeries, block_size: int) -> DataFrame:
 def text_blocks(series: MeterSeries, texts: Column, block_size: int) -> DataFrame:
     """Cut the meters, in id order, into blocks and join their hourly ``texts`` with commas.
 
-    One row per ``block_no``, with ``meter_ids``, ``n_meters`` and the per-hour array ``cells``.
+    One row per ``block_no`` and ``period``, with ``meter_ids``, ``n_meters`` and the per-hour array ``cells``.
     """
     members = series.with_positions().frame.withColumn("block_no", F.expr(f"position div {int(block_size)}"))
     gathered = F.sort_array(F.collect_list(F.struct("meter_id", texts.alias("texts")))).alias("members")
-    blocks = spread_by(members, "block_no").groupBy("block_no").agg(gathered)
+    blocks = spread_by(members, "block_no", "period").groupBy("block_no", "period").agg(gathered)
 
     def cells_of(_: Column, hour: Column) -> Column:
         return F.array_join(F.transform("members", lambda member: member["texts"][hour]), ",")
 
     return blocks.select(
         "block_no",
+        "period",
         F.col("members.meter_id").alias("meter_ids"),
         F.size("members").alias("n_meters"),
         F.transform(F.col("members")[0]["texts"], cells_of).alias("cells"),

@@ -40,7 +40,7 @@ def listed_graph(meters: DataFrame, data_dir: str) -> NodeGraph:
 def listed_nodes(series: MeterSeries, data_dir: str) -> NodeSeries:
     """The scaled series of the listed meters that have readings, on the stored graph."""
     scaled = with_scaled_loads(series)
-    return NodeSeries.of(scaled, listed_graph(scaled.frame, data_dir))
+    return NodeSeries.of(scaled, listed_graph(scaled.meters(), data_dir))
 
 
 def nodes_and_labels(series: MeterSeries, data_dir: str) -> tuple[NodeSeries, NetworkHours]:
@@ -90,7 +90,7 @@ def prepare_graph_samples(
         rows = nodes.attach(windows)
     else:
         series = load_series(spark, data_dir)
-        steps = [lambda: _checked_graph(series.frame, data_dir, store), lambda: NetworkHours.from_series(series)]
+        steps = [lambda: _checked_graph(series.meters(), data_dir, store), lambda: NetworkHours.from_series(series)]
         nodes, hours = side_by_side(spark, steps)
         members = with_scaled_loads(series.with_frame(nodes.attach(series.frame)))
         rows = hours.attach(scaled_windows(members, nodes.table.columns), "label", "split")

@@ -68,7 +68,7 @@ def meter_quantile_labels(
     """Label each meter and hour against a quantile of that meter's own calibration loads."""
     store = Store(spark, output_dir)
     series = labels.with_own_thresholds(load_series(spark, data_dir), quantile)
-    store.write("thresholds", series.frame.select("meter_id", "threshold_kw"))
+    store.write("thresholds", series.meters().select("meter_id", "threshold_kw"))
     return store.write("labels", labels.meter_label_rows(series))
 
 
@@ -103,7 +103,7 @@ def minmax_scale(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Scale all hourly loads with the stored scaler and write them per split with totals and labels."""
     store = Store(spark, output_dir)
     series = load_series(spark, data_dir)
-    scaler = store.write("scaler", scaling.with_fitted_scaler(series).frame.select(*scaling.SCALER_COLUMNS))
+    scaler = store.write("scaler", scaling.with_fitted_scaler(series).meters().select(*scaling.SCALER_COLUMNS))
     scaled = scaling.with_scaled_loads(series, scaler).rows("scaled")
     table = NetworkHours.from_series(series).attach(scaled, "load_total_kw", "label", "split")
     return store.write("scaled", table.drop("hour_index"), partition_by=["split"])

@@ -22,9 +22,9 @@ def hour_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     with its own median number of readings per reported hour, so one busy site cannot sway the result.
     """
     series = MeterSeries.from_hours(hourly_sums(read_readings(spark, data_dir)), n_readings=0)
-    reported = F.sort_array(F.array_remove("n_readings", F.lit(0).cast("long")))
+    reported = F.sort_array(series.overall_non_zero(series.own("n_readings")))
     usual = bind(reported, lambda counts: counts[F.shiftright(F.size(counts) - 1, 1)])
-    hours = series.with_columns(usual=usual).rows("n_readings", keep=["usual"]).groupBy("hour_ts")
+    hours = series.with_summaries(usual=usual).rows("n_readings", keep=["usual"]).groupBy("hour_ts")
     count = F.col("n_readings")
     n_silent, n_doubled = F.count_if(count == 0), F.count_if(count >= 2 * F.col("usual"))
     half = series.n_meters / 2

@@ -32,9 +32,10 @@ def write_wide(
 ) -> str:
     """Write the loads in time order, with the whole network's total, and return their folder."""
     calendar = series.calendar
-    blocks = checkpointed(text_blocks(series, F.col("load_kw").cast("array<string>"), meters_per_file))
+    texts = F.col("load_kw").cast("array<string>")
+    blocks = series.with_frame(checkpointed(text_blocks(series, texts, meters_per_file)))
     totals = series.rows("load_kw").groupBy("hour_index").agg(total_load())
-    cells = calendar.join(blocks.select("block_no", F.posexplode("cells").alias("hour_index", "cells")), totals)
+    cells = calendar.join(blocks.rows("cells", key="block_no"), totals)
     index = F.col("hour_index")
     body = cells.select(
         "block_no",
@@ -42,7 +43,7 @@ def write_wide(
         "hour_index",
         F.concat_ws(",", calendar.time_of(index).cast("string"), "cells", TOTAL_COLUMN).alias("line"),
     )
-    headers = blocks.select(
+    headers = blocks.meters().select(
         "block_no",
         F.explode(F.sequence(F.lit(0), F.lit((calendar.n_hours - 1) // hours_per_file))).alias("period"),
         F.lit(-1).alias("hour_index"),

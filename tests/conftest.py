@@ -32,7 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def cramped(spark: SparkSession) -> SparkSession:
     """A session with such low limits that tiny inputs take the plans meant for huge ones."""
     session = spark.newSession()
-    limits = {"broadcastBytes": 0, "taskBytes": 4096, "taskRows": 3, "replicatedNodes": 0, "treeFeatures": 5}
+    limits = {"broadcastBytes": 0, "taskBytes": 4096, "taskRows": 3, "replicatedNodes": 0, "periodHours": 56}
     for name, value in limits.items():
         session.conf.set(PREFIX + name, value)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -40,6 +40,14 @@ def cramped(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def short_periods(spark: SparkSession) -> SparkSession:
+    """A session that cuts even a few days of each meter's series into several rows."""
+    session = spark.newSession()
+    session.conf.set(PREFIX + "periodHours", 50)
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest of the provided data sets."""

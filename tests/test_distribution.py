@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from loadweave.operators.calendar import Calendar
 from loadweave.operators.joins import Lookup
 from loadweave.operators.ordering import SortedGroups, exact_quantiles, number_rows
 from loadweave.operators.staging import checkpointed, staged
@@ -36,6 +37,12 @@ def test_a_lookup_measured_to_be_small_is_broadcast(spark):
     assert "BroadcastHashJoin" in physical_plan(Lookup(spark.range(5).toDF("key"), "key").attach(skewed_rows(spark)))
 
 
+def test_only_a_short_calendar_is_broadcast(spark):
+    for n_hours, strategy in ((1000, "BroadcastHashJoin"), (10_000_000, "SortMergeJoin")):
+        calendar = Calendar(0, n_hours)
+        assert strategy in physical_plan(calendar.join(calendar.hours(spark), calendar.hours(spark)))
+
+
 def test_positions_run_on_across_partitions(cramped):
     rows, n_rows = number_rows(cramped.range(1000), [F.desc("id")], "position")
     assert (n_rows, rows.rdd.getNumPartitions()) == (1000, 4)

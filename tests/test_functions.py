@@ -54,9 +54,11 @@ def test_quantiles_interpolate_but_keep_equal_neighbours_exact(spark):
     assert found == [pytest.approx(8.25), 0.1]
 
 
-def test_spread_is_exactly_zero_for_equal_values_and_accurate_far_from_zero(spark):
-    values = [[0.1] * 3, [1e9 + 1, 1e9 + 2, 1e9 + 3], [5.0], []]
-    assert evaluate(spark, arrays.array_stddev, values, "array<double>") == [0.0, 1.0, None, None]
+@pytest.mark.parametrize("fraction", [0.1, 0.3, 0.5, 0.7, 0.95])
+def test_quantiles_count_the_zeros_that_an_array_leaves_out(spark, fraction):
+    values = [[9.0, -1.0, 4.0, -2.0], [3.0], [-3.0], []]
+    found = evaluate(spark, lambda array: arrays.array_quantile(array, 7, fraction), values, "array<double>")
+    assert found == pytest.approx([np.quantile(some + [0.0] * (7 - len(some)), fraction) for some in values])
 
 
 def test_reproducible_sum_ignores_row_order(spark):

@@ -5,8 +5,8 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from loadweave.errors import DataError
 from loadweave.operators.calendar import Calendar
 from loadweave.plans import loads, loads_sql, network, similarity, similarity_sql
 from tests.awkward_tables import reading, write_table
@@ -61,10 +61,22 @@ def test_without_calibration_hours(spark, tmp_path, job, statement, n_hours):
     assert_same_rows(job(spark, data_dir), run_sql(statement, data_dir))
 
 
-def test_an_absurd_time_span_stops_the_job(spark, tmp_path):
-    data_dir = write_table(tmp_path, "meter_readings", [reading("M", 0, 1.0), reading("M", 5_000_000, 1.0)])
-    with pytest.raises(DataError, match="span 5000001 hours"):
-        loads.resample_hourly(spark, data_dir)
+def test_a_stray_reading_a_century_early_lengthens_the_calendar_but_no_row(spark, tmp_path):
+    rows = [reading(meter_id, hour, 1.0 + hour % 5) for meter_id in "AB" for hour in range(30)]
+    stray = [(meter_id, datetime(1900, 1, 1), kw, datetime(2023, 3, 19)) for meter_id, kw in (("A", 7.0), ("B", 1.0))]
+    data_dir = write_table(tmp_path, "meter_readings", rows + stray)
+    series = loads.load_series(spark, data_dir)
+    assert series.calendar.n_hours > 1_000_000
+    assert series.frame.agg(F.max(F.size("load_kw"))).first()[0] == series.calendar.period_hours + 24
+    assert_same_rows(loads.resample_hourly(spark, data_dir), run_sql(loads_sql.RESAMPLE_HOURLY, data_dir))
+    assert_same_rows(loads.congestion_threshold(spark, data_dir), run_sql(loads_sql.CONGESTION_THRESHOLD, data_dir))
+    assert similarity.similarity_edges(spark, data_dir).collect() == [("A", "B", pytest.approx(1.0))]
+
+
+def test_spread_is_exactly_zero_for_equal_loads_and_accurate_far_from_zero(spark, tmp_path):
+    rows = [reading(meter_id, hour, kw) for hour in range(5) for meter_id, kw in (("FAR", 1e9 + hour), ("FLAT", 0.1))]
+    found = similarity.meter_variance_screen(spark, write_table(tmp_path, "meter_readings", rows))
+    assert sorted(found.drop("mean_kw").collect()) == [("FAR", 1.0, True), ("FLAT", 0.0, False)]
 
 
 def test_sketched_thresholds_stay_within_one_percent_in_rank(spark, tmp_path):
