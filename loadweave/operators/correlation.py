@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from loadweave.functions.numbers import quantile_position, ratio
 from loadweave.limits import limit, parallelism
 from loadweave.operators.ordering import exact_quantiles
-from loadweave.operators.pair_tiles import Pairs, Reducer, scan_groups
+from loadweave.operators.pair_tiles import Pairs, Reducer, scan_blocks, scan_groups, unit_rows
 from loadweave.operators.profiles import varying_meters
 from loadweave.operators.series import MeterSeries
+from loadweave.operators.similar_blocks import find_centres, similar_blocks
+from loadweave.operators.staging import staged
 
 EDGE_THRESHOLD = 0.85
 EDGES_SCHEMA = "src string, dst string, r double"
@@ -23,32 +26,64 @@ _HISTOGRAM_BINS = 2**14
 # Estimated quantiles pair each meter with the others of a random group of about this size.
 _SAMPLE_GROUP = 1024
 _SUMMARY_POINTS = 2048
+# The centres by which a threshold search lays out its blocks come from at most so many meters.
+_CENTRE_SAMPLE = 4096
 
 
 def _bin_of(r: np.ndarray) -> np.ndarray:
     return ((r + 1) * (_HISTOGRAM_BINS / 2)).astype(np.int32)
 
 
+def _profiles(series: MeterSeries) -> tuple[DataFrame, int]:
+    """Each varying meter's calibration loads as one ``profile``, and its length.
+
+    Periods in which all of them are 0 are left out, so a stray time far from the others adds just its own.
+    """
+    parts = varying_meters(series).frame.select("meter_id", "period", series.calibration_loads().alias("profile"))
+    if not series.is_cut:
+        return parts.drop("period"), series.calendar.n_calibration
+    with_load = parts.where(F.exists("profile", lambda load: load != 0))
+    lengths = dict(with_load.select("period", F.size("profile")).distinct().collect())
+    whole = F.flatten(F.sort_array(F.collect_list(F.struct("period", "profile")))["profile"]).alias("profile")
+    return staged(parts.where(F.col("period").isin([*lengths])).groupBy("meter_id").agg(whole)), sum(lengths.values())
+
+
 class Correlations:
     """All pairs of the meters that vary during calibration, correlated over those hours."""
 
     def __init__(self, series: MeterSeries):
         self.spark = series.frame.sparkSession
-        self.profiles = varying_meters(series).frame.select("meter_id", series.calibration_loads().alias("profile"))
+        self.profiles, length = _profiles(series)
         self.n_meters = self.profiles.count()
         self.n_pairs = math.comb(self.n_meters, 2)
-        self.n_hours = series.calendar.n_calibration
-        self.block_meters = max(2, min(limit(self.spark, "taskBytes") // (8 * max(self.n_hours, 1)), _LARGEST_BLOCK))
+        self.unit_rows = partial(unit_rows, n_zeros=series.calendar.n_calibration - length)
+        self.width = length + 1
+        self.block_meters = max(2, min(limit(self.spark, "taskBytes") // (8 * self.width), _LARGEST_BLOCK))
 
     def _scan(self, reducer: Reducer) -> DataFrame:
         for_all_cores = min(math.isqrt(2 * parallelism(self.spark)), self.n_meters // _SMALLEST_BLOCK)
         n_blocks = max(2, for_all_cores, math.ceil(self.n_meters / self.block_meters))
         grouped = self.profiles.withColumns({"group": F.lit(0), "n_blocks": F.lit(n_blocks)})
-        return scan_groups(grouped, math.comb(n_blocks + 1, 2), reducer)
+        return scan_groups(grouped, math.comb(n_blocks + 1, 2), reducer._replace(to_unit_rows=self.unit_rows))
+
+    def blocks_for(self, threshold: float) -> tuple[DataFrame, int]:
+        """``similar_blocks`` around the centres of a sample that fits in one block."""
+        size = min(self.block_meters, _CENTRE_SAMPLE)
+        drawn = self.profiles.where(F.pmod(F.xxhash64("meter_id"), self.n_meters) < size)
+        sample = (self.profiles if drawn.isEmpty() else drawn).limit(size).toArrow()["profile"]
+        centres = find_centres(self.unit_rows(sample), threshold)
+        return similar_blocks(self.profiles, self.unit_rows, centres, self.block_meters, threshold)
 
     def edges(self, threshold: float = EDGE_THRESHOLD) -> DataFrame:
-        """``src`` < ``dst`` and ``r`` of every pair that reaches the threshold in single precision."""
-        return self._scan(Reducer(Pairs.named, EDGES_SCHEMA, threshold))
+        """``src`` < ``dst`` and ``r`` of every pair that reaches the threshold in single precision.
+
+        Where the meters fill more than two blocks, tiles that provably hold no edge are skipped.
+        """
+        reducer = Reducer(Pairs.named, EDGES_SCHEMA, threshold, self.unit_rows)
+        if self.n_meters <= 2 * self.block_meters or not 0 < threshold <= 1:
+            return self._scan(reducer)
+        placed, n_tiles = self.blocks_for(threshold)
+        return scan_blocks(placed.withColumn("group", F.lit(0)), n_tiles, reducer)
 
     def summary(self) -> DataFrame:
         """Range and mean of the full correlation matrix with a zero diagonal."""
@@ -142,5 +177,5 @@ class Correlations:
         group = F.pmod(F.xxhash64(F.lit(seed), "meter_id"), n_groups)
         grouped = self.profiles.withColumns({"group": group, "n_blocks": F.lit(n_blocks)})
         n_tiles = n_groups * math.comb(n_blocks + 1, 2)
-        summaries = scan_groups(grouped, n_tiles, Reducer(summarise, "value double, n bigint"))
+        summaries = scan_groups(grouped, n_tiles, Reducer(summarise, "value double, n bigint", -1.0, self.unit_rows))
         return exact_quantiles(summaries, fractions, interpolate=False)

@@ -20,7 +20,7 @@ from loadweave.limits import limit
 from loadweave.operators.correlation import EDGES_SCHEMA, Correlations
 from loadweave.operators.edge_tiles import EdgeTiles
 from loadweave.operators.joins import Lookup
-from loadweave.operators.pair_tiles import Pairs, Reducer, reaches, scan_groups, unit_rows
+from loadweave.operators.pair_tiles import Pairs, Reducer, reaches, scan_groups
 from loadweave.operators.staging import checkpointed
 
 _SIGNATURE_BITS = 512
@@ -40,11 +40,11 @@ def _signed_rows(signatures: pa.ChunkedArray) -> np.ndarray:
 
 def _signatures(correlations: Correlations, n_tables: int, n_bits: int, seed: int) -> DataFrame:
     """Each meter's signature, as its ``profile``, and its ``buckets``, one in every table."""
-    n_hours = correlations.n_hours
+    width, unit_rows = correlations.width, correlations.unit_rows
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.random.default_rng(seed)
-        planes = random.standard_normal((n_hours, _SIGNATURE_BITS), np.float32)
+        planes = random.standard_normal((width, _SIGNATURE_BITS), np.float32)
         chosen = random.integers(_SIGNATURE_BITS, size=(n_tables, n_bits))
         for batch in batches:
             sides = unit_rows(batch["profile"]).astype(np.float32) @ planes > 0
@@ -76,6 +76,7 @@ def likely_edges(
     correlations: Correlations, threshold: float, seed: int, bucket_meters: int = _BUCKET_METERS
 ) -> DataFrame:
     """Nearly all of ``correlations.edges(threshold)``, and no other pairs."""
+    unit_rows = correlations.unit_rows
 
     def verify(pairs: pa.Table, meters: pa.Table) -> pa.Table:
         unit = unit_rows(meters["vector"])
@@ -85,5 +86,5 @@ def likely_edges(
         return pa.table({"src": pairs["src"], "dst": pairs["dst"], "r": r}).filter(reaches(r, threshold))
 
     candidates = _candidates(correlations, threshold, seed, bucket_meters)
-    tiles = EdgeTiles(candidates, correlations.n_meters, correlations.n_hours)
-    return tiles.map(correlations.profiles.toDF("node", "vector"), ["src", "dst"], verify, EDGES_SCHEMA)
+    tiles = EdgeTiles(candidates, correlations.n_meters, correlations.width, ["src", "dst"])
+    return tiles.map(correlations.profiles.toDF("node", "vector"), verify, EDGES_SCHEMA)

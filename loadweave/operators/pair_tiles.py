@@ -21,12 +21,17 @@ from loadweave.limits import limit, parallelism
 _BYTES_PER_PAIR = 64
 
 
-def unit_rows(profiles: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Varying profiles as centred rows of length 1, whose dot products are their correlations."""
-    rows = to_matrix(profiles)
-    rows = rows - rows[:, :1]
+def unit_rows(profiles: pa.Array | pa.ChunkedArray, n_zeros: int = 0) -> np.ndarray:
+    """Varying profiles as centred rows of length 1, whose dot products are their correlations.
+
+    The profiles leave out ``n_zeros`` hours in which all are 0. One more column stands for those.
+    """
+    rows = np.pad(to_matrix(profiles), ((0, 0), (0, 1)), "constant" if n_zeros else "edge")
+    weights = np.append(np.ones(rows.shape[1] - 1), n_zeros)
+    rows -= rows[:, :1].copy()
     rows /= np.abs(rows).max(axis=1, keepdims=True)
-    rows -= rows.mean(axis=1, keepdims=True)
+    rows -= (rows @ weights / weights.sum())[:, None]
+    rows[:, -1] *= math.sqrt(n_zeros)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
@@ -83,7 +88,14 @@ def _strips(tile: pa.Table, low_block: int, high_block: int, strip_pairs: int, r
 
 def scan_groups(grouped: DataFrame, n_tiles: int, reducer: Reducer) -> DataFrame:
     """Reduce the pairs within each ``group`` of ``meter_id`` and ``profile``, which is cut into ``n_blocks``."""
-    spark = grouped.sparkSession
+    n_blocks = F.col("n_blocks")
+    blocks = {"block": F.pmod(F.xxhash64("meter_id"), n_blocks), "partners": F.sequence(F.lit(0), n_blocks - 1)}
+    return scan_blocks(grouped.withColumns(blocks), n_tiles, reducer)
+
+
+def scan_blocks(placed: DataFrame, n_tiles: int, reducer: Reducer) -> DataFrame:
+    """Reduce the pairs between each ``block`` of a ``group`` and its ``partners``, which must name it in turn."""
+    spark = placed.sparkSession
     strip_pairs = limit(spark, "taskBytes") // _BYTES_PER_PAIR
 
     def reduce_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,13 +103,7 @@ def scan_groups(grouped: DataFrame, n_tiles: int, reducer: Reducer) -> DataFrame
         for pairs in _strips(tile, key[1].as_py(), key[2].as_py(), strip_pairs, reducer):
             yield pa.record_batch(reducer.reduce(pairs))
 
-    copies = grouped.select(
-        "group",
-        "meter_id",
-        "profile",
-        F.pmod(F.xxhash64("meter_id"), F.col("n_blocks")).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("partner"),
-    )
+    copies = placed.select("group", "meter_id", "profile", "block", F.explode("partners").alias("partner"))
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
     # A tile is small to move but costly to compute, so tiles are dealt out in turn and not by bytes.
     n_tasks = max(min(n_tiles, 2 * parallelism(spark)), math.isqrt(n_tiles), 1)

@@ -1,0 +1,72 @@
+"""Laying out meters so that most tiles of a threshold search can be skipped, without losing an edge.
+
+A correlation is the cosine of the angle between two unit profiles, and angles obey the triangle
+inequality. If two centres lie further apart than the threshold's angle plus the radii of the meters
+around them, none of those meters can be linked. The centres only affect how much is skipped.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loadweave.operators.joins import Lookup
+from loadweave.operators.ordering import number_rows
+from loadweave.operators.staging import checkpointed
+
+_MOST_CENTRES = 1024
+# Covers the rounding of angles, and correlations that reach the threshold only in single precision.
+_SLACK = 1e-3
+
+
+def _angles(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(rows @ centres.T, -1.0, 1.0))
+
+
+def find_centres(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """Unit centres of groups of alike rows: each row that no earlier group took gathers those it would be linked to."""
+    sums = []
+    while len(sample) and len(sums) < _MOST_CENTRES:
+        leader, others = sample[0], sample[1:]
+        alike = others @ leader >= threshold
+        sums.append(leader + others[alike].sum(axis=0))
+        sample = others[~alike]
+    return np.array(sums) / np.linalg.norm(sums, axis=1, keepdims=True)
+
+
+def similar_blocks(
+    profiles: DataFrame,
+    to_unit_rows: Callable[[pa.Array], np.ndarray],
+    centres: np.ndarray,
+    block_meters: int,
+    threshold: float,
+) -> tuple[DataFrame, int]:
+    """The profiles with their ``block`` and the ``partners`` it must be compared with, and the number of tiles.
+
+    Meters are ordered by their nearest centre. Those far from every centre come last, where their
+    large radii spoil only their own blocks. A cell is the meters of one centre in one block.
+    """
+    reach = math.acos(threshold) + _SLACK
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            angles = _angles(to_unit_rows(batch["profile"]), centres)
+            yield pa.record_batch({"meter_id": batch["meter_id"], "centre": angles.argmin(1), "angle": angles.min(1)})
+
+    placed = checkpointed(profiles.mapInArrow(place, "meter_id string, centre bigint, angle double"))
+    ranked = number_rows(placed, [F.col("angle") > reach, "centre", "angle", "meter_id"], "position").rows
+    members = ranked.withColumn("block", F.expr(f"position div {block_meters}"))
+    cells = checkpointed(members.groupBy("block", "centre").agg(F.max("angle").alias("radius")))
+    block, centre, radius = (column.to_numpy() for column in cells.toArrow().columns)
+
+    def partners_of(own: pa.Table) -> pa.Table:
+        gaps = _angles(centres[own["centre"]], centres)[:, centre] - own["radius"].to_numpy()[:, None] - radius
+        return pa.table({"block": own["block"][:1], "partners": [np.unique(block[gaps.min(axis=0) <= reach])]})
+
+    partners = Lookup(cells.groupBy("block").applyInArrow(partners_of, "block bigint, partners array<bigint>"), "block")
+    n_tiles = (partners.table.agg(F.sum(F.size("partners"))).first()[0] + partners.n_rows) // 2
+    blocks = Lookup(members.select("meter_id", "block"), "meter_id", stored=True)
+    return partners.attach(blocks.attach(profiles)), n_tiles

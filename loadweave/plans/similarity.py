@@ -139,11 +139,15 @@ def build_similarity_graph(
 def weighted_graph_propagation(spark: SparkSession, data_dir: str, *, threshold: float = EDGE_THRESHOLD) -> DataFrame:
     """Smooth the scaled loads once over the similarity graph, weighting edges by their correlation."""
     series = load_series(spark, data_dir)
-    nodes = with_scaled_loads(profiles.varying_meters(series)).frame.select("meter_id", "scaled").toDF("node", "vector")
-    weighted = Graph(nodes.select("node"), checkpointed(Correlations(series).edges(threshold)))
-    vectors = Propagator(weighted.normalised(F.col("r")), series.n_meters, series.calendar.n_hours).apply(nodes)
-    smoothed = vectors.hint("merge").join(weighted.strengths(F.col("r")), "node")
-    hours = series.with_frame(smoothed.toDF("meter_id", "smoothed", "strength")).rows("smoothed", keep=["strength"])
+    nodes = with_scaled_loads(profiles.varying_meters(series))
+    edges = checkpointed(Correlations(series).edges(threshold))
+    weighted = Graph(nodes.meters().select(F.col("meter_id").alias("node")), edges)
+    propagator = Propagator.for_series(weighted.normalised(F.col("r")), series.n_meters, series.calendar)
+    vectors = nodes.frame.select("period", "meter_id", "scaled").toDF("part", "node", "vector")
+    sums = propagator.apply(vectors, series.calendar.periods)
+    mixed = sums.hint("merge").join(weighted.strengths(F.col("r")), "node")
+    smoothed = series.with_frame(mixed.toDF("meter_id", "period", "smoothed", "strength"))
+    hours = smoothed.rows("smoothed", keep=["strength"])
     return hours.select("meter_id", "hour_ts", "strength", "smoothed")
 
 

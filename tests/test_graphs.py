@@ -21,6 +21,15 @@ from tests.comparison import assert_same_rows, run_sql
 N_METERS, N_HOURS = 900, 100
 
 
+def correlations_of(spark, loads):
+    """With room for a hundred meters in a block."""
+    session = spark.newSession()
+    session.conf.set("spark.loadweave.taskBytes", 8 * 71 * 100)
+    rows = pa.table({"meter_id": [f"{number:03d}" for number in range(N_METERS)], "load_kw": to_lists(loads)})
+    frame = session.createDataFrame(rows).withColumn("period", F.lit(0))
+    return Correlations(MeterSeries(frame, Calendar(0, N_HOURS), N_METERS)), np.corrcoef(loads[:, :70])
+
+
 @pytest.fixture(scope="module")
 def families(spark):
     """Meters in families of ten, but a third of them alike, and their true correlation matrix."""
@@ -28,11 +37,7 @@ def families(spark):
     family = np.maximum(np.arange(N_METERS) // 10, N_METERS // 30)
     loads = random.normal(size=(N_METERS, N_HOURS))[family] + 0.4 * random.normal(size=(N_METERS, N_HOURS))
     loads = loads * 10.0 ** random.integers(-3, 4, (N_METERS, 1)) + 1000
-    session = spark.newSession()
-    session.conf.set("spark.loadweave.taskBytes", 8 * 70 * 100)
-    rows = pa.table({"meter_id": [f"{number:03d}" for number in range(N_METERS)], "load_kw": to_lists(loads)})
-    series = MeterSeries(session.createDataFrame(rows), Calendar(0, N_HOURS), N_METERS)
-    return Correlations(series), np.corrcoef(loads[:, :70])
+    return correlations_of(spark, loads)
 
 
 def checked_pairs(edges, truth):
@@ -52,6 +57,15 @@ def test_tiles_find_every_edge_once(families):
     assert checked_pairs(correlations.edges(), truth) == true_edges(truth)
 
 
+def test_tiles_between_distant_clusters_are_skipped_without_losing_an_edge(spark):
+    random = np.random.default_rng(1)
+    noise = random.choice([0.1, 0.2, 0.5, 3.0], (N_METERS, 1), p=[0.5, 0.45, 0.02, 0.03])
+    loads = random.normal(size=(12, N_HOURS))[random.integers(12, size=N_METERS)]
+    correlations, truth = correlations_of(spark, loads + noise * random.normal(size=loads.shape))
+    assert correlations.blocks_for(0.85)[1] < 0.7 * 9 * 10 / 2
+    assert checked_pairs(correlations.edges(), truth) == true_edges(truth)
+
+
 def test_hashing_finds_nearly_all_edges_and_no_others(families):
     correlations, truth = families
     found = checked_pairs(likely_edges(correlations, 0.85, seed=1, bucket_meters=30), truth)
@@ -92,7 +106,7 @@ def test_a_hub_is_summed_from_several_tiles(spark):
     adjacency[0, :-1] = adjacency[:-1, 0] = 1
     scale = adjacency.sum(axis=1) ** -0.5
     vectors = session.createDataFrame(pa.table({"node": np.arange(n_nodes), "vector": to_lists(values)}))
-    found = to_matrix(propagator.apply(vectors).toArrow().sort_by("node")["vector"])
+    found = to_matrix(propagator.apply(vectors.withColumn("part", F.lit(0))).toArrow().sort_by("node")["vector"])
     np.testing.assert_allclose(found, (adjacency * np.outer(scale, scale)) @ values, atol=1e-12)
 
 
