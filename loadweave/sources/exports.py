@@ -7,6 +7,7 @@ Every file has its own header, and numbers have a decimal comma. Input is number
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadweave.functions.numbers import checksum
 from loadweave.functions.text import clean_field, decimal_comma_number, is_blank
 from loadweave.functions.times import exact_time
 from loadweave.operators.joins import Lookup
@@ -14,6 +15,7 @@ from loadweave.operators.parallel import spread
 
 READINGS_SCHEMA = "file_id bigint, line_no bigint, column_no int, meter_id string, ts timestamp_ntz, kw double"
 REJECTS_SCHEMA = "file_id bigint, line_no bigint, line string, reason string"
+FILES_SCHEMA = "file_id bigint, checksum string"
 
 REJECT_REASONS = ("blank", "no_header", "too_wide", "bad_time")
 GOOD = "good"
@@ -64,6 +66,11 @@ def rejects(classified: DataFrame) -> DataFrame:
     return rejected.select("file_id", "line_no", "line", F.col("status").alias("reason"))
 
 
+def file_versions(lines: DataFrame) -> DataFrame:
+    """Each ``file_id`` with a ``checksum`` of its content."""
+    return lines.groupBy("file_id").agg(checksum(["line_no", "line"]).alias("checksum"))
+
+
 def audit(classified: DataFrame) -> DataFrame:
     """Per file: its lines by status, its unusable cells, and the span and repeats of its times."""
     good = F.col("status") == GOOD

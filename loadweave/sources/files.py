@@ -1,11 +1,13 @@
 """Small-file operations on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from loadweave.functions.numbers import checksum
+
 
 def join(folder: str, *names: str) -> str:
     """The path of ``names`` below a folder, which may be a URI."""
@@ -31,6 +33,26 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str | None:
+    """A checksum of the paths, sizes and times of all files at or below these paths. No content is read."""
+    if not paths:
+        return None
+    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return listing.agg(checksum(["path", "length", "modificationTime"])).first()[0]
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small file or folder to a new path."""
+    deletes_source, tools = False, getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    tools.copy(*_locate(spark, source), *_locate(spark, target), deletes_source, spark._jsc.hadoopConfiguration())
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     system, location = _locate(spark, path)

@@ -9,7 +9,7 @@ import io
 import json
 import logging
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow.parquet as pq
@@ -62,6 +62,10 @@ class Store:
             raise MissingOutputError(f"no complete '{name}' is stored in {self.root}")
         return path
 
+    def version(self, name: str) -> str:
+        """The name of the newest complete version."""
+        return self.path(name).rsplit("/", 1)[1]
+
     def next_path(self, name: str) -> str:
         """The folder for a new version, which counts once it holds the completion marker."""
         version = self._last_written.get(name)
@@ -143,6 +147,17 @@ class Store:
         """Read what ``write_json`` wrote."""
         return json.loads(files.read_bytes(self.spark, files.join(self.path(name), _DOCUMENT)))
 
+    def remembered[T](self, name: str, basis: dict, compute: Callable[[], T]) -> T:
+        """What ``compute`` gave when it last ran, if that was on the same basis. Otherwise it runs again."""
+        if self.has(name):
+            if (earlier := self.read_json(name))["basis"] == basis:
+                return earlier["result"]
+            # The new run replaces whatever else the earlier one stored, even if it then stops halfway.
+            self.write_json(name, {"basis": {}})
+        result = compute()
+        self.write_json(name, {"basis": basis, "result": result})
+        return result
+
     def report(self, name: str, findings: dict | list) -> None:
         """Log findings for the operator of the job and keep them under ``reports``, if they are new."""
         log.info("%s: %s", name, findings)

@@ -1,7 +1,7 @@
 """The input tables of a data folder.
 
-A table is ``<name>.parquet``. Where that is absent, the raw files in the folder ``<name>`` are
-read instead: text files for the line tables, JSON files for the run logs and CSV for the rest.
+A table is ``<name>.parquet``. Where that is absent, the folder ``<name>`` holds what a job stored under
+that name, or raw files: text files for the line tables, JSON files for the run logs and CSV for the rest.
 """
 
 from collections.abc import Iterable
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from loadweave.errors import DataError
 from loadweave.operators.staging import small_frame
 from loadweave.sources import exports, files
+from loadweave.sources.store import Store
 from loadweave.sources.text_files import read_documents, read_joined_lines, read_lines
 
 # Columns of the tabular extracts with this prefix, in any case, are features.
@@ -20,10 +21,12 @@ FEATURE_PREFIX = "mt_"
 
 SCHEMAS = {
     "meter_readings": "meter_id string, ts timestamp_ntz, kw double, received_at timestamp_ntz",
+    "archive_readings": "meter_id string, ts timestamp_ntz, kw double",
     "load_export_lines": "file_id bigint, line_no bigint, line string",
     "node_list_lines": "line_no bigint, line string",
     "meter_links": "src string, dst string",
     "adjacency_lines": "matrix_id bigint, row_no bigint, line string",
+    "matrix_node_lines": "matrix_id bigint, line_no bigint, line string",
     "tabular_rows": "sample_id bigint, file_id bigint, row_no bigint, split string, label int",
     "label_rows": "file_id bigint, row_no bigint, label int",
     "tree_predictions": "run_id bigint, split string, sample_index bigint, y_true int, y_pred int, y_proba double",
@@ -54,10 +57,8 @@ def feature_names(frame: DataFrame) -> list[str]:
 
 
 def _read_raw(spark: SparkSession, path: str, name: str) -> DataFrame:
-    if name == "adjacency_lines":
-        return read_lines(spark, path).toDF("matrix_id", "row_no", "line")
-    if name == "load_export_lines":
-        return read_lines(spark, path)
+    if name in ("load_export_lines", "adjacency_lines", "matrix_node_lines"):
+        return read_lines(spark, path).toDF(*StructType.fromDDL(SCHEMAS[name]).names)
     if name == "node_list_lines":
         return read_joined_lines(spark, path)
     if name in ("tree_reports", "gcn_histories"):
@@ -70,9 +71,16 @@ def _read_raw(spark: SparkSession, path: str, name: str) -> DataFrame:
     return scan.withColumns({column: F.col(column).try_cast("double") for column in numeric & set(feature_names(scan))})
 
 
+def table_paths(spark: SparkSession, data_dir: str, *names: str) -> list[str]:
+    """Where those of the tables lie that the folder holds, in any form."""
+    forms = ([files.join(data_dir, entry) for entry in (f"{name}.parquet", name)] for name in names)
+    found = (next((path for path in paths if files.exists(spark, path)), None) for paths in forms)
+    return [path for path in found if path]
+
+
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether the folder holds the table in either form."""
-    return any(files.exists(spark, files.join(data_dir, entry)) for entry in (f"{name}.parquet", name))
+    """Whether the folder holds the table in any form."""
+    return bool(table_paths(spark, data_dir, name))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -80,6 +88,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = files.join(data_dir, name)
     if files.exists(spark, f"{path}.parquet"):
         frame = spark.read.parquet(f"{path}.parquet")
+    elif Store(spark, data_dir).has(name):
+        frame = spark.read.parquet(Store(spark, data_dir).path(name))
     elif files.exists(spark, path):
         frame = _read_raw(spark, path, name)
     else:

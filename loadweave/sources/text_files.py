@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from loadweave.limits import parallelism
 from loadweave.operators.joins import Lookup
-from loadweave.operators.ordering import number_rows
 from loadweave.operators.staging import checkpointed
 
 # Only a line feed ends a line; a carriage return is padding that the parsers strip.
@@ -18,50 +17,58 @@ def file_number(path: Column) -> Column:
     return F.coalesce(declared.try_cast("long"), F.xxhash64(path))
 
 
+def origin() -> list[Column]:
+    """The ``path`` and ``block_start`` of the rows of a file scan."""
+    return [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block_start")]
+
+
 def with_origin(text_scan: DataFrame) -> DataFrame:
     """``line``, ``path`` and ``block_start`` of a batch or streaming scan of text files."""
-    return text_scan.select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-    )
+    return text_scan.select(F.col("value").alias("line"), *origin())
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Turn ``with_origin`` rows, still in scan order, into ``file_id``, ``line_no`` and ``line``.
+def number_in_order(rows: DataFrame, whole: Column, name: str) -> DataFrame:
+    """Number rows with their ``origin``, still in scan order, from 0 within the files that make up a ``whole``.
 
-    A large file is read in blocks by many tasks. Each counts its own lines, and a block's first
-    line number is the count of the blocks before it.
+    A large file is read in blocks by many tasks. Each counts its own rows, and a block's first
+    number is the count of the blocks before it, with files in the order of their paths.
     """
     block = F.concat_ws("@", "path", "block_start")
-    counted = checkpointed(lines.withColumns({"serial": F.monotonically_increasing_id(), "block": block}))
-    blocks = counted.groupBy("block", "path", "block_start").agg(
+    marks = {"serial": F.monotonically_increasing_id(), "block": block, "whole": whole}
+    counted = checkpointed(rows.withColumns(marks))
+    blocks = counted.groupBy("block", "whole", "path", "block_start").agg(
         F.min("serial").alias("first"), F.count("*").alias("n")
     )
-    in_file = Window.partitionBy("path").orderBy("block_start")
-    shift = F.sum("n").over(in_file) - F.col("n") - F.col("first")
+    in_order = Window.partitionBy("whole").orderBy("path", "block_start")
+    shift = F.sum("n").over(in_order) - F.col("n") - F.col("first")
     shifts = Lookup(blocks.select("block", "n", shift.alias("shift")), "block")
-    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    numbered = shifts.attach(counted).select(file_number(F.col("path")).alias("file_id"), line_no, "line")
+    numbered = shifts.attach(counted).withColumn(name, F.col("serial") + F.col("shift"))
+    numbered = numbered.drop("block", "whole", "block_start", "serial", "n", "shift")
     # One large file among small ones would otherwise be parsed by a single core.
-    cores = parallelism(lines.sparkSession)
+    cores = parallelism(rows.sparkSession)
     uneven = shifts.table.agg(F.max("n") * cores > 2 * F.sum("n")).first()[0]
     return numbered.repartition(cores) if uneven else numbered
 
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Turn ``with_origin`` rows, still in scan order, into ``file_id``, ``line_no`` and ``line``."""
+    path = F.col("path")
+    return number_in_order(lines, path, "line_no").select(file_number(path).alias("file_id"), "line_no", "line")
+
+
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``with_origin`` of a text file or of all files below a folder, compressed or not."""
     return with_origin(spark.read.format("text").options(**LINE_OPTIONS).load(str(path)))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of a text file or of all files below a folder, compressed or not."""
-    return number_lines(_scan(spark, path))
+    """The numbered lines of each of the files of ``scan_lines``."""
+    return number_lines(scan_lines(spark, path))
 
 
 def read_joined_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no`` and ``line`` of one text that may be cut into several files, in name order."""
-    counted = checkpointed(_scan(spark, path).withColumn("serial", F.monotonically_increasing_id()))
-    return number_rows(counted, ["path", "block_start", "serial"], "line_no").rows.select("line_no", "line")
+    return number_in_order(scan_lines(spark, path), F.lit(0), "line_no").select("line_no", "line")
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
