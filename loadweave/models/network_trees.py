@@ -1,32 +1,23 @@
-"""Boosted trees that take every meter's load in an hour as a feature.
+"""Boosted trees on the whole network's hours: from every meter's load, or from the day before."""
 
-One model sees all meters up to the limit ``treeFeatures``. A wider network is cut into equal blocks
-of meters with one model each, and their log-odds are averaged. So no meter is left out, and no row
-grows with the network.
-"""
-
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadweave.errors import DataError
-from loadweave.functions.numbers import exceeds
-from loadweave.limits import limit
+from loadweave.functions.arrays import array_sum
 from loadweave.models import tree_search
-from loadweave.models.trees import TrainingSet, TreeParams, Trees
-from loadweave.operators.parallel import side_by_side, spread_by
+from loadweave.models.trees import TrainingSet, TreeParams, Trees, feature_array
+from loadweave.operators.calendar import WINDOW_HOURS
+from loadweave.operators.parallel import spread_by
 from loadweave.operators.series import MeterSeries
 from loadweave.operators.splits import N_FOLDS, assign_folds
-from loadweave.operators.staging import checkpointed, small_frame
+from loadweave.operators.staging import checkpointed, small_frame, staged
+from loadweave.operators.windows import hour_windows
 from loadweave.sources.store import Store
 
-# Probabilities are kept this far from 0 and 1 before their log-odds are taken.
-_MARGIN = 1e-15
-
 
 @dataclass(frozen=True)
 class NetworkFit:
@@ -37,60 +28,56 @@ class NetworkFit:
     n_features: int
 
 
-def _fit_block(hours: DataFrame, width: int, params: TreeParams, trials: int, store: Store) -> tuple[DataFrame, ...]:
-    """Fit and save one block's trees; return its scored hours and its non-zero importances."""
-    train = hours.where(F.col("split") == "train").select("hour_index", "features", "label")
-    rows = TrainingSet.of(assign_folds(train, "hour_index") if trials else train, ["hour_index"], train.count(), width)
-    if trials:
-        params, log = tree_search.search(rows, hours.where(F.col("split") == "val"), trials, N_FOLDS, params.seed)
-        store.write_json("trials", log)
-    trees = Trees.fit(rows, params)
-    trees.save(store)
-    used = [{"position": position, "importance": share} for position, share in enumerate(trees.importances()) if share]
-    return checkpointed(trees.score(hours)), small_frame(hours.sparkSession, used, "position bigint, importance double")
-
-
-def _hour_vectors(placed: MeterSeries) -> DataFrame:
-    cells = placed.rows("scaled", keep=["block", "position"])
-    features = F.sort_array(F.collect_list(F.struct("position", "scaled")))["scaled"].alias("features")
-    return spread_by(cells, "block", "hour_index").groupBy("block", "hour_index").agg(features)
-
-
-def _averaged(scores: Sequence[DataFrame]) -> DataFrame:
-    probability = F.least(F.greatest("y_proba", F.lit(_MARGIN)), F.lit(1 - _MARGIN))
-    pooled = 1 / (1 + F.exp(F.avg(F.log1p(-probability) - F.log(probability))))
-    hours = reduce(DataFrame.union, scores).groupBy("hour_ts", "split", F.col("label").alias("y_true"))
-    return hours.agg(exceeds(pooled, 0.5).alias("y_pred"), pooled.alias("y_proba"))
-
-
 def fit_network_trees(
     scaled: MeterSeries, labels: DataFrame, params: TreeParams, store: Store, trials: int = 0
 ) -> NetworkFit:
-    """Fit on the train hours of ``labels``, store the model with its meter order, and score all hours.
+    """Fit one model on the train hours of ``labels``, store it with its meter order, and score all hours.
 
-    With ``trials`` above 0, a search of that many trials replaces ``params``.
+    Every meter is a feature, so an hour's row takes 8 bytes per meter. With ``trials`` above 0, a search
+    of that many trials replaces ``params``.
     """
-    spark = store.spark
     ranked = scaled.with_positions()
-    n_meters = ranked.n_meters
-    if not n_meters:
+    if not ranked.n_meters:
         raise DataError("there are no train hours")
-    n_blocks = math.ceil(n_meters / limit(spark, "treeFeatures"))
-    width = math.ceil(n_meters / n_blocks)
-    placed = ranked.with_columns(block=F.col("position") % n_blocks, position=F.expr(f"position div {n_blocks}"))
-    order = placed.frame.select("meter_id", "block", "position")
-    labelled = scaled.calendar.join(_hour_vectors(placed), labels.drop("load_total_kw"))
-    hours = Store(spark).write("vectors", labelled, partition_by=["block"])
-
+    features = F.sort_array(F.collect_list(F.struct("position", "scaled")))["scaled"].alias("features")
+    vectors = spread_by(ranked.rows("scaled", keep=["position"]), "hour_index").groupBy("hour_index").agg(features)
+    hours = staged(scaled.calendar.join(vectors, labels.drop("load_total_kw")))
+    train = hours.where(F.col("split") == "train").select("hour_index", "features", "label")
+    folded = assign_folds(train, "hour_index") if trials else train
+    rows = TrainingSet.of(folded, ["hour_index"], train.count(), ranked.n_meters)
+    if trials:
+        val = hours.where(F.col("split") == "val")
+        params, log = tree_search.search(rows, val, trials, N_FOLDS, params.seed, store)
+        store.write_json("trials", log)
+    trees, order = Trees.fit(rows, params), ranked.meters().select("meter_id", "position")
     with store.bundle("tree_model") as parts:
         parts.write("meter_order", order)
-        fits = [
-            partial(_fit_block, hours.where(hours.block == block), width, params, trials, parts.child(f"block-{block}"))
-            for block in range(n_blocks)
-        ]
-        scores, shares = zip(*side_by_side(spark, fits))
+        trees.save(parts)
+    used = [{"position": position, "importance": share} for position, share in enumerate(trees.importances()) if share]
+    shares = order.join(small_frame(store.spark, used, "position bigint, importance double"), "position", "left")
+    predictions = trees.score(hours).withColumnRenamed("label", "y_true")
+    return NetworkFit(predictions, shares.drop("position").fillna(0.0), ranked.n_meters)
+
+
+def with_past_day(hours: DataFrame, further: Sequence[Column] = ()) -> DataFrame:
+    """The hours that have 24 before them, with ``features`` made from the network's totals in those.
 
-    used = reduce(DataFrame.union, (rows.withColumn("block", F.lit(block)) for block, rows in enumerate(shares)))
-    importance = F.coalesce(F.col("importance") / n_blocks, F.lit(0.0)).alias("importance")
-    importances = order.join(used, ["block", "position"], "left").select("meter_id", importance)
-    return NetworkFit(_averaged(scores), importances, n_meters)
+    Beside the totals they are the day's level, the latest change, and the last total moved on by the
+    change that the same hour brought a day earlier, as far as the window shows it.
+    """
+    past = [F.col("past")[position] for position in range(WINDOW_HOURS)]
+    derived = [array_sum(F.col("past")), F.array_max("past"), past[-1] - past[-2], past[-1] + past[1] - past[0]]
+    samples = hours.join(hour_windows(hours, "load_total_kw", "past"), "hour_index")
+    return checkpointed(samples.withColumn("features", feature_array([*past, *derived, *further])).drop("past"))
+
+
+def fit_forecaster(train: DataFrame, params: TreeParams, store: Store) -> Trees:
+    """Fit and store trees on labelled rows of ``with_past_day``; fail unless they hold both classes."""
+    rows = train.select("hour_index", "features", "label")
+    n_rows, n_congested, width = rows.agg(F.count("*"), F.count_if(rows.label == 1), F.max(F.size("features"))).first()
+    if not 0 < n_congested < n_rows:
+        raise DataError(f"training needs both classes, but {n_congested} of its {n_rows} hours are congested")
+    trees = Trees.fit(TrainingSet.of(rows, ["hour_index"], n_rows, width), params)
+    with store.bundle("tree_model") as parts:
+        trees.save(parts)
+    return trees
