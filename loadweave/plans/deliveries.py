@@ -1,15 +1,17 @@
-"""Jobs that merge deliveries of readings into stored tables, rewriting only the days they touch."""
+"""Jobs that merge deliveries of readings into stored tables, writing no more than each delivery brings."""
 
 from collections.abc import Iterator, Sequence
+from datetime import datetime
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadweave.functions.numbers import finite_or_null
-from loadweave.functions.times import day_number, day_of_hour
+from loadweave.errors import DataError
+from loadweave.functions.numbers import checksum, finite_or_null
+from loadweave.functions.times import day_number, day_of_hour, wall_clock
 from loadweave.operators import hourly
 from loadweave.operators.series import MeterSeries
-from loadweave.operators.staging import checkpointed
 from loadweave.sources.merge_table import MergeTable
 from loadweave.sources.store import Store
 from loadweave.sources.tables import SCHEMAS, read_table
@@ -17,8 +19,41 @@ from loadweave.sources.tables import SCHEMAS, read_table
 DELIVERY_CUTS = ("2023-03-20 00:00", "2023-03-27 00:00")
 
 
-def _deliveries(spark: SparkSession, data_dir: str, cuts: Sequence[str]) -> Iterator[tuple[int, DataFrame]]:
-    return enumerate(hourly.cut_by_arrival(read_table(spark, data_dir, "meter_readings"), cuts), start=1)
+def _arrived_by(intake: dict | None) -> Column:
+    arrival = F.col("received_at")
+    return arrival.isNull() | (arrival <= wall_clock(intake["until"])) if intake else F.lit(False)
+
+
+def _arrived_between(before: dict | None, intake: dict) -> Column:
+    return _arrived_by(intake) & ~_arrived_by(before)
+
+
+def numbered_deliveries(readings: DataFrame, store: Store, cuts: Sequence[str]) -> Iterator[tuple[int, DataFrame]]:
+    """Cut the readings by arrival so that a number stands for the same rows in every run on this store.
+
+    Before anything is merged, the store records an intake: its latest arrival, a checksum of all rows up
+    to then, and its cuts. Later arrivals make a new intake with new numbers; only that uses ``cuts``.
+    If the earlier rows have changed, the table cannot be brought in line and the job fails.
+    """
+    if any(earlier > later for earlier, later in pairwise(map(datetime.fromisoformat, cuts))):
+        raise ValueError(f"the cuts must be in time order: {cuts}")
+    intakes = store.read_json("intakes") if store.has("intakes") else []
+    last = intakes[-1] if intakes else None
+    sums = checksum(readings.columns, _arrived_by(last)), checksum(readings.columns)
+    of_earlier, of_all, latest = readings.agg(*sums, F.max("received_at")).first()
+    if last and of_earlier != last["checksum"]:
+        raise DataError(f"the readings received until {last['until']} differ from those merged into {store.root}")
+    if not last or of_all != of_earlier:
+        since = datetime.fromisoformat(last["until"]) if last else datetime.min
+        open_cuts = [cut for cut in cuts if datetime.fromisoformat(cut) > since]
+        intakes.append({"until": str(latest or datetime.min), "checksum": of_all, "cuts": open_cuts})
+        store.write_json("intakes", intakes)
+    deliveries = (
+        delivery
+        for before, intake in pairwise([None, *intakes])
+        for delivery in hourly.cut_by_arrival(readings.where(_arrived_between(before, intake)), intake["cuts"])
+    )
+    return enumerate(deliveries, start=1)
 
 
 class HourlyTable:
@@ -30,15 +65,15 @@ class HourlyTable:
 
     def __init__(self, store: Store):
         schema = f"{hourly.SUMS_SCHEMA}, last_delivery int"
-        self.table = MergeTable(store, "hourly_loads", schema, day_of_hour(F.col("hour")))
+        self.table = MergeTable(store, "hourly_loads", schema, day_of_hour(F.col("hour")), self._add_up)
+
+    @staticmethod
+    def _add_up(rows: DataFrame) -> DataFrame:
+        return hourly.merge_sums(rows, F.max("last_delivery").alias("last_delivery"))
 
     def merge(self, delivery: int, readings: DataFrame) -> None:
         """Add a delivery, unless one with this number was already added."""
-        if self.table.has_applied(delivery):
-            return
-        sums = checkpointed(hourly.hourly_sums(readings)).withColumn("last_delivery", F.lit(delivery))
-        latest = F.max("last_delivery").alias("last_delivery")
-        self.table.merge(delivery, sums, lambda rows: hourly.merge_sums(rows, latest))
+        self.table.merge(delivery, hourly.hourly_sums(readings).withColumn("last_delivery", F.lit(delivery)))
 
     def read(self) -> DataFrame:
         """One row per meter and calendar hour."""
@@ -53,7 +88,7 @@ class LatestReadings:
     def __init__(self, store: Store):
         self.store = store
         schema = f"{SCHEMAS['meter_readings']}, first_received_at timestamp_ntz"
-        self.table = MergeTable(store, "readings", schema, day_number(F.col("ts")))
+        self.table = MergeTable(store, "readings", schema, day_number(F.col("ts")), self._keep_latest)
 
     def upsert(self, delivery: int, readings: DataFrame) -> None:
         """Apply a delivery, unless one with this number was already applied. Order does not matter."""
@@ -61,7 +96,7 @@ class LatestReadings:
             return
         self.store.write(f"quarantine/delivery-{delivery}", readings.where(~hourly.is_placeable()))
         cleaned = {"kw": finite_or_null(F.col("kw")), "first_received_at": F.col("received_at")}
-        self.table.merge(delivery, readings.where(hourly.is_placeable()).withColumns(cleaned), self._keep_latest)
+        self.table.merge(delivery, self._keep_latest(readings.where(hourly.is_placeable()).withColumns(cleaned)))
 
     @staticmethod
     def _keep_latest(rows: DataFrame) -> DataFrame:
@@ -79,8 +114,9 @@ def hourly_late_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cuts: Sequence[str] = DELIVERY_CUTS
 ) -> DataFrame:
     """Build the hourly table delivery by delivery; late rows correct the hours they belong to."""
-    table = HourlyTable(Store(spark, output_dir))
-    for number, delivery in _deliveries(spark, data_dir, cuts):
+    store = Store(spark, output_dir)
+    table = HourlyTable(store)
+    for number, delivery in numbered_deliveries(read_table(spark, data_dir, "meter_readings"), store, cuts):
         table.merge(number, delivery)
     return table.read()
 
@@ -90,6 +126,6 @@ def latest_reading_upsert(
 ) -> DataFrame:
     """Keep one current reading per meter and time while resends and corrections are delivered."""
     table = LatestReadings(Store(spark, output_dir))
-    for number, delivery in _deliveries(spark, data_dir, cuts):
+    for number, delivery in numbered_deliveries(read_table(spark, data_dir, "meter_readings"), table.store, cuts):
         table.upsert(number, delivery)
     return table.read()

@@ -1,93 +1,140 @@
 """A Parquet table that takes repeated merges, each all-or-nothing and at most once.
 
-The table is partitioned by a whole number, such as the day. A change rewrites only the partitions
-it touches, into a new folder, and then stores a small manifest that names the current folder of
-every partition. Until then readers see the table as it was. One job writes at a time.
+The table is partitioned by a whole number, such as the day. A change writes only its own rows, as one
+more layer of the partitions it touches, and then stores a small manifest that lists every layer. Until
+then readers see the table as it was. Reading combines the layers. One job writes at a time.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadweave.operators.staging import small_frame
 from loadweave.sources import files
 from loadweave.sources.store import Store
 
+MOST_LAYERS = 8
+
 _PART = "part"
 
 
+def _compaction_start(layers: Sequence[dict]) -> int:
+    """From which layer on to merge a partition's layers into one.
+
+    An old layer joins in only once the newer ones together are as large. So a row is rewritten a
+    logarithmic number of times, and a few late rows never cause a large layer to be rewritten.
+    """
+    sizes = [layer["bytes"] for layer in layers]
+    return next((start for start, size in enumerate(sizes) if size <= sum(sizes[start + 1 :])), len(sizes) - 2)
+
+
 class MergeTable:
-    """``partition`` computes a row's partition from its columns and must take few distinct values.
+    """``combine`` reduces rows to one per key, in any grouping. ``partition`` computes a key's partition.
 
-    Changes are numbered by the caller. With ``in_order``, as for the batches of a stream, only the
-    last one can come again, and the table does not remember those before it.
+    Changes are numbered by the caller. With ``in_order``, as for the batches of a stream, numbers only
+    rise, and the table remembers just the last.
     """
 
-    def __init__(self, store: Store, name: str, schema: str, partition: Column, *, in_order: bool = False):
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        schema: str,
+        partition: Column,
+        combine: Callable[[DataFrame], DataFrame],
+        *,
+        in_order: bool = False,
+    ):
         self.store = store.child(name)
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self.partition = partition.alias(_PART)
+        self.combine = combine
         self.in_order = in_order
-        has_manifest = self.store.has("manifest")
-        self.manifest = self.store.read_json("manifest") if has_manifest else {"changes": {}, "folders": {}}
+        empty = {"changes": {}, "layers": {}, "basis": None}
+        self.manifest = self.store.read_json("manifest") if self.store.has("manifest") else empty
+
+    @property
+    def basis(self) -> str | None:
+        """What the last change said the table's rows were worked out from."""
+        return self.manifest["basis"]
 
     def has_applied(self, change: int) -> bool:
         """Whether the change with this number is already in the table."""
-        return str(change) in self.manifest["changes"]
+        applied = [int(number) for number in self.manifest["changes"]]
+        return change <= max(applied) if self.in_order and applied else change in applied
 
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of some."""
-        folders = [
-            files.join(self.store.root, folder)
-            for partition, folder in self.manifest["folders"].items()
-            if partitions is None or int(partition) in partitions
-        ]
-        spark = self.store.spark
+    def _scan(self, layers: Iterable[dict]) -> DataFrame:
+        spark, folders = self.store.spark, [files.join(self.store.root, layer["folder"]) for layer in layers]
         return spark.read.schema(self.schema).parquet(*folders) if folders else small_frame(spark, [], self.schema)
 
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of all partitions or of some. Those with a single layer need no shuffle."""
+        stored = self.manifest["layers"]
+        wanted = [layers for key, layers in stored.items() if partitions is None or int(key) in partitions]
+        settled = self._scan(layers[0] for layers in wanted if len(layers) == 1)
+        layered = [layer for layers in wanted if len(layers) > 1 for layer in layers]
+        return settled.unionByName(self.combine(self._scan(layered)).select(self.columns)) if layered else settled
+
     def read_outermost(self) -> DataFrame:
-        """The rows of the lowest and the highest partition: enough to find the table's extent."""
-        partitions = sorted(map(int, self.manifest["folders"]))
-        return self.read(partitions[:1] + partitions[-1:])
-
-    def replace(self, change: int, partitions: Collection[int], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``partitions``, unless the change was already applied."""
-        if self.has_applied(change):
-            return
+        """All layers of the lowest and the highest partition, uncombined: enough to find the table's extent."""
+        keys = sorted(self.manifest["layers"], key=int)
+        return self._scan(layer for key in {*keys[:1], *keys[-1:]} for layer in self.manifest["layers"][key])
+
+    def read_change(self, change: int) -> DataFrame:
+        """The rows that a remembered change brought."""
+        return self._scan(self.manifest["changes"][str(change)].values())
+
+    def _partition_folders(self, version: str) -> dict[str, str]:
+        names = files.list_names(self.store.spark, files.join(self.store.root, "data", version))
+        return {name.partition("=")[2]: files.join("data", version, name) for name in names if name.startswith(_PART)}
+
+    def _write(self, rows: DataFrame) -> dict[str, dict]:
         placed = rows.select(*self.columns, self.partition).hint("rebalance", _PART)
         path = self.store.export("data", placed, "parquet", partition_by=[_PART], compression="zstd")
-        folders = {key: folder for key, folder in self.manifest["folders"].items() if int(key) not in partitions}
-        for name in _partition_names(self.store.spark, path):
-            folders[name.removeprefix(f"{_PART}=")] = files.join("data", path.rsplit("/", 1)[1], name)
-        earlier = {} if self.in_order else self.manifest["changes"]
-        manifest = {"changes": earlier | {str(change): sorted(partitions)}, "folders": folders}
-        self.store.write_json("manifest", manifest)
-        self.manifest = manifest
-
-    def merge(self, change: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> set[int]:
-        """Merge new rows in, once, and return the partitions they touch.
-
-        ``combine`` reduces the new and the stored rows of those partitions to one row per key. The
-        rows are read twice, so they should be a plain scan or a checkpoint.
-        """
+        return {
+            key: {"folder": folder, "bytes": files.size(self.store.spark, files.join(self.store.root, folder))}
+            for key, folder in self._partition_folders(path.rsplit("/", 1)[1]).items()
+        }
+
+    def merge(self, change: int, rows: DataFrame, basis: str | None = None) -> set[int]:
+        """Add rows that have each key once, unless the change was already applied. Return their partitions."""
         if not self.has_applied(change):
-            rows = rows.select(self.columns)
-            touched = {row[_PART] for row in rows.select(self.partition).distinct().collect()}
-            self.replace(change, touched, combine(self.read(touched).unionByName(rows)))
-        return set(self.manifest["changes"][str(change)])
+            added, layers = self._write(rows), dict(self.manifest["layers"])
+            layers |= {key: [*layers.get(key, []), layer] for key, layer in added.items()}
+            if crowded := {key: _compaction_start(layers[key]) for key in added if len(layers[key]) > MOST_LAYERS}:
+                newest = self._scan(layer for key, start in crowded.items() for layer in layers[key][start:])
+                compacted = self._write(self.combine(newest))
+                layers |= {key: [*layers[key][:start], compacted[key]] for key, start in crowded.items()}
+            earlier = {} if self.in_order else self.manifest["changes"]
+            manifest = {"changes": earlier | {str(change): added}, "layers": layers, "basis": basis}
+            self.store.write_json("manifest", manifest)
+            self.manifest = manifest
+        return {int(key) for key in self.manifest["changes"].get(str(change), ())}
 
     def superseded_folders(self) -> list[str]:
-        """The partition folders that the table no longer uses, for its owner to expire between changes."""
-        spark, root = self.store.spark, self.store.root
-        written = (
-            files.join("data", version, name)
-            for version in files.list_names(spark, files.join(root, "data"))
-            for name in _partition_names(spark, files.join(root, "data", version))
-        )
-        return [files.join(root, folder) for folder in written if folder not in self.manifest["folders"].values()]
-
-
-def _partition_names(spark: SparkSession, folder: str) -> list[str]:
-    return [name for name in files.list_names(spark, folder) if name.startswith(f"{_PART}=")]
+        """The folders that the table no longer uses, for its owner to expire between changes."""
+        groups = [*self.manifest["layers"].values(), *(added.values() for added in self.manifest["changes"].values())]
+        in_use = {layer["folder"] for layers in groups for layer in layers}
+        versions = files.list_names(self.store.spark, files.join(self.store.root, "data"))
+        written = (folder for version in versions for folder in self._partition_folders(version).values())
+        return [files.join(self.store.root, folder) for folder in written if folder not in in_use]
+
+
+class UpsertTable(MergeTable):
+    """A table in which the row of the latest ``change`` replaces earlier ones with the same key."""
+
+    def __init__(self, store: Store, name: str, schema: str, partition: Column, key: Sequence[str]):
+        values = [column for column in StructType.fromDDL(schema).names if column not in key]
+
+        def latest(rows: DataFrame) -> DataFrame:
+            newest = F.max_by(F.struct(*values, "change"), "change").alias("newest")
+            return rows.groupBy(*key).agg(newest).select(*key, "newest.*")
+
+        super().__init__(store, name, f"{schema}, change bigint", partition, latest, in_order=True)
+
+    def upsert(self, change: int, rows: DataFrame, basis: str | None = None) -> None:
+        """Insert or replace these rows, unless the change was already applied."""
+        self.merge(change, rows.withColumn("change", F.lit(change).cast("bigint")), basis)

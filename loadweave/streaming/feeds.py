@@ -1,17 +1,17 @@
 """What all streaming jobs share: a folder of arriving files, recorded progress, and replays."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loadweave.errors import DataError
 from loadweave.operators.hourly import cut_by_arrival
-from loadweave.operators.staging import small_frame
+from loadweave.operators.staging import small_frame, staged
 from loadweave.sources import files
-from loadweave.sources.merge_table import MergeTable
 from loadweave.sources.store import Store
 from loadweave.sources.tables import SCHEMAS
 
@@ -49,23 +49,33 @@ class FeedJob(ABC):
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=files.join(self.store.root, "progress"))
 
-    def replay(self, batches: Iterable[DataFrame]) -> DataFrame:
-        """Backfill from stored rows: land each batch in the job's own feed, and restart the job on it."""
-        feed_dir = files.join(self.store.root, "feed")
-        for number, rows in enumerate(batches):
-            landed = files.join(feed_dir, f"batch-{number}")
-            if not files.exists(self.spark, landed):
-                with files.publishing(self.spark, landed) as draft:
-                    rows.write.parquet(draft)
-            self.start(feed_dir).awaitTermination()
+    def take(self, batches: Iterable[DataFrame]) -> DataFrame:
+        """Land each batch of new rows in the job's own feed, restart the job on it, and return its result."""
+        for rows in batches:
+            feed = self._own_feed(rows)
+            feed.append(feed.count_batches(), rows)
+            self.start(feed.folder).awaitTermination()
         return self.result()
 
+    def replay(self, table: DataFrame, cut: Callable[[DataFrame], Iterable[DataFrame]]) -> DataFrame:
+        """Backfill: ``take`` those rows of a stored table that the job's own feed does not hold yet.
+
+        The feed's content is the record of progress, so a rerun may be cut differently, and the table may
+        have grown in any way. Rows cannot be taken back, so it fails if the table lacks some that it had.
+        """
+        feed = self._own_feed(table)
+        if feed.count_batches():
+            if not feed.read().exceptAll(table).isEmpty():
+                raise DataError(f"{self.store.root} holds rows that the input no longer has; use a new output folder")
+            table = staged(table.exceptAll(feed.read()))
+        return self.take(cut(table))
+
+    def _own_feed(self, rows: DataFrame) -> "AppendTable":
+        return AppendTable(self.store, "feed", rows.schema.toNullable().toDDL())
+
     def _parquet_feed(self, feed_dir: str, table: str) -> DataFrame:
         return self.spark.readStream.schema(SCHEMAS[table]).parquet(feed_dir, recursiveFileLookup=True)
 
-    def _table(self, name: str, schema: str, partition: Column) -> MergeTable:
-        return MergeTable(self.store, name, schema, partition, in_order=True)
-
 
 class AppendTable:
     """A table that each batch of a stream adds its rows to exactly once."""
@@ -73,6 +83,10 @@ class AppendTable:
     def __init__(self, store: Store, name: str, schema: str):
         self.spark, self.folder, self.schema = store.spark, files.join(store.root, name), schema
 
+    def count_batches(self) -> int:
+        """How many complete batches there are."""
+        return sum(name.startswith("batch-") for name in files.list_names(self.spark, self.folder))
+
     def append(self, batch_no: int, rows: DataFrame) -> None:
         """Add the batch's rows, unless they are there already."""
         path = files.join(self.folder, f"batch-{batch_no}")

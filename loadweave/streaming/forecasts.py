@@ -5,28 +5,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadweave.functions.scores import softmax_columns
-from loadweave.functions.times import day_number, hour_number
+from loadweave.functions.times import hour_start
 from loadweave.models.gcn.checkpoints import Checkpoint, choose_checkpoint
 from loadweave.models.gcn.samples import execution_plan
 from loadweave.operators import scaling
 from loadweave.operators.calendar import WINDOW_HOURS, Calendar
 from loadweave.operators.graph_samples import NodeGraph, NodeSeries
 from loadweave.operators.joins import Lookup
-from loadweave.operators.series import MeterSeries, gather_spans, pad_spans
+from loadweave.operators.series import MeterSeries
 from loadweave.plans.graph_inputs import listed_nodes
 from loadweave.plans.loads import load_series
 from loadweave.sources.store import Store
 from loadweave.sources.tables import read_table
 from loadweave.streaming.feeds import REPLAY_BATCHES
-from loadweave.streaming.loads import ReadingsJob
-
-FORECASTS_SCHEMA = "target_ts timestamp_ntz, prob_congestion double, y_pred int"
+from loadweave.streaming.loads import ReadingsJob, hour_table
 
 
 def store_forecast_model(store: Store, nodes: NodeSeries, checkpoint: Checkpoint) -> None:
     """Store what ``Forecasts`` needs: the nodes with their scaler, the edges and the checkpoint."""
     nodes.graph.require_edges()
-    store.write("nodes", nodes.series.frame.select("node", *scaling.SCALER_COLUMNS))
+    store.write("nodes", nodes.series.meters().select("node", *scaling.SCALER_COLUMNS))
     store.write("edges", nodes.graph.edges)
     checkpoint.save(store)
 
@@ -41,39 +39,29 @@ class Forecasts(ReadingsJob):
         positions = Lookup(self.nodes.select("meter_id", "node"), "meter_id", stored=True)
         self.graph = NodeGraph(self.nodes.select("node"), edges, positions, edges.count())
         self.network = Checkpoint.load(store).network
-        self.forecasts = self._table("forecasts", FORECASTS_SCHEMA, day_number(F.col("target_ts")))
-
-    def _stale_targets(self, changed_days: set[int]) -> np.ndarray:
-        """The hour numbers to forecast: whole days whose windows changed or that gained a target."""
-        seen = self._calendar()
-        done = Calendar.covering(self.forecasts.read_outermost().select(hour_number(F.col("target_ts")).alias("hour")))
-        targets = np.arange(seen.first_hour + WINDOW_HOURS, seen.last_hour + 2)
-        new = targets[(targets < done.first_hour) | (targets > done.last_hour)]
-        return targets[np.isin(targets // 24, [*changed_days, *(day + 1 for day in changed_days), *(new // 24)])]
+        self.basis = " ".join(map(store.version, ("nodes", "edges", "checkpoint")))
+        self.forecasts = hour_table(store, "forecasts", "prob_congestion double, y_pred int")
 
     def _node_series(self, targets: np.ndarray) -> NodeSeries:
         """The nodes' scaled loads around these targets; days that no window reaches are not read."""
         calendar = Calendar.between(self.spark, int(targets[0]) - WINDOW_HOURS, int(targets[-1]))
         loads = self._loads({*(targets // 24), *((targets - WINDOW_HOURS) // 24)})
-        spans = gather_spans(loads.where(loads.hour.between(calendar.first_hour, calendar.last_hour)), {"load_kw": 0.0})
-        frame = self.nodes.join(pad_spans(spans, calendar, {"load_kw": 0.0}).hint("merge"), "meter_id", "left")
-        series = MeterSeries(frame, calendar, self.graph.n_nodes)
-        filled = series.with_columns(load_kw=F.coalesce("load_kw", F.array_repeat(F.lit(0.0), calendar.n_hours)))
-        return NodeSeries(filled.with_columns(scaled=scaling.scaled_loads()), self.graph)
+        series = MeterSeries.of_meters(self.nodes, self.graph.n_nodes, loads, calendar)
+        return NodeSeries(series.with_columns(scaled=scaling.scaled_loads()), self.graph)
 
     def apply_batch(self, rows: DataFrame, batch_no: int) -> None:
-        targets = self._stale_targets(self._add(rows, batch_no))
+        self._add(rows, batch_no)
+        targets = self._stale_hours(self.forecasts, self.basis, batch_no, range(1, WINDOW_HOURS + 1))
         if not len(targets) or self.forecasts.has_applied(batch_no):
             return
         nodes = self._node_series(targets)
-        calendar = nodes.series.calendar
-        indices = targets - calendar.first_hour
-        logits = execution_plan(nodes, indices).logits([self.network], indices)
-        forecasts = logits.withColumns({"target_ts": calendar.time_of(F.col("hour_index")), **softmax_columns()})
-        self.forecasts.replace(batch_no, set((targets // 24).tolist()), forecasts)
+        first_hour = nodes.series.calendar.first_hour
+        logits = execution_plan(nodes, targets - first_hour).logits([self.network], targets - first_hour)
+        forecasts = logits.withColumns({"hour": F.col("hour_index") + first_hour, **softmax_columns()})
+        self.forecasts.upsert(batch_no, forecasts, self.basis)
 
     def result(self) -> DataFrame:
-        return self.forecasts.read()
+        return self.forecasts.read().select(hour_start(F.col("hour")).alias("target_ts"), "prob_congestion", "y_pred")
 
 
 def stream_gcn_scoring(

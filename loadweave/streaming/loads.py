@@ -2,18 +2,24 @@
 
 The running sums live in a table partitioned by day, not in a watermarked aggregation. A watermark
 would drop a reading for the order it came in, and without one the state would grow in executor
-memory for ever. Here a batch rewrites just the days it touches, however late it is.
+memory for ever. Here a batch writes just its own sums and the alerts they change, however late it is.
 """
 
+from collections.abc import Collection
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadweave.functions.times import day_number, day_of_hour, hour_start
+from loadweave.functions.times import hour_start
 from loadweave.operators import hourly, labels
 from loadweave.operators.calendar import Calendar
 from loadweave.operators.joins import Lookup
-from loadweave.operators.staging import checkpointed
 from loadweave.plans.loads import congestion_threshold, load_series
+from loadweave.sources.hour_tables import hour_table, meter_hour_table, sums_table
+from loadweave.sources.merge_table import UpsertTable
 from loadweave.sources.store import Store
 from loadweave.sources.tables import SCHEMAS, read_table
 from loadweave.streaming.feeds import REPLAY_BATCHES, AppendTable, FeedJob, by_arrival
@@ -24,25 +30,34 @@ class ReadingsJob(FeedJob):
 
     def __init__(self, store: Store):
         super().__init__(store)
-        self.sums = self._table("hourly_loads", hourly.SUMS_SCHEMA, day_of_hour(F.col("hour")))
+        self.sums = sums_table(store, "hourly_loads")
 
     def stream(self, feed_dir: str) -> DataFrame:
         return self._parquet_feed(feed_dir, "meter_readings")
 
     def replay_readings(self, data_dir: str, n_batches: int) -> DataFrame:
-        """Replay the stored readings in their order of arrival."""
-        return self.replay(by_arrival(read_table(self.spark, data_dir, "meter_readings"), n_batches))
+        """Replay the stored readings that the job has not had yet, in their order of arrival."""
+        return self.replay(read_table(self.spark, data_dir, "meter_readings"), partial(by_arrival, n_batches=n_batches))
 
     def _add(self, readings: DataFrame, batch_no: int) -> set[int]:
         """Add readings to the sums and return the days that changed."""
-        return self.sums.merge(batch_no, checkpointed(hourly.hourly_sums(readings)), hourly.merge_sums)
+        return self.sums.merge(batch_no, hourly.hourly_sums(readings))
+
+    def _loads(self, days: Collection[int] | None = None) -> DataFrame:
+        return hourly.with_mean_load(self.sums.read(days))
 
-    def _calendar(self) -> Calendar:
-        """The hours from the first to the last reading so far."""
-        return Calendar.covering(self.sums.read_outermost())
+    def _stale_hours(self, table: UpsertTable, basis: str, batch_no: int, lags: range) -> np.ndarray:
+        """The rows to work out in an ``hour_table`` whose hours depend on the loads that lie ``lags`` before them.
 
-    def _loads(self, days: set[int] | None = None) -> DataFrame:
-        return hourly.with_mean_load(self.sums.read(days)).withColumn("hour_ts", hour_start(F.col("hour")))
+        Those are the hours that the batch affects or that the table lacks, and all if its basis has changed.
+        """
+        seen = Calendar.covering(self.sums.read_outermost())
+        hours = np.arange(seen.first_hour + lags[-1], seen.last_hour + lags[0] + 1, dtype=np.int32)
+        if table.basis != basis:
+            return hours
+        done = Calendar.covering(table.read_outermost())
+        changed = self.sums.read_change(batch_no).select("hour").distinct().toArrow()["hour"].to_numpy()
+        return hours[np.isin(hours, changed[:, None] + lags) | (hours < done.first_hour) | (hours > done.last_hour)]
 
 
 class HourlyLoads(ReadingsJob):
@@ -58,55 +73,65 @@ class HourlyLoads(ReadingsJob):
         self._add(rows.where(reason.isNull()), batch_no)
 
     def result(self) -> DataFrame:
-        return self._loads().select("meter_id", "hour_ts", "load_kw", "n_readings")
+        return self._loads().select("meter_id", hour_start(F.col("hour")).alias("hour_ts"), "load_kw", "n_readings")
 
 
 class CongestionAlerts(ReadingsJob):
     """Hours whose total load is above the store's ``threshold``.
 
-    The alerts of the changed days are worked out afresh, which raises, updates and withdraws them.
+    The table has a row for every hour, because with a negative threshold even an empty one is an alert.
+    Working out the changed hours afresh raises, updates and withdraws alerts.
     """
 
     def __init__(self, store: Store):
         super().__init__(store)
+        self.basis = store.version("threshold")
         self.threshold_kw = store.read("threshold", "threshold_kw double").first().threshold_kw
-        schema = "hour_ts timestamp_ntz, load_total_kw double, threshold_kw double, n_meters bigint"
-        self.alerts = self._table("alerts", schema, day_number(F.col("hour_ts")))
+        self.alerts = hour_table(store, "alerts", "load_total_kw double, threshold_kw double, n_meters bigint")
 
     def apply_batch(self, rows: DataFrame, batch_no: int) -> None:
-        days = self._add(rows, batch_no)
-        loads = self._loads(days)
-        if (self.threshold_kw or 0) < 0:
-            # A network that mostly feeds power in is above its threshold even in hours without readings.
-            calendar = self._calendar()
-            days = range(calendar.first_hour // 24, calendar.last_hour // 24 + 1)
-            hours = calendar.hours(self.spark).select(calendar.time_of(F.col("hour_index")).alias("hour_ts"))
-            loads = self._loads().unionByName(hours.withColumn("load_kw", F.lit(0.0)), allowMissingColumns=True)
+        self._add(rows, batch_no)
+        stale = self._stale_hours(self.alerts, self.basis, batch_no, range(1))
+        hours = self.spark.createDataFrame(pa.table({"hour": stale, "load_kw": np.zeros(len(stale))}))
+        loads = self._loads(set((stale // 24).tolist())).join(hours, "hour", "semi")
         threshold = F.lit(self.threshold_kw).cast("double").alias("threshold_kw")
-        totals = loads.groupBy("hour_ts").agg(labels.total_load(), threshold, F.count("meter_id").alias("n_meters"))
-        self.alerts.replace(batch_no, days, totals.where(totals.load_total_kw > totals.threshold_kw))
+        per_hour = loads.unionByName(hours, allowMissingColumns=True).groupBy("hour")
+        totals = per_hour.agg(labels.total_load(), threshold, F.count("meter_id").alias("n_meters"))
+        self.alerts.upsert(batch_no, totals, self.basis)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        standing = self.alerts.read().where(F.col("load_total_kw") > F.col("threshold_kw"))
+        return standing.select(hour_start(F.col("hour")).alias("hour_ts"), "load_total_kw", "threshold_kw", "n_meters")
 
 
 class MeterAlerts(ReadingsJob):
-    """Meters and hours whose load is above the meter's entry in the store's ``thresholds``."""
+    """Meters and hours whose load is above the meter's entry in the store's ``thresholds``.
+
+    The table has a row for whatever was an alert at some time. A lower load in it withdraws the alert.
+    """
 
     def __init__(self, store: Store):
         super().__init__(store)
+        self.basis = store.version("thresholds")
         thresholds = store.read("thresholds", "meter_id string, threshold_kw double")
         self.thresholds = Lookup(thresholds, "meter_id", stored=True)
-        schema = "meter_id string, hour_ts timestamp_ntz, load_kw double, threshold_kw double, n_readings bigint"
-        self.alerts = self._table("alerts", schema, day_number(F.col("hour_ts")))
+        self.alerts = meter_hour_table(store, "alerts", "load_kw double, threshold_kw double, n_readings bigint")
 
     def apply_batch(self, rows: DataFrame, batch_no: int) -> None:
-        days = self._add(rows, batch_no)
-        loads = self.thresholds.attach(self._loads(days))
-        self.alerts.replace(batch_no, days, loads.where(loads.load_kw > loads.threshold_kw))
+        days, key = self._add(rows, batch_no), ["meter_id", "hour"]
+        if self.alerts.basis == self.basis:
+            changed = self.sums.read_change(batch_no)
+            loads, earlier = self._loads(days).join(changed, key, "semi"), self.alerts.read(days)
+        else:
+            loads, earlier = self._loads(), self.alerts.read()
+        judged = self.thresholds.attach(loads, how="left").join(earlier.select(*key, "change"), key, "left")
+        matters = (judged.load_kw > judged.threshold_kw) | judged.change.isNotNull()
+        self.alerts.upsert(batch_no, judged.where(matters), self.basis)
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        standing = self.alerts.read().where(F.col("load_kw") > F.col("threshold_kw"))
+        hour_ts = hour_start(F.col("hour")).alias("hour_ts")
+        return standing.select("meter_id", hour_ts, "load_kw", "threshold_kw", "n_readings")
 
 
 def stream_hourly_loads(
@@ -131,5 +156,5 @@ def stream_meter_alerts(
     """Store each meter's threshold, then replay the readings and return the alerts that stand."""
     store = Store(spark, output_dir)
     calibrated = labels.with_own_thresholds(load_series(spark, data_dir))
-    store.write("thresholds", calibrated.frame.select("meter_id", "threshold_kw"))
+    store.write("thresholds", calibrated.meters().select("meter_id", "threshold_kw"))
     return MeterAlerts(store).replay_readings(data_dir, batches)

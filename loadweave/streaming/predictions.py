@@ -1,13 +1,15 @@
 """Metrics that stay current while predictions are being logged."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadweave.operators.metrics import CONFUSION, RUN_SPLIT, SAMPLE_KEY, confusion_cells, has_decision, with_rates
+from loadweave.operators.metrics import RUN_SPLIT, SAMPLE_KEY, confusion_cells, has_decision, with_rates
 from loadweave.operators.parallel import task_count
-from loadweave.operators.staging import checkpointed
 from loadweave.session import overriding
+from loadweave.sources.merge_table import UpsertTable
 from loadweave.sources.store import Store
 from loadweave.sources.tables import read_table
 from loadweave.streaming.feeds import REPLAY_BATCHES, FeedJob, by_hash
@@ -34,7 +36,8 @@ class PredictionMetrics(FeedJob):
 
     def __init__(self, store: Store, state_partitions: int | None = None):
         super().__init__(store)
-        self.metrics = self._table("metrics", METRICS_SCHEMA, F.pmod(F.hash("run_id"), _TABLE_PARTITIONS))
+        partition = F.pmod(F.hash("run_id"), _TABLE_PARTITIONS)
+        self.metrics = UpsertTable(store, "metrics", METRICS_SCHEMA, partition, RUN_SPLIT)
         self.settings = {_PROVIDER_SETTING: self.spark.conf.get(_PROVIDER_SETTING, _ROCKSDB)}
         if state_partitions:
             self.settings["spark.sql.shuffle.partitions"] = str(state_partitions)
@@ -48,13 +51,13 @@ class PredictionMetrics(FeedJob):
         return decisions.dropDuplicates(list(SAMPLE_KEY)).groupBy(*RUN_SPLIT).agg(*confusion_cells())
 
     def apply_batch(self, rows: DataFrame, batch_no: int) -> None:
-        def newest(counts: DataFrame) -> DataFrame:
-            return with_rates(counts.groupBy(*RUN_SPLIT).agg(*(F.max(cell).alias(cell) for cell in CONFUSION)))
-
-        self.metrics.merge(batch_no, with_rates(checkpointed(rows)), newest)
+        if self.metrics.has_applied(batch_no):
+            # The state store only commits a batch whose rows were read, even if the table has them.
+            rows.write.save(format="noop", mode="append")
+        self.metrics.upsert(batch_no, with_rates(rows))
 
     def result(self) -> DataFrame:
-        return self.metrics.read()
+        return self.metrics.read().drop("change")
 
 
 def stream_prediction_metrics(
@@ -62,4 +65,5 @@ def stream_prediction_metrics(
 ) -> DataFrame:
     """Replay all logged tree predictions in batches and return the metrics they add up to."""
     logged = read_table(spark, data_dir, "tree_predictions")
-    return PredictionMetrics(Store(spark, output_dir), task_count(logged)).replay(by_hash(logged, SAMPLE_KEY, batches))
+    job = PredictionMetrics(Store(spark, output_dir), task_count(logged))
+    return job.replay(logged, partial(by_hash, columns=SAMPLE_KEY, n_batches=batches))

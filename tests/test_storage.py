@@ -11,7 +11,7 @@ from loadweave import cli
 from loadweave.errors import DataError, MissingOutputError
 from loadweave.plans import deliveries, evaluation, exports, loads, run_logs, tabular
 from loadweave.sources import wide_hourly
-from loadweave.sources.merge_table import MergeTable
+from loadweave.sources.merge_table import MOST_LAYERS, MergeTable
 from loadweave.sources.node_list import write_node_list
 from loadweave.sources.store import Store
 from loadweave.sources.tables import read_table
@@ -43,22 +43,28 @@ def test_an_unfinished_bundle_is_not_current(spark, tmp_path):
     assert not store.has("model")
 
 
-def test_a_merge_rewrites_only_touched_partitions_once_and_atomically(spark, tmp_path):
-    def table():
-        return MergeTable(Store(spark, tmp_path), "ids", "id bigint", F.col("id") % 3)
+def id_table(spark, folder):
+    return MergeTable(Store(spark, folder), "ids", "id bigint", F.pmod("id", 3), lambda rows: rows.distinct())
 
-    table().merge(1, spark.range(6), lambda rows: rows)
-    untouched = table().read([1, 2]).inputFiles()
-    for _ in range(2):
-        assert table().merge(2, spark.range(6, 7), lambda rows: rows) == {0}
+
+def test_a_merge_writes_only_its_own_rows_once_and_atomically(spark, tmp_path):
+    id_table(spark, tmp_path).merge(1, spark.range(6))
+    for rows in (spark.range(3, 7, 3), spark.range(100)):
+        assert id_table(spark, tmp_path).merge(2, rows) == {0}
     with pytest.raises(Exception, match="is not true"):
-        table().replace(3, {0, 1, 2}, failing_rows(spark))
-    assert sorted(table().read([1, 2]).inputFiles()) == sorted(untouched)
-    assert_same_rows(table().read(), spark.range(7))
-    table().replace(3, {0, 1}, spark.range(0))
-    assert_same_rows(table().read(), spark.range(2, 7, 3))
-    superseded = [folder.split("/data/")[1] for folder in table().superseded_folders()]
-    assert superseded == ["v000001/part=0", "v000001/part=1", "v000002/part=0"]
+        id_table(spark, tmp_path).merge(3, failing_rows(spark))
+    assert_same_rows(id_table(spark, tmp_path).read_change(2), spark.range(3, 7, 3))
+    assert_same_rows(id_table(spark, tmp_path).read(), spark.range(7))
+
+
+def test_small_layers_are_compacted_and_a_large_one_is_left_alone(spark, tmp_path):
+    table = id_table(spark, tmp_path)
+    table.merge(0, spark.range(30_000).select(F.xxhash64("id").alias("id")))
+    large = set(table.read([0]).inputFiles())
+    for change in range(1, MOST_LAYERS + 1):
+        table.merge(change, spark.range(0, 3 * change, 3))
+    assert len(set(table.read([0]).inputFiles()) ^ large) == 1
+    assert table.read().count() == 30_000 + MOST_LAYERS
 
 
 def test_upserts_give_the_same_table_in_any_order_and_when_repeated(spark, awkward_dir, tmp_path):

@@ -3,12 +3,13 @@
 import shutil
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from loadweave.models.gcn.checkpoints import Checkpoint
-from loadweave.sources.merge_table import MergeTable
+from loadweave.sources.merge_table import UpsertTable
 from loadweave.sources.store import Store
 from loadweave.sources.tables import SCHEMAS, read_table
 from loadweave.streaming import exports, forecasts, loads, predictions
@@ -27,31 +28,56 @@ def alert_job(spark, folder, threshold_kw=10.0):
     return loads.CongestionAlerts(store)
 
 
+def meter_job(spark, folder, meter_ids):
+    store = Store(spark, folder)
+    rows = [{"meter_id": meter_id, "threshold_kw": 10.0} for meter_id in meter_ids]
+    store.write_rows("thresholds", rows, "meter_id string, threshold_kw double")
+    return loads.MeterAlerts(store)
+
+
 def test_a_late_reading_withdraws_an_alert(spark, tmp_path):
-    batches = [readings(spark, ("A", 0, 12.0), ("A", 100, 11.0))]
-    assert alert_job(spark, tmp_path).replay(batches).count() == 2
-    batches.append(readings(spark, ("A", 0.5, 8.0, 500), ("B", 100, 1.0)))
-    assert [row[1:] for row in alert_job(spark, tmp_path).replay(batches).collect()] == [(12.0, 10.0, 2)]
+    job = alert_job(spark, tmp_path)
+    assert job.take([readings(spark, ("A", 0, 12.0), ("A", 100, 11.0))]).count() == 2
+    standing = job.take([readings(spark, ("A", 0.5, 8.0, 500), ("B", 100, 1.0))])
+    assert [row[1:] for row in standing.collect()] == [(12.0, 10.0, 2)]
+
+
+def test_meter_alerts_are_raised_updated_and_withdrawn(spark, tmp_path):
+    first = readings(spark, ("UP", 0, 10.0), ("ON", 0, 11.0), ("OFF", 0, 19.0), ("STAYS", 1, 11.0), ("NEW", 0, 99.0))
+    late = readings(spark, ("UP", 0, 12.0, 99), ("ON", 0, 13.0, 99), ("OFF", 0, None, 99))
+    standing = meter_job(spark, tmp_path, ["UP", "ON", "OFF", "STAYS"]).take([first, late])
+    expected = [("ON", 12.0, 2), ("STAYS", 11.0, 1), ("UP", 11.0, 2)]
+    assert sorted(standing.select("meter_id", "load_kw", "n_readings").collect()) == expected
+
+
+@pytest.mark.parametrize("per_meter", [False, True])
+def test_one_late_reading_writes_one_sum_and_one_alert_however_many_meters_there_are(spark, tmp_path, per_meter):
+    def n_rows_written():
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("*/data/**/*.parquet"))
+
+    meter_ids = [f"M{number}" for number in range(500)]
+    job = meter_job(spark, tmp_path, meter_ids) if per_meter else alert_job(spark, tmp_path, -1.0)
+    job.take([readings(spark, *((meter_id, hour, 20.0) for meter_id in meter_ids for hour in range(0, 30, 5)))])
+    before = n_rows_written()
+    job.take([readings(spark, ("M7", 5, 30.0, 500))])
+    assert n_rows_written() - before == 2
 
 
 def test_an_empty_hour_exceeds_a_negative_threshold(spark, tmp_path):
     batches = [readings(spark, ("A", 22, -9.0)), readings(spark, ("A", 25, -9.0))]
-    assert [row[1:] for row in alert_job(spark, tmp_path, -5.0).replay(batches).collect()] == [(0.0, -5.0, 0)] * 2
+    assert [row[1:] for row in alert_job(spark, tmp_path, -5.0).take(batches).collect()] == [(0.0, -5.0, 0)] * 2
 
 
 def test_a_stop_between_two_tables_neither_loses_nor_doubles_rows(spark, tmp_path, monkeypatch):
-    batches, replace = [readings(spark, ("A", 0, 12.0))], MergeTable.replace
-
-    def stop_before_alerts(table, *change):
-        if table.store.root.endswith("alerts"):
-            raise RuntimeError("stopped on purpose")
-        replace(table, *change)
+    def stop(*_):
+        raise RuntimeError("stopped on purpose")
 
+    rows = readings(spark, ("A", 0, 12.0))
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        broken.setattr(MergeTable, "replace", stop_before_alerts)
-        alert_job(spark, tmp_path).replay(batches)
+        broken.setattr(UpsertTable, "upsert", stop)
+        alert_job(spark, tmp_path).replay(rows, lambda new: [new])
     restarted = alert_job(spark, tmp_path)
-    assert restarted.replay(batches).count() == 1
+    assert restarted.replay(rows, lambda new: [new]).count() == 1
     assert restarted.sums.read().first().n_readings == 1
 
 
@@ -59,14 +85,14 @@ def test_late_and_incomplete_readings_are_set_aside(spark, tmp_path):
     job = loads.HourlyLoads(Store(spark, tmp_path))
     from_the_future = readings(spark, ("A", 900, 1.0, -900))
     others = readings(spark, ("A", 0, 2.0, 24), ("A", 0, 9.0, 24.001), (None, 0, 1.0), ("A", None, 1.0))
-    assert sorted(row.load_kw for row in job.replay([from_the_future, readings(spark), others]).collect()) == [1.0, 2.0]
+    assert sorted(row.load_kw for row in job.take([from_the_future, readings(spark), others]).collect()) == [1.0, 2.0]
     assert sorted(row.reason for row in job.set_aside.read().collect()) == ["incomplete", "incomplete", "late"]
 
 
 def test_a_prediction_repeated_in_a_later_batch_counts_once(spark, tmp_path):
     rows = [(1, "test", 0, 1, 1, 0.9), (1, "test", 1, 0, 1, 0.8)]
     batches = [spark.createDataFrame(part, SCHEMAS["tree_predictions"]) for part in (rows[:1], rows)]
-    found = predictions.PredictionMetrics(Store(spark, tmp_path)).replay(batches)
+    found = predictions.PredictionMetrics(Store(spark, tmp_path)).take(batches)
     assert found.select("fp", "tp", "precision").collect() == [(1, 1, 0.5)]
 
 
@@ -85,7 +111,7 @@ def test_each_landed_file_is_ingested_once_by_its_own_header(spark, tmp_path):
     assert quarantined.select("line_no", "reason").collect() == [(2, "bad_time")]
 
 
-def test_forecasts_match_brute_force_in_any_order_of_arrival(spark, awkward_dir, tmp_path):
+def test_forecasts_match_brute_force_in_any_order_of_arrival(spark, short_periods, awkward_dir, tmp_path):
     replayed = forecasts.stream_gcn_scoring(spark, awkward_dir, tmp_path / "a", batches=2)
     in_order = replayed.orderBy("target_ts").toArrow()
     model = Store(spark, tmp_path / "a")
@@ -97,7 +123,7 @@ def test_forecasts_match_brute_force_in_any_order_of_arrival(spark, awkward_dir,
         shutil.copytree(tmp_path / "a" / name, tmp_path / "b" / name)
     rows, day = read_table(spark, awkward_dir, "meter_readings"), F.coalesce(F.day("ts"), F.lit(0))
     scattered = [rows.where(day == 23), rows.where(day.isin(19, 27)), rows.where(~day.isin(19, 23, 27))]
-    assert_same_rows(forecasts.Forecasts(Store(spark, tmp_path / "b")).replay(scattered), in_order)
+    assert_same_rows(forecasts.Forecasts(Store(short_periods, tmp_path / "b")).take(scattered), in_order)
 
 
 def test_a_running_job_picks_up_files_as_they_land(spark, tmp_path):
