@@ -1,10 +1,11 @@
 """The preparation job: from wide load files to hourly loads, labels, splits, scaler and samples.
 
 Its steps hand over through stored tables, so a run that stopped can be finished without the raw
-files. Hours and samples are each split at random within their classes.
+files. Hours and samples are split in time order, or each at random within their classes.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 from loadweave.functions.arrays import array_sum
 from loadweave.operators import scaling, splits
 from loadweave.operators.calendar import SPLITS, WINDOW_HOURS
-from loadweave.operators.hourly import hourly_series, series_of_loads
+from loadweave.operators.hourly import hourly_means, series_of_loads
 from loadweave.operators.labels import CONGESTION_QUANTILE, NetworkHours
-from loadweave.operators.parallel import side_by_side
+from loadweave.operators.parallel import side_by_side, task_count
 from loadweave.operators.series import MeterSeries
 from loadweave.operators.splits import SEED
 from loadweave.operators.windows import window_rows
@@ -24,7 +25,8 @@ from loadweave.sources.store import Store
 from loadweave.sources.tables import read_table
 
 SCHEMAS = {
-    "hourly_loads": "meter_id string, hour_ts timestamp_ntz, load_kw double, load_total_kw double",
+    "hourly_loads": "meter_id string, hour_ts timestamp_ntz, load_kw double, n_readings bigint",
+    "files": exports.FILES_SCHEMA,
     "labels": "hour_index int, hour_ts timestamp_ntz, load_total_kw double, label int, split string",
     "threshold": "percentile double, threshold_kw double, n_hours bigint, n_calibration bigint",
     "scaler": scaling.SCALER_SCHEMA,
@@ -39,29 +41,45 @@ def stored(store: Store, name: str) -> DataFrame:
 
 
 def prepare_hours(
-    lines: DataFrame, store: Store, seed: int = SEED, quantile: float = CONGESTION_QUANTILE
+    lines: DataFrame,
+    store: Store,
+    seed: int | None = SEED,
+    quantile: float = CONGESTION_QUANTILE,
+    ends: Sequence[str] = (),
 ) -> MeterSeries:
-    """Parse, resample, label and split. Store all that later steps need, the scaler last."""
+    """Parse, resample, label and split. Store all that later steps need, the scaler last.
+
+    Without a ``seed`` the split is in time order: by shares, or after the two times in ``ends``.
+    """
     classified = exports.classify_lines(lines)
     parsing = [
-        lambda: hourly_series(exports.readings(classified)),
+        lambda: MeterSeries.from_hours(hourly_means(exports.readings(classified)), load_kw=0.0, n_readings=0),
         lambda: store.write("quarantine", exports.rejects(classified)),
+        lambda: store.write("files", exports.file_versions(lines)),
     ]
-    series, _ = side_by_side(store.spark, parsing)
+    series, *_ = side_by_side(store.spark, parsing)
+    if ends:
+        series = replace(series, calendar=series.calendar.split_after(*ends))
     network = NetworkHours.from_series(series, quantile)
-    loads, hours = series.rows("load_kw"), network.frame.drop("split")
+    loads, hours = series.rows("load_kw", "n_readings"), network.frame
     targets = hours.where(hours.hour_index >= WINDOW_HOURS).withColumnRenamed("hour_ts", "target_ts")
+
+    def write_split(name: str, rows: DataFrame, key: str) -> DataFrame:
+        table = store.write(name, rows if seed is None else splits.stratified_split(rows.drop("split"), key, seed=seed))
+        classes = splits.class_report(table)
+        store.report(name, {"classes": classes, "lacking_a_class": splits.splits_lacking_a_class(classes)})
+        splits.require_both_classes(classes, ["train"] if seed is None else SPLITS)
+        return table
+
     outputs = [
-        lambda: store.write("labels", splits.stratified_split(hours, "hour_index", seed=seed)),
-        lambda: store.write("sample_targets", splits.stratified_split(targets, "target_ts", seed=seed)),
+        partial(write_split, "labels", hours, "hour_index"),
+        partial(write_split, "sample_targets", targets, "target_ts"),
         lambda: store.write("hourly_loads", network.attach(loads, "load_total_kw").drop("hour_index")),
         lambda: store.write("threshold", network.summary().withColumn("percentile", F.lit(quantile * 100))),
     ]
     labels, *_ = side_by_side(store.spark, outputs)
-    classes = splits.class_report(labels)
-    store.report("hour_classes", classes)
-    splits.require_both_classes(classes)
-    store.write("scaler", scaling.fit_scaler(series.calendar.join(loads, labels.where("split = 'train'"), "semi")))
+    train = series.calendar.join(series.rows("load_kw"), labels.where("split = 'train'"), "semi")
+    store.write("scaler", scaling.fit_scaler(train))
     return series
 
 
@@ -71,23 +89,34 @@ def with_stored_scaling(store: Store, series: MeterSeries) -> MeterSeries:
 
 
 def stored_scaled_series(store: Store) -> MeterSeries:
-    """The stored hourly loads as series, with the array ``scaled``."""
-    return with_stored_scaling(store, series_of_loads(stored(store, "hourly_loads")))
+    """The stored hourly loads as series, with the array ``scaled`` and the calibration hours of the threshold."""
+    series = series_of_loads(stored(store, "hourly_loads"))
+    n_calibration = stored(store, "threshold").first().n_calibration
+    calendar = replace(series.calendar, cuts=(n_calibration, max(n_calibration, series.calendar.n_before_test)))
+    return with_stored_scaling(store, replace(series, calendar=calendar))
 
 
 def write_scaled(store: Store, scaled: MeterSeries) -> DataFrame:
-    """Store the scaled table in time order, as a whole and with one folder per split."""
+    """Store the scaled table in time order, as a whole and with one folder per split, from one shuffle.
+
+    All hours have equally many rows, so equal stretches of time need no sampling to balance the tasks.
+    """
     table = scaled.calendar.join(scaled.rows("load_kw", "scaled"), stored(store, "labels").drop("hour_ts"))
+    n_tasks, order = task_count(table), ["hour_ts", "meter_id"]
+    stretch = (F.col("hour_index") / scaled.calendar.n_hours * n_tasks).cast("int")
     columns = ["meter_id", "hour_ts", "load_kw", "load_total_kw", "label", "split", "scaled"]
-    whole = store.write("scaled", table.select(columns), order_by=["hour_ts", "meter_id"])
-    return store.write("scaled_by_split", whole, partition_by=["split"], order_by=["hour_ts", "meter_id"])
+    in_order = table.repartitionById(n_tasks, stretch).sortWithinPartitions(order).select(columns).persist()
+    try:
+        store.write("scaled", in_order)
+        return store.write("scaled_by_split", in_order.sortWithinPartitions("split", *order), partition_by=["split"])
+    finally:
+        in_order.unpersist()
 
 
 def split_samples(store: Store, scaled: MeterSeries, split: str) -> DataFrame:
     """One split's samples: per meter its scaled window ``x``, the next load ``y`` and the label."""
-    windows = window_rows(scaled, F.col("scaled"))
     targets = stored(store, "sample_targets").where(F.col("split") == split).select("hour_index", "label")
-    return scaled.calendar.join(windows, targets).drop("hour_index")
+    return window_rows(scaled, F.col("scaled"), targets=targets).drop("hour_index")
 
 
 def stored_samples(store: Store) -> DataFrame:
@@ -103,10 +132,10 @@ def write_samples(store: Store, scaled: MeterSeries, names: Sequence[str] = SPLI
 
 
 def check_samples(store: Store) -> None:
-    """Fail unless the stored samples of every split hold both classes."""
+    """Fail unless the stored samples of every split have the classes that were reported for their targets."""
     classes = splits.class_report(stored_samples(store).select("target_ts", "split", "label").distinct())
-    store.report("sample_classes", classes)
-    splits.require_both_classes(classes)
+    if classes != (expected := store.read_json("reports/sample_targets")["classes"]):
+        raise DataError(f"the stored samples have the classes {classes}, but their targets have {expected}")
 
 
 def preprocess_load_exports(
@@ -116,13 +145,22 @@ def preprocess_load_exports(
     *,
     seed: int = SEED,
     quantile: float = CONGESTION_QUANTILE,
+    in_time_order: bool = False,
+    train_end: str | None = None,
+    val_end: str | None = None,
 ) -> DataFrame:
-    """Prepare wide load files for modelling, and return the scaled, labelled and split loads."""
-    store = Store(spark, output_dir)
-    series = prepare_hours(read_table(spark, data_dir, "load_export_lines"), store, seed, quantile)
+    """Prepare wide load files for modelling, and return the scaled, labelled and split loads.
+
+    A random split must leave both classes in every part; one ``in_time_order`` only in train. The last
+    train and validation hours may be given in place of the shares, and then calibration ends with train.
+    """
+    ends = [end for end in (train_end, val_end) if end]
+    if len(ends) == 1:
+        raise ValueError("give both the last train hour and the last validation hour, or neither")
+    store, lines = Store(spark, output_dir), read_table(spark, data_dir, "load_export_lines")
+    series = prepare_hours(lines, store, None if in_time_order or ends else seed, quantile, ends)
     scaled = with_stored_scaling(store, series)
     table, _ = side_by_side(spark, [lambda: write_scaled(store, scaled), lambda: write_samples(store, scaled)])
-    check_samples(store)
     return table
 
 
@@ -135,7 +173,7 @@ def resume_samples(spark: SparkSession, prepared_dir: str) -> DataFrame:
     store = Store(spark, prepared_dir)
     scaler = stored(store, "scaler")
     store.report("resumed_with", stored(store, "threshold").first().asDict())
-    splits.require_both_classes(splits.class_report(stored(store, "labels")))
+    splits.require_both_classes(splits.class_report(stored(store, "labels")), ["train"])
     missing = [split for split in SPLITS if not store.has(f"samples/{split}")]
     if missing:
         write_samples(store, stored_scaled_series(store), missing)

@@ -1,7 +1,8 @@
-"""The whole study: preparation, graph, both models and their comparison.
+"""Whole studies: preparation, graph, both models and their comparison.
 
 Each stage reads only what earlier stages stored, in a folder of its own, and ends by storing the
 document ``finished``. A restart skips the stages that have it, unless their options or inputs changed.
+The first stage's input is the raw files, by path, size and time; if those are gone, it stands as it is.
 """
 
 import logging
@@ -12,6 +13,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadweave.errors import DataError
+from loadweave.models.network_trees import fit_forecaster, with_past_day
+from loadweave.models.trees import TreeParams
 from loadweave.operators.curves import all_metrics
 from loadweave.operators.metrics import compare_models
 from loadweave.operators.parallel import side_by_side
@@ -21,13 +25,18 @@ from loadweave.plans.gcn import train_gcn
 from loadweave.plans.load_models import network_tree_classifier
 from loadweave.plans.run_logs import curves_of
 from loadweave.plans.similarity import store_similarity_graph
+from loadweave.sources import files
 from loadweave.sources.store import Store
+from loadweave.sources.tables import table_paths
 from loadweave.sources.text_files import read_documents
 
 PREDICTIONS_SCHEMA = "hour_ts timestamp_ntz, split string, y_true int, y_pred int, y_proba double"
 
 log = logging.getLogger(__name__)
 
+# A function of the stage's output folder, and the options that it is called with.
+type Stage = tuple[Callable[..., None], dict]
+
 
 @dataclass(frozen=True)
 class Study:
@@ -35,68 +44,78 @@ class Study:
 
     store: Store
     data_dir: str
-    epochs: int
-    tree_trials: int
-    seed: int
 
-    def run(self) -> None:
-        """Run the stages that are due, in order. The two models train side by side."""
+    def run(self, preparing: dict, linking: dict, training: dict, trees: Stage) -> None:
+        """Run the stages that are due, in order, with these options. The two models train side by side."""
         steps = [
-            {"prepared": self._prepare},
-            {"graph": self._build_graph},
-            {"gcn": self._train_network, "tree": self._train_trees},
-            {"comparison": self._compare},
+            {"prepared": (self.prepare, preparing)},
+            {"graph": (self.build_graph, linking)},
+            {"gcn": (self.train_network, training), "tree": trees},
+            {"comparison": (self.compare, {})},
         ]
-        options = {
-            "prepared": {"seed": self.seed},
-            "gcn": {"epochs": self.epochs},
-            "tree": {"trials": self.tree_trials},
-        }
-        inputs = {}
+        inputs = self._raw_files()
         for stages in steps:
-            runs = [
-                partial(self._run_stage, name, stage, {"options": options.get(name), "inputs": inputs})
-                for name, stage in stages.items()
-            ]
+            runs = [partial(self._run_stage, name, stage, inputs) for name, stage in stages.items()]
             inputs = dict(zip(stages, side_by_side(self.store.spark, runs)))
 
-    def _run_stage(self, name: str, stage: Callable[[Store], None], basis: dict) -> str:
+    def _raw_files(self) -> str | None:
+        paths = table_paths(self.store.spark, self.data_dir, "load_export_lines")
+        if not paths and self.store.has("prepared/finished"):
+            return self.store.read_json("prepared/finished")["basis"].get("inputs")
+        return files.fingerprint(self.store.spark, paths)
+
+    def _run_stage(self, name: str, stage: Stage, inputs: dict | str | None) -> str:
         """Run the stage unless it finished on the same basis, and return the version that it is at."""
-        output = self.store.child(name)
-        if not (output.has("finished") and output.read_json("finished") == basis):
+        (function, options), output = stage, self.store.child(name)
+
+        def run() -> None:
             log.info("running stage %s", name)
-            stage(output)
-            output.write_json("finished", basis)
-        return output.path("finished").rsplit("/", 1)[1]
+            function(output, **options)
 
-    def predictions(self) -> DataFrame:
-        """Both models' stored predictions, told apart by ``model``."""
-        tree, gcn = (
-            self.store.child(model).read("predictions", PREDICTIONS_SCHEMA).select(F.lit(model).alias("model"), "*")
-            for model in ("tree", "gcn")
-        )
-        return tree.union(gcn)
+        output.remembered("finished", {"options": options, "inputs": inputs}, run)
+        return output.version("finished")
 
-    def _prepare(self, output: Store) -> None:
-        preparation.preprocess_load_exports(output.spark, self.data_dir, output.root, seed=self.seed)
+    def prepare(self, output: Store, **options) -> None:
+        """Turn the raw files into labelled, split and scaled samples."""
+        preparation.preprocess_load_exports(output.spark, self.data_dir, output.root, **options)
 
-    def _build_graph(self, output: Store) -> None:
+    def build_graph(self, output: Store, *, needs_edge: bool) -> None:
+        """Link the meters by their calibration loads."""
         store_similarity_graph(preparation.stored_scaled_series(self.store.child("prepared")), output)
+        if needs_edge and not output.read_json("reports/graph")["n_edges"]:
+            raise DataError("no two meters are similar enough to be linked")
 
-    def _train_network(self, output: Store) -> None:
-        scored = train_gcn(output.spark, self.store.root, output.root, epochs=self.epochs, seed=self.seed)
+    def train_network(self, output: Store, **options) -> None:
+        """Forecast each hour with the graph network."""
+        scored = train_gcn(output.spark, self.store.root, output.root, **options)
         output.write("predictions", scored.withColumnsRenamed({"target_ts": "hour_ts", "prob_congestion": "y_proba"}))
         history = read_documents(output.spark, output.path("history")).toDF("run_id", "doc")
         output.write("learning_curves", curves_of(history).drop("run_id"))
 
-    def _train_trees(self, output: Store) -> None:
-        options = {"trials": self.tree_trials, "seed": self.seed}
+    def train_detecting_trees(self, output: Store, **options) -> None:
+        """Classify each hour with trees on its own loads."""
         output.write("predictions", network_tree_classifier(output.spark, self.store.root, output.root, **options))
 
-    def _compare(self, output: Store) -> None:
+    def train_forecasting_trees(self, output: Store, *, seed: int) -> None:
+        """Forecast each hour with trees on the 24 before it."""
+        samples = with_past_day(preparation.stored(self.store.child("prepared"), "labels"))
+        trees = fit_forecaster(samples.where(F.col("split") == "train"), TreeParams(seed=seed), output)
+        output.write("predictions", trees.score(samples).withColumnRenamed("label", "y_true"))
+
+    def compare(self, output: Store) -> None:
+        """Set both models' test metrics side by side."""
         tested = all_metrics(self.predictions().where(F.col("split") == "test"), ["split", "model"])
         output.write("test_metrics", compare_models(tested, ["split"]).drop("split"))
 
+    def predictions(self) -> DataFrame:
+        """Both models' stored predictions, told apart by ``model``, with the size of the graph."""
+        tree, gcn = (
+            self.store.child(model).read("predictions", PREDICTIONS_SCHEMA).select(F.lit(model).alias("model"), "*")
+            for model in ("tree", "gcn")
+        )
+        graph = self.store.read_json("graph/reports/graph")
+        return tree.union(gcn).withColumns({name: F.lit(graph[name]).cast("long") for name in ("n_nodes", "n_edges")})
+
 
 def congestion_study_end_to_end(
     spark: SparkSession,
@@ -107,11 +126,46 @@ def congestion_study_end_to_end(
     tree_trials: int = 0,
     seed: int = SEED,
 ) -> DataFrame:
-    """Run or resume the study from the wide load files, and return both models' predictions.
+    """Run or resume the study from the wide load files, with random splits; return both models' predictions.
 
     With ``tree_trials`` above 0 the trees' parameters are searched instead of taken as they are.
     """
-    study = Study(Store(spark, output_dir), data_dir, epochs, tree_trials, seed)
-    study.run()
-    graph = study.store.child("graph").read_json("reports/graph")
-    return study.predictions().withColumns({name: F.lit(graph[name]).cast("long") for name in ("n_nodes", "n_edges")})
+    study = Study(Store(spark, output_dir), data_dir)
+    trees = study.train_detecting_trees, {"trials": tree_trials, "seed": seed}
+    study.run({"seed": seed}, {"needs_edge": False}, {"epochs": epochs, "seed": seed}, trees)
+    return study.predictions()
+
+
+def time_ordered_study(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    train_end: str | None = None,
+    val_end: str | None = None,
+    epochs: int = 10,
+    seed: int = SEED,
+) -> DataFrame:
+    """Run or resume the study without look-ahead, and return both models' forecasts of every hour.
+
+    Threshold, scaler, graph and models are all fitted on the earliest hours: 70% of them, or those up
+    to ``train_end``. A validation or test split that lacks a class is reported, but does not stop the study.
+    """
+    study = Study(Store(spark, output_dir), data_dir)
+    preparing = {"in_time_order": True, "train_end": train_end, "val_end": val_end}
+    training = {"epochs": epochs, "seed": seed, "allow_one_class": True}
+    study.run(preparing, {"needs_edge": True}, training, (study.train_forecasting_trees, {"seed": seed}))
+    threshold = preparation.stored(study.store.child("prepared"), "threshold").first().threshold_kw
+    hours = study.predictions().groupBy(
+        F.col("hour_ts").alias("target_ts"),
+        "split",
+        F.lit(threshold).alias("threshold_kw"),
+        *("y_true", "n_nodes", "n_edges"),
+    )
+    return hours.agg(
+        *(
+            F.max(F.when(F.col("model") == model, F.col(f"y_{name}"))).alias(f"{model}_{name}")
+            for model in ("tree", "gcn")
+            for name in ("proba", "pred")
+        )
+    )

@@ -1,19 +1,26 @@
 """Tree and linear models: held-out accuracy, exact reloading and independence from test labels."""
 
+import math
+import shutil
 from dataclasses import replace
+from datetime import datetime, timedelta
 
 import numpy as np
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from loadweave.errors import DataError
 from loadweave.models import tree_search
 from loadweave.models.trees import PRESET, TreeParams, Trees
 from loadweave.operators.tabular import with_resolved_labels
-from loadweave.plans import gcn, graph_inputs, load_models, study, tabular, trees
+from loadweave.plans import backtest, gcn, graph_inputs, load_models, study, tabular, trees
 from loadweave.sources import run_logs
 from loadweave.sources.store import Store
 from loadweave.sources.tables import read_table
 from loadweave.sources.text_files import read_documents
+from tests.awkward_tables import reading, write_table
 from tests.comparison import assert_same_rows, roc_auc
 
 
@@ -57,6 +64,18 @@ def test_batch_scoring_covers_unlabelled_rows(spark, awkward_dir, requested):
     assert requested == [PRESET]
 
 
+def test_saved_trees_end_in_no_split_that_gains_less_than_gamma(spark, small_dir, tmp_path, requested):
+    trees.tree_batch_scoring(spark, small_dir, tmp_path)
+    saved = Store(spark, Store(spark, tmp_path).path("tree_model")).path("model")
+    nodes = {(tree, node.id): node for tree, node in spark.read.parquet(f"{saved}/data").collect()}
+    last_gains = [
+        node.gain * node.rawCount
+        for (tree, _), node in nodes.items()
+        if node.leftChild >= 0 and all(nodes[tree, child].leftChild < 0 for child in (node.leftChild, node.rightChild))
+    ]
+    assert last_gains and min(last_gains) >= 8 * PRESET.gamma
+
+
 def test_the_deciding_feature_ranks_first_and_a_constant_one_has_no_share(spark, awkward_dir, requested):
     found = trees.tree_feature_importance(spark, awkward_dir).toPandas().set_index("feature")
     assert (found["rank"]["mt_01"], found.importance["mt_03"], len(found)) == (1, 0.0, 5)
@@ -90,20 +109,40 @@ def test_the_first_best_trial_is_refitted_and_tested(spark, awkward_dir, tmp_pat
     assert [row.score for row in run_logs.trials(report).collect()] == [row.score for row in found]
 
 
+def test_a_stopped_search_repeats_only_its_unfinished_fits(spark, awkward_dir, tmp_path, requested, monkeypatch):
+    fits = []
+
+    def stop_the_first_fit(train, held, params):
+        fits.append(own := [params])
+        if fits[0] is own:
+            raise InterruptedError
+        return {"f1": params.gamma, "weighted_f1": 0.5}
+
+    def search(data_dir):
+        return trees.tune_and_refit_trees(spark, data_dir, tmp_path / "out", trials=3, folds=2)
+
+    monkeypatch.setattr(tree_search, "_held_out_metrics", stop_the_first_fit)
+    with pytest.raises(InterruptedError):
+        search(awkward_dir)
+    assert search(awkward_dir).count() == 3 and len(fits) == 9 + 1
+    shutil.copy(f"{awkward_dir}/tabular_rows.parquet", tmp_path)
+    assert search(tmp_path).count() == 3 and len(fits) == 9 + 1 + 9
+
+
 def test_skipping_the_search_fits_the_preset(spark, awkward_dir, requested):
     assert trees.tune_and_refit_trees(spark, awkward_dir, skip_search=True).isEmpty()
     assert requested == [PRESET]
 
 
-@pytest.mark.parametrize(("width", "n_models"), [(20_000, 1), (20, 3)])
-def test_every_meter_is_a_feature_of_the_network_trees(spark, medium_dir, tmp_path, requested, width, n_models):
-    session = spark.newSession()
-    session.conf.set("spark.loadweave.treeFeatures", width)
-    found = load_models.network_tree_classifier(session, medium_dir, tmp_path).where("split != 'train'").toPandas()
-    shares = Store(session, tmp_path).read("meter_importance", "meter_id string, importance double").toPandas()
-    assert (len(requested), set(found.n_features)) == (n_models, {shares.meter_id.nunique()})
-    assert shares.importance.sum() == pytest.approx(1)
-    assert roc_auc(found.y_true, found.y_proba) >= 0.75
+def test_one_model_sees_every_meter_however_many_there_are(spark, tmp_path, requested):
+    idle = [reading(f"M{number:05d}", 0, 0.0) for number in range(20_050)]
+    peaks = [reading("PEAKS", hour, 1.0 + (hour % 22 == 0)) for hour in range(150)]
+    found = load_models.network_tree_classifier(spark, write_table(tmp_path, "meter_readings", idle + peaks), tmp_path)
+    store = Store(spark, tmp_path)
+    model = Trees.load(Store(spark, store.path("tree_model"))).model
+    assert (len(requested), model.numFeatures, found.first().n_features) == (1, 20_051, 20_051)
+    shares = store.read("meter_importance", "meter_id string, importance double")
+    assert (shares.count(), shares.where("importance > 0").collect()) == (20_051, [("PEAKS", 1.0)])
 
 
 def test_meter_congestion_is_predicted_from_lags(spark, medium_dir, requested):
@@ -145,3 +184,34 @@ def test_the_study_resumes_after_its_last_finished_stage(spark, awkward_dir, tmp
     tested = found[(found.model == "gcn") & (found.split == "test")].sort_values("hour_ts")
     assert rescored.sample_index.tolist() == list(range(len(tested)))
     assert rescored.prob_congestion.tolist() == pytest.approx(tested.y_proba.tolist())
+
+
+def test_the_time_ordered_study_reruns_on_changed_files_and_learns_nothing_from_test_hours(
+    spark, awkward_dir, tmp_path, requested
+):
+    lines, last_unchanged = pq.read_table(f"{awkward_dir}/load_export_lines.parquet"), datetime(2023, 3, 27, 4)
+
+    def run(table):
+        pq.write_table(table, tmp_path / "load_export_lines.parquet")
+        ends = {"train_end": "2023-03-24 23:00", "val_end": "2023-03-25 05:00"}
+        return study.time_ordered_study(spark, tmp_path, tmp_path / "study", epochs=2, **ends).toArrow()
+
+    whole, shortened = run(lines), run(lines.filter(pc.field("line_no") <= 8 * 24 + 5))
+    assert whole["split"].to_pandas().value_counts().to_dict() == {"train": 120, "val": 6, "test": 66}
+    assert_same_rows(shortened, whole.filter(pc.field("target_ts") <= last_unchanged))
+    assert "val" in Store(spark, tmp_path / "study").read_json("prepared/reports/sample_targets")["lacking_a_class"]
+
+
+def test_each_backtest_year_is_judged_by_the_years_before_it(spark, tmp_path, requested):
+    times = [datetime(2020, 11, 1) + timedelta(hours=hour) for hour in range(24 * 440)]
+    totals = [math.exp(-((time.hour - 18) ** 2) / 8) * (1 + hour / 50_000) for hour, time in enumerate(times)]
+    rows = [(meter_id, time, total / 2) for time, total in zip(times, totals) for meter_id in "AB"]
+    found = backtest.yearly_backtest(spark, write_table(tmp_path, "archive_readings", rows), tmp_path).toPandas()
+    assert sorted(found.target_ts) == [time for time in times if time.year > 2020]
+    for year, hours in found.groupby(found.target_ts.dt.year):
+        threshold = np.quantile([total for time, total in zip(times, totals) if time.year < year], 0.95)
+        np.testing.assert_allclose(hours.threshold_kw, threshold)
+        assert (hours.y_true == (hours.load_total_kw > threshold)).all() and roc_auc(hours.y_true, hours.y_proba) > 0.8
+    assert sorted(Store(spark, tmp_path).read("metrics", "year int").collect()) == [(2021,), (2022,)]
+    with pytest.raises(DataError, match="both classes"):
+        backtest.yearly_backtest(spark, write_table(tmp_path, "archive_readings", [("A", ts, 1.0) for ts in times]))
