@@ -42,6 +42,21 @@ SIZE_DEPENDENT = [
     "weighted_cross_entropy",
 ]
 
+# Between them these use everything that combines or cuts up the periods of a series.
+PERIOD_DEPENDENT = [
+    "flat_window_export",
+    "graph_readout",
+    "hour_coverage_audit",
+    "hourly_wide_export",
+    "lag_features",
+    "meter_activation",
+    "meter_variance_screen",
+    "minmax_fit",
+    "peak_quantile_labels",
+    "resample_hourly",
+    "weighted_graph_propagation",
+]
+
 # One job for each of the provided tables.
 ONE_PER_TABLE = [
     "adjacency_to_edges",
@@ -63,7 +78,8 @@ def _assert_agrees(session, name: str, data_dir: str) -> None:
     assert_same_rows(job(session, data_dir), expected)
 
 
-@pytest.mark.parametrize("name", JOBS)
+# The awkward files all end too late to make a first delivery; ``test_preparation`` has files for that job.
+@pytest.mark.parametrize("name", [name for name in JOBS if name != "extend_preparation"])
 def test_on_awkward_tables(spark, awkward_dir, name):
     _assert_agrees(spark, name, awkward_dir)
 
@@ -73,6 +89,11 @@ def test_with_the_plans_for_large_inputs(cramped, awkward_dir, name):
     _assert_agrees(cramped, name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", PERIOD_DEPENDENT)
+def test_with_series_in_several_periods(short_periods, awkward_dir, name):
+    _assert_agrees(short_periods, name, awkward_dir)
+
+
 @pytest.mark.parametrize("name", ONE_PER_TABLE)
 def test_on_provided_tables(spark, small_dir, name):
     _assert_agrees(spark, name, small_dir)
