@@ -13,12 +13,16 @@ from pyspark.sql import DataFrame
 
 from loadweave.errors import DataError
 from loadweave.plans import (
+    backtest,
     deliveries,
+    districts,
     evaluation,
     exports,
+    extension,
     gcn,
     gcn_grid,
     graph_inputs,
+    interchange,
     load_models,
     loads,
     network,
@@ -36,8 +40,8 @@ from loadweave.streaming import forecasts, predictions
 from loadweave.streaming import loads as live_loads
 
 _MODULES = (
-    *(exports, preparation, loads, network, deliveries, similarity, topology, graph_inputs, tabular),
-    *(trees, load_models, gcn, gcn_grid, evaluation, run_logs, study),
+    *(exports, preparation, extension, interchange, loads, network, deliveries, similarity, topology, graph_inputs),
+    *(tabular, trees, load_models, backtest, gcn, gcn_grid, districts, evaluation, run_logs, study),
     *(live_exports, live_loads, forecasts, predictions),
 )
 
