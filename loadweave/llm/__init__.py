@@ -5,8 +5,8 @@ to the tables of a data folder. Unless an operator says otherwise, these rules h
 
 - A null text is an empty one, and bytes that are not UTF-8 read as U+FFFD.
 - Texts are processed whole, however long they are.
-- A document is a ``doc_id`` (which may be null) with its text. A repeated row counts once in
-  statistics over the corpus, and each repeat gets the same result.
+- A document is a ``doc_id`` (which may be null) with its text. A repeated row counts once
+  towards any threshold, and each repeat gets the same result.
 - An empty table gives an empty result with the usual columns.
 - Other columns are ignored or passed on unchanged, whatever their names.
 """

@@ -41,7 +41,8 @@ class ByteNetwork:
     def initial(cls, n_classes: int, settings: NetworkSettings) -> "ByteNetwork":
         """A network with small random weights."""
         random, n_filters = np.random.default_rng(settings.seed), settings.filters_per_width
-        kernels = [0.1 * random.standard_normal((width, 256, n_filters), np.float32) for width in settings.filter_widths]
+        shapes = [(width, 256, n_filters) for width in settings.filter_widths]
+        kernels = [0.1 * random.standard_normal(shape, np.float32) for shape in shapes]
         dense = 0.1 * random.standard_normal((len(kernels) * n_filters, n_classes), np.float32)
         return cls(kernels, dense, np.zeros(n_classes, np.float32))
 

@@ -49,7 +49,7 @@ class LanguageIdentifier:
         """Learn from the documents that have a ``lang`` and a letter.
 
         The languages share ``max_documents`` equally. Windows are drawn from anywhere in these
-        documents, and only they reach the driver: never more than both bounds multiplied.
+        documents, and only they are collected: never more than both bounds multiplied.
         """
         labelled = docs.select("doc_id", whole_text().alias("text"), F.col("lang").cast("string").alias("label"))
         sample = balanced_sample(labelled.dropna(subset="label"), max_documents, settings.seed)

@@ -65,7 +65,8 @@ class TemplateMatcher:
 
     def vector(self, words: Sequence[str]) -> dict:
         """The unit vector of a passage. A term that no template has weighs as much as the rarest."""
-        weights = {term: (1 + math.log(n)) * self._idf.get(term, self._unseen_idf) for term, n in terms_of(words).items()}
+        counts = terms_of(words)
+        weights = {term: (1 + math.log(n)) * self._idf.get(term, self._unseen_idf) for term, n in counts.items()}
         length = math.hypot(*weights.values()) or 1.0
         return {term: weight / length for term, weight in weights.items()}
 

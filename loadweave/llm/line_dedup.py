@@ -70,6 +70,6 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_l
     kept = F.col(name)
     is_changed = kept["n_dropped"] > 0
     renewed = {"text": kept["text"], "n_chars": F.length(kept["text"])}
-    changes = {key: F.when(is_changed, new).otherwise(F.col(key)) for key, new in renewed.items() if key in docs.columns}
+    changes = {key: F.when(is_changed, renewed[key]).otherwise(F.col(key)) for key in renewed.keys() & docs.columns}
     rows = with_kept_lines(docs, name, min_documents, min_length)
     return rows.where(~is_changed | kept["text"].rlike(WORD_PATTERN)).withColumns(changes).drop(name)

@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
+from loadweave.functions.hashing import mix
 from loadweave.llm.batches import lists_of, offsets_of, struct_of
-from loadweave.llm.words import Words, mix, shingle_hashes
+from loadweave.llm.words import Words, shingle_hashes
 
 SKETCH = "n_shingles bigint, digest binary, buckets array<bigint>"
 

@@ -52,7 +52,8 @@ class PieceCodec:
         self._unknown_id = model.unknown_id
         self._is_control = np.array([piece.kind == Kind.CONTROL for piece in model.pieces])
         # Each piece as it reads within a text, then each as it reads at the start of one.
-        self._surfaces = pa.array([_surface(piece, drop) for drop in (False, model.adds_mark) for piece in model.pieces])
+        surfaces = [_surface(piece, drop_mark) for drop_mark in (False, model.adds_mark) for piece in model.pieces]
+        self._surfaces = pa.array(surfaces)
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The piece ids of each text. Only distinct words that no recent batch had are segmented."""

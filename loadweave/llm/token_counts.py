@@ -35,8 +35,12 @@ def _tokenizers(content: bytes) -> tuple[_Encode, bool]:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     splits = tokenizer.pre_tokenizer is not None and len(tokenizer.pre_tokenizer.pre_tokenize_str("one two")) > 1
-    spans_words = not splits or any(" " in token.content.strip() for token in tokenizer.get_added_tokens_decoder().values())
-    return lambda texts: [each.ids for each in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], spans_words
+    added = tokenizer.get_added_tokens_decoder().values()
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    return encode, not splits or any(" " in token.content.strip() for token in added)
 
 
 # Per file type, how to get the encoding function and whether a token can reach over a space between words.

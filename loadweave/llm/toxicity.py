@@ -73,9 +73,10 @@ def _learn_lexicons(examples: DataFrame, settings: ToxicitySettings) -> list[dic
         toxic, clean, n_texts = (F.col(f"all_{name}") - (0 if left_out is None else F.col(name)) for name in _COUNTS)
         share = n_toxic / (n_toxic + n_clean)
         ratio = (toxic / share + 1) / (clean / (1 - share) + 1)
-        surprises = (F.coalesce(n * F.log(n / (toxic + clean) / p), F.lit(0)) for n, p in [(toxic, share), (clean, 1 - share)])
+        cells = [(toxic, share), (clean, 1 - share)]
+        evidence = 2 * sum(F.coalesce(n * F.log(n / (toxic + clean) / expected), F.lit(0)) for n, expected in cells)
         frequent = rows.where((n_texts >= settings.min_toxic_texts) & (ratio >= settings.min_ratio))
-        scored = frequent.select("stem", F.log(ratio).alias("weight"), (2 * sum(surprises)).alias("evidence")).distinct()
+        scored = frequent.select("stem", F.log(ratio).alias("weight"), evidence.alias("evidence")).distinct()
         best = scored.orderBy(F.desc("evidence"), "stem").take(settings.max_stems)
         return {row.stem: row.weight for row in best if row.evidence >= settings.min_evidence}
 
@@ -92,7 +93,9 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel | None = None
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> "ToxicityModel":
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
+    ) -> "ToxicityModel":
         """Learn from the documents whose ``doc_id`` has ``toxic`` 0 or 1 in the labels.
 
         An example's features use a lexicon that its fold had no part in, or the trees would trust
@@ -138,7 +141,8 @@ class ToxicityModel:
         if self.trees is None:
             return docs.select("doc_id", F.lit(self.base_rate).alias("score"))
         rows = self.calibration.transform(_with_raw_score(self.trees, docs.select("doc_id", _features(self.lexicon))))
-        return rows.select("doc_id", ((1 - _TIE_BREAK) * F.col("prediction") + _TIE_BREAK * F.col("raw")).alias("score"))
+        score = (1 - _TIE_BREAK) * F.col("prediction") + _TIE_BREAK * F.col("raw")
+        return rows.select("doc_id", score.alias("score"))
 
 
 def _with_raw_score(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ _SPELLED_OUT_LETTERS = 4
 def stems_of(words: pa.StringArray) -> list[pa.StringArray]:
     """The words with a blank to mark their end, and their beginnings of each length (null if too short)."""
     lengths = pc.utf8_length(words)
-    starts = [pc.if_else(pc.greater_equal(lengths, n), pc.utf8_slice_codeunits(words, 0, n), None) for n in STEM_LENGTHS]
+    cuts = ((pc.greater_equal(lengths, n), pc.utf8_slice_codeunits(words, 0, n)) for n in STEM_LENGTHS)
+    starts = [pc.if_else(is_long_enough, start, None) for is_long_enough, start in cuts]
     return [pc.binary_join_element_wise(words, "", " "), *starts]
 
 
@@ -110,7 +111,8 @@ def stem_counts(texts: pa.StringArray) -> pa.ListArray:
     used = used.group_by(["text", "entry"], use_threads=False).aggregate([])
     kinds = [pa.repeat("", len(vocabulary.plain)), *stems_of(vocabulary.plain)]
     stems = pa.concat_tables(pa.table({"text": used["text"], "stem": kind.take(used["entry"])}) for kind in kinds)
-    counts = stems.drop_null().group_by(["text", "stem"], use_threads=False).aggregate([([], "count_all")]).sort_by("text")
+    groups = stems.drop_null().group_by(["text", "stem"], use_threads=False)
+    counts = groups.aggregate([([], "count_all")]).sort_by("text")
     entries = struct_of(stem=counts["stem"].combine_chunks(), n_words=counts["count_all"].combine_chunks())
     return lists_of(entries, np.searchsorted(counts["text"].to_numpy(), np.arange(len(texts) + 1)))
 

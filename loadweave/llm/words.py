@@ -7,24 +7,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from loadweave.functions.hashing import GOLDEN, mix
 from loadweave.llm.batches import expand, offsets_of, strings_of, utf8
 from loadweave.llm.corpus import WHITE_SPACE
 
 _BLANK = ord(" ")
 _LOW_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
-# The increment and the multipliers of the SplitMix64 generator.
-_GOLDEN, _FIRST_MULTIPLIER, _SECOND_MULTIPLIER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 # A character of a script that is written without spaces (kept), or a sign beyond ASCII (dropped).
 _STANDS_APART = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])|[^\x00-\x7F\pL\pN\pM]"
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """A permutation of the 64-bit numbers under which similar inputs look unrelated."""
-    values = (values ^ (values >> 30)) * np.uint64(_FIRST_MULTIPLIER)
-    values = (values ^ (values >> 27)) * np.uint64(_SECOND_MULTIPLIER)
-    return values ^ (values >> 31)
-
-
 @dataclass(frozen=True)
 class Words:
     """Where the words lie in ``data``. Those of text i have the numbers ``offsets[i]`` to ``offsets[i + 1]``."""
@@ -69,7 +61,7 @@ class Words:
         remaining = self.lengths[word] - 8 * chunk_no
         eight_bytes_at = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
         chunks = eight_bytes_at[self.starts[word] + 8 * chunk_no] & _LOW_BYTES[np.minimum(remaining, 8)]
-        placed = mix(chunks + remaining.view(np.uint64) * np.uint64(_GOLDEN))
+        placed = mix(chunks + remaining.view(np.uint64) * GOLDEN)
         return np.diff(np.cumulative_sum(placed, include_initial=True)[offsets_of(n_chunks)])
 
 
