@@ -44,9 +44,13 @@ def unused_name(frame: DataFrame, name: str) -> str:
 
 
 def join_by_document(docs: DataFrame, results: DataFrame, how: str) -> DataFrame:
-    """Join documents with a table that has their ``doc_key``, which the output leaves out."""
+    """Join documents with a table that has their ``doc_key``, which the output leaves out.
+
+    Such a table grows with the corpus, so it is never broadcast, however well it happens to compress.
+    """
     key = unused_name(docs, "doc_key")
-    return docs.withColumn(key, document_key()).join(results.withColumnRenamed("doc_key", key), key, how).drop(key)
+    keyed_results = results.withColumnRenamed("doc_key", key).hint("merge")
+    return docs.withColumn(key, document_key()).join(keyed_results, key, how).drop(key)
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
