@@ -8,6 +8,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -46,11 +47,11 @@ _MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that take a session and return a DataFrame, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -78,12 +79,12 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="loadweave", description="Congestion analytics for smart-meter networks.")
+    parser = argparse.ArgumentParser(prog="loadweave", description="Run one job on the tables of a folder.")
     parser.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print (default: 20)")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, function in jobs().items():
+    for name, function in jobs(modules).items():
         text = inspect.getdoc(function)
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
@@ -93,14 +94,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run one job, save its result if asked to, and print the start of it."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(modules).parse_args(argv))
     job, n_rows, path, file_format = (options.pop(name) for name in ("job", "show", "save_result", "result_format"))
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("loadweave").setLevel(logging.INFO)
     try:
-        result = jobs()[job](build_session(), **options)
+        result = jobs(modules)[job](build_session(), **options)
     except (DataError, FileNotFoundError) as error:
         raise SystemExit(f"{job}: {error}") from error
     if path:

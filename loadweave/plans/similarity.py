@@ -9,7 +9,6 @@ from loadweave.operators import components, graph, profiles
 from loadweave.operators.correlation import EDGE_THRESHOLD, EDGES_SCHEMA, Correlations
 from loadweave.operators.graph import Graph
 from loadweave.operators.hashed_edges import likely_edges
-from loadweave.operators.hourly import series_of_loads
 from loadweave.operators.joins import Lookup
 from loadweave.operators.ordering import number_rows
 from loadweave.operators.parallel import side_by_side
@@ -131,9 +130,10 @@ def build_similarity_graph(
 
     ``approximate`` takes the edges of ``approx_similarity_edges``, for many millions of meters.
     """
-    store = Store(spark, output_dir)
-    loads = store.write("hourly_loads", load_series(spark, data_dir).rows("load_kw").drop("hour_index"))
-    return store_similarity_graph(series_of_loads(loads), store, threshold, approximate)
+    store, series = Store(spark, output_dir), load_series(spark, data_dir)
+    dated = series.with_columns(first_ts=series.calendar.time_of(series.first_index))
+    loads = store.write("hourly_loads", dated.frame)
+    return store_similarity_graph(series.with_frame(loads), store, threshold, approximate)
 
 
 def weighted_graph_propagation(spark: SparkSession, data_dir: str, *, threshold: float = EDGE_THRESHOLD) -> DataFrame:

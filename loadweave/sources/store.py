@@ -150,7 +150,7 @@ class Store:
     def remembered[T](self, name: str, basis: dict, compute: Callable[[], T]) -> T:
         """What ``compute`` gave when it last ran, if that was on the same basis. Otherwise it runs again."""
         if self.has(name):
-            if (earlier := self.read_json(name))["basis"] == basis:
+            if (earlier := self.read_json(name)).get("basis") == basis:
                 return earlier["result"]
             # The new run replaces whatever else the earlier one stored, even if it then stops halfway.
             self.write_json(name, {"basis": {}})
