@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadweave.llm import decontamination, line_dedup, near_dedup, piece_codec, quality
 from loadweave.llm.corpus import read_corpus_table
-from loadweave.llm.queries import PIECE_MODEL, read_benchmark
+from loadweave.llm.queries import PIECE_MODEL
 from loadweave.operators.parallel import spread
 from loadweave.operators.staging import staged
 
@@ -30,7 +30,7 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the folder's benchmark."""
-    return decontamination.drop_contaminated(docs, read_benchmark(spark, sf_dir))
+    return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark", "item_id", "text"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
