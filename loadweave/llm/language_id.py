@@ -12,10 +12,13 @@ from loadweave.llm import byte_network
 from loadweave.llm.batches import expand, in_batches, offsets_of, struct_of, utf8
 from loadweave.llm.byte_network import PADDING, ByteNetwork, NetworkSettings
 from loadweave.llm.corpus import balanced_sample, whole_text
+from loadweave.sources.store import Store
 
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
+# The sample's size varies by chance. Aiming a little below the bound keeps the bound from cutting into it.
+_SHARE_OF_BOUND = 0.95
 
 
 def cut_windows(texts: pa.StringArray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,7 +55,7 @@ class LanguageIdentifier:
         documents, and only they are collected: never more than both bounds multiplied.
         """
         labelled = docs.select("doc_id", whole_text().alias("text"), F.col("lang").cast("string").alias("label"))
-        sample = balanced_sample(labelled.dropna(subset="label"), max_documents, settings.seed)
+        sample = balanced_sample(labelled.dropna(subset="label"), _SHARE_OF_BOUND * max_documents, settings.seed)
         draws = sample.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(windows_per_document))))
         n_starts = F.greatest(F.length("text") - settings.window_bytes + 1, F.lit(1))
         start = F.pmod(F.hash("doc_id", "draw"), n_starts) + 1
@@ -66,6 +69,20 @@ class LanguageIdentifier:
         network = byte_network.train(windows[first], labels.indices.to_numpy(), len(labels.dictionary), settings)
         return cls(labels.dictionary.to_pylist(), network, settings.window_bytes)
 
+    def save(self, store: Store) -> None:
+        """Store the model as a new version of ``language_model``."""
+        weights = [part.tolist() for part in self.network.parameters] if self.network else []
+        document = {"languages": self.languages, "window_bytes": self.window_bytes, "weights": weights}
+        store.write_json("language_model", document)
+
+    @classmethod
+    def load(cls, store: Store) -> "LanguageIdentifier":
+        """Read what ``save`` stored."""
+        document = store.read_json("language_model")
+        weights = [np.array(part, np.float32) for part in document["weights"]]
+        network = ByteNetwork(weights[:-2], *weights[-2:]) if weights else None
+        return cls(document["languages"], network, document["window_bytes"])
+
     def _guess(self, texts: pa.StringArray) -> pa.StructArray:
         if self.network is None:
             return struct_of(lang_pred=pa.repeat(UNDETERMINED, len(texts)), score=np.zeros(len(texts)))

@@ -17,11 +17,6 @@ def _is_in_fold(fold: int, n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
 
 
-def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test items that must stay out of the corpus."""
-    return read_corpus_table(spark, data_dir, "benchmark", "item_id", "text")
-
-
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language. A quarter is ``held_out`` of training, to measure accuracy on."""
     docs, held_out = read_documents(spark, data_dir), _is_in_fold(2, 4)
@@ -31,7 +26,8 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds a benchmark item, and which it comes closest to."""
-    return decontamination.contamination(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+    benchmark = read_corpus_table(spark, data_dir, "benchmark", "item_id", "text")
+    return decontamination.contamination(read_documents(spark, data_dir), benchmark)
 
 
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from loadweave.llm.corpus import balanced_sample, whole_text
 from loadweave.operators.joins import Lookup
 from loadweave.operators.parallel import spread_by
 from loadweave.operators.staging import small_frame, staged
+from loadweave.sources.store import Store
 
 _EXAMPLES_PER_TASK = 100_000
 # Calibration makes runs of scores equal. This share of the trees' own score keeps their order.
@@ -133,6 +134,22 @@ class ToxicityModel:
         points = points.union(small_frame(docs.sparkSession, anchors, "raw double, label int, weight double"))
         return cls(lexicon, base_rate, trees, IsotonicRegression(featuresCol="raw", weightCol="weight").fit(points))
 
+    def save(self, store: Store) -> None:
+        """Store all parts as a new version of ``toxicity_model``."""
+        with store.bundle("toxicity_model") as parts:
+            parts.write_json("words", {"lexicon": self.lexicon, "base_rate": self.base_rate})
+            if self.trees is not None:
+                parts.write_model("trees", self.trees)
+                parts.write_model("calibration", self.calibration)
+
+    @classmethod
+    def load(cls, store: Store) -> "ToxicityModel":
+        """Read what ``save`` stored."""
+        parts = Store(store.spark, store.path("toxicity_model"))
+        kinds = {"trees": GBTClassificationModel, "calibration": IsotonicRegressionModel}
+        fitted = {name: kind.load(parts.path(name)) for name, kind in kinds.items() if parts.has(name)}
+        return cls(**parts.read_json("words"), **fitted)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id`` and ``score`` from 0 to 1, from its text alone and without a shuffle.
 

@@ -12,6 +12,7 @@ from loadweave.llm import queries
 from loadweave.llm.byte_network import PADDING, ByteNetwork, NetworkSettings
 from loadweave.llm.corpus import read_documents
 from loadweave.llm.language_id import LanguageIdentifier, cut_windows
+from loadweave.sources.store import Store
 from tests.llm.corpora import SYLLABLES, documents, in_order, plan_of, prose, table
 
 
@@ -60,6 +61,12 @@ def test_rare_languages_and_short_texts_are_recognised(spark, identifier):
     assert [row.lang_pred for row in found] == languages
 
 
+def test_a_saved_identifier_predicts_alike(spark, identifier, tmp_path):
+    docs = documents(spark, ["kati", "schung", "коли"])
+    identifier.save(Store(spark, tmp_path))
+    assert in_order(LanguageIdentifier.load(Store(spark, tmp_path)).predict(docs)) == in_order(identifier.predict(docs))
+
+
 def test_the_whole_text_votes_and_a_text_without_letters_has_no_language(spark, identifier):
     random = Random(2)
     guesses = identifier.predict(documents(spark, [prose(random, 3000) + prose(random, 5000, "bb"), "1 + 2 €", None]))

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from loadweave import cli
 from loadweave.llm import queries, queries_sql
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpora import in_order, odd_rows
@@ -41,3 +42,8 @@ def test_odd_rows_and_empty_tables_have_defined_results(spark, odd_corpus, empty
 @pytest.mark.parametrize("query", [queries.dedup_lines, queries.group_near_duplicates])
 def test_queries_agree_with_their_sql(spark, medium_dir, query):
     assert_same_rows(query(spark, medium_dir), run_sql(getattr(queries_sql, query.__name__.upper()), medium_dir))
+
+
+def test_queries_run_from_the_command_line(spark, small_dir, capsys):
+    cli.main(["count_tokens", small_dir, "--limit", "0"], [queries])
+    assert "true" in capsys.readouterr().out

@@ -10,6 +10,7 @@ from loadweave.llm import queries
 from loadweave.llm.corpus import read_corpus_table, read_documents
 from loadweave.llm.toxicity import ToxicityModel, ToxicitySettings
 from loadweave.llm.toxicity_features import FEATURES, features, stem_counts
+from loadweave.sources.store import Store
 from tests.comparison import roc_auc
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose, table
 
@@ -47,7 +48,7 @@ def test_stems_count_different_words():
     assert found == [{}, {"": 2, "abc ": 1, "abcd ": 1, "abc": 2, "abcd": 1}]
 
 
-def test_unlisted_slang_is_learned_and_scores_are_calibrated_to_the_real_class_shares(spark):
+def test_unlisted_slang_is_learned_and_scores_are_calibrated_to_the_real_class_shares(spark, tmp_path):
     random = Random(0)
     has_slang = [random.random() < 0.2 for _ in range(6000)]
     texts = [prose(random, 30) + f" zxq{prose(random, 1)}" * slang for slang in has_slang]
@@ -58,6 +59,10 @@ def test_unlisted_slang_is_learned_and_scores_are_calibrated_to_the_real_class_s
     scores = [row.score for row in in_order(model.score(documents(spark, unseen)))]
     assert max(scores[::2]) < 0.05 and sum(scores[1::2]) / 100 == pytest.approx(0.6, abs=0.12)
 
+    model.save(Store(spark, tmp_path))
+    reloaded = ToxicityModel.load(Store(spark, tmp_path))
+    assert [row.score for row in in_order(reloaded.score(documents(spark, unseen)))] == scores
+
 
 def test_one_class_gives_a_constant_score(spark):
     docs = documents(spark, ["a", "b", "c"])
