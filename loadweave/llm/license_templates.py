@@ -6,14 +6,18 @@ RESERVED = "LicenseRef-All-Rights-Reserved"
 # The names by which licences are cited, beside their identifiers.
 _NAMES = {
     "Apache-2.0": ("Apache License, Version 2.0", "Apache License, Version 2.0, January 2004"),
+    "Artistic-1.0": ("Artistic License",),
+    "Artistic-2.0": ("Artistic License, Version 2.0",),
     "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License"),
     "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License"),
     "BSL-1.0": ("Boost Software License, Version 1.0",),
     "CC0-1.0": ("Creative Commons CC0 1.0 Universal", "CC0 1.0 Universal Public Domain Dedication"),
     "EPL-2.0": ("Eclipse Public License, Version 2.0",),
+    "GFDL-1.2": ("GNU Free Documentation License, Version 1.2",),
     "GFDL-1.3": ("GNU Free Documentation License, Version 1.3",),
     "ISC": ("ISC License",),
     "MIT": ("MIT License",),
+    "MPL-1.1": ("Mozilla Public License, Version 1.1",),
     "MPL-2.0": ("Mozilla Public License, Version 2.0",),
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
     RESERVED: ("All rights reserved.",),
@@ -21,8 +25,10 @@ _NAMES = {
 
 # The GNU licences with their versions and the dates in their titles.
 _GNU = {
+    "GPL-1.0": ("General Public License", "1", "February 1989"),
     "GPL-2.0": ("General Public License", "2", "June 1991"),
     "GPL-3.0": ("General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General Public License", "2", "June 1991"),
     "LGPL-2.1": ("Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": ("Lesser General Public License", "3", "29 June 2007"),
     "AGPL-3.0": ("Affero General Public License", "3", "19 November 2007"),
