@@ -15,6 +15,7 @@ from loadweave.llm import robust_covariance
 from loadweave.llm.corpus import document_key, without
 from loadweave.llm.text_statistics import text_statistics
 from loadweave.operators.joins import Lookup
+from loadweave.operators.parallel import spread_by
 from loadweave.operators.staging import staged
 
 # The coordinates of a document: the root of one count over another, which evens out their variance.
@@ -29,7 +30,7 @@ COORDINATES = (
 )
 
 # The cohorts of a document, from the most specific to the whole corpus.
-_COHORTS = {"source_": ("lang", "source"), "language_": ("lang",), "corpus_": ()}
+_COHORTS = (("lang", "source"), ("lang",), ())
 
 
 @dataclass(frozen=True)
@@ -47,8 +48,25 @@ class QualityRules:
     max_steps: int = 10
 
 
-def _cohort(columns: tuple[str, ...]) -> Column:
-    return F.to_json(F.array(*columns).cast("array<string>"))
+def _cohorts() -> list[Column]:
+    return [F.to_json(F.array(*columns).cast("array<string>")) for columns in _COHORTS]
+
+
+def _yardsticks(rows: DataFrame, rules: QualityRules) -> Lookup:
+    """For each ``own_cohort``, the most specific ``cohort`` around it that has an ``estimate``."""
+    different = staged(spread_by(rows.where("NOT base_failed").select("lang", "source", "point"), "point").distinct())
+    estimates = robust_covariance.fit(
+        different.select(F.explode(F.array(*_cohorts())).alias("cohort"), "point"),
+        [floor for _, _, floor in COORDINATES],
+        support=rules.support,
+        min_points=rules.min_cohort,
+        max_steps=rules.max_steps,
+    )
+    groups = rows.select("own_cohort", "lang", "source").distinct()
+    around = groups.select("own_cohort", F.posexplode(F.array(*_cohorts())).alias("width", "cohort"))
+    narrowest = F.min_by(F.struct("cohort", "estimate"), "width").alias("narrowest")
+    chosen = Lookup(estimates, "cohort", stored=True).attach(around).groupBy("own_cohort").agg(narrowest)
+    return Lookup(chosen.select("own_cohort", "narrowest.*"), "own_cohort")
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -69,24 +87,10 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         {
             "base_failed": (F.col("n_words") < rules.min_words) | too_repetitive,
             "point": F.array(*(F.sqrt(ratio(F.col(part), F.col(whole))) for part, whole, _ in COORDINATES)),
+            "own_cohort": _cohorts()[0],
         }
     )
-    cohorts = {prefix + "cohort": _cohort(columns) for prefix, columns in _COHORTS.items()}
-    different = staged(rows.where(~F.col("base_failed")).withColumns(cohorts).select(*cohorts, "point").distinct())
-    estimates = robust_covariance.fit(
-        different.select(F.explode(F.array(*cohorts)).alias("cohort"), "point"),
-        [floor for _, _, floor in COORDINATES],
-        support=rules.support,
-        min_points=rules.min_cohort,
-        max_steps=rules.max_steps,
-    )
-    offered = Lookup(estimates, "cohort").attach(rows.withColumns(cohorts), dict(zip(cohorts, _COHORTS)), how="left")
-    chosen = offered.withColumns(
-        {
-            name: F.coalesce(*(F.when(F.col(f"{level}estimate").isNotNull(), F.col(level + name)) for level in _COHORTS))
-            for name in ("cohort", "estimate")
-        }
-    )
+    chosen = _yardsticks(rows, rules).attach(rows, how="left")
     squared = robust_covariance.squared_distance(F.col("point"), F.col("estimate"), len(COORDINATES))
     limit = robust_covariance.chi_square_quantile(1 - rules.false_alarm_rate, len(COORDINATES)) ** 0.5
     is_outlier = F.coalesce(F.col("distance") > limit, F.lit(False))

@@ -18,6 +18,8 @@ from loadweave.operators.joins import Lookup
 
 # The subset of a step is off by at most one in so many points of its cohort.
 _RANK_ACCURACY = 1000
+# The quartiles to start from need less.
+_QUARTILES, _QUARTILE_ACCURACY = [0.25, 0.5, 0.75], 50
 _NORMAL_QUARTILE_RANGE = 1.349
 _SETTLED_LOG_DETERMINANT = 0.02
 
@@ -88,7 +90,7 @@ def _starting_estimates(points: DataFrame, floors: Sequence[float], min_points:
         F.count("*").alias("n_points"),
         F.array(*(F.avg(F.col("point")[i]) for i in axes)).alias("means"),
         F.array(*(F.var_pop(F.col("point")[i]) for i in axes)).alias("variances"),
-        F.array(*(F.percentile_approx(F.col("point")[i], [0.25, 0.5, 0.75], _RANK_ACCURACY) for i in axes)).alias("q"),
+        F.array(*(F.percentile_approx(F.col("point")[i], _QUARTILES, _QUARTILE_ACCURACY) for i in axes)).alias("q"),
     )
     spreads = [(F.col("q")[i][2] - F.col("q")[i][0]) / _NORMAL_QUARTILE_RANGE for i in axes]
     robust = F.struct(
@@ -111,8 +113,10 @@ class _Concentration:
         point = F.col("point")
         self._support = support
         self._distance = squared_distance(point, F.col("estimate"), n)
-        self._moments = [F.avg(point[i]).alias(f"mean_{i}") for i in range(n)]
-        self._moments += [F.avg(point[i] * point[j]).alias(f"product_{i}_{j}") for i, j in pairs]
+        inside = F.col("inside")
+        self._moments = [(F.sum(inside * point[i]) / F.sum(inside)).alias(f"mean_{i}") for i in range(n)]
+        for i, j in pairs:
+            self._moments.append((F.sum(inside * point[i] * point[j]) / F.sum(inside)).alias(f"product_{i}_{j}"))
         # The core of a normal distribution is tighter than the whole by this factor.
         widening = support / chi_square_probability(chi_square_quantile(support, n), n + 2)
         means = [F.col(f"mean_{i}") for i in range(n)]
@@ -121,12 +125,14 @@ class _Concentration:
 
     def step(self, points: DataFrame, estimates: Lookup) -> DataFrame:
         """The next estimates, each with the ``gain`` by which its log determinant fell."""
-        scored = estimates.attach(points).withColumn("distance", self._distance)
+        figures = {"distance": self._distance, "before": F.col("estimate.log_determinant")}
+        scored = estimates.attach(points).withColumns(figures)
         radius = F.percentile_approx("distance", self._support, _RANK_ACCURACY).alias("radius")
         radii = estimates.alike(scored.groupBy("cohort", F.col("start").alias("radius_start")).agg(radius))
-        is_inside = (F.col("start") == F.col("radius_start")) & (F.col("distance") <= F.col("radius"))
-        before = F.max("estimate.log_determinant").alias("before")
-        moments = radii.attach(scored).where(is_inside).groupBy("cohort", "start").agg(before, *self._moments)
+        # A weight of 0 or 1. A filter would move the distance into the join, whose code is then too long to compile.
+        inside = (F.col("distance") <= F.col("radius")).cast("double")
+        weighted = radii.attach(scored).where("start = radius_start").withColumn("inside", inside)
+        moments = weighted.groupBy("cohort", "start").agg(F.max("before").alias("before"), *self._moments)
         renewed = moments.select("cohort", "start", "before", self._estimate.alias("estimate"))
         return renewed.withColumn("gain", F.col("before") - F.col("estimate.log_determinant")).drop("before")
 

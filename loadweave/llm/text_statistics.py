@@ -63,14 +63,16 @@ def text_statistics(docs: DataFrame, *carried: Column) -> DataFrame:
         {
             "words": F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0),
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN)),
+            # Most of a text is lower-case letters and spaces, which three of the counts need not scan again.
+            "rest": F.regexp_replace(text, r"[a-z\x20\p{Ll}]+", ""),
         }
     )
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
-        "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\s\p{M}]")),
+        "n_symbols": F.regexp_count("rest", F.lit(_SYMBOL)),
+        "n_capitals": F.regexp_count("rest", F.lit(r"\p{Lu}")),
+        "n_non_letters": F.regexp_count("rest", F.lit(r"[^\p{L}\s\p{M}]")),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.col("n_repeat_words"),
