@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -47,16 +48,35 @@ def word_weights(words: Words) -> np.ndarray:
     return np.clip(words.lengths - 2, 1, 4)
 
 
-def weighted_shingles(hashes: np.ndarray, weights: np.ndarray, width: int) -> dict[int, int]:
-    """The distinct shingles of a passage, each with the sum of its words' weights."""
-    sums = np.convolve(weights, np.ones(min(width, len(weights)), int), "valid")
-    return dict(zip(shingle_hashes(hashes, width).tolist(), sums.tolist()))
+class _Shingles(NamedTuple):
+    """A passage's distinct shingles in order of their hashes, with their weights and first places."""
 
+    hashes: np.ndarray
+    weights: np.ndarray
+    places: np.ndarray
 
-def weighted_jaccard(first: dict[int, int], second: dict[int, int]) -> float:
-    """The weight of the shingles in both, over the weight of those in either."""
-    shared = sum(first[shingle] for shingle in first.keys() & second.keys())
-    return shared / (sum(first.values()) + sum(second.values()) - shared)
+    @classmethod
+    def of(cls, word_hashes: np.ndarray, weights: np.ndarray, width: int) -> "_Shingles":
+        """A shingle weighs as much as its words together."""
+        hashes, places = np.unique(shingle_hashes(word_hashes, width), return_index=True)
+        return cls(hashes, np.convolve(weights, np.ones(min(width, len(weights)), int), "valid")[places], places)
+
+    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the hashes this passage has too, and as which of its own."""
+        own = np.minimum(self.hashes.searchsorted(hashes), len(self.hashes) - 1)
+        shared = np.flatnonzero(self.hashes[own] == hashes)
+        return shared, own[shared]
+
+    def start_in(self, sequence: np.ndarray) -> int:
+        """The first place in a sequence of shingles at which this passage lines up best; it may be negative."""
+        shared, own = self._find(sequence)
+        reach = self.places.max()
+        return int(np.bincount(shared - self.places[own] + reach, self.weights[own], 1).argmax() - reach)
+
+    def similarity(self, other: "_Shingles") -> float:
+        """The weight of the shingles in both, over the weight of those in either."""
+        shared = self.weights[self._find(other.hashes)[1]].sum()
+        return float(shared / (self.weights.sum() + other.weights.sum() - shared))
 
 
 def window_shape(n_words: int) -> tuple[int, int]:
@@ -94,45 +114,54 @@ class ItemIndex:
         self._rules, self._ids, self._lengths = rules, items["item_id"].to_pylist(), words.counts
         self._shingles, by_shape = {}, {}
         for item in np.flatnonzero(self._lengths >= max(rules.min_item_words, 1)).tolist():
-            self._shingles[item] = weighted_shingles(*passages[item], rules.shingle_words)
+            self._shingles[item] = _Shingles.of(*passages[item], rules.shingle_words)
             by_shape.setdefault(window_shape(self._lengths[item]), []).append(item)
         self._classes = []
         for (size, stride), members in by_shape.items():
             n_windows = self._lengths[members] - size + 1
-            prints = [Votes(*passages[item], size).fingerprints(np.arange(n), size) for item, n in zip(members, n_windows)]
+            votes = (Votes(*passages[item], size) for item in members)
+            prints = [each.fingerprints(np.arange(n), size) for each, n in zip(votes, n_windows)]
             member, offsets = expand(n_windows)
             index = HammingIndex(np.concatenate(prints), rules.radius)
             self._classes.append(_WindowClass(size, stride, index, np.take(members, member), offsets))
 
     def _candidates(self, words: Words, hashes: np.ndarray, weights: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Texts with an item they may hold and the number of the word at which it would start."""
+        """Texts with an item they may hold and the stretch, counted in lengths of the item, in which it would start."""
         longest = max((shape.size for shape in self._classes), default=0)
         all_starts = [shape.starts_in(words) for shape in self._classes]
-        for first in range(0, len(hashes) if self._classes else 0, _WORDS_AT_ONCE):
-            reach = slice(first, first + _WORDS_AT_ONCE + longest)
+        step = max(_WORDS_AT_ONCE, longest)
+        for first in range(0, len(hashes) if self._classes else 0, step):
+            reach = slice(first, first + step + longest)
             votes, found = Votes(hashes[reach], weights[reach], longest), set()
             for shape, starts in zip(self._classes, all_starts):
-                starts = starts[slice(*np.searchsorted(starts, [first, first + _WORDS_AT_ONCE]))]
+                starts = starts[slice(*np.searchsorted(starts, [first, first + step]))]
                 for window, entry in set(shape.index.search(votes.fingerprints(starts - first, shape.size))):
                     text = words.offsets.searchsorted(starts[window], side="right") - 1
-                    found.add((int(text), int(shape.items[entry]), int(starts[window] - shape.offsets[entry])))
+                    item, start = shape.items[entry], starts[window] - shape.offsets[entry] - words.offsets[text]
+                    found.add((int(text), int(item), int(max(start, 0) // self._lengths[item])))
             yield from found
 
+    def _verify(self, hashes: np.ndarray, weights: np.ndarray, item: int, stretch: int) -> tuple[float, int]:
+        """Line an item up with a text in or beside a stretch; give their similarity there and the first word."""
+        shingles, length, width = self._shingles[item], int(self._lengths[item]), self._rules.shingle_words
+        first = max(stretch - 1, 0) * length
+        start = first + shingles.start_in(shingle_hashes(hashes[first : (stretch + 3) * length], width))
+        place = slice(max(start, 0), start + length)
+        return shingles.similarity(_Shingles.of(hashes[place], weights[place], width)), place.start
+
     def matches(self, texts: pa.StringArray) -> pa.ListArray:
         """For each text the items it holds, each at its most similar place; of equal ones, the first."""
         words = Words.split_loosely(texts)
         hashes, weights = words.hashes(), word_weights(words)
         best = {}
-        for text, item, start in self._candidates(words, hashes, weights):
-            begin, end = words.offsets[text : text + 2].tolist()
-            place = slice(max(start, begin), min(start + self._lengths[item], end))
-            passage = weighted_shingles(hashes[place], weights[place], self._rules.shingle_words)
-            rank = (-weighted_jaccard(passage, self._shingles[item]), place.start - begin)
-            best[text, item] = min(rank, best.get((text, item), rank))
+        for text, item, stretch in self._candidates(words, hashes, weights):
+            own = slice(*words.offsets[text : text + 2])
+            similarity, first_word = self._verify(hashes[own], weights[own], item, stretch)
+            if similarity >= self._rules.min_similarity:
+                best[text, item] = max((similarity, -first_word), best.get((text, item), ()))
         found = [[] for _ in range(len(texts))]
-        for (text, item), (negated, first_word) in best.items():
-            if -negated >= self._rules.min_similarity:
-                found[text].append((self._ids[item], first_word, -negated))
+        for (text, item), (similarity, earliness) in best.items():
+            found[text].append((self._ids[item], -earliness, similarity))
         return pa.array(found, _ARROW_MATCHES)
 
 
