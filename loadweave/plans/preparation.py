@@ -11,6 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadweave.errors import DataError
 from loadweave.functions.arrays import array_sum
 from loadweave.operators import scaling, splits
 from loadweave.operators.calendar import SPLITS, WINDOW_HOURS
@@ -132,9 +133,9 @@ def write_samples(store: Store, scaled: MeterSeries, names: Sequence[str] = SPLI
 
 
 def check_samples(store: Store) -> None:
-    """Fail unless the stored samples of every split have the classes that were reported for their targets."""
+    """Fail unless the stored samples of every split have the same classes as their targets, which were checked."""
     classes = splits.class_report(stored_samples(store).select("target_ts", "split", "label").distinct())
-    if classes != (expected := store.read_json("reports/sample_targets")["classes"]):
+    if classes != (expected := splits.class_report(stored(store, "sample_targets"))):
         raise DataError(f"the stored samples have the classes {classes}, but their targets have {expected}")
 
 

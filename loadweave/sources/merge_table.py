@@ -53,7 +53,7 @@ class MergeTable:
         self.partition = partition.alias(_PART)
         self.combine = combine
         self.in_order = in_order
-        empty = {"changes": {}, "layers": {}, "basis": None}
+        empty = {"changes": {}, "layers": {}, "last_added": [], "basis": None}
         self.manifest = self.store.read_json("manifest") if self.store.has("manifest") else empty
 
     @property
@@ -83,9 +83,9 @@ class MergeTable:
         keys = sorted(self.manifest["layers"], key=int)
         return self._scan(layer for key in {*keys[:1], *keys[-1:]} for layer in self.manifest["layers"][key])
 
-    def read_change(self, change: int) -> DataFrame:
-        """The rows that a remembered change brought."""
-        return self._scan(self.manifest["changes"][str(change)].values())
+    def read_last_change(self) -> DataFrame:
+        """The rows that the latest change brought."""
+        return self._scan(self.manifest["last_added"])
 
     def _partition_folders(self, version: str) -> dict[str, str]:
         names = files.list_names(self.store.spark, files.join(self.store.root, "data", version))
@@ -108,15 +108,15 @@ class MergeTable:
                 newest = self._scan(layer for key, start in crowded.items() for layer in layers[key][start:])
                 compacted = self._write(self.combine(newest))
                 layers |= {key: [*layers[key][:start], compacted[key]] for key, start in crowded.items()}
-            earlier = {} if self.in_order else self.manifest["changes"]
-            manifest = {"changes": earlier | {str(change): added}, "layers": layers, "basis": basis}
+            changes = ({} if self.in_order else self.manifest["changes"]) | {str(change): sorted(added)}
+            manifest = {"changes": changes, "layers": layers, "last_added": list(added.values()), "basis": basis}
             self.store.write_json("manifest", manifest)
             self.manifest = manifest
         return {int(key) for key in self.manifest["changes"].get(str(change), ())}
 
     def superseded_folders(self) -> list[str]:
         """The folders that the table no longer uses, for its owner to expire between changes."""
-        groups = [*self.manifest["layers"].values(), *(added.values() for added in self.manifest["changes"].values())]
+        groups = [*self.manifest["layers"].values(), self.manifest["last_added"]]
         in_use = {layer["folder"] for layers in groups for layer in layers}
         versions = files.list_names(self.store.spark, files.join(self.store.root, "data"))
         written = (folder for version in versions for folder in self._partition_folders(version).values())

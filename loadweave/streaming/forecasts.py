@@ -51,7 +51,7 @@ class Forecasts(ReadingsJob):
 
     def apply_batch(self, rows: DataFrame, batch_no: int) -> None:
         self._add(rows, batch_no)
-        targets = self._stale_hours(self.forecasts, self.basis, batch_no, range(1, WINDOW_HOURS + 1))
+        targets = self._stale_hours(self.forecasts, self.basis, range(1, WINDOW_HOURS + 1))
         if not len(targets) or self.forecasts.has_applied(batch_no):
             return
         nodes = self._node_series(targets)

@@ -46,17 +46,17 @@ class ReadingsJob(FeedJob):
     def _loads(self, days: Collection[int] | None = None) -> DataFrame:
         return hourly.with_mean_load(self.sums.read(days))
 
-    def _stale_hours(self, table: UpsertTable, basis: str, batch_no: int, lags: range) -> np.ndarray:
+    def _stale_hours(self, table: UpsertTable, basis: str, lags: range) -> np.ndarray:
         """The rows to work out in an ``hour_table`` whose hours depend on the loads that lie ``lags`` before them.
 
-        Those are the hours that the batch affects or that the table lacks, and all if its basis has changed.
+        Those are the hours that the last batch affects or that the table lacks, and all if its basis has changed.
         """
         seen = Calendar.covering(self.sums.read_outermost())
         hours = np.arange(seen.first_hour + lags[-1], seen.last_hour + lags[0] + 1, dtype=np.int32)
         if table.basis != basis:
             return hours
         done = Calendar.covering(table.read_outermost())
-        changed = self.sums.read_change(batch_no).select("hour").distinct().toArrow()["hour"].to_numpy()
+        changed = self.sums.read_last_change().select("hour").distinct().toArrow()["hour"].to_numpy()
         return hours[np.isin(hours, changed[:, None] + lags) | (hours < done.first_hour) | (hours > done.last_hour)]
 
 
@@ -91,7 +91,7 @@ class CongestionAlerts(ReadingsJob):
 
     def apply_batch(self, rows: DataFrame, batch_no: int) -> None:
         self._add(rows, batch_no)
-        stale = self._stale_hours(self.alerts, self.basis, batch_no, range(1))
+        stale = self._stale_hours(self.alerts, self.basis, range(1))
         hours = self.spark.createDataFrame(pa.table({"hour": stale, "load_kw": np.zeros(len(stale))}))
         loads = self._loads(set((stale // 24).tolist())).join(hours, "hour", "semi")
         threshold = F.lit(self.threshold_kw).cast("double").alias("threshold_kw")
@@ -120,7 +120,7 @@ class MeterAlerts(ReadingsJob):
     def apply_batch(self, rows: DataFrame, batch_no: int) -> None:
         days, key = self._add(rows, batch_no), ["meter_id", "hour"]
         if self.alerts.basis == self.basis:
-            changed = self.sums.read_change(batch_no)
+            changed = self.sums.read_last_change()
             loads, earlier = self._loads(days).join(changed, key, "semi"), self.alerts.read(days)
         else:
             loads, earlier = self._loads(), self.alerts.read()

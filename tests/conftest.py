@@ -22,7 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "Europe/Lisbon",
         "spark.sql.shuffle.partitions": "4",
     }
-    session = build_session("local[4]", settings)
+    session = build_session(os.environ.get("TEST_MASTER", "local[4]"), settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

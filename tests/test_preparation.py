@@ -55,10 +55,19 @@ def test_a_stored_preparation_takes_each_file_once_and_survives_a_stop(spark, tm
     assert after.count() == before.num_rows + 2 * 30
     assert_same_rows(after.where(after.target_ts < str(START + timedelta(hours=200))), before)
     growing = GrowingPreparation(Store(spark, prepared))
-    assert growing.samples.read_change(1).count() == 2 * 30
+    assert growing.samples.read_last_change().count() == 2 * 30
     assert growing.store.read("deliveries/1/quarantine", "reason string").collect() == [("bad_time",)]
 
 
+def test_resuming_refuses_a_finished_split_that_lost_a_class(spark, tmp_path):
+    land(tmp_path / "load_export_lines", only=export_lines("AB", range(200)))
+    store = Store(spark, tmp_path / "prepared")
+    preparation.preprocess_load_exports(spark, tmp_path, store.root)
+    store.write("samples/val", store.read("samples/val", preparation.SAMPLES_SCHEMA).where("label = 0"))
+    with pytest.raises(DataError, match="stored samples have the classes"):
+        preparation.resume_samples(spark, store.root)
+
+
 def test_the_first_delivery_needs_calibration_hours(spark, tmp_path):
     with pytest.raises(DataError, match="no calibration hours"):
         extension.add_delivery(spark, tmp_path / "prepared", land(tmp_path / "raw", only=export_lines("A", range(1))))

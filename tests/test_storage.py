@@ -53,7 +53,7 @@ def test_a_merge_writes_only_its_own_rows_once_and_atomically(spark, tmp_path):
         assert id_table(spark, tmp_path).merge(2, rows) == {0}
     with pytest.raises(Exception, match="is not true"):
         id_table(spark, tmp_path).merge(3, failing_rows(spark))
-    assert_same_rows(id_table(spark, tmp_path).read_change(2), spark.range(3, 7, 3))
+    assert_same_rows(id_table(spark, tmp_path).read_last_change(), spark.range(3, 7, 3))
     assert_same_rows(id_table(spark, tmp_path).read(), spark.range(7))
 
 
@@ -65,6 +65,8 @@ def test_small_layers_are_compacted_and_a_large_one_is_left_alone(spark, tmp_pat
         table.merge(change, spark.range(0, 3 * change, 3))
     assert len(set(table.read([0]).inputFiles()) ^ large) == 1
     assert table.read().count() == 30_000 + MOST_LAYERS
+    superseded = [folder.split("/data/")[1] for folder in table.superseded_folders()]
+    assert superseded == [f"v{version:06d}/part=0" for version in range(2, MOST_LAYERS + 1)]
 
 
 def test_upserts_give_the_same_table_in_any_order_and_when_repeated(spark, awkward_dir, tmp_path):
