@@ -121,9 +121,8 @@ class MeterSeries:
     def rows(self, *arrays: str, keep: Sequence[str] = (), key: str = "meter_id") -> DataFrame:
         """One row per ``key`` and hour, with ``hour_index``, ``hour_ts`` and the arrays' elements."""
         zipped = F.arrays_zip(*(self.own(name).alias(name) for name in arrays))
-        starts = self.frame.select(key, *keep, self.own_index.alias("start"), zipped.alias("hours"))
-        hours = starts.select("*", F.posexplode("hours").alias("place", "hour"))
-        index = F.col("start") + F.col("place")
+        hours = self.frame.select(key, "period", *keep, F.posexplode(zipped).alias("place", "hour"))
+        index = self.own_index + F.col("place")
         hour_ts = self.calendar.time_of(index).alias("hour_ts")
         return hours.select(key, index.alias("hour_index"), hour_ts, "hour.*", *keep)
 
