@@ -15,7 +15,6 @@ from loadweave.llm import robust_covariance
 from loadweave.llm.corpus import document_key, without
 from loadweave.llm.text_statistics import text_statistics
 from loadweave.operators.joins import Lookup
-from loadweave.operators.parallel import spread_by
 from loadweave.operators.staging import staged
 
 # The coordinates of a document: the root of one count over another, which evens out their variance.
@@ -54,7 +53,7 @@ def _cohorts() -> list[Column]:
 
 def _yardsticks(rows: DataFrame, rules: QualityRules) -> Lookup:
     """For each ``own_cohort``, the most specific ``cohort`` around it that has an ``estimate``."""
-    different = staged(spread_by(rows.where("NOT base_failed").select("lang", "source", "point"), "point").distinct())
+    different = staged(rows.where("NOT base_failed").select("lang", "source", "point").distinct())
     estimates = robust_covariance.fit(
         different.select(F.explode(F.array(*_cohorts())).alias("cohort"), "point"),
         [floor for _, _, floor in COORDINATES],
