@@ -77,4 +77,7 @@ def text_statistics(docs: DataFrame, *carried: Column) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.col("n_repeat_words"),
     }
-    return _with_repeat_words(parts).select("carried.*", *(n.cast("bigint").alias(name) for name, n in counts.items()))
+    result = F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
+    # A later filter cannot be pushed through a generator. If it were, it would split the text anew for every word.
+    counted = _with_repeat_words(parts).select("carried", F.array(result).alias("result"))
+    return counted.select("carried.*", F.inline_outer("result"))

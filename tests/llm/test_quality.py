@@ -41,6 +41,7 @@ def test_statistics_are_exact_even_where_window_hashes_collide(spark):
     found = text_statistics(documents(spark, texts).repartition(2), F.col("doc_id"))
     assert [row[1:] for row in in_order(found)] == [plain_statistics(text) for text in texts]
     assert "Python" not in plan_of(found)
+    assert "sort_array" not in plan_of(found.where("n_repeat_words > 0")).partition("Filter")[2].splitlines()[0]
 
 
 def test_chi_square_quantiles_match_the_tables():
