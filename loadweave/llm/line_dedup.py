@@ -32,8 +32,8 @@ def common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_length
     Only 128-bit hashes of the keys are shuffled, and a frequent one is counted in many tasks.
     """
     # Beside the explode, the key would hash the whole text again for each of its lines.
-    keyed = docs.select(document_key(), _lines().alias("lines"))
-    lines = keyed.select("doc_key", F.posexplode("lines").alias("position", "line"))
+    keyed = docs.select(document_key(), "text")
+    lines = keyed.select("doc_key", F.posexplode(_lines()).alias("position", "line"))
     bare = lines.withColumn("line", strip(F.col("line"), WHITE_SPACE)).where(F.length("line") >= min_length)
     hashed = staged(bare.select("doc_key", "position", F.unhex(F.md5(_ascii_lower(F.col("line")))).alias("key")))
     counts = hashed.groupBy("key").agg(F.count_distinct("doc_key").alias("n_documents"))
@@ -58,7 +58,8 @@ def with_kept_lines(
         F.size(lines).cast("bigint").alias("n_lines"),
         F.size(dropped).cast("bigint").alias("n_dropped"),
     )
-    return rows.withColumn(name, result).drop(dropped, lines)
+    # A later filter cannot be pushed through an explode. If it were, it would split the text anew for every line.
+    return rows.withColumn(name, F.explode(F.array(result))).drop(dropped, lines)
 
 
 def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_length: int = MIN_LENGTH) -> DataFrame:

@@ -34,3 +34,10 @@ def test_documents_are_counted_and_not_lines_or_repeated_rows(spark):
     rows += [(9, "ten\n", None, None, 0), (10, None, None, None, None), (11, "", None, None, 7)]
     found = in_order(drop_common_lines(table(spark, rows)))
     assert [(row.text, row.n_chars) for row in found] == [("nine\nnine", 9)] * 18 + [(None, None), ("", 7)]
+
+
+def test_a_text_of_very_many_lines_is_split_only_once(spark):
+    numbers = "\n".join(map(str, range(200_000)))
+    remaining = drop_common_lines(documents(spark, ["footer"] * 9 + [f"{numbers}\nfooter"]))
+    assert plan_of(remaining).count("split(") == 1
+    assert [row.text for row in remaining.collect()] == [numbers]
