@@ -16,15 +16,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadweave.llm.batches import expand, in_batches, once_per_worker
-from loadweave.llm.corpus import document_key, join_by_document, whole_text, without
+from loadweave.llm.corpus import document_key, join_by_document, unused_name, whole_text
 from loadweave.llm.simhash import HammingIndex, Votes
 from loadweave.llm.words import Words, shingle_hashes
 from loadweave.operators.staging import staged
 
+BLOCK_BYTES = 2**20
+
 _MATCHES = "array<struct<item_id: bigint, first_word: bigint, similarity: double>>"
 _ARROW_MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "first_word": pa.int64(), "similarity": pa.float64()}))
 _WORDS_AT_ONCE = 8192
@@ -165,8 +167,27 @@ class ItemIndex:
         return pa.array(found, _ARROW_MATCHES)
 
 
+def _searches(benchmark: DataFrame, rules: LeakRules, block_bytes: int) -> list[Column]:
+    """For each block of the benchmark, the list of its items in a row's text."""
+    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
+    n_blocks = max(math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes), 1)
+
+    def search(block_no: int) -> Column:
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block_no).toArrow()
+        index = once_per_worker(benchmark.sparkSession, partial(ItemIndex, block, rules))
+        return in_batches(whole_text(), lambda texts: index().matches(texts), _MATCHES)
+
+    return [search(block_no) for block_no in range(n_blocks)]
+
+
+def _in_passes(docs: DataFrame, searches: list[Column]) -> DataFrame:
+    """Each ``doc_key`` and ``match``, from one pass over the corpus per search."""
+    passes = (docs.select(document_key(), F.explode(search).alias("match")) for search in searches)
+    return staged(reduce(DataFrame.union, passes).distinct())
+
+
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), *, block_bytes: int = 2**20
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), *, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """One row per ``doc_key`` and ``item_id`` in it, with the ``first_word`` (from 0) and ``similarity``.
 
@@ -174,36 +195,48 @@ def find_leaks(
     Each is broadcast and searched for in its own pass over the corpus, so the index in a task is
     bounded and no text is shuffled. Repeated items count once; null and empty ones match nothing.
     """
-    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
-    n_blocks = max(math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes), 1)
-
-    def search(block_no: int) -> DataFrame:
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block_no).toArrow()
-        index = once_per_worker(docs.sparkSession, partial(ItemIndex, block, rules))
-        matches = in_batches(whole_text(), lambda texts: index().matches(texts), _MATCHES)
-        return docs.select(document_key(), F.inline(matches))
+    return _in_passes(docs, _searches(benchmark, rules, block_bytes)).select("doc_key", "match.*")
 
-    return staged(reduce(DataFrame.union, map(search, range(n_blocks))).distinct())
 
+def _with_matches(docs: DataFrame, name: str, searches: list[Column]) -> DataFrame:
+    """The rows with the matches of all searches as one more column.
 
-def contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """Each row's ``doc_id``, whether it is ``contaminated``, and by how many items (``n_items``).
+    The first search runs as the rows go by. Only the findings of further ones have to be joined back.
+    """
+    first, *further = searches
+    rows = docs.withColumn(name, first)
+    if not further:
+        return rows
+    others = unused_name(rows, name)
+    found = _in_passes(docs, further).groupBy("doc_key").agg(F.collect_list("match").alias(others))
+    joined = join_by_document(rows, found, "left")
+    return joined.withColumn(name, F.concat(name, F.coalesce(others, F.array()))).drop(others)
+
+
+def contamination(
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), *, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Each row's ``doc_id``, whether it is ``contaminated``, and by how many item ids (``n_items``).
 
     ``item_id``, ``first_word`` and ``similarity`` describe the closest copy; among equals, that of
-    the smallest item id. A clean document has similarity 0 and nulls for the other two.
+    the smallest item id. A clean document, such as a null or empty one, has similarity 0 and nulls
+    for the other two. With a benchmark of one block (see ``find_leaks``) nothing is shuffled.
     """
-    closest = F.min(F.struct((-F.col("similarity")).alias("rank"), "item_id", "first_word", "similarity"))
-    found = find_leaks(docs, benchmark, rules).groupBy("doc_key").agg(F.count("*").alias("n"), closest.alias("closest"))
-    return join_by_document(docs.select("doc_id", "text"), found, "left").select(
+    rows = _with_matches(docs.select("doc_id", "text"), "matches", _searches(benchmark, rules, block_bytes))
+    ranked = F.transform("matches", lambda match: F.struct(-match["similarity"], match.alias("match")))
+    return rows.withColumn("closest", F.array_min(ranked)["match"]).select(
         "doc_id",
-        F.col("n").isNotNull().alias("contaminated"),
-        F.coalesce("n", F.lit(0)).alias("n_items"),
+        (F.size("matches") > 0).alias("contaminated"),
+        F.size(F.array_distinct("matches.item_id")).cast("bigint").alias("n_items"),
         "closest.item_id",
         "closest.first_word",
         F.coalesce("closest.similarity", F.lit(0.0)).alias("similarity"),
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The rows that hold no benchmark item, with all their columns."""
-    return without(docs, find_leaks(docs, benchmark, rules))
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), *, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The rows that hold no benchmark item, with all their columns. With one block nothing is shuffled."""
+    name = unused_name(docs, "matches")
+    return _with_matches(docs, name, _searches(benchmark, rules, block_bytes)).where(F.size(name) == 0).drop(name)

@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from loadweave.llm import queries
-from loadweave.llm.decontamination import contamination, find_leaks, window_shape
+from loadweave.llm.decontamination import contamination, drop_contaminated, find_leaks, window_shape
 from loadweave.llm.simhash import HammingIndex, Votes
 from tests.comparison import assert_same_rows, run_sql
-from tests.llm.corpora import documents, in_order, table, words
+from tests.llm.corpora import documents, in_order, plan_of, table, words
 
 
 def benchmark_of(spark, items):
@@ -81,6 +81,17 @@ def test_an_item_split_over_two_documents_is_in_neither_and_ties_go_to_the_first
     assert [row[1:5] for row in found] == [(False, 0, None, None)] * 2 + [(True, 2, 0, 0)]
 
 
+@pytest.mark.parametrize("operator", [contamination, drop_contaminated])
+def test_one_block_takes_one_pass_without_a_shuffle_and_several_give_the_same_rows(spark, operator):
+    random = Random(3)
+    items = [words(random, 30) for _ in range(12)]
+    texts = [*map(" ".join, [*items, sum(items, []), words(random, 90)]), None, ""]
+    docs = table(spark, [*enumerate(texts), (0, texts[0]), (None, texts[1])]).withColumnRenamed("lang", "matches")
+    in_one = operator(docs, benchmark_of(spark, items))
+    assert "Exchange" not in plan_of(in_one) and plan_of(in_one).count("ArrowEvalPython") == 1
+    assert in_order(in_one) == in_order(operator(docs, benchmark_of(spark, items), block_bytes=800))
+
+
 def test_exactly_the_provided_documents_that_contain_an_item_are_flagged(spark, medium_dir):
     containing = "SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(lower(d.text), lower(b.text))"
     flagged = queries.flag_benchmark_leaks(spark, medium_dir).where("contaminated").select("doc_id")
