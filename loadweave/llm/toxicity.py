@@ -128,11 +128,7 @@ class ToxicityModel:
             minInstancesPerNode=3,
             seed=settings.seed,
         ).fit(training.sortWithinPartitions("order"))
-        # The two anchors keep the curve defined where the calibration fold lacks a class.
-        anchors = [{"raw": float(end), "label": end, "weight": 1.0} for end in (0, 1)]
-        points = _with_raw_score(trees, described.where(~is_training)).select("raw", "label", "weight")
-        points = points.union(small_frame(docs.sparkSession, anchors, "raw double, label int, weight double"))
-        return cls(lexicon, base_rate, trees, IsotonicRegression(featuresCol="raw", weightCol="weight").fit(points))
+        return cls(lexicon, base_rate, trees, _calibration(_with_raw_score(trees, described.where(~is_training))))
 
     def save(self, store: Store) -> None:
         """Store all parts as a new version of ``toxicity_model``."""
@@ -164,3 +160,17 @@ class ToxicityModel:
 
 def _with_raw_score(trees: GBTClassificationModel, rows: DataFrame) -> DataFrame:
     return trees.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("raw"))
+
+
+def _calibration(scored: DataFrame) -> IsotonicRegressionModel:
+    """The rising curve from ``raw`` score to toxic share.
+
+    Most clean texts end in the same leaves, so equal scores are pooled before they are shuffled.
+    Two anchors keep the curve defined where the examples lack a class.
+    """
+    ends = [{"raw": float(end), "label": end, "weight": 1.0} for end in (0, 1)]
+    anchors = small_frame(scored.sparkSession, ends, "raw double, label int, weight double")
+    share = F.sum(F.col("label") * F.col("weight")) / F.sum("weight")
+    per_score = scored.select(anchors.columns).union(anchors).groupBy("raw")
+    points = per_score.agg(share.alias("label"), F.sum("weight").alias("weight"))
+    return IsotonicRegression(featuresCol="raw", weightCol="weight").fit(points)
