@@ -4,7 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import pyarrow as pa
@@ -34,6 +34,8 @@ _LEAD_IN = frozenset(
     released software source spdx terms the this under v version work""".split()
 )
 _MATCH = pa.struct({"license": pa.string(), "similarity": pa.float64()})
+# The same few notices head most files, so a worker remembers how its latest passages matched.
+_REMEMBERED_PASSAGES = 4096
 
 
 def notice_words(text: str) -> list[str]:
@@ -47,6 +49,12 @@ def terms_of(words: Sequence[str]) -> Counter:
     return Counter([*words, *pairwise(words)])
 
 
+def _preference(match: tuple[str, float]) -> tuple:
+    """Grants before a bare reservation of rights, then the highest cosine, then the first name."""
+    license_id, cosine = match
+    return license_id == RESERVED, -cosine, license_id
+
+
 class TemplateMatcher:
     """Unit TF-IDF vectors of the templates, held as an inverted index from term to weights."""
 
@@ -62,6 +70,7 @@ class TemplateMatcher:
         for template, words in enumerate(wordings):
             for term, weight in self.vector(words).items():
                 self._postings[term].append((template, weight))
+        self._remembered = lru_cache(_REMEMBERED_PASSAGES)(self._closest)
 
     def vector(self, words: Sequence[str]) -> dict:
         """The unit vector of a passage. A term that no template has weighs as much as the rarest."""
@@ -88,15 +97,19 @@ class TemplateMatcher:
                 growing = [(*passage, *words) for passage in growing if len(passage) < self._longest]
                 yield from growing
 
-    def best(self, text: str) -> tuple[str | None, float]:
-        """The most similar licence and its cosine. Any grant goes before a bare reservation of rights."""
+    def _closest(self, passage: tuple[str, ...]) -> tuple[str, float] | None:
+        """The preferred licence among those that are similar enough to a passage, with its cosine."""
         matches = (
             (self._licenses[template], round(cosine, 9))
-            for passage in set(self._passages(text))
             for template, cosine in self.cosines(passage).items()
             if cosine >= self._min_similarity
         )
-        return min(matches, key=lambda match: (match[0] == RESERVED, -match[1], match[0]), default=(None, 0.0))
+        return min(matches, key=_preference, default=None)
+
+    def best(self, text: str) -> tuple[str | None, float]:
+        """The most similar licence and its cosine. Any grant goes before a bare reservation of rights."""
+        matches = filter(None, map(self._remembered, self._passages(text)))
+        return min(matches, key=_preference, default=(None, 0.0))
 
     def match(self, texts: pa.StringArray) -> pa.StructArray:
         """``best`` for a batch. Only the texts with a cue become Python strings."""
