@@ -18,7 +18,8 @@ from loadweave.llm.viterbi import Segmenter
 
 # The more words are sorted together, the longer the prefixes they share.
 _BATCH_BYTES = 2**21
-_REMEMBERED_WORDS = 500_000
+# Counted in characters, because in a script without spaces a whole paragraph is one word.
+_REMEMBERED_CHARS = 5_000_000
 _UNKNOWN_SURFACE = " ⁇ "
 
 
@@ -45,10 +46,11 @@ def _surface(piece: Piece, drop_mark: bool) -> bytes:
 class PieceCodec:
     """Encodes and decodes batches. The library only normalises; words are segmented by ``Segmenter``."""
 
-    def __init__(self, content: bytes):
+    def __init__(self, content: bytes, remembered_chars: int = _REMEMBERED_CHARS):
         model = PieceModel.parse(content)
         self._normalise = SentencePieceProcessor(model_proto=content).normalize
         self._segmenter, self._known = Segmenter(model), {}
+        self._known_chars, self._remembered_chars = 0, remembered_chars
         self._unknown_id = model.unknown_id
         self._is_control = np.array([piece.kind == Kind.CONTROL for piece in model.pieces])
         # Each piece as it reads within a text, then each as it reads at the start of one.
@@ -57,14 +59,15 @@ class PieceCodec:
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The piece ids of each text. Only distinct words that no recent batch had are segmented."""
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+        if self._known_chars > self._remembered_chars:
+            self._known, self._known_chars = {}, 0
             self._segmenter.forget()
         words, offsets = marked_words(pa.array(self._normalise(texts.to_pylist()), pa.string()))
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = sorted(word for word in distinct if word not in self._known)
         self._known.update(zip(new, self._segmenter.segment(new)))
+        self._known_chars += sum(map(len, new))
         packed, starts = utf8(pa.array([self._known[word] for word in distinct], pa.binary()).take(coded.indices))
         return lists_of(packed.view(np.int32), starts[offsets] // 4)
 

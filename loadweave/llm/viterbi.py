@@ -14,12 +14,14 @@ import math
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 from loadweave.llm.piece_model import Kind, PieceModel
 
 # By how much a character outside a unigram vocabulary scores below its worst piece.
 _UNKNOWN_PENALTY = 10.0
+# The walk holds a node per character, so longer words are walked in parts of about this length.
+_PART_CHARS = 4096
 
 
 class _Memo(dict):
@@ -42,6 +44,7 @@ class Segmenter:
         self._scores = {text: model.pieces[number].score for text, number in self._ids.items()}
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
         self._beginnings = {text[:end] for text in self._ids for end in range(len(text))}
+        self._neighbours = {left + right for text in self._ids for left, right in pairwise(text)}
         self._is_bpe = model.is_bpe
         self._arrivals = _Memo(self._arrival)
         self._edges = _Memo(lambda piece: (piece, len(piece), _Memo(partial(self._score, piece)), self._packed(piece)))
@@ -88,12 +91,31 @@ class Segmenter:
             _, _, _, ids, origin = origin
         return b"".join(reversed(parts))
 
+    def _parts(self, word: str) -> Iterator[str]:
+        """A long word cut where no piece, and no run of unknown characters, can reach across."""
+        start, end = 0, _PART_CHARS
+        while end < len(word):
+            if word[end - 1 : end + 1] in self._neighbours or self._packed(word[end]) is self._unknown:
+                end += 1
+            else:
+                yield word[start:end]
+                start, end = end, end + _PART_CHARS
+        yield word[start:]
+
     def segment(self, sorted_words: Iterable[str]) -> Iterator[bytes]:
         """The ids of each word. Of equally good paths, that with the longest last piece wins."""
+        for are_long, words in groupby(sorted_words, lambda word: len(word) > _PART_CHARS):
+            if are_long:
+                yield from (b"".join(self._walk(self._parts(word))) for word in words)
+            else:
+                yield from self._walk(words)
+
+    def _walk(self, words: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each word, scoring only what follows the prefix it shares with the word before."""
         # A node holds its open tail, its best path's last piece, score and last ids, and the node before that piece.
         path, walked = [("", "", 0.0, b"", None)], ""
         arrivals, is_bpe = self._arrivals, self._is_bpe
-        for word in sorted_words:
+        for word in words:
             depth = 0
             for own, other in zip(word, walked):
                 if own != other:

@@ -1,5 +1,7 @@
 """Token counts and piece ids against the tokenizers' own libraries."""
 
+import tracemalloc
+from dataclasses import replace
 from pathlib import Path
 from random import Random
 
@@ -14,7 +16,7 @@ from loadweave.errors import DataError
 from loadweave.llm import piece_codec, queries
 from loadweave.llm.corpus import read_documents
 from loadweave.llm.piece_codec import PieceCodec
-from loadweave.llm.piece_model import PieceModel
+from loadweave.llm.piece_model import Kind, PieceModel
 from loadweave.llm.queries import PIECE_MODEL
 from loadweave.llm.token_counts import TokenCounter, token_counts
 from loadweave.llm.viterbi import Segmenter
@@ -84,6 +86,31 @@ def test_long_words_and_runs_of_spaces_are_segmented_whole(codec, library):
     assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def test_a_text_without_spaces_takes_little_more_memory_than_its_ids(content, library):
+    text = "".join(Random(0).choices(["漢", "字", "。", "\U0001f9ec", "the", "ing", "7"], k=60_000))
+    segmenter = Segmenter(PieceModel.parse(content))
+    tracemalloc.start()
+    (packed,) = segmenter.segment([f"▁{text}"])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert memoryview(packed).cast("i").tolist() == library.encode(text) and peak < 5 * len(packed)
+
+
+def test_a_long_run_of_unknown_characters_stays_one_id(content):
+    model = PieceModel.parse(content)
+    without_bytes = replace(model, pieces=[piece for piece in model.pieces if piece.kind != Kind.BYTE])
+    short, long = Segmenter(without_bytes).segment(["▁a" + "\U0001f9ec" * n + "b" for n in (1, 10_000)])
+    assert short == long
+
+
+def test_remembered_words_are_bounded_by_their_length(content, library):
+    codec, random = PieceCodec(content, remembered_chars=3000), Random(0)
+    for _ in range(20):
+        texts = ["".join(random.choices("漢字とかな。", k=999))]
+        assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+        assert sum(map(len, codec._known)) <= 4000
+
+
 def test_a_unigram_model_gets_a_path_of_the_best_score(content):
     unigram = as_model_type(content, 1)
     library, random = SentencePieceProcessor(model_proto=unigram), Random(0)
