@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loadweave.functions.numbers import ratio
 from loadweave.llm import robust_covariance
-from loadweave.llm.corpus import document_key, without
+from loadweave.llm.corpus import document_key
 from loadweave.llm.text_statistics import text_statistics
 from loadweave.operators.joins import Lookup
 from loadweave.operators.staging import staged
@@ -68,19 +68,10 @@ def _yardsticks(rows: DataFrame, rules: QualityRules) -> Lookup:
     return Lookup(chosen.select("own_cohort", "narrowest.*"), "own_cohort")
 
 
-def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """Each row's ``doc_key``, ``doc_id``, ``text_statistics`` and verdict.
-
-    ``base_failed`` marks texts with too few words, null and empty ones included, or too many in
-    repeated windows. The others shape the estimates, with equal statistics counted once, so that
-    copies cannot take over a cohort. A null ``lang`` or ``source`` is a value of its own.
-
-    ``distance`` is the Mahalanobis distance from the most specific ``cohort`` that is large enough.
-    ``kept`` is false if the fixed rules fail or the distance is strictly above the chi-square limit.
-    Where even the corpus is too small, both are null and the fixed rules decide alone.
-    """
+def _verdicts(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
+    """One ``carried`` column of each row, with its statistics and verdict. Texts are measured only once."""
     labels = [F.col(name).cast("string").alias(name) for name in ("lang", "source")]
-    statistics = staged(text_statistics(docs, document_key(), *labels))
+    statistics = staged(text_statistics(docs, carried, *labels))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     rows = statistics.withColumns(
         {
@@ -94,9 +85,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     limit = robust_covariance.chi_square_quantile(1 - rules.false_alarm_rate, len(COORDINATES)) ** 0.5
     is_outlier = F.coalesce(F.col("distance") > limit, F.lit(False))
     return chosen.withColumn("distance", F.sqrt(F.abs(squared))).select(
-        "doc_key",
-        "doc_key.doc_id",
-        *statistics.drop("doc_key", "lang", "source").columns,
+        *statistics.drop("lang", "source").columns,
         "base_failed",
         "cohort",
         "distance",
@@ -104,9 +93,25 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     )
 
 
+def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+    """Each row's ``doc_key``, ``doc_id``, ``text_statistics`` and verdict.
+
+    ``base_failed`` marks texts with too few words, null and empty ones included, or too many in
+    repeated windows. The others shape the estimates, with equal statistics counted once, so that
+    copies cannot take over a cohort. A null ``lang`` or ``source`` is a value of its own.
+
+    ``distance`` is the Mahalanobis distance from the most specific ``cohort`` that is large enough.
+    ``kept`` is false if the fixed rules fail or the distance is strictly above the chi-square limit.
+    Where even the corpus is too small, both are null and the fixed rules decide alone.
+    """
+    verdicts = _verdicts(docs, document_key(), rules)
+    return verdicts.select("doc_key", "doc_key.doc_id", *verdicts.drop("doc_key").columns)
+
+
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns.
+    """The rows that ``judge_quality`` keeps, with all their columns. Each is judged in its own cohort.
 
-    A document that is listed under several languages or sources goes if any of them rejects it.
+    The rows are stored beside their statistics, so no verdict has to be joined back. The fit reads
+    only the statistics, and no text is shuffled unless the estimates are too many to broadcast.
     """
-    return without(docs, staged(judge_quality(docs, rules).where(~F.col("kept")).select("doc_key")))
+    return _verdicts(docs, F.struct("*").alias("row"), rules).where("kept").select("row.*")

@@ -5,10 +5,10 @@ from random import Random
 import pytest
 
 import corpus_pipeline
-from loadweave.llm import piece_codec
+from loadweave.llm import piece_codec, quality
 from loadweave.llm.corpus import read_corpus_table
 from loadweave.llm.queries import PIECE_MODEL
-from tests.llm.corpora import CLASHING, in_order, odd_rows, prose, words, write_corpus
+from tests.llm.corpora import CLASHING, in_order, odd_rows, plan_of, prose, words, write_corpus
 
 # How many of the odd rows each filtering stage drops: short texts, repeats and a benchmark item.
 N_DROPPED = {"quality_rules": 10, "line_dedup": 0, "near_dedup": 2, "decontamination": 1}
@@ -26,6 +26,19 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
     assert in_order(piece_codec.decode(encoded, PIECE_MODEL)) == list(enumerate(clean))
 
 
+def test_the_quality_stage_keeps_what_the_rules_keep_without_shuffling_a_text(spark, tmp_path):
+    random = Random(1)
+    clean = [prose(random, n_words) for n_words in range(150, 250)]
+    texts = [*clean, prose(random, 200).replace(" ", "### "), "too short", None]
+    rows = [(number, text, "aa", "web", 0) for number, text in enumerate(texts)]
+    folder = write_corpus(tmp_path, rows + rows[:1] * 50, [], [])
+    docs = read_corpus_table(spark, folder, "documents")
+    remaining = corpus_pipeline.filter_quality(spark, docs, folder)
+    assert "hashpartitioning" not in plan_of(remaining)
+    kept = sorted(row.doc_id for row in quality.judge_quality(docs).where("kept").collect())
+    assert sorted(row.doc_id for row in remaining.collect()) == kept == [0] * 50 + list(range(100))
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
 def test_a_stage_passes_odd_rows_on_with_all_their_columns(spark, odd_corpus, empty_corpus, name, stage):
     docs = read_corpus_table(spark, odd_corpus, "documents")
