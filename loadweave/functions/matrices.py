@@ -1,5 +1,6 @@
 """Conversions between Arrow lists and NumPy matrices, and a sparse product, for use in tasks."""
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,18 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def in_tables(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """The rows of the batches, in their order, as tables of ``n_rows``; the last may be shorter."""
+    waiting = None
+    for batch in batches:
+        waiting = pa.Table.from_batches([*(waiting.to_batches() if waiting else ()), batch])
+        while len(waiting) >= n_rows:
+            yield waiting[:n_rows]
+            waiting = waiting[n_rows:]
+    if waiting:
+        yield waiting
+
+
 def _is_dense(n_entries: int, shape: tuple[int, int]) -> bool:
     return n_entries >= _DENSE_FROM * shape[0] * shape[1]
 

@@ -30,15 +30,20 @@ def _choose_leaders(edges: DataFrame, pass_no: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
 
 
-def _finish_contraction(edges: pa.Table) -> pa.Table:
-    """One ``leader`` per component for each ``node`` of a small graph, by hooking and pointer jumping."""
-    ends = pa.chunked_array(edges["src"].chunks + edges["dst"].chunks).combine_chunks().dictionary_encode()
-    src, dst = ends.indices.to_numpy().reshape(2, -1)
-    leader = np.arange(len(ends.dictionary))
+def unite(leader: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Each node's leader once these edges are added, by hooking and pointer jumping. Nodes are numbered from 0."""
+    leader = leader.copy()
     while (leader[src] != leader[dst]).any():
         np.minimum.at(leader, np.maximum(leader[src], leader[dst]), np.minimum(leader[src], leader[dst]))
         while (leader[leader] != leader).any():
             leader = leader[leader]
+    return leader
+
+
+def _finish_contraction(edges: pa.Table) -> pa.Table:
+    """One ``leader`` per component for each ``node`` of a small graph."""
+    ends = pa.chunked_array(edges["src"].chunks + edges["dst"].chunks).combine_chunks().dictionary_encode()
+    leader = unite(np.arange(len(ends.dictionary)), *ends.indices.to_numpy().reshape(2, -1))
     return pa.table({"node": ends.dictionary, "leader": ends.dictionary.take(leader)})
 
 

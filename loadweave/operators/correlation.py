@@ -1,20 +1,23 @@
 """Pearson correlations between meters' load profiles, computed and reduced tile by tile."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadweave.functions.matrices import to_lists, to_matrix
 from loadweave.functions.numbers import quantile_position, ratio
 from loadweave.limits import limit, parallelism
+from loadweave.operators.ball_tree import BallTree
 from loadweave.operators.ordering import exact_quantiles
 from loadweave.operators.pair_tiles import Pairs, Reducer, scan_blocks, scan_groups, unit_rows
 from loadweave.operators.profiles import varying_meters
 from loadweave.operators.series import MeterSeries
-from loadweave.operators.similar_blocks import find_centres, similar_blocks
+from loadweave.operators.splits import SEED
 from loadweave.operators.staging import staged
 
 EDGE_THRESHOLD = 0.85
@@ -22,16 +25,47 @@ EDGES_SCHEMA = "src string, dst string, r double"
 
 # Blocks are not made smaller than this merely to occupy more cores, nor larger for short profiles.
 _SMALLEST_BLOCK, _LARGEST_BLOCK = 128, 16_384
+# Meters within this angle of one another are laid out together, whatever is searched for.
+_FAMILY_ANGLE = math.acos(EDGE_THRESHOLD)
 _HISTOGRAM_BINS = 2**14
 # Estimated quantiles pair each meter with the others of a random group of about this size.
 _SAMPLE_GROUP = 1024
 _SUMMARY_POINTS = 2048
-# The centres by which a threshold search lays out its blocks come from at most so many meters.
-_CENTRE_SAMPLE = 4096
+# Exact figures start from a sample of random groups that holds at most one in so many of the pairs.
+_LEAST_GROUPS = 16
+# A quantile's bracket reaches this many standard errors of the sample's ranks to either side.
+_BRACKET_ERRORS = 6.0
 
 
 def _bin_of(r: np.ndarray) -> np.ndarray:
-    return ((r + 1) * (_HISTOGRAM_BINS / 2)).astype(np.int32)
+    return ((r + 1) * (_HISTOGRAM_BINS / 2)).astype(np.int64)
+
+
+def _counted_values(kept_bins: np.ndarray) -> Reducer:
+    """Counts each ``value`` in the kept bins. The middle of any other ``bin`` stands for all its values."""
+
+    def count_values(pairs: Pairs) -> dict:
+        bin_no = _bin_of(pairs.r)
+        values, n = np.unique(pairs.r[kept_bins[bin_no]], return_counts=True)
+        others = np.bincount(bin_no, minlength=len(kept_bins)) * ~kept_bins
+        values = np.append(values, (np.flatnonzero(others) + 0.5) / (_HISTOGRAM_BINS / 2) - 1)
+        return {"bin": _bin_of(values), "value": values, "n": np.append(n, others[others > 0])}
+
+    return Reducer(count_values, "bin bigint, value double, n bigint")
+
+
+def _bins_holding(counted: DataFrame, fractions: Sequence[float], n_errors: float) -> np.ndarray:
+    """Marks the bins of these quantiles of ``_counted_values``, give or take so many standard errors of a rank."""
+    bins = counted.groupBy("bin").sum("n").toArrow()
+    counts = np.zeros(_HISTOGRAM_BINS + 1, np.int64)
+    counts[bins[0].to_numpy()] = bins[1].to_numpy()
+    seen, marked = counts.cumsum(), np.zeros(len(counts), bool)
+    margin = n_errors * math.sqrt(seen[-1]) / 2
+    for fraction in fractions:
+        low, high, _ = quantile_position(fraction, int(seen[-1]))
+        first, last = np.searchsorted(seen, [low - math.ceil(margin), high + math.ceil(margin)], "right")
+        marked[first : last + 1] = True
+    return marked
 
 
 def _profiles(series: MeterSeries) -> tuple[DataFrame, int]:
@@ -66,70 +100,99 @@ class Correlations:
         grouped = self.profiles.withColumns({"group": F.lit(0), "n_blocks": F.lit(n_blocks)})
         return scan_groups(grouped, math.comb(n_blocks + 1, 2), reducer._replace(to_unit_rows=self.unit_rows))
 
-    def blocks_for(self, threshold: float) -> tuple[DataFrame, int]:
-        """``similar_blocks`` around the centres of a sample that fits in one block."""
-        size = min(self.block_meters, _CENTRE_SAMPLE)
-        drawn = self.profiles.where(F.pmod(F.xxhash64("meter_id"), self.n_meters) < size)
-        sample = (self.profiles if drawn.isEmpty() else drawn).limit(size).toArrow()["profile"]
-        centres = find_centres(self.unit_rows(sample), threshold)
-        return similar_blocks(self.profiles, self.unit_rows, centres, self.block_meters, threshold)
+    def _scan_random_groups(self, reducer: Reducer, n_groups: int, seed: int) -> DataFrame:
+        n_blocks = max(2 if n_groups == 1 else 1, math.ceil(self.n_meters / n_groups / self.block_meters))
+        group = F.pmod(F.xxhash64(F.lit(seed), "meter_id"), n_groups)
+        grouped = self.profiles.withColumns({"group": group, "n_blocks": F.lit(n_blocks)})
+        n_tiles = n_groups * math.comb(n_blocks + 1, 2)
+        return scan_groups(grouped, n_tiles, reducer._replace(to_unit_rows=self.unit_rows))
+
+    def _scan_sample(self, reducer: Reducer) -> DataFrame:
+        """A share of the pairs in which every meter takes part, with work linear in the meters."""
+        return self._scan_random_groups(reducer, max(_LEAST_GROUPS, self.n_meters // _SAMPLE_GROUP), SEED)
+
+    @property
+    def _has_many_blocks(self) -> bool:
+        return self.n_meters > 2 * self.block_meters
+
+    def blocks_for(self, threshold: float, at_most: float | None = None) -> tuple[DataFrame, int]:
+        """Unit profiles in blocks, and their number of tiles, for pairs from ``threshold`` up or ``at_most`` down."""
+        to_unit_rows = self.unit_rows
+
+        @F.arrow_udf("array<double>")
+        def unit(profiles: pa.Array) -> pa.Array:
+            return to_lists(to_unit_rows(profiles))
+
+        points = self.profiles.select("meter_id", unit("profile").alias("centre"))
+        tree = BallTree.build(points, self.block_meters, _FAMILY_ANGLE)
+        placed, n_tiles = tree.tiling(math.acos(threshold), math.inf if at_most is None else math.acos(at_most)).placed()
+        return placed.withColumnRenamed("centre", "profile"), n_tiles
+
+    def _scan_strong(self, reducer: Reducer) -> DataFrame:
+        """Like ``_scan``, but among many blocks it skips the tiles that provably hold nothing for the reducer."""
+        if not (self._has_many_blocks and 0 < reducer.at_least <= 1):
+            return self._scan(reducer)
+        return scan_blocks(*self.blocks_for(reducer.at_least), reducer._replace(to_unit_rows=to_matrix))
 
     def edges(self, threshold: float = EDGE_THRESHOLD) -> DataFrame:
-        """``src`` < ``dst`` and ``r`` of every pair that reaches the threshold in single precision.
+        """``src`` < ``dst`` and ``r`` of every pair that reaches the threshold in single precision."""
+        return self._scan_strong(Reducer(Pairs.named, EDGES_SCHEMA, threshold))
+
+    def extremes(self) -> tuple[float, float]:
+        """The lowest and the highest of 0 and all correlations, by branch and bound.
 
-        Where the meters fill more than two blocks, tiles that provably hold no edge are skipped.
+        Among many blocks, a sample sets the marks, and only the tiles that could beat one are compared.
         """
-        reducer = Reducer(Pairs.named, EDGES_SCHEMA, threshold, self.unit_rows)
-        if self.n_meters <= 2 * self.block_meters or not 0 < threshold <= 1:
-            return self._scan(reducer)
-        placed, n_tiles = self.blocks_for(threshold)
-        return scan_blocks(placed.withColumn("group", F.lit(0)), n_tiles, reducer)
+        reducer = Reducer(lambda pairs: {"low": [pairs.r.min()], "high": [pairs.r.max()]}, "low double, high double")
+
+        def range_of(strips: DataFrame) -> tuple[float, float]:
+            return tuple(strips.agg(F.least(F.min("low"), F.lit(0.0)), F.greatest(F.max("high"), F.lit(0.0))).first())
+
+        if not self._has_many_blocks:
+            return range_of(self._scan(reducer))
+        low, high = range_of(self._scan_sample(reducer))
+        return range_of(scan_blocks(*self.blocks_for(high, low), reducer._replace(to_unit_rows=to_matrix)))
 
     def summary(self) -> DataFrame:
-        """Range and mean of the full correlation matrix with a zero diagonal."""
+        """Range and mean of the full correlation matrix with a zero diagonal.
+
+        The mean needs no pairs: all cells add up to the squared length of the sum of the unit profiles.
+        """
+        to_unit_rows = self.unit_rows
 
-        def extremes(pairs: Pairs) -> dict:
-            return {"low": [pairs.r.min()], "high": [pairs.r.max()], "total": [pairs.r.sum()]}
+        def sums_by_hour(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for unit in (to_unit_rows(batch["profile"]) for batch in batches):
+                sums = {"total": unit.sum(axis=0), "diagonal": np.square(unit).sum(axis=0)}
+                yield pa.record_batch({"hour": np.arange(unit.shape[1])} | sums)
 
-        diagonal = F.lit(0.0 if self.n_meters else None).cast("double")
-        return self._scan(Reducer(extremes, "low double, high double, total double")).agg(
+        low, high = self.extremes() if self.n_meters else (None, None)
+        hours = self.profiles.select("profile").mapInArrow(sums_by_hour, "hour bigint, total double, diagonal double")
+        cells = hours.groupBy("hour").agg((F.sum("total") * F.sum("total") - F.sum("diagonal")).alias("total"))
+        return cells.agg(
             F.lit(self.n_meters).cast("long").alias("n_meters"),
             F.lit(self.n_pairs).cast("long").alias("n_pairs"),
-            F.least(F.min("low"), diagonal).alias("min_r"),
-            F.greatest(F.max("high"), diagonal).alias("max_r"),
-            F.coalesce(F.try_divide(2 * F.sum("total"), F.lit(float(self.n_meters**2))), diagonal).alias("mean_r"),
+            F.lit(low).cast("double").alias("min_r"),
+            F.lit(high).cast("double").alias("max_r"),
+            F.try_divide(F.sum("total"), F.lit(float(self.n_meters**2))).alias("mean_r"),
         )
 
-    def quantiles(self, fractions: Sequence[float]) -> list[float | None]:
-        """Exact quantiles of all correlations, in two scans.
+    def quantiles(self, fractions: Sequence[float], bracket_errors: float = _BRACKET_ERRORS) -> list[float | None]:
+        """Exact quantiles of all correlations, from one scan of the pairs.
 
-        A histogram locates each quantile. The second scan keeps the values in and beside those
-        bins, and lets one value stand for each stretch between them, so that ranks stay right.
+        A sample brackets each quantile. The scan keeps the values inside the brackets and only counts
+        the others by bin, so that ranks stay right. Should a bracket miss, those counts tell the right
+        bin for a second scan.
         """
         if not self.n_pairs:
             return [None] * len(fractions)
-
-        def histogram(pairs: Pairs) -> dict:
-            counts = np.bincount(_bin_of(pairs.r))
-            return {"bin": np.flatnonzero(counts), "n": counts[counts > 0]}
-
-        bins = self._scan(Reducer(histogram, "bin bigint, n bigint")).groupBy("bin").sum("n").toArrow()
-        counts = np.zeros(_HISTOGRAM_BINS + 1, np.int64)
-        counts[bins[0].to_numpy()] = bins[1].to_numpy()
-        near = np.zeros(len(counts), bool)
-        for fraction in fractions:
-            for found in np.searchsorted(counts.cumsum(), quantile_position(fraction, self.n_pairs)[:2], "right"):
-                near[max(found - 1, 0) : found + 2] = True
-        stretch_start = np.maximum.accumulate(np.where(near, np.arange(len(near)) + 1, 0))
-
-        def candidates(pairs: Pairs) -> dict:
-            bin_no = _bin_of(pairs.r)
-            values, n = np.unique(pairs.r[near[bin_no]], return_counts=True)
-            others = np.bincount(stretch_start[bin_no[~near[bin_no]]])
-            stand_ins = (np.flatnonzero(others) + 0.5) / (_HISTOGRAM_BINS / 2) - 1
-            return {"value": np.concatenate([values, stand_ins]), "n": np.concatenate([n, others[others > 0]])}
-
-        return exact_quantiles(self._scan(Reducer(candidates, "value double, n bigint")), fractions)
+        sample = self._scan_sample(_counted_values(np.zeros(_HISTOGRAM_BINS + 1, bool)))
+        kept_bins = _bins_holding(sample, fractions, bracket_errors)
+        while True:
+            counted = staged(self._scan(_counted_values(kept_bins)).groupBy("bin", "value").agg(F.sum("n").alias("n")))
+            needed = _bins_holding(counted, fractions, 0)
+            if kept_bins[needed].all():
+                return exact_quantiles(counted, fractions)
+            kept_bins = kept_bins | needed
 
     def threshold_sweep(self, percents: Sequence[int]) -> DataFrame:
         """Edges, density and isolated meters of the graph at each threshold, from one scan."""
@@ -152,7 +215,7 @@ class Correlations:
                 (self.n_meters - F.count(f"degree_{level}")).alias("n_isolated"),
             )
 
-        ends = self._scan(Reducer(ends_by_level, "meter_id string, level bigint, n bigint", thresholds[0]))
+        ends = self._scan_strong(Reducer(ends_by_level, "meter_id string, level bigint, n bigint", thresholds[0]))
         degrees = ends.groupBy("meter_id").agg(
             *(F.sum(F.when(ends.level >= level, ends.n)).alias(f"degree_{level}") for level in range(len(percents)))
         )
@@ -173,9 +236,5 @@ class Correlations:
             return {"value": np.sort(pairs.r)[(ends[:-1] + ends[1:]) // 2], "n": np.diff(ends)}
 
         n_groups = max(1, self.n_meters // group_meters)
-        n_blocks = max(2, math.ceil(self.n_meters / n_groups / self.block_meters))
-        group = F.pmod(F.xxhash64(F.lit(seed), "meter_id"), n_groups)
-        grouped = self.profiles.withColumns({"group": group, "n_blocks": F.lit(n_blocks)})
-        n_tiles = n_groups * math.comb(n_blocks + 1, 2)
-        summaries = scan_groups(grouped, n_tiles, Reducer(summarise, "value double, n bigint", -1.0, self.unit_rows))
+        summaries = self._scan_random_groups(Reducer(summarise, "value double, n bigint"), n_groups, seed)
         return exact_quantiles(summaries, fractions, interpolate=False)

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadweave.functions.matrices import to_matrix
@@ -69,21 +69,24 @@ class Reducer(NamedTuple):
     to_unit_rows: Callable[[pa.ChunkedArray], np.ndarray] = unit_rows
 
 
-def _strips(tile: pa.Table, low_block: int, high_block: int, strip_pairs: int, reducer: Reducer) -> Iterator[Pairs]:
-    tile = tile.sort_by("meter_id")
-    ids, block = tile["meter_id"].combine_chunks(), tile["block"].to_numpy()
-    rows, columns = np.flatnonzero(block == low_block), np.flatnonzero(block == high_block)
-    unit = reducer.to_unit_rows(tile["profile"])
-    right = unit[columns]
-    height = max(1, strip_pairs // max(len(columns), 1))
-    for start in range(0, len(rows), height):
-        strip, skipped = rows[start : start + height], start if low_block == high_block else 0
-        r = np.clip(unit[strip] @ right[skipped:].T, -1.0, 1.0)
-        wanted = reaches(r, reducer.at_least)
-        if low_block == high_block:
-            wanted &= strip[:, None] < columns[skipped:]
-        if wanted.any():
-            yield Pairs(ids, strip, columns[skipped:], wanted, r[wanted])
+def strip_pairs(spark: SparkSession) -> int:
+    """How many pairs a task takes on at once."""
+    return limit(spark, "taskBytes") // _BYTES_PER_PAIR
+
+
+def strips_of(
+    vectors: np.ndarray, block: np.ndarray, low: int, high: int, n_pairs: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The places of some rows of the low block and of the rows of the high one, and their products.
+
+    Within one block, a strip's columns start at its first row.
+    """
+    rows, columns = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    right = vectors[columns]
+    height = max(1, n_pairs // max(len(columns), 1))
+    for start in range(0, len(rows) if len(columns) else 0, height):
+        strip, skipped = rows[start : start + height], start if low == high else 0
+        yield strip, columns[skipped:], vectors[strip] @ right[skipped:].T
 
 
 def scan_groups(grouped: DataFrame, n_tiles: int, reducer: Reducer) -> DataFrame:
@@ -94,19 +97,39 @@ def scan_groups(grouped: DataFrame, n_tiles: int, reducer: Reducer) -> DataFrame
 
 
 def scan_blocks(placed: DataFrame, n_tiles: int, reducer: Reducer) -> DataFrame:
-    """Reduce the pairs between each ``block`` of a ``group`` and its ``partners``, which must name it in turn."""
-    spark = placed.sparkSession
-    strip_pairs = limit(spark, "taskBytes") // _BYTES_PER_PAIR
+    """Reduce the pairs of meters in the tiles of ``map_tiles``."""
+    n_pairs = strip_pairs(placed.sparkSession)
+
+    def reduce_tile(tile: pa.Table, low: int, high: int) -> Iterator[dict]:
+        tile = tile.sort_by("meter_id")
+        ids, unit = tile["meter_id"].combine_chunks(), reducer.to_unit_rows(tile["profile"])
+        for rows, columns, products in strips_of(unit, tile["block"].to_numpy(), low, high, n_pairs):
+            r = np.clip(products, -1.0, 1.0)
+            wanted = reaches(r, reducer.at_least)
+            if low == high:
+                wanted &= rows[:, None] < columns
+            if wanted.any():
+                yield reducer.reduce(Pairs(ids, rows, columns, wanted, r[wanted]))
+
+    meters = placed.select("group", "meter_id", "profile", "block", "partners")
+    return map_tiles(meters, n_tiles, reduce_tile, reducer.schema)
+
+
+def map_tiles(
+    placed: DataFrame, n_tiles: int, work: Callable[[pa.Table, int, int], Iterator[dict]], schema: str
+) -> DataFrame:
+    """Bring each ``block`` of a ``group`` together with each of its ``partners``, which must name it in turn.
+
+    ``work`` takes the rows of such a tile and the numbers of its low and high block, and yields columns.
+    """
 
-    def reduce_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(batches)
-        for pairs in _strips(tile, key[1].as_py(), key[2].as_py(), strip_pairs, reducer):
-            yield pa.record_batch(reducer.reduce(pairs))
+    def map_tile(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(pa.record_batch, work(pa.Table.from_batches(batches), key[1].as_py(), key[2].as_py()))
 
-    copies = placed.select("group", "meter_id", "profile", "block", F.explode("partners").alias("partner"))
+    copies = placed.withColumn("partner", F.explode("partners")).drop("partners")
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
     # A tile is small to move but costly to compute, so tiles are dealt out in turn and not by bytes.
-    n_tasks = max(min(n_tiles, 2 * parallelism(spark)), math.isqrt(n_tiles), 1)
+    n_tasks = max(min(n_tiles, 2 * parallelism(placed.sparkSession)), math.isqrt(n_tiles), 1)
     task = F.pmod(F.col("group") + high * (high + 1) / 2 + low, n_tasks).cast("int")
     tiles = copies.withColumns({"low": low, "high": high, "task": task}).repartitionById(n_tasks, "task")
-    return tiles.groupBy("group", "low", "high", "task").applyInArrow(reduce_tile, reducer.schema)
+    return tiles.groupBy("group", "low", "high", "task").applyInArrow(map_tile, schema)
