@@ -70,6 +70,13 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return table(spark, enumerate(texts))
 
 
+def embeddings(spark: SparkSession, rows: Iterable[Sequence], component: str = "float") -> DataFrame:
+    """Rows of id, vector and label, beside columns whose names the operators use themselves."""
+    clashing = "digest node scope vector n_links kept score rank row chosen width is_anchor".split()
+    schema = f"vec_id bigint, embedding array<{component}>, label int, " + " string, ".join(clashing) + " string"
+    return table(spark, ((*row, *clashing) for row in rows), schema)
+
+
 def in_order(result: DataFrame) -> list[Row]:
     """The rows by ``doc_id``, those without one first."""
     return sorted(result.collect(), key=lambda row: (row.doc_id is not None, row.doc_id))
