@@ -1,15 +1,21 @@
-"""The operators applied to the tables of a data folder: ``documents``, ``labels`` and ``benchmark``."""
+"""The operators applied to the tables of a data folder: ``documents``, ``labels``, ``benchmark`` and ``embeddings``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadweave.llm import decontamination, line_dedup, near_dedup, piece_codec, quality, secret_scan, token_counts
 from loadweave.llm.corpus import read_corpus_table, read_documents
+from loadweave.llm.embedding_dedup import EmbeddingRules, embedding_groups
+from loadweave.llm.hard_negatives import mine_hard_negatives
 from loadweave.llm.language_id import LanguageIdentifier
+from loadweave.llm.manifest import Manifest
 from loadweave.llm.minhash import NearDuplicateRules
 from loadweave.llm.toxicity import ToxicityModel
+from loadweave.llm.vectors import read_embeddings
+from loadweave.sources.store import Store
 
 PIECE_MODEL = "piece_bpe_32k.model"
+ANCHOR_EVERY = 50
 
 
 def _is_in_fold(fold: int, n_folds: int) -> Column:
@@ -91,3 +97,27 @@ def count_tokens(spark: SparkSession, data_dir: str, *, tokenizer: str = PIECE_M
 def encode_pieces(spark: SparkSession, data_dir: str, *, model: str = PIECE_MODEL) -> DataFrame:
     """Encode every document as piece ids, and tell whether they decode to it again."""
     return piece_codec.encode(read_documents(spark, data_dir), model)
+
+
+def group_similar_embeddings(spark: SparkSession, data_dir: str, *, min_cosine: float = 0.98) -> DataFrame:
+    """Give every embedding's number of near copies and their group, and mark the one to keep."""
+    return embedding_groups(read_embeddings(spark, data_dir), EmbeddingRules(min_cosine))
+
+
+def record_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store a Merkle manifest of the documents, and give each one's leaf, its proof and the root."""
+    manifest = Manifest.build(read_documents(spark, data_dir))
+    manifest.save(Store(spark, output_dir))
+    root = F.lit(manifest.root).cast("string").alias("root")
+    return manifest.prove(manifest.leaves).select(F.col("id").alias("doc_id"), "leaf", "subroot", root, "proof")
+
+
+def audit_documents(spark: SparkSession, data_dir: str, *, manifest_dir: str) -> DataFrame:
+    """Tell for every document in a stored manifest whether the folder's copy of it still leads to the root."""
+    audited = Manifest.load(Store(spark, manifest_dir)).audit(read_documents(spark, data_dir))
+    return audited.select(F.col("id").alias("doc_id"), "leaf", "shown_leaf", "folded_root", "verified")
+
+
+def mine_negatives(spark: SparkSession, data_dir: str, *, anchor_every: int = ANCHOR_EVERY) -> DataFrame:
+    """Give hard negatives for the positives of every embedding whose id is a multiple of ``anchor_every``."""
+    return mine_hard_negatives(read_embeddings(spark, data_dir), F.col("vec_id") % anchor_every == 0)

@@ -1,4 +1,4 @@
-"""DuckDB statements that say, by brute force, what two of the corpus queries return."""
+"""DuckDB statements that say, by brute force, what some of the corpus queries return."""
 
 _ASCII_LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
@@ -31,3 +31,33 @@ reach AS (SELECT doc_id, doc_id AS other FROM sizes UNION SELECT doc_id, dst FRO
 SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+_USABLE_EMBEDDINGS = """
+SELECT vec_id, label, embedding::DOUBLE[] AS v FROM embeddings
+WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+"""
+
+GROUP_SIMILAR_EMBEDDINGS = f"""
+WITH RECURSIVE usable AS MATERIALIZED (FROM ({_USABLE_EMBEDDINGS}) WHERE len([x FOR x IN v IF x <> 0]) > 0),
+links AS MATERIALIZED (
+    SELECT a.vec_id AS src, b.vec_id AS dst FROM usable a JOIN usable b USING (label)
+    WHERE a.vec_id <> b.vec_id AND list_cosine_similarity(a.v, b.v) >= 0.98),
+reach AS (SELECT vec_id, vec_id AS other FROM embeddings UNION SELECT vec_id, dst FROM reach JOIN links ON other = src)
+SELECT vec_id, (SELECT count(*) FROM links WHERE src = vec_id) AS n_links,
+    min(other) AS component_id, vec_id = min(other) AS kept
+FROM reach GROUP BY vec_id
+"""
+
+MINE_NEGATIVES = f"""
+WITH usable AS MATERIALIZED (SELECT vec_id, label, [floor(256 * x) FOR x IN v] AS q FROM ({_USABLE_EMBEDDINGS})),
+scored AS MATERIALIZED (
+    SELECT a.vec_id AS anchor_id, r.vec_id, a.label = r.label AS alike, list_dot_product(a.q, r.q)::BIGINT AS score
+    FROM usable a JOIN usable r ON a.vec_id <> r.vec_id WHERE a.vec_id % 50 = 0),
+positives AS (
+    FROM scored WHERE alike QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
+SELECT anchor_id, p.vec_id AS positive_id,
+    row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INT AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.alike AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score QUALIFY rank <= 3
+"""
