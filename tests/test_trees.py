@@ -98,6 +98,43 @@ def test_trials_cover_the_search_space_repeatably():
     assert all(0.01 <= params.learning_rate <= 0.3 and 0.6 <= params.subsample <= 1 for params in drawn)
 
 
+def test_halving_passes_the_best_on_and_resumes_without_regard_to_test_labels(spark, awkward_dir, tmp_path, requested):
+    rounds = {"candidates": [5, 3, 2], "trees": [4, 5, 6], "folds": 2}
+    rows = with_resolved_labels(*tabular.read_extracts(spark, awkward_dir))
+    flipped = rows.withColumn("label", F.when(rows.split == "test", 1 - rows.label).otherwise(rows.label))
+    for name, table in (("plain", rows), ("flipped", flipped)):
+        table.write.parquet(str(tmp_path / name / "tabular_rows.parquet"))
+
+    found = trees.halving_tree_search(spark, tmp_path / "plain", tmp_path / "out", **rounds).collect()
+    by_round = [[row for row in found if row.round_no == number] for number in (1, 2, 3)]
+    for entrants, n_trees in zip(by_round, rounds["trees"]):
+        assert entrants == sorted(entrants, key=lambda row: (-row.val_roc_auc, row.trial))
+        assert [(row.rank, row.n_trees) for row in entrants] == [(n + 1, n_trees) for n in range(len(entrants))]
+    for earlier, later in zip(by_round, by_round[1:]):
+        assert {row.trial for row in later} == {row.trial for row in earlier[: len(later)]}
+        # Every fit here grows the same four trees, so the shared sweep must agree with a finalist's own.
+        assert {(row.trial, row.val_roc_auc) for row in later} <= {(row.trial, row.val_roc_auc) for row in earlier}
+    best = min(by_round[2], key=lambda row: (-row.score, row.trial))
+    assert [row for row in found if row.score is not None] == by_round[2]
+    assert [row for row in found if row.is_best] == [row for row in found if row.test_f1 is not None] == [best]
+    assert [params.n_estimators for params in requested] == [4] * 5 + [5] * 3 + [6] * 6 + [200]
+    assert Store(spark, tmp_path / "out").read_json("params")["gamma"] == best.gamma
+
+    again = trees.halving_tree_search(spark, tmp_path / "flipped", tmp_path / "out", **rounds).collect()
+    assert ([row[:-2] for row in again], len(requested)) == ([row[:-2] for row in found], 16)
+    assert best.test_roc_auc > 0.9 > max(row.test_roc_auc or 0 for row in again)
+
+
+def test_halving_refuses_impossible_rounds_and_a_split_with_one_class(spark, awkward_dir, tmp_path):
+    for candidates, n_trees in (([2, 3], [1, 2]), ([3, 2], [2, 1]), ([3], [1, 2]), ([], []), ([2, 0], [1, 2])):
+        with pytest.raises(ValueError, match="each round"):
+            trees.halving_tree_search(spark, awkward_dir, candidates=candidates, trees=n_trees)
+    rows = read_table(spark, awkward_dir, "tabular_rows").where("split != 'val' OR label = 0")
+    rows.write.parquet(str(tmp_path / "tabular_rows.parquet"))
+    with pytest.raises(DataError, match="both classes"):
+        trees.halving_tree_search(spark, tmp_path)
+
+
 def test_the_first_best_trial_is_refitted_and_tested(spark, awkward_dir, tmp_path, requested):
     found = trees.tune_and_refit_trees(spark, awkward_dir, tmp_path, trials=3, folds=2).collect()
     best = max(found, key=lambda row: row.score)
