@@ -1,6 +1,7 @@
 """The graph convolutional network.
 
-``network`` holds the arithmetic of one layer. Two execution plans distribute it and give the same
-results: ``sample_parallel`` for graphs that are small enough to copy to every executor, and
-``node_parallel`` for all others. ``samples`` chooses between them, and ``training`` runs on either.
+``network`` holds the arithmetic of one layer. Three execution plans distribute it and give the same
+results: ``sample_parallel`` for graphs that are small enough to copy to every executor, ``halo_parallel``
+for those that can be cut into regions, and ``node_parallel``, which that falls back on, for all others.
+``samples`` chooses between them, and ``training`` runs on any.
 """

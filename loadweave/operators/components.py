@@ -30,6 +30,28 @@ def _choose_leaders(edges: DataFrame, pass_no: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
 
 
+def _contract(edges: DataFrame, pass_no: int) -> tuple[Lookup, DataFrame]:
+    """One pass: the nodes' leaders, and the edges between those."""
+    leaders = Lookup(_choose_leaders(edges, pass_no), "node")
+    rewritten = attach_to_ends(edges, leaders).select("src_leader", "dst_leader").toDF("src", "dst")
+    return leaders, checkpointed(distinct_edges(rewritten))
+
+
+def lineages(graph: Graph, n_passes: int) -> DataFrame:
+    """Each of the graph's ``nodes`` with its ``lineage``: its leaders from the last pass down to itself.
+
+    Sorting by that brings neighbours together, within long chains as well as in small components.
+    """
+    edges, rows = graph.edges, graph.nodes.select("node", F.array("node").alias("lineage"))
+    for pass_no in range(n_passes):
+        if edges.isEmpty():
+            break
+        leaders, edges = _contract(edges, pass_no)
+        led = leaders.attach(rows.withColumn("head", F.col("lineage")[0]), {"head": ""}, how="left")
+        rows = checkpointed(led.select("node", F.array_prepend("lineage", F.coalesce("leader", "head")).alias("lineage")))
+    return rows
+
+
 def unite(leader: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     """Each node's leader once these edges are added, by hooking and pointer jumping. Nodes are numbered from 0."""
     leader = leader.copy()
@@ -51,9 +73,8 @@ def _final_leaders(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge, with the one ``leader`` of its whole component."""
     passes = []
     for pass_no in count():
-        passes.append(Lookup(_choose_leaders(edges, pass_no), "node"))
-        rewritten = attach_to_ends(edges, passes[-1]).select("src_leader", "dst_leader").toDF("src", "dst")
-        edges = checkpointed(distinct_edges(rewritten))
+        leaders, edges = _contract(edges, pass_no)
+        passes.append(leaders)
         if edges.count() <= limit(edges.sparkSession, "taskRows"):
             break
     leaders = edges.groupBy().applyInArrow(_finish_contraction, passes[0].table.schema.toNullable())
