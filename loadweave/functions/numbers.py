@@ -62,6 +62,19 @@ def checksum(columns: Iterable[str], where: Column | None = None) -> Column:
     return F.concat_ws(":", F.count(hashed), F.bit_xor(hashed), F.sum(F.shiftright(hashed, 44)))
 
 
+def rows_in_checksum(text: Column) -> Column:
+    """How many rows a ``checksum`` was taken over."""
+    return F.substring_index(text, ":", 1).cast("long")
+
+
+def add_checksums(first: str, second: str) -> str:
+    """The ``checksum`` of the rows of two others together."""
+    if "0" in (first, second):
+        return first if second == "0" else second
+    counts, xors, sums = zip(*(map(int, text.split(":")) for text in (first, second)))
+    return f"{sum(counts)}:{operator.xor(*xors)}:{sum(sums)}"
+
+
 def quantile_position(fraction: float, count: int) -> tuple[int, int, float]:
     """The two sorted positions, from 0, that a quantile lies between, and the share of the gap."""
     position = fraction * (count - 1)

@@ -39,22 +39,27 @@ def cut_by_arrival(readings: DataFrame, cuts: Sequence[str]) -> Iterator[DataFra
         yield readings.where(since & until)
 
 
-def hourly_sums(readings: DataFrame) -> DataFrame:
-    """Mergeable sums per meter and hour. A missing or non-finite reading counts as 0 kW."""
-    kw = F.coalesce(finite_or_null(F.col("kw")), F.lit(0.0)).alias("kw")
-    placed = readings.where(is_placeable()).select("meter_id", F.window("ts", "1 hour").start.alias("hour"), kw)
-    sums = placed.groupBy("meter_id", "hour").agg(
-        F.sum("kw").alias("kw_sum"),
-        F.min("kw").alias("kw_min"),
-        F.max("kw").alias("kw_max"),
-        F.count("*").alias("n_readings"),
-    )
-    return sums.withColumn("hour", hour_number(F.col("hour")))
+def counted_kw() -> Column:
+    """A reading's power. A missing or non-finite one counts as 0 kW."""
+    return F.coalesce(finite_or_null(F.col("kw")), F.lit(0.0))
+
+
+def kw_sums() -> list[Column]:
+    """The mergeable aggregates of the column ``kw``."""
+    sums = {"kw_sum": F.sum("kw"), "kw_min": F.min("kw"), "kw_max": F.max("kw"), "n_readings": F.count("*")}
+    return [aggregate.alias(name) for name, aggregate in sums.items()]
+
+
+def hourly_sums(readings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Mergeable sums of the ``counted_kw`` per meter and hour, kept apart ``by`` further columns if given."""
+    hour = F.window("ts", "1 hour").start.alias("hour")
+    placed = readings.where(is_placeable()).select(*by, "meter_id", hour, counted_kw().alias("kw"))
+    return placed.groupBy(*by, "meter_id", "hour").agg(*kw_sums()).withColumn("hour", hour_number(F.col("hour")))
 
 
-def merge_sums(sums: DataFrame, *extra: Column) -> DataFrame:
+def merge_sums(sums: DataFrame, *extra: Column, by: Sequence[str] = ()) -> DataFrame:
     """Combine the ``hourly_sums`` of several deliveries, with further aggregates if given."""
-    return sums.groupBy("meter_id", "hour").agg(
+    return sums.groupBy(*by, "meter_id", "hour").agg(
         F.sum("kw_sum").alias("kw_sum"),
         F.min("kw_min").alias("kw_min"),
         F.max("kw_max").alias("kw_max"),

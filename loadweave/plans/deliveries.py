@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadweave.errors import DataError
-from loadweave.functions.numbers import checksum, finite_or_null
+from loadweave.functions.numbers import add_checksums, checksum, finite_or_null
 from loadweave.functions.times import day_number, day_of_hour, wall_clock
 from loadweave.operators import hourly
 from loadweave.operators.series import MeterSeries
 from loadweave.sources.merge_table import MergeTable
 from loadweave.sources.store import Store
-from loadweave.sources.tables import SCHEMAS, read_table
+from loadweave.sources.table_files import TableFiles
+from loadweave.sources.tables import SCHEMAS
 
 DELIVERY_CUTS = ("2023-03-20 00:00", "2023-03-27 00:00")
 
@@ -28,19 +29,24 @@ def _arrived_between(before: dict | None, intake: dict) -> Column:
     return _arrived_by(intake) & ~_arrived_by(before)
 
 
-def numbered_deliveries(readings: DataFrame, store: Store, cuts: Sequence[str]) -> Iterator[tuple[int, DataFrame]]:
+def numbered_deliveries(data_dir: str, store: Store, cuts: Sequence[str]) -> Iterator[tuple[int, DataFrame]]:
     """Cut the readings by arrival so that a number stands for the same rows in every run on this store.
 
     Before anything is merged, the store records an intake: its latest arrival, a checksum of all rows up
     to then, and its cuts. Later arrivals make a new intake with new numbers; only that uses ``cuts``.
-    If the earlier rows have changed, the table cannot be brought in line and the job fails.
+    If the earlier rows have changed, the table cannot be brought in line and the job fails. Where the
+    input has only gained files, the earlier ones are not read to find that out.
     """
     if any(earlier > later for earlier, later in pairwise(map(datetime.fromisoformat, cuts))):
         raise ValueError(f"the cuts must be in time order: {cuts}")
     intakes = store.read_json("intakes") if store.has("intakes") else []
     last = intakes[-1] if intakes else None
-    sums = checksum(readings.columns, _arrived_by(last)), checksum(readings.columns)
-    of_earlier, of_all, latest = readings.agg(*sums, F.max("received_at")).first()
+    table = TableFiles(store, data_dir, "meter_readings")
+    added, sources = table.added_rows(len(intakes)), [table.rows] * len(intakes)
+    unchecked, of_skipped = (table.rows, "0") if added is None else (added, last["checksum"])
+    sums = checksum(unchecked.columns, _arrived_by(last)), checksum(unchecked.columns)
+    *found, latest = unchecked.agg(*sums, F.max("received_at")).first()
+    of_earlier, of_all = (add_checksums(of_skipped, each) for each in found)
     if last and of_earlier != last["checksum"]:
         raise DataError(f"the readings received until {last['until']} differ from those merged into {store.root}")
     if not last or of_all != of_earlier:
@@ -48,9 +54,10 @@ def numbered_deliveries(readings: DataFrame, store: Store, cuts: Sequence[str])
         open_cuts = [cut for cut in cuts if datetime.fromisoformat(cut) > since]
         intakes.append({"until": str(latest or datetime.min), "checksum": of_all, "cuts": open_cuts})
         store.write_json("intakes", intakes)
+    table.record(len(intakes))
     deliveries = (
         delivery
-        for before, intake in pairwise([None, *intakes])
+        for readings, (before, intake) in zip([*sources, unchecked], pairwise([None, *intakes]))
         for delivery in hourly.cut_by_arrival(readings.where(_arrived_between(before, intake)), intake["cuts"])
     )
     return enumerate(deliveries, start=1)
@@ -116,7 +123,7 @@ def hourly_late_merge(
     """Build the hourly table delivery by delivery; late rows correct the hours they belong to."""
     store = Store(spark, output_dir)
     table = HourlyTable(store)
-    for number, delivery in numbered_deliveries(read_table(spark, data_dir, "meter_readings"), store, cuts):
+    for number, delivery in numbered_deliveries(data_dir, store, cuts):
         table.merge(number, delivery)
     return table.read()
 
@@ -126,6 +133,6 @@ def latest_reading_upsert(
 ) -> DataFrame:
     """Keep one current reading per meter and time while resends and corrections are delivered."""
     table = LatestReadings(Store(spark, output_dir))
-    for number, delivery in numbered_deliveries(read_table(spark, data_dir, "meter_readings"), table.store, cuts):
+    for number, delivery in numbered_deliveries(data_dir, table.store, cuts):
         table.upsert(number, delivery)
     return table.read()

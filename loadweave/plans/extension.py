@@ -20,46 +20,31 @@ from loadweave.operators.windows import scaled_windows
 from loadweave.plans import preparation
 from loadweave.plans.deliveries import DELIVERY_CUTS
 from loadweave.sources import exports
-from loadweave.sources.hour_tables import hour_table, meter_hour_table, sums_table
+from loadweave.sources.export_intake import ExportIntake
+from loadweave.sources.hour_tables import hour_table, meter_hour_table
 from loadweave.sources.merge_table import MergeTable
 from loadweave.sources.store import Store
 from loadweave.sources.tables import read_table
-from loadweave.sources.text_files import read_lines
 
 
 def _first_deliveries(rows: DataFrame) -> DataFrame:
     return rows.groupBy("meter_id").agg(F.min("first_delivery").alias("first_delivery"))
 
 
-class GrowingPreparation:
-    """Hourly loads, labels and samples that take new files, in the subfolder ``current`` of a preparation.
+class GrowingPreparation(ExportIntake):
+    """Hourly loads, labels and samples that take new and changed files, in the subfolder ``current`` of a preparation.
 
-    A delivery's files are parsed once, and their sums are stored and entered in a journal. Each table
-    then takes the delivery at most once, so a restart completes an update from the journal alone.
     What the preparation job stored is the first delivery. Without it, the first is used for fitting.
     """
 
     def __init__(self, prepared: Store):
-        self.prepared, self.store, self.spark = prepared, prepared.child("current"), prepared.spark
-        self.journal = self.store.read_json("journal") if self.store.has("journal") else []
-        self.files = MergeTable(self.store, "files", exports.FILES_SCHEMA, F.lit(0), DataFrame.distinct, in_order=True)
+        super().__init__(prepared.child("current"))
+        self.prepared = prepared
         meters = "meter_id string, first_delivery int"
         self.meters = MergeTable(self.store, "meters", meters, F.lit(0), _first_deliveries, in_order=True)
-        self.sums = sums_table(self.store, "hourly_loads")
         self.labels = hour_table(self.store, "labels", "load_total_kw double, threshold_kw double, label int")
         self.samples = meter_hour_table(self.store, "samples", "x array<float>, y float")
 
-    def add(self, lines: DataFrame) -> None:
-        """Take in those of the files that were not taken in before, with the same id and content."""
-        if not self.journal and self.prepared.has("hourly_loads"):
-            self._adopt_preparation()
-        self._catch_up()
-        new = Lookup(exports.file_versions(lines).join(self.files.read(), self.files.columns, "anti"), "file_id")
-        if new.n_rows or not self.journal:
-            classified = exports.classify_lines(new.attach(lines))
-            self._enter(new.table, hourly.hourly_sums(exports.readings(classified)), exports.rejects(classified))
-            self._catch_up()
-
     def read(self) -> DataFrame:
         """One row per meter and hour that has 24 hours before it, with that hour's total and label."""
         samples, labels = (each.read().withColumnRenamed("hour", "hour_index") for each in (self.samples, self.labels))
@@ -72,20 +57,25 @@ class GrowingPreparation:
         return Calendar.between(self.spark, min(hours, default=None), max(hours, default=None))
 
     def _adopt_preparation(self) -> None:
+        """Its sums are not kept per file, so they belong to none, and the days of its files are unknown."""
         loads, load = preparation.stored(self.prepared, "hourly_loads").where("n_readings > 0"), F.col("load_kw")
-        sums = loads.select("meter_id", hour_number(loads.hour_ts), load * loads.n_readings, load, load, "n_readings")
-        self._enter(preparation.stored(self.prepared, "files"), sums.toDF(*self.sums.columns))
-
-    def _enter(self, *tables: DataFrame) -> None:
-        """Store a delivery's files, sums and rejected lines, and then add it to the journal."""
-        folder = self.store.child(f"deliveries/{len(self.journal)}")
-        writes = [partial(folder.write, *entry) for entry in zip(("files", "sums", "quarantine"), tables)]
-        sums = side_by_side(self.spark, writes)[1]
+        place = F.lit(None).cast("long"), F.lit(0), "meter_id", hour_number(loads.hour_ts)
+        sums = loads.select(*place, load * loads.n_readings, load, load, "n_readings").toDF(*self.sums.columns)
+        files = preparation.stored(self.prepared, "files").withColumn("generation", F.lit(0))
+        rejected = self.prepared.read("quarantine", exports.REJECTS_SCHEMA).withColumn("generation", F.lit(0))
+        ledger = self.ledger().unionByName(files, allowMissingColumns=True)
+        self._enter(ledger, {"new": files.count()}, sums=sums, quarantine=rejected)
+
+    def _retractions(self, replaced: DataFrame) -> DataFrame:
+        if fitted_on := replaced.where("known.days IS NULL").first():
+            name = fitted_on.path or fitted_on.file_id
+            raise DataError(f"{self.prepared.root} was prepared from the file {name}, which has been rewritten")
+        return super()._retractions(replaced)
+
+    def _describe(self, sums: DataFrame) -> dict:
         if not self.prepared.has("scaler"):
-            self._fit(MeterSeries.from_hours(hourly.with_mean_load(sums), load_kw=0.0))
-        hours = list(sums.agg(F.min("hour"), F.max("hour")).first())
-        self.journal.append({"hours": hours, "scaler": self.prepared.version("scaler")})
-        self.store.write_json("journal", self.journal)
+            self._fit(MeterSeries.from_hours(hourly.with_mean_load(hourly.merge_sums(sums)), load_kw=0.0))
+        return super()._describe(sums) | {"scaler": self.prepared.version("scaler")}
 
     def _fit(self, series: MeterSeries) -> None:
         if not series.calendar.n_calibration:
@@ -95,24 +85,23 @@ class GrowingPreparation:
         self.prepared.write("scaler", scaling.with_fitted_scaler(series).meters().select(*scaling.SCALER_COLUMNS))
 
     def _catch_up(self) -> None:
+        if not self.journal and self.prepared.has("hourly_loads"):
+            self._adopt_preparation()
         if self.journal and self.journal[0]["scaler"] != self.prepared.version("scaler"):
             raise DataError(f"{self.prepared.root} was prepared anew after deliveries had been added to it")
-        for number, entry in enumerate(self.journal):
-            if not self.files.has_applied(number):
-                folder = self.store.child(f"deliveries/{number}")
-                if None not in entry["hours"]:
-                    self._apply(number, folder.read("sums", hourly.SUMS_SCHEMA), *entry["hours"])
-                self.files.merge(number, folder.read("files", exports.FILES_SCHEMA))
-
-    def _apply(self, number: int, sums: DataFrame, first_hour: int, last_hour: int) -> None:
+        super()._catch_up()
+
+    def _apply(self, number: int, sums: DataFrame) -> None:
         """Update the tables from the days around the delivery and those at both ends of the earlier calendar."""
+        first_hour, last_hour = self.journal[number]["hours"]
+        if first_hour is None:
+            return
         spans = sums.groupBy("meter_id").agg(F.min("hour").alias("changed_from"), F.max("hour").alias("changed_to"))
-        arrivals = spans.withColumn("first_delivery", F.lit(number))
-        side_by_side(self.spark, [partial(self.sums.merge, number, sums), partial(self.meters.merge, number, arrivals)])
+        self.meters.merge(number, spans.withColumn("first_delivery", F.lit(number)))
         before = self._calendar(number)
         stretches = [(first_hour, last_hour), (before.first_hour,) * 2, (before.last_hour,) * 2]
         days = {day for first, last in stretches for day in range(first // 24 - 1, last // 24 + 2)}
-        loads = hourly.with_mean_load(self.sums.read(days))
+        loads = self.loads(days)
         updates = [
             partial(self._update_labels, number, loads, F.col("hour").between(first_hour, last_hour)),
             partial(self._update_samples, number, loads, spans),
@@ -150,13 +139,15 @@ class GrowingPreparation:
 
 
 def add_delivery(spark: SparkSession, prepared_dir: str, files_dir: str) -> DataFrame:
-    """Add the new wide load files of a folder to a stored preparation, and return all its samples.
+    """Add the new and changed wide load files of a folder to a stored preparation, and return all its samples.
 
     Threshold and scaler stay as they are. A meter that the scaler does not know is reported and left
-    unscaled. A file is known by its path and content, and offering it again changes nothing.
+    unscaled. A file is known by its path, and one whose size and time are unchanged is not opened again.
+    Of a file that has grown, the new lines count. One that was rewritten replaces its earlier readings,
+    though meters and hours stay once they have samples. If the preparation itself came from it, the job fails.
     """
     growing = GrowingPreparation(Store(spark, prepared_dir))
-    growing.add(read_lines(spark, files_dir))
+    growing.add_folder(files_dir)
     return growing.read()
 
 

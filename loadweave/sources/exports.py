@@ -45,10 +45,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return columns.attach(spread(lines), how="left").withColumns(fields).withColumn("status", status)
 
 
-def readings(classified: DataFrame) -> DataFrame:
+def readings(classified: DataFrame, *keep: str) -> DataFrame:
     """One row per good line and named column; ``kw`` is null for a cell that is not a number."""
     pairs = F.when(F.col("status") == GOOD, F.arrays_zip("meter_ids", "cells"))
-    cells = classified.select("file_id", "line_no", "ts", F.posexplode(pairs).alias("position", "cell"))
+    cells = classified.select("file_id", "line_no", "ts", *keep, F.posexplode(pairs).alias("position", "cell"))
     named = cells.where(F.col("cell.meter_ids") != "").withColumn("text", clean_field(F.col("cell.cells")))
     return named.select(
         "file_id",
@@ -57,13 +57,14 @@ def readings(classified: DataFrame) -> DataFrame:
         F.col("cell.meter_ids").alias("meter_id"),
         "ts",
         decimal_comma_number(F.col("text")).alias("kw"),
+        *keep,
     )
 
 
-def rejects(classified: DataFrame) -> DataFrame:
+def rejects(classified: DataFrame, *keep: str) -> DataFrame:
     """The lines that give no readings, each with its ``reason``."""
     rejected = classified.where(F.col("status").isin(*REJECT_REASONS))
-    return rejected.select("file_id", "line_no", "line", F.col("status").alias("reason"))
+    return rejected.select("file_id", "line_no", "line", F.col("status").alias("reason"), *keep)
 
 
 def file_versions(lines: DataFrame) -> DataFrame:

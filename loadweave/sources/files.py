@@ -1,10 +1,12 @@
 """Small-file operations on any file system that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadweave.functions.numbers import checksum
 
@@ -39,12 +41,24 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def literal(path: str) -> str:
+    """The path in a form that Spark's readers do not take for a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The non-empty files at or below these paths, whose content is not read.
+
+    ``uri`` is the name that a scan gives a file, and ``stamp`` changes with its ``path``, size or time.
+    """
+    found = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    stamp = F.concat_ws(":", F.xxhash64("path"), "length", F.unix_millis("modificationTime"))
+    return found.select("path", F.col("_metadata.file_path").alias("uri"), stamp.alias("stamp"))
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str | None:
-    """A checksum of the paths, sizes and times of all files at or below these paths. No content is read."""
-    if not paths:
-        return None
-    listing = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-    return listing.agg(checksum(["path", "length", "modificationTime"])).first()[0]
+    """A checksum of the stamps of a ``listing``."""
+    return listing(spark, paths).agg(checksum(["stamp"])).first()[0] if paths else None
 
 
 def copy(spark: SparkSession, source: str, target: str) -> None:

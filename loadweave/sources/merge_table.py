@@ -5,6 +5,7 @@ more layer of the partitions it touches, and then stores a small manifest that l
 then readers see the table as it was. Reading combines the layers. One job writes at a time.
 """
 
+import copy
 from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -61,6 +62,12 @@ class MergeTable:
         """What the last change said the table's rows were worked out from."""
         return self.manifest["basis"]
 
+    def as_of(self, manifest: dict) -> "MergeTable":
+        """The table as it was when it had this ``manifest``, for reading."""
+        earlier = copy.copy(self)
+        earlier.manifest = manifest
+        return earlier
+
     def has_applied(self, change: int) -> bool:
         """Whether the change with this number is already in the table."""
         applied = [int(number) for number in self.manifest["changes"]]

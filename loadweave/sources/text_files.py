@@ -56,14 +56,14 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return number_in_order(lines, path, "line_no").select(file_number(path).alias("file_id"), "line_no", "line")
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``with_origin`` of a text file or of all files below a folder, compressed or not."""
-    return with_origin(spark.read.format("text").options(**LINE_OPTIONS).load(str(path)))
+def scan_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """``with_origin`` of text files or of all files below folders, compressed or not."""
+    return with_origin(spark.read.format("text").options(**LINE_OPTIONS).load([str(path) for path in paths]))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """The numbered lines of each of the files of ``scan_lines``."""
-    return number_lines(scan_lines(spark, path))
+    return number_lines(scan_lines(spark, *paths))
 
 
 def read_joined_lines(spark: SparkSession, path: str) -> DataFrame:

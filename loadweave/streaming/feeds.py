@@ -11,12 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 from loadweave.errors import DataError
 from loadweave.operators.hourly import cut_by_arrival
 from loadweave.operators.staging import small_frame, staged
+from loadweave.session import overriding
 from loadweave.sources import files
 from loadweave.sources.store import Store
+from loadweave.sources.table_files import TableFiles
 from loadweave.sources.tables import SCHEMAS
 
 REPLAY_BATCHES = 3
 
+_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class FeedJob(ABC):
     """Keeps tables in ``store`` current with the files that land in a folder.
@@ -70,6 +75,14 @@ class FeedJob(ABC):
             table = staged(table.exceptAll(feed.read()))
         return self.take(cut(table))
 
+    def replay_files(self, table: TableFiles, cut: Callable[[DataFrame], Iterable[DataFrame]]) -> DataFrame:
+        """Like ``replay``, but if the table has only gained files since the last run, nothing else is read."""
+        feed = self._own_feed(table.rows)
+        added = table.added_rows(feed.count_batches())
+        result = self.replay(table.rows, cut) if added is None else self.take(cut(added))
+        table.record(feed.count_batches())
+        return result
+
     def _own_feed(self, rows: DataFrame) -> "AppendTable":
         return AppendTable(self.store, "feed", rows.schema.toNullable().toDDL())
 
@@ -77,6 +90,23 @@ class FeedJob(ABC):
         return self.spark.readStream.schema(SCHEMAS[table]).parquet(feed_dir, recursiveFileLookup=True)
 
 
+class StatefulFeedJob(FeedJob):
+    """A job whose stream keeps state: on disk, unless the session names another provider.
+
+    The first start fixes the number of the state's partitions.
+    """
+
+    def __init__(self, store: Store, state_partitions: int | None = None):
+        super().__init__(store)
+        self.settings = {_PROVIDER_SETTING: self.spark.conf.get(_PROVIDER_SETTING, _ROCKSDB)}
+        if state_partitions:
+            self.settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+
+    def start(self, feed_dir: str, interval: str | None = None) -> StreamingQuery:
+        with overriding(self.spark, self.settings):
+            return super().start(feed_dir, interval)
+
+
 class AppendTable:
     """A table that each batch of a stream adds its rows to exactly once."""
 

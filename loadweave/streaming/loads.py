@@ -3,6 +3,7 @@
 The running sums live in a table partitioned by day, not in a watermarked aggregation. A watermark
 would drop a reading for the order it came in, and without one the state would grow in executor
 memory for ever. Here a batch writes just its own sums and the alerts they change, however late it is.
+For labels that are final instead, see ``closed_hours``.
 """
 
 from collections.abc import Collection
@@ -21,7 +22,8 @@ from loadweave.plans.loads import congestion_threshold, load_series
 from loadweave.sources.hour_tables import hour_table, meter_hour_table, sums_table
 from loadweave.sources.merge_table import UpsertTable
 from loadweave.sources.store import Store
-from loadweave.sources.tables import SCHEMAS, read_table
+from loadweave.sources.table_files import TableFiles
+from loadweave.sources.tables import SCHEMAS
 from loadweave.streaming.feeds import REPLAY_BATCHES, AppendTable, FeedJob, by_arrival
 
 
@@ -37,7 +39,8 @@ class ReadingsJob(FeedJob):
 
     def replay_readings(self, data_dir: str, n_batches: int) -> DataFrame:
         """Replay the stored readings that the job has not had yet, in their order of arrival."""
-        return self.replay(read_table(self.spark, data_dir, "meter_readings"), partial(by_arrival, n_batches=n_batches))
+        readings = TableFiles(self.store, data_dir, "meter_readings")
+        return self.replay_files(readings, partial(by_arrival, n_batches=n_batches))
 
     def _add(self, readings: DataFrame, batch_no: int) -> set[int]:
         """Add readings to the sums and return the days that changed."""

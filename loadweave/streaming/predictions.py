@@ -4,15 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from loadweave.operators.metrics import RUN_SPLIT, SAMPLE_KEY, confusion_cells, has_decision, with_rates
 from loadweave.operators.parallel import task_count
-from loadweave.session import overriding
 from loadweave.sources.merge_table import UpsertTable
 from loadweave.sources.store import Store
-from loadweave.sources.tables import read_table
-from loadweave.streaming.feeds import REPLAY_BATCHES, FeedJob, by_hash
+from loadweave.sources.table_files import TableFiles
+from loadweave.streaming.feeds import REPLAY_BATCHES, StatefulFeedJob, by_hash
 
 METRICS_SCHEMA = (
     "run_id bigint, split string, tn bigint, fp bigint, fn bigint, tp bigint, "
@@ -20,31 +18,21 @@ METRICS_SCHEMA = (
 )
 
 _TABLE_PARTITIONS = 8
-_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class PredictionMetrics(FeedJob):
+class PredictionMetrics(StatefulFeedJob):
     """Confusion counts, precision, recall and F1 per run and split.
 
     A prediction may be delivered again at any time, so the state store remembers every key. It is
-    partitioned by the whole key, which spreads even the largest run evenly, and is kept on disk
-    unless the session names another provider. The first start fixes the number of its partitions.
+    partitioned by the whole key, which spreads even the largest run evenly.
     """
 
     output_mode = "update"
 
     def __init__(self, store: Store, state_partitions: int | None = None):
-        super().__init__(store)
+        super().__init__(store, state_partitions)
         partition = F.pmod(F.hash("run_id"), _TABLE_PARTITIONS)
         self.metrics = UpsertTable(store, "metrics", METRICS_SCHEMA, partition, RUN_SPLIT)
-        self.settings = {_PROVIDER_SETTING: self.spark.conf.get(_PROVIDER_SETTING, _ROCKSDB)}
-        if state_partitions:
-            self.settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-
-    def start(self, feed_dir: str, interval: str | None = None) -> StreamingQuery:
-        with overriding(self.spark, self.settings):
-            return super().start(feed_dir, interval)
 
     def stream(self, feed_dir: str) -> DataFrame:
         decisions = self._parquet_feed(feed_dir, "tree_predictions").where(has_decision())
@@ -64,6 +52,7 @@ def stream_prediction_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Replay all logged tree predictions in batches and return the metrics they add up to."""
-    logged = read_table(spark, data_dir, "tree_predictions")
-    job = PredictionMetrics(Store(spark, output_dir), task_count(logged))
-    return job.replay(logged, partial(by_hash, columns=SAMPLE_KEY, n_batches=batches))
+    store = Store(spark, output_dir)
+    logged = TableFiles(store, data_dir, "tree_predictions")
+    job = PredictionMetrics(store, task_count(logged.rows))
+    return job.replay_files(logged, partial(by_hash, columns=SAMPLE_KEY, n_batches=batches))

@@ -14,6 +14,7 @@ from loadweave.streaming import forecasts, loads, predictions, predictions_sql
 from loadweave.streaming import loads_sql as live_sql
 from tests.awkward_tables import reading, write_table
 from tests.comparison import assert_same_rows, run_sql
+from tests.test_mirror import spoil_unnoticed
 
 # Each job with its input, the statement that gives its result, and options that cut the input in two ways.
 ONE_THEN_TWO_BATCHES = {"batches": 1}, {"batches": 2}
@@ -52,6 +53,23 @@ def test_a_rerun_takes_what_is_new_however_it_is_cut(spark, awkward_dir, tmp_pat
         job(spark, earlier_dir, output_dir, **cuts[0])
 
 
+@pytest.mark.parametrize(("job", "name", "statement", "cuts"), [JOBS[0], JOBS[5]], ids=["replay", "merge"])
+def test_a_rerun_opens_only_the_files_that_a_table_has_gained(spark, awkward_dir, tmp_path, job, name, statement, cuts):
+    rows, parts = pq.read_table(Path(awkward_dir, f"{name}.parquet")), tmp_path / "in put" / f"{name}.parquet"
+    expected, output_dir = run_sql(statement, awkward_dir), tmp_path / "output"
+    parts.mkdir(parents=True)
+    for part, chosen in (("first", EARLIER_ROWS[name]), ("second [%20]", ~EARLIER_ROWS[name])):
+        pq.write_table(rows.filter(chosen), parts / f"{part}.parquet")
+        if part == "first":
+            # Spark takes a table's columns from the file that sorts first.
+            pq.write_table(rows[:0], parts / "columns.parquet")
+        found = job(spark, parts.parent, output_dir, **cuts[0])
+        spoil_unnoticed(parts / f"{part}.parquet")
+    assert_same_rows(found.drop("last_delivery"), expected)
+    # The same rows in other files have to be compared, and are found to be nothing new.
+    assert_same_rows(job(spark, awkward_dir, output_dir, **cuts[0]).drop("last_delivery"), expected)
+
+
 def test_a_reading_slipped_in_among_merged_ones_is_refused(spark, tmp_path):
     rows = [reading("M", hour, 1.0) for hour in range(5)] + [(*reading("M", 0, 1.0)[:3], None)]
     data_dir = write_table(tmp_path, "meter_readings", rows)
