@@ -5,13 +5,16 @@ A file is ``<name>.csv``, ``<name>.csv.gz``, or a folder ``<name>`` of parts in
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from loadweave.errors import DataError
 from loadweave.functions.text import clean_field
-from loadweave.sources import files, text_files
+from loadweave.operators.staging import staged
+from loadweave.sources import files, quoted_records, text_files
 
-_MOST_COLUMNS = 2**20
+_SYNTAX = {"escape": '"', "maxColumns": str(2**20)}
 
 
 def locate(spark: SparkSession, folder: str, name: str) -> str | None:
@@ -20,20 +23,39 @@ def locate(spark: SparkSession, folder: str, name: str) -> str | None:
     return next((path for path in paths if files.exists(spark, path)), None)
 
 
-def scan(spark: SparkSession, path: str) -> DataFrame:
-    """All columns as text. Many tasks share a file unless it has a line break within quotes."""
-    line = F.col("value")
-    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    has_open_quote = not spark.read.text(path).where(n_quotes % 2 == 1).isEmpty()
-    options = {"header": True, "enforceSchema": False, "escape": '"', "maxColumns": _MOST_COLUMNS}
-    return spark.read.csv(path, multiLine=has_open_quote, **options)
+def scan(spark: SparkSession, path: str, *, by_line: bool = False) -> DataFrame:
+    """All columns as text. One task reads a whole file, unless each line is known to be a record."""
+    rows = spark.read.csv(path, header=True, enforceSchema=False, multiLine=not by_line, **_SYNTAX)
+    # Spark guesses the line ending from the first line break, even if that lies within a name.
+    return rows.withColumnsRenamed({name: name.removesuffix("\r") for name in rows.columns[-1:]})
 
 
-def numbered(file_scan: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """These columns of a ``scan``, with each data line's ``row_no`` from 0. Absent columns and empty texts are null."""
-    values = [F.nullif(F.col(f"`{name}`"), F.lit("")) if name in file_scan.columns else F.lit(None) for name in columns]
-    named = [value.cast("string").alias(name) for name, value in zip(columns, values)]
-    rows = file_scan.select(*named, *text_files.origin())
+def _parsed(records: DataFrame, names: Sequence[str], path: str) -> DataFrame:
+    """The ``fields`` and ``row_no`` of the data records. Fails if the parts' headers differ."""
+    schema = StructType([StructField(name, StringType()) for name in names]).toDDL()
+    parsed = records.select(F.from_csv("record", schema, _SYNTAX).alias("fields"), "row_no")
+    if parsed.where("row_no IS NULL").distinct().count() > 1:
+        raise DataError(f"the parts of {path} have different headers")
+    return parsed.where("row_no IS NOT NULL")
+
+
+def numbered(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """These columns of a file, with each data record's ``row_no`` from 0. Absent columns and empty texts are null.
+
+    Many tasks share a file, even one with line breaks within quotes. Only if its quotes do not pair up
+    field by field must one task read it from the start.
+    """
+    lines = text_files.scan_lines(spark, path)
+    by_line = lines.where(quoted_records.quote_parity(lines.line) == 1).isEmpty()
+    file_scan = scan(spark, path, by_line=by_line)
+
+    def wanted(prefix: str) -> list[Column]:
+        values = (F.col(f"{prefix}`{name}`") if name in file_scan.columns else F.lit(None) for name in columns)
+        return [F.nullif(value.cast("string"), F.lit("")).alias(name) for name, value in zip(columns, values)]
+
+    if not by_line and (records := quoted_records.records(lines)) is not None:
+        return staged(_parsed(records, file_scan.columns, path).select(*wanted("fields."), "row_no"))
+    rows = file_scan.select(*wanted(""), *text_files.origin())
     return text_files.number_in_order(rows, F.lit(0), "row_no").drop("path")
 
 
