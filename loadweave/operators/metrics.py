@@ -163,24 +163,32 @@ def compare_models(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
     return paired.where(F.col("n_models") == 2).drop("n_models").withColumns(gains)
 
 
-def disagreement(tree: DataFrame, gcn: DataFrame) -> DataFrame:
-    """Pair two models' decisions by sample and count, per run and split, which of them is right."""
+def paired_decisions(tree: DataFrame, gcn: DataFrame) -> DataFrame:
+    """One row per sample with ``<model>_truth`` and ``<model>_pred``, which are null where a model lacks it."""
 
     def side(decisions: DataFrame, model: str) -> DataFrame:
-        right = F.col("y_true") == F.col("y_pred")
-        return decisions.select(*SAMPLE_KEY, F.col("y_true").alias(f"{model}_truth"), right.alias(f"{model}_right"))
+        return decisions.select(*SAMPLE_KEY, "y_true", "y_pred").toDF(*SAMPLE_KEY, f"{model}_truth", f"{model}_pred")
 
     # One aggregation both drops repeated rows and pairs the two sides.
     sides = side(tree, "tree").unionByName(side(gcn, "gcn"), allowMissingColumns=True)
-    pairs = sides.groupBy(*SAMPLE_KEY).agg(*(F.max(name).alias(name) for name in sides.drop(*SAMPLE_KEY).columns))
+    return sides.groupBy(*SAMPLE_KEY).agg(*(F.max(name).alias(name) for name in sides.drop(*SAMPLE_KEY).columns))
+
+
+def reasons_not_to_compare() -> dict[str, Column]:
+    """The conditions under which a row of ``paired_decisions`` says nothing about which model is better."""
+    tree, gcn = F.col("tree_truth"), F.col("gcn_truth")
+    return {"n_tree_only": gcn.isNull(), "n_gcn_only": tree.isNull(), "n_truth_differs": tree != gcn}
+
+
+def disagreement(tree: DataFrame, gcn: DataFrame) -> DataFrame:
+    """Pair two models' decisions by sample and count, per run and split, which of them is right."""
+    pairs = paired_decisions(tree, gcn)
     same_truth = pairs.tree_truth == pairs.gcn_truth
-    outcomes = {
-        "n_tree_only": pairs.gcn_truth.isNull(),
-        "n_gcn_only": pairs.tree_truth.isNull(),
-        "n_truth_differs": ~same_truth,
-        "both_right": same_truth & pairs.tree_right & pairs.gcn_right,
-        "only_tree_right": same_truth & pairs.tree_right & ~pairs.gcn_right,
-        "only_gcn_right": same_truth & ~pairs.tree_right & pairs.gcn_right,
-        "both_wrong": same_truth & ~pairs.tree_right & ~pairs.gcn_right,
+    tree_right, gcn_right = pairs.tree_pred == pairs.tree_truth, pairs.gcn_pred == pairs.gcn_truth
+    outcomes = reasons_not_to_compare() | {
+        "both_right": same_truth & tree_right & gcn_right,
+        "only_tree_right": same_truth & tree_right & ~gcn_right,
+        "only_gcn_right": same_truth & ~tree_right & gcn_right,
+        "both_wrong": same_truth & ~tree_right & ~gcn_right,
     }
     return pairs.groupBy(*RUN_SPLIT).agg(*(F.count_if(outcome).alias(name) for name, outcome in outcomes.items()))
