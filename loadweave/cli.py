@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from loadweave.errors import DataError
 from loadweave.plans import (
     backtest,
+    decisions,
     deliveries,
     districts,
     evaluation,
@@ -24,10 +25,13 @@ from loadweave.plans import (
     gcn_grid,
     graph_inputs,
     interchange,
+    label_schemes,
     load_models,
     loads,
+    mirror,
     network,
     preparation,
+    repair,
     run_logs,
     similarity,
     study,
@@ -36,14 +40,14 @@ from loadweave.plans import (
     trees,
 )
 from loadweave.session import build_session
+from loadweave.streaming import closed_hours, forecasts, predictions
 from loadweave.streaming import exports as live_exports
-from loadweave.streaming import forecasts, predictions
 from loadweave.streaming import loads as live_loads
 
 _MODULES = (
-    *(exports, preparation, extension, interchange, loads, network, deliveries, similarity, topology, graph_inputs),
-    *(tabular, trees, load_models, backtest, gcn, gcn_grid, districts, evaluation, run_logs, study),
-    *(live_exports, live_loads, forecasts, predictions),
+    *(exports, preparation, label_schemes, extension, mirror, interchange, loads, repair, network, deliveries),
+    *(similarity, topology, graph_inputs, tabular, trees, load_models, backtest, gcn, gcn_grid, districts),
+    *(evaluation, decisions, run_logs, study, live_exports, live_loads, closed_hours, forecasts, predictions),
 )
 
 

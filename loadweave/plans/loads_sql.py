@@ -1,7 +1,16 @@
 """The results of the ``loads`` jobs, stated in DuckDB's SQL."""
 
-# Shared steps: the dense hourly grid, network labels, per-meter thresholds and scaling.
-HOURLY = """
+SPLIT_BY_SHARES = """
+CASE WHEN hour_index < floor(n * 0.7::DOUBLE) THEN 'train'
+     WHEN hour_index < floor(n * 0.7::DOUBLE) + floor(n * 0.15::DOUBLE) THEN 'val' ELSE 'test' END"""
+SPLIT_AT_DATES = """
+CASE WHEN hour_ts <= TIMESTAMP '2023-03-19 23:00:00' THEN 'train'
+     WHEN hour_ts <= TIMESTAMP '2023-03-26 23:00:00' THEN 'val' ELSE 'test' END"""
+
+
+def hourly_steps(split: str) -> str:
+    """Shared steps for a rule that splits the hours: the dense grid, network labels, thresholds and scaling."""
+    return f"""
 placed AS (
     SELECT meter_id, date_trunc('hour', ts) AS hour_ts, CASE WHEN isfinite(kw) THEN kw ELSE 0 END AS kw
     FROM meter_readings WHERE meter_id IS NOT NULL AND ts IS NOT NULL
@@ -10,10 +19,7 @@ ticks AS (
     SELECT unnest(generate_series(min(hour_ts), max(hour_ts), INTERVAL 1 HOUR)) AS hour_ts FROM placed
 ),
 calendar AS (
-    SELECT hour_ts, hour_index,
-           CASE WHEN hour_index < floor(n * 0.7::DOUBLE) THEN 'train'
-                WHEN hour_index < floor(n * 0.7::DOUBLE) + floor(n * 0.15::DOUBLE) THEN 'val'
-                ELSE 'test' END AS split
+    SELECT hour_ts, hour_index, {split} AS split
     FROM (SELECT hour_ts, row_number() OVER (ORDER BY hour_ts) - 1 AS hour_index, count(*) OVER () AS n FROM ticks)
 ),
 hourly AS (
@@ -50,6 +56,8 @@ scaled_loads AS (
     FROM hourly JOIN calibrated USING (meter_id)
 )"""
 
+
+HOURLY = hourly_steps(SPLIT_BY_SHARES)
 PREVIOUS_DAY = "ORDER BY hour_ts ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING"
 
 MISSING_VALUE_PROFILE = """
@@ -125,8 +133,7 @@ SPLIT_CHRONOLOGICAL = f"WITH {HOURLY} SELECT hour_ts, hour_index, split, label F
 
 SPLIT_BY_DATES = f"""
 WITH {HOURLY}
-SELECT CASE WHEN hour_ts <= TIMESTAMP '2023-03-19 23:00:00' THEN 'train'
-            WHEN hour_ts <= TIMESTAMP '2023-03-26 23:00:00' THEN 'val' ELSE 'test' END AS split,
+SELECT {SPLIT_AT_DATES} AS split,
        meter_id, count(*) AS n_hours, min(hour_ts) AS first_hour, max(hour_ts) AS last_hour,
        avg(load_kw) AS mean_kw, max(load_kw) AS max_kw
 FROM hourly GROUP BY 1, 2"""

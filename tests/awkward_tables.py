@@ -196,6 +196,7 @@ def write_all(folder: Path) -> str:
         "adjacency_lines": _matrices(),
         "gcn_checkpoints": [checkpoint(1, 0.9, 3, 2, False), checkpoint(3, 0.7, 4, 3), checkpoint(2, 0.7, 3, 2)],
     }
+    tables["archive_readings"] = tables["meter_readings"]
     tables["tabular_rows"], tables["label_rows"] = _extracts(random)
     tables["tree_predictions"], tables["gcn_logits"] = _predictions(random)
     tables["gcn_histories"], tables["tree_reports"] = _logs()

@@ -32,6 +32,7 @@ SIZE_DEPENDENT = [
     "auc_scores",
     "coerce_text_features",
     "correlation_quantiles",
+    "correlation_summary",
     "correlation_threshold_sweep",
     "largest_component_subgraph",
     "node_list_positions",
@@ -53,6 +54,7 @@ PERIOD_DEPENDENT = [
     "meter_variance_screen",
     "minmax_fit",
     "peak_quantile_labels",
+    "prepare_by_label_scheme",
     "resample_hourly",
     "weighted_graph_propagation",
 ]
