@@ -5,31 +5,31 @@ not be pulled along by the junk that it is to find, which is what the minimum co
 is for. Everything runs in built-in DataFrame functions.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadweave.functions.numbers import ratio
 from loadweave.llm import robust_covariance
 from loadweave.llm.corpus import document_key
-from loadweave.llm.text_statistics import text_statistics
+from loadweave.llm.text_statistics import REPEAT_WINDOW_WORDS, text_statistics
 from loadweave.operators.joins import Lookup
 from loadweave.operators.staging import staged
 
 # The coordinates of a document: the root of one count over another, which evens out their variance.
-# The third value is a spread that is normal even in a cohort whose documents all agree.
+# The third value is what one more occurrence adds to the first count; a repeat marks two windows.
 COORDINATES = (
-    ("word_chars", "n_words", 0.08),
-    ("n_symbols", "word_chars", 0.025),
-    ("n_capitals", "word_chars", 0.04),
-    ("n_non_letters", "word_chars", 0.05),
-    ("n_dup_lines", "n_lines", 0.15),
-    ("n_repeat_words", "n_words", 0.12),
+    ("word_chars", "n_words", 1),
+    ("n_symbols", "word_chars", 1),
+    ("n_capitals", "word_chars", 1),
+    ("n_non_letters", "word_chars", 1),
+    ("n_dup_lines", "n_lines", 1),
+    ("n_repeat_words", "n_words", 2 * REPEAT_WINDOW_WORDS),
 )
 
-# The cohorts of a document, from the most specific to the whole corpus.
-_COHORTS = (("lang", "source"), ("lang",), ())
+# The cohorts of a document, from the widest to its own.
+_COHORTS = {"corpus": (), "language": ("lang",), "own": ("lang", "source")}
 
 
 @dataclass(frozen=True)
@@ -40,32 +40,55 @@ class QualityRules:
     max_repeat_percent: int = 50
     # The share of a cohort that its estimate rests on. The rest may be junk without harming it.
     support: float = 0.75
-    # The chance of a rejection if cohorts were normally distributed. Real ones have far heavier tails.
-    false_alarm_rate: float = 1e-9
-    # A cohort with fewer different documents cannot support a covariance, and the next wider one judges.
-    min_cohort: int = 60
-    max_steps: int = 10
+    # At most this share of any population with the estimated centre and covariance is rejected.
+    false_alarm_rate: float = 0.025
+    # With so many different documents, a cohort's own estimate weighs as much as the next wider cohort's.
+    # A handful, which may all be junk, have next to no say, and twice as many stand all but alone.
+    half_weight_size: int = 40
 
+    @property
+    def max_distance(self) -> float:
+        """Chebyshev's limit. That of chi-square presumes normal tails, which one phone number in a text breaks."""
+        return math.sqrt(len(COORDINATES) / self.false_alarm_rate)
 
-def _cohorts() -> list[Column]:
-    return [F.to_json(F.array(*columns).cast("array<string>")) for columns in _COHORTS]
+
+def _cohort(level: str) -> Column:
+    return F.to_json(F.array(*_COHORTS[level]).cast("array<string>"))
+
+
+def _position() -> dict[str, Column]:
+    """A row's ``point``, and as its ``resolution`` how far one more occurrence would move each coordinate."""
+
+    def root(part: str, whole: str, added: int = 0) -> Column:
+        return F.sqrt((F.col(part) + added) / F.greatest(whole, F.lit(1)))
+
+    return {
+        "point": F.array(*(root(part, whole) for part, whole, _ in COORDINATES)),
+        "resolution": F.array(*(root(part, whole, step) - root(part, whole) for part, whole, step in COORDINATES)),
+    }
 
 
 def _yardsticks(rows: DataFrame, rules: QualityRules) -> Lookup:
-    """For each ``own_cohort``, the most specific ``cohort`` around it that has an ``estimate``."""
-    different = staged(rows.where("NOT base_failed").select("lang", "source", "point").distinct())
-    estimates = robust_covariance.fit(
-        different.select(F.explode(F.array(*_cohorts())).alias("cohort"), "point"),
-        [floor for _, _, floor in COORDINATES],
-        support=rules.support,
-        min_points=rules.min_cohort,
-        max_steps=rules.max_steps,
+    """The ``estimate`` of each ``cohort`` of a language and a source, drawn towards the wider ones if it is small."""
+    counts = {name for part, whole, _ in COORDINATES for name in (part, whole)}
+    different = rows.where("NOT base_failed").select("lang", "source", *sorted(counts)).distinct()
+    points = staged(different.withColumns(_position()).drop(*counts))
+    in_cohorts = points.select(F.explode(F.array(*map(_cohort, _COHORTS))).alias("cohort"), "point", "resolution")
+    fits = Lookup(robust_covariance.fit(in_cohorts, len(COORDINATES), rules.support), "cohort")
+
+    def narrowed(wider: Column, fit: Column) -> Column:
+        weight = 1 - 0.5 ** (fit["n_points"] / rules.half_weight_size) ** 3
+        return F.when(weight.isNotNull(), robust_covariance.mixture(fit["shape"], wider, weight)).otherwise(wider)
+
+    groups = rows.select(*(_cohort(level).alias(level) for level in _COHORTS)).distinct()
+    fitted = fits.attach(groups, {level: f"{level}_" for level in _COHORTS}, how="left")
+    _, *narrower = (
+        F.struct(F.col(f"{level}_n_points").alias("n_points"), F.col(f"{level}_shape").alias("shape"))
+        for level in _COHORTS
     )
-    groups = rows.select("own_cohort", "lang", "source").distinct()
-    around = groups.select("own_cohort", F.posexplode(F.array(*_cohorts())).alias("width", "cohort"))
-    narrowest = F.min_by(F.struct("cohort", "estimate"), "width").alias("narrowest")
-    chosen = Lookup(estimates, "cohort", stored=True).attach(around).groupBy("own_cohort").agg(narrowest)
-    return Lookup(chosen.select("own_cohort", "narrowest.*"), "own_cohort")
+    shapes = fitted.withColumn("shape", F.aggregate(F.array(*narrower), F.col("corpus_shape"), narrowed))
+    estimate = robust_covariance.estimate_of(F.col("shape"), len(COORDINATES))
+    return Lookup(shapes.select(F.col("own").alias("cohort"), estimate.alias("estimate")), "cohort")
 
 
 def _verdicts(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
@@ -73,17 +96,10 @@ def _verdicts(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFram
     labels = [F.col(name).cast("string").alias(name) for name in ("lang", "source")]
     statistics = staged(text_statistics(docs, carried, *labels))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    rows = statistics.withColumns(
-        {
-            "base_failed": (F.col("n_words") < rules.min_words) | too_repetitive,
-            "point": F.array(*(F.sqrt(ratio(F.col(part), F.col(whole))) for part, whole, _ in COORDINATES)),
-            "own_cohort": _cohorts()[0],
-        }
-    )
-    chosen = _yardsticks(rows, rules).attach(rows, how="left")
+    rows = statistics.withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
+    chosen = _yardsticks(rows, rules).attach(rows.withColumns(_position() | {"cohort": _cohort("own")}), how="left")
     squared = robust_covariance.squared_distance(F.col("point"), F.col("estimate"), len(COORDINATES))
-    limit = robust_covariance.chi_square_quantile(1 - rules.false_alarm_rate, len(COORDINATES)) ** 0.5
-    is_outlier = F.coalesce(F.col("distance") > limit, F.lit(False))
+    is_outlier = F.coalesce(F.col("distance") > rules.max_distance, F.lit(False))
     return chosen.withColumn("distance", F.sqrt(F.abs(squared))).select(
         *statistics.drop("lang", "source").columns,
         "base_failed",
@@ -100,9 +116,10 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     repeated windows. The others shape the estimates, with equal statistics counted once, so that
     copies cannot take over a cohort. A null ``lang`` or ``source`` is a value of its own.
 
-    ``distance`` is the Mahalanobis distance from the most specific ``cohort`` that is large enough.
-    ``kept`` is false if the fixed rules fail or the distance is strictly above the chi-square limit.
-    Where even the corpus is too small, both are null and the fixed rules decide alone.
+    ``distance`` is the Mahalanobis distance from the ``cohort`` of the row's language and source. Every cohort
+    has its own estimate. That is mixed with its language's, and that one with the corpus's, by a weight that
+    grows smoothly with the documents behind it. ``kept`` is false if the fixed rules fail or the distance is
+    strictly above the rules' limit. The distance is null only if no document at all passes the fixed rules.
     """
     verdicts = _verdicts(docs, document_key(), rules)
     return verdicts.select("doc_key", "doc_key.doc_id", *verdicts.drop("doc_key").columns)

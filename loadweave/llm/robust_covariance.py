@@ -4,10 +4,13 @@ The MCD is the mean and covariance of the share of points that lie tightest toge
 step keeps the points nearest to the current estimate and estimates again from them, which lowers the
 determinant (Rousseeuw and Van Driessen, 1999). All cohorts take their steps at once, as aggregations
 with partial sums, so a cohort's size never matters to a task.
+
+A *shape* is a struct of a ``centre`` and a ``covariance``, row by row. An *estimate* is a shape made
+ready for distances: ``centre``, ``precision`` and ``log_determinant``.
 """
 
 import math
-from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
@@ -40,7 +43,7 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
 
 
 def squared_distance(point: Column, estimate: Column, n_dimensions: int) -> Column:
-    """The squared Mahalanobis distance of an array from an estimate of ``fit``."""
+    """The squared Mahalanobis distance of an array from an estimate."""
     offsets = [point[i] - estimate["centre"][i] for i in range(n_dimensions)]
     precision = estimate["precision"]
     return add_all(
@@ -49,18 +52,32 @@ def squared_distance(point: Column, estimate: Column, n_dimensions: int) -> Colu
     )
 
 
-def _estimate(centre: list[Column], covariance: dict[tuple[int, int], Column], floors: Sequence[float]) -> Column:
-    """``centre``, ``precision`` and ``log_determinant``, from the upper triangle of a covariance.
+def _shape(centre: list[Column], upper_triangle: dict[tuple[int, int], Column]) -> Column:
+    """A shape whose variances include the square of the cohort's ``resolution``, which keeps it invertible."""
+    axes = range(len(centre))
+    cells = upper_triangle | {(i, i): upper_triangle[i, i] + F.col("resolution")[i] ** 2 for i in axes}
+    covariance = F.array(*(cells.get((min(i, j), max(i, j)), F.lit(0.0)) for i in axes for j in axes))
+    return F.struct(F.array(*centre).alias("centre"), covariance.alias("covariance"))
+
+
+def mixture(first: Column, second: Column, share: Column) -> Column:
+    """The shape of a population that has this share from the first shape and the rest from the second."""
+
+    def mixed(part: str) -> Column:
+        return F.zip_with(first[part], second[part], lambda a, b: share * a + (1 - share) * b)
+
+    gap = F.zip_with(first["centre"], second["centre"], lambda a, b: a - b)
+    between = F.flatten(F.transform(gap, lambda a: F.transform(gap, lambda b: share * (1 - share) * a * b)))
+    covariance = F.zip_with(mixed("covariance"), between, lambda a, b: a + b)
+    return F.struct(mixed("centre").alias("centre"), covariance.alias("covariance"))
+
+
+def estimate_of(shape: Column, n: int) -> Column:
+    """The estimate of a shape in ``n`` dimensions.
 
     Sweeping a symmetric matrix on each diagonal cell in turn leaves its negated inverse, and the
     pivots multiply to its determinant (Goodnight, 1979).
     """
-    n = len(floors)
-    cells = [
-        covariance.get((min(i, j), max(i, j)), F.lit(0.0)) + (floors[i] ** 2 if i == j else 0.0)
-        for i in range(n)
-        for j in range(n)
-    ]
 
     def state(matrix: Column, log_determinant: Column) -> Column:
         return F.struct(matrix, log_determinant).cast("struct<matrix: array<double>, log_determinant: double>")
@@ -78,37 +95,31 @@ def _estimate(centre: list[Column], covariance: dict[tuple[int, int], Column], f
 
     def finish(after: Column) -> Column:
         precision = F.transform(after["matrix"], lambda cell: -cell).alias("precision")
-        return F.struct(F.array(*centre).alias("centre"), precision, after["log_determinant"].alias("log_determinant"))
+        return F.struct(shape["centre"].alias("centre"), precision, after["log_determinant"].alias("log_determinant"))
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(n - 1)), state(F.array(*cells), F.lit(0.0)), sweep, finish)
+    return F.aggregate(F.sequence(F.lit(0), F.lit(n - 1)), state(shape["covariance"], F.lit(0.0)), sweep, finish)
 
 
-def _starting_estimates(points: DataFrame, floors: Sequence[float], min_points: int) -> DataFrame:
+def _starts(points: DataFrame, n: int) -> DataFrame:
     """Two estimates per cohort to start from: by means and variances, and by medians and quartiles."""
-    axes = range(len(floors))
+    axes = range(n)
     summary = points.groupBy("cohort").agg(
-        F.count("*").alias("n_points"),
+        F.array(*(F.avg(F.col("resolution")[i]) for i in axes)).alias("resolution"),
         F.array(*(F.avg(F.col("point")[i]) for i in axes)).alias("means"),
         F.array(*(F.var_pop(F.col("point")[i]) for i in axes)).alias("variances"),
         F.array(*(F.percentile_approx(F.col("point")[i], _QUARTILES, _QUARTILE_ACCURACY) for i in axes)).alias("q"),
     )
     spreads = [(F.col("q")[i][2] - F.col("q")[i][0]) / _NORMAL_QUARTILE_RANGE for i in axes]
-    robust = F.struct(
-        F.array(*(F.col("q")[i][1] for i in axes)).alias("means"),
-        F.array(*(spread * spread for spread in spreads)).alias("variances"),
-    )
-    starts = F.posexplode(F.array(F.struct("means", "variances"), robust)).alias("start", "guess")
-    guess = F.col("guess")
-    estimate = _estimate([guess["means"][i] for i in axes], {(i, i): guess["variances"][i] for i in axes}, floors)
-    guesses = summary.where(F.col("n_points") >= min_points).select("cohort", starts)
-    return guesses.select("cohort", "start", estimate.alias("estimate"))
+    plain = _shape([F.col("means")[i] for i in axes], {(i, i): F.col("variances")[i] for i in axes})
+    robust = _shape([F.col("q")[i][1] for i in axes], {(i, i): spreads[i] ** 2 for i in axes})
+    shapes = summary.select("cohort", "resolution", F.posexplode(F.array(plain, robust)).alias("start", "shape"))
+    return shapes.withColumn("estimate", estimate_of(F.col("shape"), n))
 
 
 class _Concentration:
     """The expressions of a concentration step, which are built once for all steps."""
 
-    def __init__(self, floors: Sequence[float], support: float):
-        n = len(floors)
+    def __init__(self, n: int, support: float):
         pairs = list(combinations_with_replacement(range(n), 2))
         point = F.col("point")
         self._support = support
@@ -121,35 +132,41 @@ class _Concentration:
         widening = support / chi_square_probability(chi_square_quantile(support, n), n + 2)
         means = [F.col(f"mean_{i}") for i in range(n)]
         covariance = {(i, j): widening * (F.col(f"product_{i}_{j}") - means[i] * means[j]) for i, j in pairs}
-        self._estimate = _estimate(means, covariance, floors)
+        self._shape, self._estimate = _shape(means, covariance), estimate_of(F.col("shape"), n)
 
-    def step(self, points: DataFrame, estimates: Lookup) -> DataFrame:
-        """The next estimates, each with the ``gain`` by which its log determinant fell."""
-        figures = {"distance": self._distance, "before": F.col("estimate.log_determinant")}
-        scored = estimates.attach(points).withColumns(figures)
+    def step(self, points: DataFrame, fits: Lookup, *, is_first: bool) -> DataFrame:
+        """The next fits. One is ``settled`` once a step after the first hardly lowers its determinant."""
+        scored = fits.attach(points).withColumn("distance", self._distance)
         radius = F.percentile_approx("distance", self._support, _RANK_ACCURACY).alias("radius")
-        radii = estimates.alike(scored.groupBy("cohort", F.col("start").alias("radius_start")).agg(radius))
+        radii = fits.alike(scored.groupBy("cohort", F.col("start").alias("radius_start")).agg(radius))
         # A weight of 0 or 1. A filter would move the distance into the join, whose code is then too long to compile.
         inside = (F.col("distance") <= F.col("radius")).cast("double")
         weighted = radii.attach(scored).where("start = radius_start").withColumn("inside", inside)
-        moments = weighted.groupBy("cohort", "start").agg(F.max("before").alias("before"), *self._moments)
-        renewed = moments.select("cohort", "start", "before", self._estimate.alias("estimate"))
-        return renewed.withColumn("gain", F.col("before") - F.col("estimate.log_determinant")).drop("before")
+        moments = weighted.groupBy("cohort", "start").agg(F.count("*").alias("n_points"), *self._moments)
+        earlier = fits.table.select("cohort", "start", "resolution", F.col("estimate.log_determinant").alias("before"))
+        renewed = moments.join(earlier.hint("merge"), ["cohort", "start"]).withColumn("shape", self._shape)
+        gain = F.col("before") - F.col("estimate.log_determinant")
+        settled = F.coalesce(gain < _SETTLED_LOG_DETERMINANT, F.lit(True)) & F.lit(not is_first)
+        return renewed.withColumn("estimate", self._estimate).select(
+            "cohort", "start", "resolution", "n_points", "shape", "estimate", settled.alias("settled")
+        )
+
 
+def fit(points: DataFrame, n_dimensions: int, support: float) -> DataFrame:
+    """The ``n_points`` and the MCD ``shape`` of every ``cohort``, however small, from rows of finite ``point``.
 
-def fit(points: DataFrame, floors: Sequence[float], *, support: float, min_points: int, max_steps: int) -> DataFrame:
-    """The MCD ``estimate`` of every ``cohort`` with at least ``min_points`` rows of ``point``.
+    ``support`` is the share of points that a shape rests on. A row's ``resolution`` is the smallest step that each
+    of its coordinates can take. The cohort's mean of it is all the spread that a constant coordinate gets, and
+    next to nothing beside a real spread.
 
-    ``support`` is the share of points it rests on. ``floors`` are standard deviations whose squares
-    are added to each covariance's diagonal, so a coordinate that is nearly always the same keeps it
-    invertible. Steps end when no determinant falls any more, or after ``max_steps``; of the two
-    starts the lower determinant wins.
+    Every fit runs until it settles, which it must: each further step lowers a determinant that the resolution
+    bounds from below. Settled fits leave the loop, and of a cohort's two starts the lower determinant wins.
     """
-    concentration = _Concentration(floors, support)
-    estimates = Lookup(_starting_estimates(points, floors, min_points), "cohort")
-    for _ in range(max_steps):
-        estimates = Lookup(concentration.step(points, estimates), "cohort")
-        if (estimates.table.agg(F.max("gain")).first()[0] or 0) < _SETTLED_LOG_DETERMINANT:
-            break
-    tightest = F.min_by("estimate", F.struct("estimate.log_determinant", "start"))
-    return estimates.table.groupBy("cohort").agg(tightest.alias("estimate"))
+    concentration, settled = _Concentration(n_dimensions, support), []
+    fits = Lookup(_starts(points, n_dimensions), "cohort")
+    while not settled or not fits.table.isEmpty():
+        stepped = Lookup(concentration.step(points.drop("resolution"), fits, is_first=not settled), "cohort")
+        settled.append(stepped.table.where("settled"))
+        fits = stepped.alike(stepped.table.where("NOT settled"))
+    tightest = F.min_by(F.struct("n_points", "shape"), F.struct("estimate.log_determinant", "start"))
+    return reduce(DataFrame.union, settled).groupBy("cohort").agg(tightest.alias("fit")).select("cohort", "fit.*")

@@ -1,5 +1,6 @@
 """Text statistics against plain Python, robust estimates against NumPy, and verdicts against labels."""
 
+import math
 import unicodedata
 from collections import Counter
 from random import Random
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadweave.llm import queries, robust_covariance
 from loadweave.llm.corpus import read_corpus_table
-from loadweave.llm.quality import judge_quality
+from loadweave.llm.quality import COORDINATES, QualityRules, judge_quality
 from loadweave.llm.text_statistics import text_statistics
 from tests.llm.corpora import ODD_TEXTS, ascii_words, documents, in_order, plan_of, prose, table, words
 
@@ -55,9 +56,10 @@ def test_estimates_rest_on_the_tightest_points_of_each_cohort(cramped):
     clean = random.multivariate_normal([5, 0, -5], covariance, 1600)
     points = np.vstack([clean, random.normal([9, -4, -5], 0.5, (400, 3))])
     rows = [("hot", point) for point in points.tolist()] + [("tiny", [0.0] * 3)] * 5 + [("flat", [1.0] * 3)] * 30
-    frame = table(cramped, rows, "cohort string, point array<double>")
-    found = dict(robust_covariance.fit(frame, [1e-3] * 3, support=0.75, min_points=20, max_steps=8).collect())
-    assert found.keys() == {"hot", "flat"} and found["flat"].centre == [1.0] * 3
+    frame = table(cramped, rows, "cohort string, point array<double>").withColumn("resolution", F.lit([1e-3] * 3))
+    fits = robust_covariance.fit(frame, 3, support=0.75)
+    found = dict(fits.select("cohort", robust_covariance.estimate_of(F.col("shape"), 3)).collect())
+    assert (found["tiny"].centre, found["flat"].centre) == ([0.0] * 3, [1.0] * 3)
 
     centre, precision = np.array(found["hot"].centre), np.reshape(found["hot"].precision, (3, 3))
     np.testing.assert_allclose(np.linalg.inv(precision), covariance, atol=0.15, rtol=0.6)
@@ -78,14 +80,65 @@ def test_what_is_normal_depends_on_the_source_and_not_on_copies(spark):
     found = in_order(judge_quality(table(spark, [(n, text, "aa", source) for n, (text, source) in enumerate(rows)])))
     assert [row.kept for row in found] == [True] * 370 + [False] * 400 + [True, False]
     assert not any(row.base_failed for row in found)
-    assert (found[0].cohort, found[-1].cohort) == ('["aa","news"]', '["aa"]')
+    assert (found[0].cohort, found[-1].cohort) == ('["aa","news"]', '["aa",null]')
 
 
-def test_the_fixed_rules_decide_alone_in_a_tiny_corpus(spark):
+def test_the_fixed_rules_hold_at_their_limits_in_a_tiny_corpus(spark):
     different = [f"{word}{n}" for n, word in enumerate(words(Random(2), 50))]
     texts = [different[:49], different, different + ["a"] * 50, different + ["a"] * 51]
     found = in_order(judge_quality(documents(spark, map(" ".join, texts))))
-    assert [(row.kept, row.distance) for row in found] == [(False, None), (True, None), (True, None), (False, None)]
+    assert [row.kept for row in found] == [not row.base_failed for row in found] == [False, True, True, False]
+
+
+def distances(points, centre, covariance):
+    return np.sqrt(np.einsum("pi,ij,pj->p", points - centre, np.linalg.inv(covariance), points - centre))
+
+
+def plain_mcd(statistics):
+    """The points of these rows, and the tightest shape that concentration reaches from twenty random starts."""
+    points, moved = (
+        np.sqrt([[(row[part] + times * step) / row[whole] for part, whole, step in COORDINATES] for row in statistics])
+        for times in (0, 1)
+    )
+    grain, random, shapes = np.diag((moved - points).mean(axis=0) ** 2), np.random.default_rng(0), []
+    # Three quarters of a six-dimensional normal distribution have this share of its variance.
+    core_variance = 0.7344
+    for _ in range(20):
+        core = random.permutation(points)[:12]
+        for _ in range(30):
+            shape = core.mean(axis=0), np.cov(core.T, bias=True) / core_variance + grain
+            core = points[np.argsort(distances(points, *shape))[: math.ceil(0.75 * len(points))]]
+        shapes.append(shape)
+    return points, *min(shapes, key=lambda shape: np.linalg.det(shape[1]))
+
+
+def test_distances_match_numpy_and_reveal_what_no_single_statistic_does(spark):
+    random = Random(3)
+
+    def sentences(n_capitals, n_stops):
+        numbered = enumerate(words(random, 2000))
+        return " ".join((word.title() if n < n_capitals else word) + "." * (n < n_stops) for n, word in numbered)
+
+    # Capitals and full stops vary widely, but always together.
+    usual = [sentences(n, n + random.randint(-5, 5)) for n in (random.randint(100, 500) for _ in range(300))]
+    found = in_order(judge_quality(documents(spark, [*usual, sentences(150, 450), sentences(450, 150)])))
+    points, centre, covariance = plain_mcd(found)
+    expected = distances(points, centre, covariance)
+    np.testing.assert_allclose([row.distance for row in found], expected, rtol=0.2, atol=0.5)
+    limit = QualityRules().max_distance
+    assert [row.kept for row in found] == (expected <= limit).tolist() == [True] * 300 + [False] * 2
+    assert distances(points, centre, np.diag(np.diag(covariance)))[-2:].max() < limit / 3
+
+
+def test_one_more_document_in_a_cohort_hardly_moves_its_distances(spark):
+    random = Random(4)
+    shouted = [prose(random, 100).title() for _ in range(60)]
+    rows = [(text, "a") for text in shouted[:59]] + [(text, "b") for text in shouted]
+    rows += [(prose(random, 100), "c") for _ in range(500)]
+    found = in_order(judge_quality(table(spark, [(n, text, "aa", source) for n, (text, source) in enumerate(rows)])))
+    in_smaller, in_larger = ([row.distance for row in part] for part in (found[:59], found[59:118]))
+    np.testing.assert_allclose(in_smaller, in_larger, rtol=0.2)
+    assert all(row.kept for row in found)
 
 
 def test_verdicts_agree_with_the_provided_labels(spark, medium_dir):
