@@ -1,17 +1,27 @@
 """Removing boilerplate: lines that many documents share. Everything runs in built-in DataFrame functions."""
 
 import string
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadweave.functions.text import strip
+from loadweave.llm.copy_counts import copy_counts
 from loadweave.llm.corpus import WHITE_SPACE, WORD_PATTERN, document_key, join_by_document, unused_name, whole_text
 from loadweave.operators.joins import Lookup
 from loadweave.operators.staging import staged
 
-MIN_DOCUMENTS = 10
-MIN_LENGTH = 1
+
+@dataclass(frozen=True)
+class LineRules:
+    """A line is common if its key has ``min_length`` code points and ``min_documents`` documents hold it."""
+
+    min_documents: int = 10
+    min_length: int = 1
+    # Count a group of exact or near copies as one document. Where near-dedup is still to come, this keeps
+    # a popular text from losing all its lines to its own copies.
+    copies_count_once: bool = False
 
 
 def _lines() -> Column:
@@ -24,33 +34,43 @@ def _ascii_lower(line: Column) -> Column:
     return F.when(is_ascii, F.lower(line)).otherwise(F.translate(line, string.ascii_uppercase, string.ascii_lowercase))
 
 
-def common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_length: int = MIN_LENGTH) -> DataFrame:
+def _in_enough_groups(docs: DataFrame, held: DataFrame, min_groups: int) -> DataFrame:
+    """The keys of ``held`` that so many groups of copies have. Each of n copies casts one n-th of a vote."""
+    holders = held.select("doc_key", "key").distinct()
+    votes = holders.join(copy_counts(docs, holders).hint("merge"), "doc_key")
+    # Decimals add up to the same in any order.
+    n_groups = F.round(F.sum((1 / F.col("n_copies")).cast("decimal(16, 15)"))).alias("n_groups")
+    return staged(votes.groupBy("key").agg(n_groups).where(F.col("n_groups") >= min_groups).select("key"))
+
+
+def common_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """Each ``doc_key`` that has common lines, with their ``positions`` from 0.
 
-    A line's key is the line without ASCII white space at its ends and with A to Z in lower case. It is
-    common if it has ``min_length`` code points and occurs in ``min_documents`` different documents.
+    A line's key is the line without ASCII white space at its ends and with A to Z in lower case.
     Only 128-bit hashes of the keys are shuffled, and a frequent one is counted in many tasks.
     """
     # Beside the explode, the key would hash the whole text again for each of its lines.
     keyed = docs.select(document_key(), "text")
     lines = keyed.select("doc_key", F.posexplode(_lines()).alias("position", "line"))
-    bare = lines.withColumn("line", strip(F.col("line"), WHITE_SPACE)).where(F.length("line") >= min_length)
+    bare = lines.withColumn("line", strip(F.col("line"), WHITE_SPACE)).where(F.length("line") >= rules.min_length)
     hashed = staged(bare.select("doc_key", "position", F.unhex(F.md5(_ascii_lower(F.col("line")))).alias("key")))
     counts = hashed.groupBy("key").agg(F.count_distinct("doc_key").alias("n_documents"))
-    common = Lookup(counts.where(F.col("n_documents") >= min_documents).select("key"), "key")
-    return staged(common.attach(hashed).groupBy("doc_key").agg(F.collect_set("position").alias("positions")))
+    common = Lookup(counts.where(F.col("n_documents") >= rules.min_documents).select("key"), "key")
+    held = common.attach(hashed)
+    if rules.copies_count_once:
+        held = staged(held)
+        held = common.alike(_in_enough_groups(docs, held, rules.min_documents)).attach(held)
+    return staged(held.groupBy("doc_key").agg(F.collect_set("position").alias("positions")))
 
 
-def with_kept_lines(
-    docs: DataFrame, name: str, min_documents: int = MIN_DOCUMENTS, min_length: int = MIN_LENGTH
-) -> DataFrame:
+def with_kept_lines(docs: DataFrame, name: str, rules: LineRules = LineRules()) -> DataFrame:
     """The rows with one more column of this name: a struct of ``text``, ``n_lines`` and ``n_dropped``.
 
     The text has lost every common line, and the others are joined in their order. A null or empty
     text is one empty line. Texts are put together within their rows, never from shuffled lines.
     """
     dropped, lines = unused_name(docs, f"{name}_dropped"), unused_name(docs, f"{name}_lines")
-    found = common_lines(docs, min_documents, min_length).withColumnRenamed("positions", dropped)
+    found = common_lines(docs, rules).withColumnRenamed("positions", dropped)
     rows = join_by_document(docs, found, "left").withColumns({lines: _lines(), dropped: F.coalesce(dropped, F.array())})
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
     result = F.struct(
@@ -62,7 +82,7 @@ def with_kept_lines(
     return rows.withColumn(name, F.explode(F.array(result))).drop(dropped, lines)
 
 
-def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_length: int = MIN_LENGTH) -> DataFrame:
+def drop_common_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     """The rows with the common lines taken out of ``text``, and ``n_chars`` to match if they have it.
 
     A row that loses no line stays as it is. One that loses all its words goes.
@@ -72,5 +92,5 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_l
     is_changed = kept["n_dropped"] > 0
     renewed = {"text": kept["text"], "n_chars": F.length(kept["text"])}
     changes = {key: F.when(is_changed, renewed[key]).otherwise(F.col(key)) for key in renewed.keys() & docs.columns}
-    rows = with_kept_lines(docs, name, min_documents, min_length)
+    rows = with_kept_lines(docs, name, rules)
     return rows.where(~is_changed | kept["text"].rlike(WORD_PATTERN)).withColumns(changes).drop(name)

@@ -5,8 +5,8 @@ from random import Random
 
 import pytest
 
-from loadweave.llm.line_dedup import drop_common_lines, with_kept_lines
-from tests.llm.corpora import ODD_TEXTS, ascii_lower, documents, in_order, plan_of, table
+from loadweave.llm.line_dedup import LineRules, drop_common_lines, with_kept_lines
+from tests.llm.corpora import ODD_TEXTS, ascii_lower, documents, in_order, plan_of, prose, table
 
 
 def plain_dedup(texts, min_documents, min_length):
@@ -24,7 +24,8 @@ def test_texts_keep_their_uncommon_lines_in_order(request, session, min_document
     random = Random(0)
     texts = ["".join(random.choices("aAbÉéİ \t\r\v\xa0\n\n\n", k=random.randrange(40))) for _ in range(500)]
     texts += [*ODD_TEXTS, "\n".join(f"a\n{number}" for number in range(50_000))]
-    rows = with_kept_lines(documents(request.getfixturevalue(session), texts), "kept", min_documents, min_length)
+    docs = documents(request.getfixturevalue(session), texts)
+    rows = with_kept_lines(docs, "kept", LineRules(min_documents, min_length))
     assert [row.kept for row in in_order(rows)] == plain_dedup(texts, min_documents, min_length)
     assert "Python" not in plan_of(rows)
 
@@ -41,3 +42,12 @@ def test_a_text_of_very_many_lines_is_split_only_once(spark):
     remaining = drop_common_lines(documents(spark, ["footer"] * 9 + [f"{numbers}\nfooter"]))
     assert plan_of(remaining).count("split(") == 1
     assert [row.text for row in remaining.collect()] == [numbers]
+
+
+def test_a_line_needs_ten_groups_of_copies_when_copies_count_once(cramped):
+    random = Random(1)
+    frame, bodies = prose(random, 120), [prose(random, 100) for _ in range(19)]
+    in_nine = [f"{body}\nin nine groups" for body in bodies[:9]]
+    texts = in_nine * 12 + [f"{body}\n{frame}" for body in bodies[9:]] * 3
+    remaining = drop_common_lines(documents(cramped, texts), LineRules(copies_count_once=True))
+    assert [row.text for row in in_order(remaining)] == in_nine * 12 + bodies[9:] * 3
