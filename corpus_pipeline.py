@@ -4,13 +4,17 @@ Every stage takes all that the one before it kept. All but the last return the c
 given. Null and empty texts end in the first stage; ``loadweave.llm`` has the other rules for odd rows.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadweave.llm import decontamination, line_dedup, near_dedup, piece_codec, quality
 from loadweave.llm.corpus import read_corpus_table
 from loadweave.llm.queries import PIECE_MODEL
 from loadweave.operators.parallel import spread
-from loadweave.operators.staging import staged
+from loadweave.sources import files
+from loadweave.sources.store import Store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -19,8 +23,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that ten or more documents share, and drop documents that had nothing else."""
-    return line_dedup.drop_common_lines(docs)
+    """Take out the lines that ten or more documents share, and drop documents that had nothing else.
+
+    Copies count as one document, so they reach the next stage whole and one of them stays.
+    """
+    return line_dedup.drop_common_lines(docs, line_dedup.LineRules(copies_count_once=True))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,9 +54,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to shared storage and read again."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents. Each result is written to shared storage and read again.
+
+    With an ``output_dir``, a second run on unchanged tables goes on after the last stage that was stored.
+    """
+    store = Store(spark, output_dir)
     docs = read_corpus_table(spark, sf_dir, "documents", "doc_id", "text", "lang", "source")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, spread(docs), sf_dir))
+    inputs = files.fingerprint(spark, [files.join(sf_dir, f"{name}.parquet") for name in ("documents", "benchmark")])
+
+    def write_stage(name: str, stage: Callable, rows: DataFrame) -> str:
+        store.write(name, stage(spark, spread(rows), sf_dir))
+        return store.version(name)
+
+    for name, stage in STAGES:
+        inputs = store.remembered(f"finished/{name}", {"inputs": inputs}, partial(write_stage, name, stage, docs))
+        docs = spark.read.parquet(store.path(name))
     return docs

@@ -8,7 +8,8 @@ import corpus_pipeline
 from loadweave.llm import piece_codec, quality
 from loadweave.llm.corpus import read_corpus_table
 from loadweave.llm.queries import PIECE_MODEL
-from tests.llm.corpora import CLASHING, in_order, odd_rows, plan_of, prose, words, write_corpus
+from loadweave.operators.staging import staged
+from tests.llm.corpora import CLASHING, documents, in_order, odd_rows, plan_of, prose, words, write_corpus
 
 # How many of the odd rows each filtering stage drops: short texts, repeats and a benchmark item.
 N_DROPPED = {"quality_rules": 10, "line_dedup": 0, "near_dedup": 2, "decontamination": 1}
@@ -26,6 +27,48 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
     assert in_order(piece_codec.decode(encoded, PIECE_MODEL)) == list(enumerate(clean))
 
 
+def test_one_whole_document_stays_of_any_number_of_copies_and_their_footer_goes(spark):
+    random = Random(2)
+
+    def near_copy(text):
+        parts = text.split(" ")
+        for place in random.sample(range(len(parts)), 2):
+            parts[place] += f" {words(random, 1)[0]}"
+        return " ".join(parts)
+
+    def paragraphs():
+        return "\n".join(" ".join(words(random, 90)) for _ in range(3))
+
+    originals = [make() for make in (lambda: prose(random, 240), paragraphs) for _ in range(6)]
+    kinds = [(size, copy) for size in (9, 10, 1000) for copy in (str, near_copy)] * 2
+    copies = [copy(text) for text, (size, copy) in zip(originals, kinds) for _ in range(size - 1)]
+    docs = documents(spark, (f"{text}\nFollow us for more." for text in originals + copies))
+    for stage in (corpus_pipeline.dedup_lines, corpus_pipeline.dedup_documents):
+        docs = staged(stage(spark, docs, ""))
+    assert [row.text for row in in_order(docs)] == originals
+
+
+def test_a_run_takes_odd_rows_and_goes_on_after_its_last_stored_stage(spark, odd_corpus, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    *filters, (name, encode) = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*filters, (name, stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, odd_corpus, tmp_path)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((done, stop) for done, _ in filters), (name, encode)])
+    rows = in_order(corpus_pipeline.run(spark, odd_corpus, tmp_path))
+    assert [row.doc_id for row in rows] == [None, None, -(2**63), 20, 21, 22, 23, 23, 2**63 - 1]
+    assert all(row.round_trip for row in rows)
+
+
+def test_the_last_stage_encodes_every_odd_row_and_a_run_on_no_rows_gives_none(spark, odd_corpus, empty_corpus):
+    encoded = corpus_pipeline.encode(spark, read_corpus_table(spark, odd_corpus, "documents"), odd_corpus)
+    assert len(encoded.collect()) == len(odd_rows())
+    nothing = corpus_pipeline.run(spark, empty_corpus)
+    assert (nothing.collect(), nothing.dtypes) == ([], encoded.dtypes)
+
+
 def test_the_quality_stage_keeps_what_the_rules_keep_without_shuffling_a_text(spark, tmp_path):
     random = Random(1)
     clean = [prose(random, n_words) for n_words in range(150, 250)]
