@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from loadweave.functions.matrices import to_lists, to_matrix
 from loadweave.limits import limit
+from loadweave.llm.forests import connect
 from loadweave.llm.vectors import padded_matrix
 from loadweave.operators.ball_tree import SLACK, BallTree, Tiling, enclosing_balls, normalised
-from loadweave.operators.components import unite
 from loadweave.operators.joins import Lookup
 from loadweave.operators.pair_tiles import strip_pairs, strips_of
 from loadweave.operators.staging import staged
@@ -40,28 +40,19 @@ def confirm(pairs: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFram
     return links.selectExpr("stack(2, src, of_dst.n_copies, dst, of_src.n_copies) AS (node, n_links)", "src AS leader")
 
 
-def _connect(leader: np.ndarray, rows: np.ndarray, columns: np.ndarray, is_link: np.ndarray) -> np.ndarray:
-    """Unite the ends of a matrix of links. Each end follows one link per round, so none of the others is listed."""
-    while (is_link := is_link & (leader[rows, None] != leader[columns])).any():
-        across, down = is_link.any(axis=1), is_link.any(axis=0)
-        leader = unite(leader, rows[across], columns[is_link.argmax(axis=1)[across]])
-        leader = unite(leader, rows[is_link.argmax(axis=0)[down]], columns[down])
-    return leader
-
-
 def _tally_tiles(tiling: Tiling, min_cosine: float) -> DataFrame:
     n_pairs = strip_pairs(tiling.members.sparkSession)
 
     def tally(tile: pa.Table, low: int, high: int) -> Iterator[dict]:
         node, n_copies, vectors = tile["node"].to_numpy(), tile["n_copies"].to_numpy(), padded_matrix(tile["vector"])
-        scope, squares = tile["scope"].combine_chunks().dictionary_encode().indices.to_numpy(), np.vecdot(vectors, vectors)
-        n_links, leader = np.zeros(len(node), np.int64), np.arange(len(node))
+        scope = tile["scope"].combine_chunks().dictionary_encode().indices.to_numpy()
+        squares, n_links, leader = np.vecdot(vectors, vectors), np.zeros(len(node), np.int64), np.arange(len(node))
         for rows, columns, products in strips_of(vectors, tile["block"].to_numpy(), low, high, n_pairs):
             is_link = products / np.sqrt(squares[rows, None] * squares[columns]) >= min_cosine
             is_link &= (scope[rows, None] == scope[columns]) & ((rows[:, None] < columns) | (low != high))
             n_links[rows] += is_link @ n_copies[columns]
             n_links[columns] += n_copies[rows] @ is_link
-            leader = _connect(leader, rows, columns, is_link)
+            leader = connect(leader, rows, columns, is_link)
         yield {"node": node[n_links > 0], "n_links": n_links[n_links > 0], "leader": node[leader[n_links > 0]]}
 
     return Tiling(tiling.members.drop("centre", "radius"), tiling.tiles).map(tally, _TALLY)

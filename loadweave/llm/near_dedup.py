@@ -6,7 +6,7 @@ they had been:
 1. Documents with equal sets become one node.
 2. Each node is compared with one pivot per bucket, which joins up nearly all near copies.
 3. A bucket whose other nodes now lie in one group has nothing more to tell. The nodes of the
-   remaining buckets go through an exact search for the links between their groups.
+   remaining buckets go through an exact search, tile by tile, for the links between their groups.
 """
 
 from functools import partial
@@ -79,8 +79,8 @@ def _components(docs: DataFrame, sketches: DataFrame, rules: NearDuplicateRules)
     unsettled = _stored(_unsettled(members, groups), "node")
     if not unsettled.n_rows:
         return groups
-    remaining = staged(set_links.pairs_across_groups(unsettled.attach(sets.table), rules.min_percent))
-    further = staged(set_links.confirm(remaining, sets, rules.min_percent))
+    tiles = set_links.tiles_across_groups(unsettled.attach(sets.table), rules.min_percent)
+    further = staged(distinct_edges(set_links.links_in_tiles(tiles, sets, rules.min_percent)))
     return groups if further.isEmpty() else _stored(components(Graph(nodes.table, links.union(further))), "node")
 
 

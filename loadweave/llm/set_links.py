@@ -1,14 +1,25 @@
 """Exact Jaccard links between stored sets: a table of ``node`` and its distinct ``shingles``."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadweave.operators.graph import attach_to_ends, distinct_edges
+from loadweave.llm.batches import balanced_slices, expand, offsets_of
+from loadweave.llm.forests import connect
+from loadweave.operators.graph import attach_to_ends
 from loadweave.operators.joins import Lookup
+from loadweave.operators.ordering import SortedGroups
+from loadweave.operators.parallel import task_count
 from loadweave.operators.staging import staged
 
-# The holders of a shingle are compared in blocks of about so many, each in a task of its own.
-_HOLDERS_PER_BLOCK = 256
+# A block holds about so many shingles. Each set counts as some more, so that it also holds at most 1,024 sets.
+BLOCK_SHINGLES = 2**19
+_SET_OVERHEAD = 512
+# A shingle goes into the matrix product of a tile if more than this share of the tile's pairs have it.
+_DENSE_SHARE = 1 / 512
+_CELLS_AT_ONCE = 2**20
 
 
 def _is_enough(overlap: Column, first_size: Column, second_size: Column, min_percent: int) -> Column:
@@ -40,26 +51,82 @@ def _prefixes(sets: DataFrame, min_percent: int) -> DataFrame:
     return staged(ranked.where(_is_enough(F.col("rest"), F.col("size"), F.col("rest"), min_percent)))
 
 
-def pairs_across_groups(sets: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs of nodes among which is every link between two groups. A ``group`` has a ``size`` and an ``id``.
+def _hopeful_holders(sets: DataFrame, min_percent: int) -> DataFrame:
+    """The prefixes' shingles on which two groups could meet. All but a shingle's largest group are its guests."""
+    prefixes = _prefixes(sets, min_percent)
+    smallest = Lookup(prefixes.groupBy("shingle").agg(F.min("size").alias("least_size")), "shingle")
+    is_hopeful = _is_enough(F.col("rest"), F.col("size"), F.col("least_size"), min_percent)
+    holders = smallest.attach(prefixes).where(is_hopeful)
+    spans = holders.groupBy("shingle").agg(F.min("group").alias("least_group"), F.max("group").alias("host_group"))
+    meetings = Lookup(spans.where("least_group != host_group").drop("least_group"), "shingle")
+    return staged(meetings.attach(holders).withColumn("is_guest", F.col("group") != F.col("host_group")))
+
+
+def tiles_across_groups(sets: DataFrame, min_percent: int, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """Rows of ``node``, its ``block`` and a ``partner`` block, such that every link between two groups lies in a tile.
 
-    This is prefix and position filtering (Xiao, Wang, Lin and Yu, 2008), which loses no link. Sets
-    that share only a passage have too many shingles of their own to get a prefix. Sets are only
-    ever compared with those of larger groups, so a huge group is never compared with itself.
+    This is prefix and position filtering (Xiao, Wang, Lin and Yu, 2008), which loses no link, carried out between
+    nodes and blocks instead of between nodes. A ``group`` has a ``size`` and an ``id``. Guests visit all blocks
+    that hold their shingle and the others only those with guests, so a huge group never meets itself.
     """
-    prefixes = _prefixes(sets, min_percent)
-    per_shingle = prefixes.groupBy("shingle").agg(
-        F.max("group").alias("largest_group"),
-        F.min("size").alias("least_size"),
-        F.ceil(F.count("*") / _HOLDERS_PER_BLOCK).alias("n_blocks"),
-    )
-    hopeful = _is_enough(F.col("rest"), F.col("size"), F.col("least_size"), min_percent)
-    holders = Lookup(per_shingle, "shingle").attach(prefixes).where(hopeful)
-    holder = F.struct("node", "group", "size", "rest")
-    hosts = holders.select("shingle", F.pmod(F.xxhash64("node"), "n_blocks").alias("block"), holder.alias("host"))
-    guests = holders.where(F.col("group") != F.col("largest_group")).select(
-        "shingle", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block"), holder.alias("guest")
-    )
-    possible = _is_enough(F.least("guest.rest", "host.rest"), F.col("guest.size"), F.col("host.size"), min_percent)
-    met = guests.join(hosts.hint("merge"), ["shingle", "block"]).where(F.col("guest.group") < F.col("host.group"))
-    return distinct_edges(met.where(possible).select("guest.node", "host.node").toDF("src", "dst"))
+    holders = _hopeful_holders(sets, min_percent)
+    # Alike sets tend to have the same first shingle, which puts them into the same blocks.
+    nodes = holders.groupBy("node", "group", "size").agg(F.min("shingle").alias("first"), F.lit(0).alias("all"))
+    in_order = SortedGroups.of(nodes, ["all"], F.struct(F.floor(F.log2("group.size")), "first", "node"))
+    filled = in_order.running({"filled": F.col("size") + _SET_OVERHEAD})
+    blocks = Lookup(filled.select("node", F.floor(F.col("filled") / block_shingles).alias("block")), "node")
+    placed = staged(blocks.attach(holders).select("shingle", "node", "is_guest", "block"))
+    venues = placed.groupBy("shingle", F.col("block").alias("partner")).agg(F.bool_or("is_guest").alias("has_guests"))
+    visits = Lookup(venues, "shingle").attach(placed).where("is_guest OR has_guests")
+    return staged(visits.select("node", "block", "partner").distinct())
+
+
+def overlaps(first: pa.ListArray, second: pa.ListArray) -> np.ndarray:
+    """How many shingles each set of one list shares with each of the other.
+
+    Frequent shingles are counted by matrix products, and the others by going through their pairs of holders.
+    """
+    coded = pa.concat_arrays([first.flatten(), second.flatten()]).dictionary_encode()
+    codes = np.split(coded.indices.to_numpy(), [len(first.flatten())])
+    counts = [np.bincount(side, minlength=len(coded.dictionary)) for side in codes]
+    owners = [expand(pc.list_value_length(sets).to_numpy())[0] for sets in (first, second)]
+    holders, starts = [owner[side.argsort()] for owner, side in zip(owners, codes)], list(map(offsets_of, counts))
+    shared, n_pairs = np.zeros((len(first), len(second)), np.int64), counts[0] * counts[1]
+
+    def incidence(side: int, shingles: np.ndarray) -> np.ndarray:
+        cells = np.zeros((shared.shape[side], len(shingles)), np.float32)
+        column, place = expand(counts[side][shingles])
+        cells[holders[side][starts[side][shingles][column] + place], column] = 1
+        return cells
+
+    is_frequent = n_pairs > max(shared.size * _DENSE_SHARE, 1)
+    frequent, rare = np.flatnonzero(is_frequent), np.flatnonzero(~is_frequent & (n_pairs > 0))
+    for shingles in np.array_split(frequent, 1 + len(frequent) * max(shared.shape) // _CELLS_AT_ONCE):
+        shared += (incidence(0, shingles) @ incidence(1, shingles).T).astype(np.int64)
+    for part in balanced_slices(n_pairs[rare], _CELLS_AT_ONCE):
+        number, pair = expand(n_pairs[rare[part]])
+        shingle = rare[part][number]
+        row, column = np.divmod(pair, counts[1][shingle])
+        cells = holders[0][starts[0][shingle] + row] * len(second) + holders[1][starts[1][shingle] + column]
+        shared += np.bincount(cells, minlength=shared.size).reshape(shared.shape)
+    return shared
+
+
+def links_in_tiles(tiles: DataFrame, sets: Lookup, min_percent: int) -> DataFrame:
+    """Edges (``src``, ``dst``) that connect what the links within the tiles connect: one per node and tile at most.
+
+    Each set travels once to each of its tiles, and is compared there in full. No pair leaves a task.
+    """
+
+    def forest(tile: pa.Table) -> pa.Table:
+        block, node, shingles = tile["block"].to_numpy(), tile["node"].to_numpy(), tile["shingles"].combine_chunks()
+        rows, columns = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        sizes = pc.list_value_length(shingles).to_numpy().astype(np.int64)
+        shared = overlaps(shingles.take(rows), shingles.take(columns))
+        is_link = (100 + min_percent) * shared >= min_percent * (sizes[rows, None] + sizes[columns])
+        leader = node[connect(np.arange(len(node)), rows, columns, is_link)]
+        return pa.table({"src": node[node != leader], "dst": leader[node != leader]})
+
+    ends = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+    members = sets.attach(tiles).withColumns(ends).repartition(task_count(sets.table), *ends)
+    return members.groupBy(*ends).applyInArrow(forest, "src bigint, dst bigint")
