@@ -1,228 +1,83 @@
 """Finding benchmark items inside documents, so that a model is not trained on its own test.
 
-Windows about as long as the items slide over each document. A window whose SimHash lies within a
-Hamming radius of an item's is a candidate, and an exact weighted similarity of shingles decides.
+``item_search`` has the method. The documents are fingerprinted once, whatever the benchmark's size. One
+that is measured to be small is copied to every task, and nothing is shuffled. A larger one meets the
+documents' fingerprints in a join on their Hamming blocks. Both plans give the same result.
 
-Items of similar length share one window size, a little below that length. Such windows start every
-few words, and each item is indexed at every offset, so a verbatim copy always holds a window with
-distance 0. Case and punctuation play no part.
+Every item that has a word is searched for. Repeated items count once; null and empty ones match nothing.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial, reduce
-from typing import NamedTuple
+from collections.abc import Callable
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadweave.llm.batches import expand, in_batches, once_per_worker
+from loadweave.llm.batches import in_batches, once_per_worker
 from loadweave.llm.corpus import document_key, join_by_document, unused_name, whole_text
-from loadweave.llm.simhash import HammingIndex, Votes
-from loadweave.llm.words import Words, shingle_hashes
+from loadweave.llm.item_search import MATCHES, WINDOWS, ItemIndex, Items, LeakRules, Texts, window_shape
+from loadweave.llm.simhash import hamming_join
+from loadweave.operators.joins import Lookup
 from loadweave.operators.staging import staged
 
-BLOCK_BYTES = 2**20
-
-_MATCHES = "array<struct<item_id: bigint, first_word: bigint, similarity: double>>"
-_ARROW_MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "first_word": pa.int64(), "similarity": pa.float64()}))
-_WORDS_AT_ONCE = 8192
-
-
-@dataclass(frozen=True)
-class LeakRules:
-    """When a passage counts as a copy of an item."""
-
-    # Bits, of 64, in which the fingerprints of a candidate may differ.
-    radius: int = 9
-    # The least weighted Jaccard similarity of the passage's and the item's shingles.
-    min_similarity: float = 0.5
-    shingle_words: int = 3
-    # Shorter items, such as "yes" or "42", occur in clean text and are not searched for.
-    min_item_words: int = 5
-
-
-def word_weights(words: Words) -> np.ndarray:
-    """1 to 4 by length: short words are the common ones and say little about a passage's origin."""
-    return np.clip(words.lengths - 2, 1, 4)
-
-
-class _Shingles(NamedTuple):
-    """A passage's distinct shingles in order of their hashes, with their weights and first places."""
-
-    hashes: np.ndarray
-    weights: np.ndarray
-    places: np.ndarray
-
-    @classmethod
-    def of(cls, word_hashes: np.ndarray, weights: np.ndarray, width: int) -> "_Shingles":
-        """A shingle weighs as much as its words together."""
-        hashes, places = np.unique(shingle_hashes(word_hashes, width), return_index=True)
-        return cls(hashes, np.convolve(weights, np.ones(min(width, len(weights)), int), "valid")[places], places)
-
-    def _find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the hashes this passage has too, and as which of its own."""
-        own = np.minimum(self.hashes.searchsorted(hashes), len(self.hashes) - 1)
-        shared = np.flatnonzero(self.hashes[own] == hashes)
-        return shared, own[shared]
-
-    def start_in(self, sequence: np.ndarray) -> int:
-        """The first place in a sequence of shingles at which this passage lines up best; it may be negative."""
-        shared, own = self._find(sequence)
-        reach = self.places.max()
-        return int(np.bincount(shared - self.places[own] + reach, self.weights[own], 1).argmax() - reach)
-
-    def similarity(self, other: "_Shingles") -> float:
-        """The weight of the shingles in both, over the weight of those in either."""
-        shared = self.weights[self._find(other.hashes)[1]].sum()
-        return float(shared / (self.weights.sum() + other.weights.sum() - shared))
-
-
-def window_shape(n_words: int) -> tuple[int, int]:
-    """A size and a stride such that any ``n_words`` consecutive words hold a whole window."""
-    covered = 1
-    while (longer := max(covered + 1, covered * 5 // 4)) <= n_words:
-        covered = longer
-    stride = max(covered // 6, 1)
-    return covered - stride + 1, stride
-
-
-@dataclass(frozen=True)
-class _WindowClass:
-    """The indexed windows of one shape: the ``items`` they come from and their ``offsets`` in those."""
-
-    size: int
-    stride: int
-    index: HammingIndex
-    items: np.ndarray
-    offsets: np.ndarray
-
-    def starts_in(self, words: Words) -> np.ndarray:
-        """The first word of every window of the texts."""
-        text, step = expand(np.maximum((words.counts - self.size) // self.stride + 1, 0))
-        return words.offsets[text] + step * self.stride
-
-
-class ItemIndex:
-    """One block of benchmark items, ready to be searched for."""
-
-    def __init__(self, items: pa.Table, rules: LeakRules):
-        words = Words.split_loosely(items["text"].combine_chunks().cast(pa.string()))
-        cuts = words.offsets[1:-1]
-        passages = list(zip(np.split(words.hashes(), cuts), np.split(word_weights(words), cuts)))
-        self._rules, self._ids, self._lengths = rules, items["item_id"].to_pylist(), words.counts
-        self._shingles, by_shape = {}, {}
-        for item in np.flatnonzero(self._lengths >= max(rules.min_item_words, 1)).tolist():
-            self._shingles[item] = _Shingles.of(*passages[item], rules.shingle_words)
-            by_shape.setdefault(window_shape(self._lengths[item]), []).append(item)
-        self._classes = []
-        for (size, stride), members in by_shape.items():
-            n_windows = self._lengths[members] - size + 1
-            votes = (Votes(*passages[item], size) for item in members)
-            prints = [each.fingerprints(np.arange(n), size) for each, n in zip(votes, n_windows)]
-            member, offsets = expand(n_windows)
-            index = HammingIndex(np.concatenate(prints), rules.radius)
-            self._classes.append(_WindowClass(size, stride, index, np.take(members, member), offsets))
-
-    def _candidates(self, words: Words, hashes: np.ndarray, weights: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Texts with an item they may hold and the stretch, counted in lengths of the item, in which it would start."""
-        longest = max((shape.size for shape in self._classes), default=0)
-        all_starts = [shape.starts_in(words) for shape in self._classes]
-        step = max(_WORDS_AT_ONCE, longest)
-        for first in range(0, len(hashes) if self._classes else 0, step):
-            reach = slice(first, first + step + longest)
-            votes, found = Votes(hashes[reach], weights[reach], longest), set()
-            for shape, starts in zip(self._classes, all_starts):
-                starts = starts[slice(*np.searchsorted(starts, [first, first + step]))]
-                for window, entry in set(shape.index.search(votes.fingerprints(starts - first, shape.size))):
-                    text = words.offsets.searchsorted(starts[window], side="right") - 1
-                    item, start = shape.items[entry], starts[window] - shape.offsets[entry] - words.offsets[text]
-                    found.add((int(text), int(item), int(max(start, 0) // self._lengths[item])))
-            yield from found
-
-    def _verify(self, hashes: np.ndarray, weights: np.ndarray, item: int, stretch: int) -> tuple[float, int]:
-        """Line an item up with a text in or beside a stretch; give their similarity there and the first word."""
-        shingles, length, width = self._shingles[item], int(self._lengths[item]), self._rules.shingle_words
-        first = max(stretch - 1, 0) * length
-        start = first + shingles.start_in(shingle_hashes(hashes[first : (stretch + 3) * length], width))
-        place = slice(max(start, 0), start + length)
-        return shingles.similarity(_Shingles.of(hashes[place], weights[place], width)), place.start
-
-    def matches(self, texts: pa.StringArray) -> pa.ListArray:
-        """For each text the items it holds, each at its most similar place; of equal ones, the first."""
-        words = Words.split_loosely(texts)
-        hashes, weights = words.hashes(), word_weights(words)
-        best = {}
-        for text, item, stretch in self._candidates(words, hashes, weights):
-            own = slice(*words.offsets[text : text + 2])
-            similarity, first_word = self._verify(hashes[own], weights[own], item, stretch)
-            if similarity >= self._rules.min_similarity:
-                best[text, item] = max((similarity, -first_word), best.get((text, item), ()))
-        found = [[] for _ in range(len(texts))]
-        for (text, item), (similarity, earliness) in best.items():
-            found[text].append((self._ids[item], -earliness, similarity))
-        return pa.array(found, _ARROW_MATCHES)
-
-
-def _searches(benchmark: DataFrame, rules: LeakRules, block_bytes: int) -> list[Column]:
-    """For each block of the benchmark, the list of its items in a row's text."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
-    n_blocks = max(math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes), 1)
-
-    def search(block_no: int) -> Column:
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == block_no).toArrow()
-        index = once_per_worker(benchmark.sparkSession, partial(ItemIndex, block, rules))
-        return in_batches(whole_text(), lambda texts: index().matches(texts), _MATCHES)
-
-    return [search(block_no) for block_no in range(n_blocks)]
-
-
-def _in_passes(docs: DataFrame, searches: list[Column]) -> DataFrame:
-    """Each ``doc_key`` and ``match``, from one pass over the corpus per search."""
-    passes = (docs.select(document_key(), F.explode(search).alias("match")) for search in searches)
-    return staged(reduce(DataFrame.union, passes).distinct())
-
-
-def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), *, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """One row per ``doc_key`` and ``item_id`` in it, with the ``first_word`` (from 0) and ``similarity``.
-
-    The benchmark (``item_id``, ``text``) is measured and cut into blocks of about ``block_bytes``.
-    Each is broadcast and searched for in its own pass over the corpus, so the index in a task is
-    bounded and no text is shuffled. Repeated items count once; null and empty ones match nothing.
-    """
-    return _in_passes(docs, _searches(benchmark, rules, block_bytes)).select("doc_key", "match.*")
 
+def _suspects(docs: DataFrame, items: Lookup, rules: LeakRules) -> DataFrame:
+    """Each ``doc_key`` with a window near an item's, and as ``suspects`` those items with their stretches."""
 
-def _with_matches(docs: DataFrame, name: str, searches: list[Column]) -> DataFrame:
-    """The rows with the matches of all searches as one more column.
+    def windows_of(rows: DataFrame, key: str, choose: Callable[[Texts], dict]) -> DataFrame:
+        def listed(batch: pa.StringArray) -> pa.ListArray:
+            texts = Texts(batch)
+            return texts.listed(choose(texts))
 
-    The first search runs as the rows go by. Only the findings of further ones have to be joined back.
-    """
-    first, *further = searches
-    rows = docs.withColumn(name, first)
-    if not further:
-        return rows
-    others = unused_name(rows, name)
-    found = _in_passes(docs, further).groupBy("doc_key").agg(F.collect_list("match").alias(others))
-    joined = join_by_document(rows, found, "left")
-    return joined.withColumn(name, F.concat(name, F.coalesce(others, F.array()))).drop(others)
-
-
-def contamination(
-    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), *, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
+        return staged(rows.select(key, F.inline(in_batches(whole_text(), listed, WINDOWS))))
+
+    indexed = windows_of(items.table, "item", Texts.item_windows).withColumnRenamed("start", "offset")
+    strides = dict(window_shape(length) for _, length in indexed.groupBy("size").min("n_words").collect())
+    asked = windows_of(docs.select(document_key(), "text"), "doc_key", partial(Texts.sliding_windows, strides=strides))
+    stretch = F.expr("greatest(start - offset, 0) div n_words").alias("stretch")
+    near = hamming_join(asked.drop("n_words"), indexed, rules.radius).select("doc_key", "item", stretch)
+    candidates = staged(near.groupBy("doc_key", "item").agg(F.collect_set("stretch").alias("stretches")))
+    suspect = F.struct("item_id", "text", "stretches")
+    return items.attach(candidates).groupBy("doc_key").agg(F.collect_list(suspect).alias("suspects"))
+
+
+def _with_matches(docs: DataFrame, name: str, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """The rows with their ``MATCHES`` as one more column."""
+    different = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
+    items = Lookup(staged(different.withColumn("item", F.monotonically_increasing_id())), "item", stored=True)
+    if items.is_small:
+        index = once_per_worker(docs.sparkSession, partial(ItemIndex, items.table.drop("item").toArrow(), rules))
+        return docs.withColumn(name, in_batches(whole_text(), lambda texts: index().matches(texts), MATCHES))
+
+    @F.arrow_udf(MATCHES)
+    def verified(texts: pa.Array, suspects: pa.Array) -> pa.Array:
+        ids, item_texts, stretches = suspects.flatten().flatten()
+        item = stretches.value_parent_indices()
+        candidates = suspects.value_parent_indices().take(item), item, stretches.flatten()
+        triples = zip(*(part.to_pylist() for part in candidates))
+        return Items(ids, item_texts, rules).verify(Texts(texts.cast(pa.string())), triples)
+
+    rows = join_by_document(docs, _suspects(docs, items, rules).withColumnRenamed("suspects", name), "left")
+    text = F.when(F.col(name).isNotNull(), whole_text()).otherwise("")
+    return rows.withColumn(name, verified(text, F.coalesce(name, F.array())))
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """Each row's ``doc_key`` and every ``item_id`` in it, with ``first_word``, ``similarity`` and ``item_words``."""
+    rows = _with_matches(docs.select("doc_id", "text"), "matches", benchmark, rules)
+    return rows.select(document_key(), "matches").select("doc_key", F.inline("matches"))
+
+
+def contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Each row's ``doc_id``, whether it is ``contaminated``, and by how many item ids (``n_items``).
 
     ``item_id``, ``first_word`` and ``similarity`` describe the closest copy; among equals, that of
     the smallest item id. A clean document, such as a null or empty one, has similarity 0 and nulls
-    for the other two. With a benchmark of one block (see ``find_leaks``) nothing is shuffled.
+    for the other two. An item of a few words, such as "yes", also occurs by chance; such documents
+    can be told by their ``longest_item_words``.
     """
-    rows = _with_matches(docs.select("doc_id", "text"), "matches", _searches(benchmark, rules, block_bytes))
+    rows = _with_matches(docs.select("doc_id", "text"), "matches", benchmark, rules)
     ranked = F.transform("matches", lambda match: F.struct(-match["similarity"], match.alias("match")))
     return rows.withColumn("closest", F.array_min(ranked)["match"]).select(
         "doc_id",
@@ -231,12 +86,11 @@ def contamination(
         "closest.item_id",
         "closest.first_word",
         F.coalesce("closest.similarity", F.lit(0.0)).alias("similarity"),
+        F.coalesce(F.array_max("matches.item_words"), F.lit(0)).alias("longest_item_words"),
     )
 
 
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules(), *, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """The rows that hold no benchmark item, with all their columns. With one block nothing is shuffled."""
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+    """The rows that hold no benchmark item, with all their columns."""
     name = unused_name(docs, "matches")
-    return _with_matches(docs, name, _searches(benchmark, rules, block_bytes)).where(F.size(name) == 0).drop(name)
+    return _with_matches(docs, name, benchmark, rules).where(F.size(name) == 0).drop(name)

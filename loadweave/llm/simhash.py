@@ -1,15 +1,36 @@
-"""SimHash fingerprints of word windows (Charikar, 2002) and an exact Hamming search over them."""
+"""SimHash fingerprints of word windows (Charikar, 2002) and exact Hamming searches over them.
 
+Both searches use multi-index hashing (Norouzi, Punjani and Fleet, 2012). A fingerprint is cut into four
+blocks, and block b may differ in ``(radius - b) // 4`` bits. Two fingerprints that exceed this in all four
+differ in at least ``radius + 1`` bits, so a neighbour always agrees closely in some block.
+"""
+
+import math
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from loadweave.llm.batches import balanced_slices, expand, offsets_of
+from loadweave.functions.arrays import long_array
+from loadweave.llm.batches import balanced_slices, offsets_of
+from loadweave.operators.joins import Lookup
+from loadweave.operators.staging import staged
 
 _BITS = 64
 _BLOCKS = 4
-_BLOCK_VALUES = 2 ** (_BITS // _BLOCKS)
-_COMPARISONS_AT_ONCE = 2**18
+_BLOCK_BITS = _BITS // _BLOCKS
+_BLOCK_VALUES = 2**_BLOCK_BITS
+_COMPARISONS_AT_ONCE = 2**15
+_MOST_ENTRIES = 2**22
+
+
+def radius_for(cosine: float, chance: float) -> int:
+    """The distance within which the fingerprints of two windows at this cosine lie with this chance."""
+    flip = math.acos(cosine) / math.pi
+    chances = (math.comb(_BITS, n) * flip**n * (1 - flip) ** (_BITS - n) for n in range(_BITS))
+    return sum(at_most < chance for at_most in accumulate(chances))
 
 
 class Votes:
@@ -32,38 +53,71 @@ class Votes:
         return np.packbits(votes > 0).view(np.uint64)
 
 
-def _block_keys(fingerprints: np.ndarray) -> np.ndarray:
-    """Per fingerprint and block, a number that stands for the block's place and its bits."""
-    return fingerprints.view(np.uint16).reshape(-1, _BLOCKS) + np.arange(_BLOCKS) * _BLOCK_VALUES
+def _variants(radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every block with every pattern of bits in which it may differ."""
+    allowed = (radius - np.arange(_BLOCKS)) // _BLOCKS
+    return np.nonzero(np.bitwise_count(np.arange(_BLOCK_VALUES)) <= allowed[:, None])
+
+
+_UNCHANGED = _variants(_BLOCKS - 1)
+
+
+def _keys(fingerprints: np.ndarray, blocks: np.ndarray, flips: np.ndarray) -> np.ndarray:
+    """For each fingerprint in turn, the buckets of these variants of its blocks."""
+    changes = (flips + blocks * _BLOCK_VALUES).astype(np.int32)
+    return (fingerprints.view(np.uint16).reshape(-1, _BLOCKS).take(blocks, axis=1) ^ changes).ravel()
 
 
 class HammingIndex:
-    """Multi-index hashing (Norouzi, Punjani and Fleet, 2012): finds every fingerprint within a radius.
+    """Finds every fingerprint within a radius.
 
-    Block b may differ in ``(radius - b) // 4`` bits. Two fingerprints that exceed this in all four
-    blocks differ in at least ``radius + 1`` bits, so a neighbour always agrees closely in some
-    block. Each fingerprint is filed under all such variants, and a search reads four buckets.
+    A few fingerprints are filed under all variants of their blocks, and a search reads four buckets. Many
+    are filed only under the blocks as they are, and a search tries the variants. Both compare the same pairs.
     """
 
-    def __init__(self, fingerprints: np.ndarray, radius: int):
-        self._fingerprints, self._radius = fingerprints, radius
-        n_flipped = np.bitwise_count(np.arange(_BLOCK_VALUES)).astype(int)
-        members, sizes = [], 0
-        for block, keys in enumerate(_block_keys(fingerprints).T):
-            flips = np.flatnonzero(n_flipped <= (radius - block) // _BLOCKS)
-            variants = (keys[:, None] ^ flips).ravel()
-            owners = np.repeat(np.arange(len(keys), dtype=np.int32), len(flips))
-            members.append(owners[np.argsort(variants.astype(np.uint16), kind="stable")])
-            sizes += np.bincount(variants, minlength=_BLOCKS * _BLOCK_VALUES)
-        self._members, self._sizes, self._starts = np.concatenate(members), sizes.astype(np.int32), offsets_of(sizes)
+    def __init__(self, fingerprints: np.ndarray, radius: int, most_entries: int = _MOST_ENTRIES):
+        self._radius, variants = radius, _variants(radius)
+        is_small = len(fingerprints) * len(variants[0]) <= most_entries
+        filed, self._tried = (variants, _UNCHANGED) if is_small else (_UNCHANGED, variants)
+        keys = _keys(fingerprints, *filed)
+        self._members = (np.argsort(keys) // len(filed[0])).astype(np.int32)
+        self._fingerprints = fingerprints[self._members]
+        self._starts = offsets_of(np.bincount(keys, minlength=_BLOCKS * _BLOCK_VALUES)).astype(np.int32)
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[int, int]]:
         """Each query's number with that of a fingerprint near it; once for every block that finds it."""
-        keys = _block_keys(queries).ravel()
-        probes = np.flatnonzero(self._sizes.take(keys) > 0)
-        for part in balanced_slices(self._sizes[keys[probes]], _COMPARISONS_AT_ONCE):
-            buckets = keys[probes[part]]
-            probe, place = expand(self._sizes[buckets])
-            query, member = probes[part][probe] // _BLOCKS, self._members[self._starts[buckets][probe] + place]
-            near = np.bitwise_count(queries[query] ^ self._fingerprints[member]) <= self._radius
-            yield from zip(query[near].tolist(), member[near].tolist())
+        n_tried = len(self._tried[0])
+        step = 1 + _COMPARISONS_AT_ONCE // n_tried
+        for first in range(0, len(queries), step):
+            asked = queries[first : first + step]
+            keys, asked = _keys(asked, *self._tried), asked.repeat(n_tried)
+            starts = self._starts.take(keys)
+            sizes = self._starts[1:].take(keys) - starts
+            for part in balanced_slices(sizes, _COMPARISONS_AT_ONCE):
+                offsets = offsets_of(sizes[part])
+                entries = (starts[part] - offsets[:-1]).repeat(sizes[part]) + np.arange(offsets[-1])
+                differences = asked[part].repeat(sizes[part]) ^ self._fingerprints.take(entries)
+                near = np.flatnonzero(np.bitwise_count(differences) <= self._radius)
+                query = first + (part.start + offsets.searchsorted(near, "right") - 1) // n_tried
+                yield from zip(query.tolist(), self._members[entries[near]].tolist())
+
+
+def hamming_join(queries: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
+    """The same search as a join on the blocks, for more fingerprints than a task can hold.
+
+    Both sides have a ``fingerprint`` and its window's ``size``. Rows of one size within the radius are paired.
+    """
+
+    def buckets(blocks: np.ndarray, flips: np.ndarray) -> Column:
+        def bucket(change: Column) -> Column:
+            shift = (F.shiftright(change, _BLOCK_BITS) * _BLOCK_BITS).cast("int")
+            block = F.call_function("shiftright", F.col("fingerprint"), shift).bitwiseAND(_BLOCK_VALUES - 1)
+            return F.col("size") * (_BLOCKS * _BLOCK_VALUES) + block.bitwiseXOR(change)
+
+        return F.explode(F.transform(long_array((flips + blocks * _BLOCK_VALUES).tolist()), bucket))
+
+    filed = indexed.withColumn("bucket", buckets(*_variants(radius))).withColumnRenamed("fingerprint", "indexed")
+    probes = queries.withColumn("bucket", buckets(*_UNCHANGED))
+    met = Lookup(staged(filed.drop("size")), "bucket", stored=True).attach(probes)
+    is_near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("indexed"))) <= radius
+    return met.where(is_near).drop("bucket", "size", "fingerprint", "indexed")

@@ -3,15 +3,33 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from loadweave.limits import PREFIX
 from loadweave.llm import queries
-from loadweave.llm.decontamination import contamination, drop_contaminated, find_leaks, window_shape
+from loadweave.llm.decontamination import contamination, drop_contaminated, find_leaks
+from loadweave.llm.item_search import ItemIndex, LeakRules, window_shape
 from loadweave.llm.simhash import HammingIndex, Votes
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpora import documents, in_order, plan_of, table, words
 
 
+@pytest.fixture(scope="module")
+def unbroadcast(spark):
+    session = spark.newSession()
+    session.conf.set(PREFIX + "broadcastBytes", 0)
+    return session
+
+
+def similarity(first, second):
+    ours, theirs = (
+        {run: sum(min(max(len(word) - 2, 1), 4) for word in run) for run in zip(each, each[1:], each[2:])}
+        for each in (first, second)
+    )
+    return sum(ours[run] for run in ours.keys() & theirs) / sum((ours | theirs).values())
+
+
 def benchmark_of(spark, items):
     return table(spark, enumerate(map(" ".join, items)), "item_id bigint, text string")
 
@@ -26,14 +44,15 @@ def test_window_fingerprints_equal_those_of_plain_sums_although_totals_wrap():
     assert Votes(hashes, weights, 40).fingerprints(starts, 40).tolist() == expected
 
 
-@pytest.mark.parametrize("radius", [0, 3, 6, 9])
-def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius):
+@pytest.mark.parametrize("most_entries", [0, 2**22])
+@pytest.mark.parametrize("radius", [0, 3, 6, 9, 12])
+def test_the_index_finds_exactly_the_fingerprints_within_its_radius(radius, most_entries):
     random = np.random.default_rng(radius)
     indexed = np.tile(random.integers(2**64, size=200, dtype=np.uint64), 2)
     flips = [sum(1 << int(bit) for bit in random.permutation(64)[: radius + n % 2]) for n in range(4000)]
     asked = random.choice(indexed, len(flips)) ^ np.array(flips, np.uint64)
     expected = set(zip(*np.nonzero(np.bitwise_count(asked[:, None] ^ indexed) <= radius)))
-    assert set(HammingIndex(indexed, radius).search(asked)) == expected and len(expected) >= 4000
+    assert set(HammingIndex(indexed, radius, most_entries).search(asked)) == expected and len(expected) >= 4000
 
 
 def test_every_copy_holds_a_whole_window_of_nearly_its_size():
@@ -42,7 +61,7 @@ def test_every_copy_holds_a_whole_window_of_nearly_its_size():
         assert 0.65 * n_words <= size <= n_words - stride + 1
 
 
-def test_verbatim_items_are_found_at_any_place_and_in_any_number_of_blocks(spark):
+def test_verbatim_items_are_found_at_any_place_by_either_plan(spark, unbroadcast):
     random = Random(0)
     items = [words(random, n_words) for n_words in [*range(5, 70), 500, 9000]]
     places = [random.choice([0, 1, 2, 7, 8190, 20_000]) for _ in items]
@@ -50,18 +69,14 @@ def test_verbatim_items_are_found_at_any_place_and_in_any_number_of_blocks(spark
         " ".join([*words(random, place), f"«{', '.join(item).upper()}»", *words(random, random.choice([0, 30]))])
         for item, place in zip(items, places)
     ]
-    docs = documents(spark, texts + [" ".join(words(random, 2000)) for _ in range(20)])
-    for block_bytes in (2**20, 30_000):
-        leaks = find_leaks(docs, benchmark_of(spark, items), block_bytes=block_bytes)
+    texts += [" ".join(words(random, 2000)) for _ in range(20)]
+    for session in (spark, unbroadcast):
+        leaks = find_leaks(documents(session, texts), benchmark_of(session, items))
         found = leaks.select("doc_key.doc_id", "item_id", "first_word", "similarity")
         assert in_order(found) == [(number, number, place, 1.0) for number, place in enumerate(places)]
 
 
 def test_edited_items_get_their_exact_similarity_and_shuffled_ones_are_clean(spark):
-    def shingles(passage):
-        runs = zip(passage, passage[1:], passage[2:])
-        return {run: sum(min(max(len(word) - 2, 1), 4) for word in run) for run in runs}
-
     random = Random(1)
     items = [words(random, 50) for _ in range(60)]
     edited = [[*item[:20], "changed", *item[21:]] for item in items]
@@ -69,27 +84,55 @@ def test_edited_items_get_their_exact_similarity_and_shuffled_ones_are_clean(spa
     docs = documents(spark, (" ".join(words(random, 33) + each + words(random, 9)) for each in edited + shuffled))
     found = [row for row in in_order(contamination(docs, benchmark_of(spark, items))) if row.contaminated]
     assert len(found) >= 57 and all(row.doc_id == row.item_id for row in found)
-    for row in found:
-        ours, theirs = shingles(items[row.doc_id]), shingles(edited[row.doc_id])
-        assert row.similarity == sum(ours[run] for run in ours.keys() & theirs) / sum((ours | theirs).values())
+    assert all(row.similarity == similarity(items[row.doc_id], edited[row.doc_id]) for row in found)
+
+
+def test_nine_in_ten_edited_copies_are_found_at_every_similarity_from_the_threshold_on():
+    random = Random(4)
+    items, texts = [words(random, random.randint(15, 60)) for _ in range(200)], []
+    for item in items * 15:
+        changed = dict(zip(random.sample(range(len(item)), random.randint(1, 6)), words(random, 6, "bb")))
+        copy = [changed.get(place, word) for place, word in enumerate(item)]
+        texts.append(words(random, random.randrange(12)) + copy + words(random, random.randrange(12)))
+    best = np.array(
+        [
+            max(similarity(item, text[start : start + len(item)]) for start in range(len(text) - len(item) + 1))
+            for item, text in zip(items * 15, texts)
+        ]
+    )
+    index = ItemIndex(pa.table({"item_id": range(200), "text": list(map(" ".join, items))}), LeakRules())
+    is_found = index.matches(pa.array(map(" ".join, texts))).value_lengths().to_numpy() > 0
+    assert not is_found[best < 0.5].any()
+    assert min(is_found[(best >= low) & (best < low + 0.1)].mean() for low in (0.5, 0.6, 0.7, 0.8, 0.9)) >= 0.9
+
+
+@pytest.mark.parametrize("n_words", [1, 2, 3, 4])
+def test_the_shortest_items_are_found_and_can_be_told_by_their_length(spark, n_words):
+    item, filler = ["who", "wrote", "it", "first"][:n_words], words(Random(5), 40)
+    docs = documents(spark, map(" ".join, [item, filler + item + filler, filler + item[1:] + filler]))
+    found = in_order(contamination(docs, benchmark_of(spark, [item])))
+    assert [(row.first_word, row.longest_item_words) for row in found] == [(0, n_words), (40, n_words), (None, 0)]
 
 
 def test_an_item_split_over_two_documents_is_in_neither_and_ties_go_to_the_first(spark):
     item = words(Random(2), 30)
     docs = documents(spark, map(" ".join, [item[:15], item[15:], item * 3]))
-    found = in_order(contamination(docs, benchmark_of(spark, [item, item, item[:4]])))
-    assert [row[1:5] for row in found] == [(False, 0, None, None)] * 2 + [(True, 2, 0, 0)]
+    found = in_order(contamination(docs, benchmark_of(spark, [item, item, item[13:17]])))
+    assert [row[1:5] for row in found] == [(False, 0, None, None)] * 2 + [(True, 3, 0, 0)]
 
 
 @pytest.mark.parametrize("operator", [contamination, drop_contaminated])
-def test_one_block_takes_one_pass_without_a_shuffle_and_several_give_the_same_rows(spark, operator):
+def test_a_small_benchmark_takes_one_pass_without_a_shuffle_and_the_join_agrees(spark, unbroadcast, operator):
     random = Random(3)
     items = [words(random, 30) for _ in range(12)]
     texts = [*map(" ".join, [*items, sum(items, []), words(random, 90)]), None, ""]
-    docs = table(spark, [*enumerate(texts), (0, texts[0]), (None, texts[1])]).withColumnRenamed("lang", "matches")
-    in_one = operator(docs, benchmark_of(spark, items))
+    rows = [*enumerate(texts), (0, texts[0]), (None, texts[1])]
+    in_one, joined = (
+        operator(table(session, rows).withColumnRenamed("lang", "matches"), benchmark_of(session, [*items, []]))
+        for session in (spark, unbroadcast)
+    )
     assert "Exchange" not in plan_of(in_one) and plan_of(in_one).count("ArrowEvalPython") == 1
-    assert in_order(in_one) == in_order(operator(docs, benchmark_of(spark, items), block_bytes=800))
+    assert in_order(in_one) == in_order(joined)
 
 
 def test_exactly_the_provided_documents_that_contain_an_item_are_flagged(spark, medium_dir):
