@@ -1,19 +1,14 @@
 """Licence scans: what a file says about itself, or else what the nearest licence file above it says."""
 
-import math
-import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
-from functools import lru_cache, partial
-from itertools import pairwise
+from collections.abc import Sequence
+from functools import partial
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadweave.llm.batches import in_batches, once_per_worker
 from loadweave.llm.corpus import whole_text
+from loadweave.llm.license_notices import NOTICES, TemplateMatcher
 from loadweave.llm.license_templates import RESERVED, standard_templates
 from loadweave.operators.joins import Lookup
 from loadweave.operators.staging import staged
@@ -21,100 +16,7 @@ from loadweave.operators.staging import staged
 # The SPDX term for a licence file whose wording is not known.
 UNKNOWN = "NOASSERTION"
 
-# A notice begins with a sentence that has one of these.
-_CUE = (
-    r"(?i)licen[sc]e|rights reserved|permission (?:is|to)|redistribut|public domain|creative commons"
-    r"|\bcc[ -]?(?:by|0)\b|\b[al]?gpl"
-)
-_SENTENCE_END = re.compile(r"\n|(?<=[.!?;])\s")
 _LICENSE_FILE = r"(?i)\A(?:(?:un)?licen[sc]e|copying)(?:[-_][\w.-]*|\.(?:txt|md|rst|lesser|lib))?\z"
-# Words that lead up to a licence's name without telling which it is.
-_LEAD_IN = frozenset(
-    """a an and are available by code content distributed file identifier is it licenced licensed of project published
-    released software source spdx terms the this under v version work""".split()
-)
-_MATCH = pa.struct({"license": pa.string(), "similarity": pa.float64()})
-# The same few notices head most files, so a worker remembers how its latest passages matched.
-_REMEMBERED_PASSAGES = 4096
-
-
-def notice_words(text: str) -> list[str]:
-    """The telling words of a text, spelled so that "v3" equals "3.0" and "licence" equals "license"."""
-    words = re.findall(r"(?:(?!v\d)[^\W\d_])+|\d+(?:\.\d+)*", text.lower())
-    return [word.removesuffix(".0").replace("licence", "license") for word in words if word not in _LEAD_IN]
-
-
-def terms_of(words: Sequence[str]) -> Counter:
-    """How often each word and each pair of neighbouring words occurs."""
-    return Counter([*words, *pairwise(words)])
-
-
-def _preference(match: tuple[str, float]) -> tuple:
-    """Grants before a bare reservation of rights, then the highest cosine, then the first name."""
-    license_id, cosine = match
-    return license_id == RESERVED, -cosine, license_id
-
-
-class TemplateMatcher:
-    """Unit TF-IDF vectors of the templates, held as an inverted index from term to weights."""
-
-    def __init__(self, templates: Sequence[tuple[str, str]], min_similarity: float):
-        self._licenses, self._min_similarity = [license_id for license_id, _ in templates], min_similarity
-        wordings = [notice_words(text) for _, text in templates]
-        self._longest = max(map(len, wordings), default=0)
-        uses = {(term, name) for name, words in zip(self._licenses, wordings) for term in terms_of(words)}
-        n_licenses = len(set(self._licenses))
-        self._idf = {term: math.log(1 + n_licenses / n) for term, n in Counter(term for term, _ in uses).items()}
-        self._unseen_idf = math.log(1 + n_licenses)
-        self._postings = defaultdict(list)
-        for template, words in enumerate(wordings):
-            for term, weight in self.vector(words).items():
-                self._postings[term].append((template, weight))
-        self._remembered = lru_cache(_REMEMBERED_PASSAGES)(self._closest)
-
-    def vector(self, words: Sequence[str]) -> dict:
-        """The unit vector of a passage. A term that no template has weighs as much as the rarest."""
-        counts = terms_of(words)
-        weights = {term: (1 + math.log(n)) * self._idf.get(term, self._unseen_idf) for term, n in counts.items()}
-        length = math.hypot(*weights.values()) or 1.0
-        return {term: weight / length for term, weight in weights.items()}
-
-    def cosines(self, words: Sequence[str]) -> dict[int, float]:
-        """A passage's similarity to each template with which it shares a term."""
-        products = defaultdict(float)
-        for term, weight in self.vector(words).items():
-            for template, other in self._postings.get(term, ()):
-                products[template] += weight * other
-        return products
-
-    def _passages(self, text: str) -> Iterator[tuple[str, ...]]:
-        """The words of every run of sentences that starts at a cue, up to the length of a template."""
-        growing = []
-        for sentence in _SENTENCE_END.split(text):
-            if re.search(_CUE, sentence):
-                growing.append(())
-            if growing and (words := notice_words(sentence)):
-                growing = [(*passage, *words) for passage in growing if len(passage) < self._longest]
-                yield from growing
-
-    def _closest(self, passage: tuple[str, ...]) -> tuple[str, float] | None:
-        """The preferred licence among those that are similar enough to a passage, with its cosine."""
-        matches = (
-            (self._licenses[template], round(cosine, 9))
-            for template, cosine in self.cosines(passage).items()
-            if cosine >= self._min_similarity
-        )
-        return min(matches, key=_preference, default=None)
-
-    def best(self, text: str) -> tuple[str | None, float]:
-        """The most similar licence and its cosine. Any grant goes before a bare reservation of rights."""
-        matches = filter(None, map(self._remembered, self._passages(text)))
-        return min(matches, key=_preference, default=(None, 0.0))
-
-    def match(self, texts: pa.StringArray) -> pa.StructArray:
-        """``best`` for a batch. Only the texts with a cue become Python strings."""
-        cued = pc.if_else(pc.match_substring_regex(texts, _CUE), texts, "")
-        return pa.array([self.best(text) for text in cued.to_pylist()], _MATCH)
 
 
 def _nearest_license_files(scanned: DataFrame) -> DataFrame:
@@ -133,10 +35,11 @@ def scan_licenses(
 ) -> DataFrame:
     """The ``license`` of each row of ``doc_id``, ``repository``, ``path`` and ``text``.
 
-    Notices are sought in the whole text; of equally similar licences the first by name is taken.
-    ``origin`` says where the licence comes from, and ``license_path`` and ``similarity`` describe that:
+    ``notices`` lists every licence that the whole text names, with its first place. The first grant among them
+    is the main one, since bundled notices follow a project's own. ``origin`` says where the licence comes from,
+    and ``license_path`` and ``similarity`` describe that:
 
-    - ``header``: a notice in the file itself. ``conflict`` is true if its folder says otherwise.
+    - ``header``: a notice in the file itself. ``conflict`` is true if it or a further grant is not its folder's.
     - ``license_file``: it is a file like LICENSE or COPYING. One with an unknown wording gives
       NOASSERTION and hides the licences further up.
     - ``inherited``: the nearest folder above it with licence files; of several, the best match.
@@ -146,8 +49,8 @@ def scan_licenses(
     """
     templates = standard_templates() if templates is None else templates
     matcher = once_per_worker(files.sparkSession, partial(TemplateMatcher, templates, min_similarity))
-    match = in_batches(whole_text(), lambda texts: matcher().match(texts), "license string, similarity double")
-    matched = staged(files.select("doc_id", "repository", "path", match.alias("match")))
+    match = in_batches(whole_text(), lambda texts: matcher().match(texts), NOTICES)
+    matched = staged(files.select("doc_id", "repository", "path", match.alias("notices")))
 
     parts = F.filter(F.split("path", r"[/\\]"), lambda part: ~part.isin("", "."))
     is_placed = F.col("repository").isNotNull() & (F.size(parts) > 0)
@@ -158,18 +61,20 @@ def scan_licenses(
             "folders": folders,
             "directory": F.to_json(folders),
             "is_license_file": is_license_file,
-            "license": F.coalesce("match.license", F.when(is_license_file, UNKNOWN)),
-            "similarity": F.col("match.similarity"),
+            "license": F.coalesce(F.get("notices", 0)["license"], F.when(is_license_file, UNKNOWN)),
+            "similarity": F.coalesce(F.get("notices", 0)["similarity"], F.lit(0.0)),
         }
     )
     rows = Lookup(_nearest_license_files(scanned), "directory").attach(scanned, how="left")
     has_own, inherits = F.col("license").isNotNull(), F.col("inherited").isNotNull()
     origin = F.when(F.col("is_license_file"), "license_file").when(has_own, "header").when(inherits, "inherited")
+    own = F.array_prepend(F.array_remove("notices.license", RESERVED), F.col("license"))
     return rows.select(
         *("doc_id", "repository", "path"),
         F.coalesce("license", "inherited.license").alias("license"),
         origin.otherwise("none").alias("origin"),
         F.when(has_own, F.col("path")).otherwise(F.col("inherited.path")).alias("license_path"),
         F.when(~has_own & inherits, F.col("inherited.similarity")).otherwise(F.col("similarity")).alias("similarity"),
-        F.coalesce(F.col("license") != F.col("inherited.license"), F.lit(False)).alias("conflict"),
+        F.exists(own, lambda named: named != F.col("inherited.license")).eqNullSafe(True).alias("conflict"),
+        "notices",
     )

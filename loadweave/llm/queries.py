@@ -8,6 +8,7 @@ from loadweave.llm.corpus import read_corpus_table, read_documents
 from loadweave.llm.embedding_dedup import EmbeddingRules, embedding_groups
 from loadweave.llm.hard_negatives import mine_hard_negatives
 from loadweave.llm.language_id import LanguageIdentifier
+from loadweave.llm.license_scan import scan_licenses
 from loadweave.llm.manifest import Manifest
 from loadweave.llm.minhash import NearDuplicateRules
 from loadweave.llm.toxicity import ToxicityModel
@@ -73,6 +74,11 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def identify_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the licence of every document, by its own notices or by its ``path`` within its ``repository``."""
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents", "doc_id", "repository", "path", "text"))
+
+
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's toxicity. The labels of a fifth are ``held_out``, to measure accuracy on."""
     docs, held_out = read_documents(spark, data_dir), _is_in_fold(0, 5)

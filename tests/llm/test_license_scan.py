@@ -1,5 +1,6 @@
 """Template matching against dense vectors, and inheritance against a walk up the folders."""
 
+from itertools import pairwise
 from pathlib import PurePosixPath
 from random import Random
 
@@ -7,17 +8,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from loadweave.llm import queries
 from loadweave.llm.corpus import read_documents
-from loadweave.llm.license_scan import UNKNOWN, TemplateMatcher, notice_words, scan_licenses
+from loadweave.llm.license_notices import TemplateMatcher, notice_words
+from loadweave.llm.license_scan import UNKNOWN, scan_licenses
 from loadweave.llm.license_templates import RESERVED, standard_templates
+from tests.awkward_tables import write_table
 from tests.llm.corpora import in_order, odd_rows, prose, table
 
 GPL_HEADER = """/* Copyright (C) 2020 A. Nobody. All rights reserved.
  *
  * Widget is free software; you can redistribute it and/or modify
- * it under the terms of the GNU {}General Public License as published by
- * the Free Software Foundation; either version {} of the License, or
- * (at your option) any later version. */"""
+ * it under the terms of the GNU {0}General Public License as published by
+ * the Free Software Foundation; either version {1} of the License, or
+ * (at your option) any later version. See the GNU {0}General Public License for more details. */"""
 
 MIT, APACHE = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
 
@@ -35,36 +39,70 @@ def scan(session, files):
 @pytest.mark.parametrize(
     ("notice", "expected"),
     [
-        (GPL_HEADER.format("", "2"), "GPL-2.0"),
-        (GPL_HEADER.format("", "3"), "GPL-3.0"),
-        (GPL_HEADER.format("Lesser ", "2.1"), "LGPL-2.1"),
-        ("# SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause"),
-        ("Licenced under GPLv3.", "GPL-3.0"),
-        ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
-        (f"All rights reserved.\n{MIT}", "MIT"),
-        ("Copyright 2020 A. Nobody. All rights reserved.", RESERVED),
-        ("They lost their driving licence on the way to MIT.", None),
-        ("License", None),
+        (GPL_HEADER.format("", "2"), ["GPL-2.0", RESERVED]),
+        (GPL_HEADER.format("", "3"), ["GPL-3.0", RESERVED]),
+        (GPL_HEADER.format("Lesser ", "2.1"), ["LGPL-2.1", RESERVED]),
+        ("# SPDX-License-Identifier: BSD-3-Clause", ["BSD-3-Clause"]),
+        ("// SPDX-License-Identifier: GPL-2.0-only", ["GPL-2.0"]),
+        ("// SPDX-License-Identifier: GPL-3.0-or-later", ["GPL-3.0"]),
+        ("/* SPDX-License-Identifier: LGPL-2.1-or-later */", ["LGPL-2.1"]),
+        ("# SPDX-License-Identifier: AGPL-3.0-only", ["AGPL-3.0"]),
+        ("# SPDX-License-Identifier: MIT OR Apache-2.0", ["MIT", "Apache-2.0"]),
+        ("# SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR MIT", ["GPL-2.0", "MIT"]),
+        ("Copyright 2020 Acme Corp, licensed under the MIT License.", ["MIT"]),
+        ("Do not remove this line: MIT licensed", ["MIT"]),
+        ("This file is not licensed under the MIT License.", []),
+        ("It isn't under the GPLv3 but under the Artistic License 2.0 now.", ["Artistic-2.0"]),
+        ("Licenced under GPLv3.", ["GPL-3.0"]),
+        ("Licensed under CC BY-NC-SA 4.0.", ["CC-BY-NC-SA-4.0"]),
+        (f"All rights reserved.\n{MIT}", ["MIT", RESERVED]),
+        ("Copyright 2020 A. Nobody. All rights reserved.", [RESERVED]),
+        ("They lost their driving licence on the way to MIT.", []),
+        ("License", []),
     ],
 )
 def test_notices_are_found_anywhere_in_a_text(matcher, notice, expected):
     random = Random(0)
-    assert matcher.best("\n".join([prose(random, 5000), notice, prose(random, 50)]))[0] == expected
+    found = matcher.notices("\n".join([prose(random, 5000), notice, prose(random, 50)]))
+    assert [each.license for each in found] == expected
 
 
 def test_every_template_is_recognised_as_its_own_licence(matcher):
     for license_id, text in standard_templates():
-        assert matcher.best(f"Licensed under {text}") == (license_id, 1.0)
-
-
-def test_the_inverted_index_gives_the_cosines_of_dense_vectors(matcher):
-    passage = notice_words(GPL_HEADER.format("", "2"))
-    vectors = [matcher.vector(words) for words in [passage, *(notice_words(text) for _, text in standard_templates())]]
-    terms = set().union(*vectors)
-    dense = np.array([[vector.get(term, 0.0) for term in terms] for vector in vectors])
-    found = matcher.cosines(passage)
-    np.testing.assert_allclose(np.linalg.norm(dense, axis=1), 1)
-    np.testing.assert_allclose([found[number] for number in range(len(dense) - 1)], dense[1:] @ dense[0])
+        (notice,) = matcher.notices(f"Licensed under {text}")
+        assert (notice.license, notice.similarity) == (license_id, 1.0)
+
+
+def test_bundled_notices_follow_the_main_one_with_their_places(matcher):
+    own = max((text for name, text in standard_templates() if name == "BSD-3-Clause"), key=len)
+    bundled = "".join(f"package {number}: {(APACHE, MIT)[number % 2]}\n" for number in range(3000))
+    text = f"{own.replace('copyright holder', 'Widget Developers')}.\n{bundled}"
+    main, *others = matcher.notices(text)
+    assert (main.license, main.start) == ("BSD-3-Clause", 0) and main.similarity < 1
+    assert [text[each.start : each.end] for each in others] == ["Apache License, Version 2.0", "MIT License"]
+
+
+def test_growing_cosines_equal_those_of_dense_vectors(matcher):
+    names, wordings = zip(*((name, notice_words(text)) for name, text in standard_templates()))
+    passage = notice_words(GPL_HEADER.format("", "2").partition("Widget")[2] * 2)
+    beginnings = [passage[: n + 1] for n in range(len(passage))]
+    bags = [[*words, *pairwise(words)] for words in [*wordings, *beginnings]]
+    counts = np.array([[bag.count(term) for bag in bags] for term in set().union(*bags)]).T
+    n_using = sum(counts[: len(names)][np.array(names) == name].any(axis=0) for name in set(names))
+    vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * np.log1p(len(set(names)) / np.maximum(n_using, 1))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    for vector, found in zip(vectors[len(names) :], matcher.cosines(passage), strict=True):
+        assert len(found) >= 7
+        np.testing.assert_allclose(list(found.values()), vectors[list(found)] @ vector)
+
+
+def test_a_copyleft_file_below_a_permissive_folder_is_a_conflict(spark, tmp_path):
+    tagged, mixed = "// SPDX-License-Identifier: GPL-2.0-only", f"{MIT}\nParts: GPLv3"
+    texts = {"LICENSE": MIT, "a.c": tagged, "b.c": mixed, "c.c": MIT}
+    rows = [(number, "r", *file) for number, file in enumerate(texts.items())]
+    folder = write_table(tmp_path, "documents", rows, "doc_id bigint, repository string, path string, text string")
+    found = [(row.license, row.conflict) for row in in_order(queries.identify_licenses(spark, folder))]
+    assert found == [("MIT", False), ("GPL-2.0", True), ("MIT", True), ("MIT", False)]
 
 
 def test_files_inherit_from_the_nearest_licensed_folder_of_their_repository(cramped):
