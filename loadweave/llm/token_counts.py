@@ -1,8 +1,9 @@
 """Exact token counts by a tokenizer's own library. Only lengths leave the tasks."""
 
-import re
-from collections.abc import Callable, Iterator
-from functools import partial
+import unicodedata
+from collections.abc import Iterator
+from functools import lru_cache, partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,67 +14,89 @@ from tokenizers import Tokenizer
 
 from loadweave.llm.batches import balanced_slices, in_batches, once_per_worker
 from loadweave.llm.corpus import whole_text
-from loadweave.llm.piece_model import crosses_words
+from loadweave.llm.piece_model import WORD_MARK
 from loadweave.llm.tokenizer_files import read_tokenizer
 
 SEGMENT_CHARS = 512
 
 _CHARS_AT_ONCE = 2**18
-_SPACE_BETWEEN_LETTERS = re.compile(r"(?<=[^\W\d_]) (?=[^\W\d_])")
+_REMEMBERED = 2**16
 
-type _Encode = Callable[[list[str]], list[list[int]]]
 
+class _SentencePiece:
+    """A ``.model`` file. No token reaches over two characters that no piece has side by side."""
 
-def _sentencepiece(content: bytes) -> tuple[_Encode, bool]:
-    processor = SentencePieceProcessor(model_proto=content)
-    spans_words = any(crosses_words(processor.id_to_piece(i)) for i in range(processor.piece_size()))
-    return partial(processor.encode, num_threads=1), spans_words
+    def __init__(self, content: bytes):
+        self._processor = SentencePieceProcessor(model_proto=content)
+        pieces = self._processor.id_to_piece(list(range(self._processor.piece_size())))
+        self._neighbours = {a + b for piece in pieces for a, b in pairwise(piece)}
 
+    def lengths(self, texts: list[str]) -> list[int]:
+        return list(map(len, self._processor.encode(texts, num_threads=1)))
 
-def _tokenizers(content: bytes) -> tuple[_Encode, bool]:
-    tokenizer = Tokenizer.from_buffer(content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    splits = tokenizer.pre_tokenizer is not None and len(tokenizer.pre_tokenizer.pre_tokenize_str("one two")) > 1
-    added = tokenizer.get_added_tokens_decoder().values()
+    def is_boundary(self, text: str, place: int) -> bool:
+        if text[place - 1 : place + 1].replace(" ", WORD_MARK) in self._neighbours:
+            return False
+        around = text[max(place - 2, 0) : place + 2]
+        return around.replace(" ", WORD_MARK) in self._processor.normalize(f"x{around}x")
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return encode, not splits or any(" " in token.content.strip() for token in added)
+class _Tokenizers:
+    """A ``.json`` file. No token reaches over the end of a word or number at which the pre-tokenizer splits."""
 
+    def __init__(self, content: bytes):
+        self._tokenizer = Tokenizer.from_buffer(content)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._in_added = {a + b for token in added for a, b in pairwise(token.content.lower())}
+        self._splits = lru_cache(_REMEMBERED)(self._is_split)
 
-# Per file type, how to get the encoding function and whether a token can reach over a space between words.
-_LOADERS = {"model": _sentencepiece, "json": _tokenizers}
+    def lengths(self, texts: list[str]) -> list[int]:
+        return list(map(len, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+
+    def _is_split(self, pair: str) -> bool:
+        splitter, is_end = self._tokenizer.pre_tokenizer, pair[1].isspace() or unicodedata.category(pair[1])[0] == "P"
+        if splitter is None or not (pair[0].isalnum() and is_end) or pair.lower() in self._in_added:
+            return False
+        return splitter.pre_tokenize_str(pair + "x")[0][1] == (0, 1)
+
+    def is_boundary(self, text: str, place: int) -> bool:
+        return self._splits(text[place - 1 : place + 1])
+
+
+_LIBRARIES = {"model": _SentencePiece, "json": _Tokenizers}
 
 
 class TokenCounter:
     """Counts in segments, which bounds the library's memory and is faster than encoding a long text whole.
 
-    A single space between two letters is a safe boundary if no token can reach over it. Some
-    tokenizers put a space before each text themselves, and then the next segment starts after it.
+    Tokenizers treat the start of a text in ways of their own. So each further segment repeats the character
+    before its boundary, which takes that treatment upon itself, and that character's own count is deducted.
     """
 
     def __init__(self, file_type: str, content: bytes, segment_chars: int):
-        self._encode, spans_words = _LOADERS[file_type](content)
-        self._segment_chars = segment_chars
-        whole, head, *tails = self._encode(["one two", "one", " two", "two"])
-        additive = [skipped for skipped, tail in enumerate(tails) if head + tail == whole]
-        self._skipped = additive[0] if additive and not spans_words else None
+        self._library, self._segment_chars = _LIBRARIES[file_type](content), segment_chars
+        self._count_alone = lru_cache(_REMEMBERED)(lambda character: self._library.lengths([character])[0])
 
     def segments(self, text: str) -> Iterator[str]:
-        """Parts whose counts add up to that of the text. A stretch without a safe boundary stays whole."""
-        start = 0
-        while self._skipped is not None and (cut := _SPACE_BETWEEN_LETTERS.search(text, start + self._segment_chars)):
-            yield text[start : cut.start()]
-            start = cut.start() + self._skipped
+        """Parts that overlap by one character. A stretch without a safe boundary stays whole."""
+        start, end = 0, self._segment_chars
+        while end < len(text):
+            if not text[end - 1].isspace() and self._library.is_boundary(text, end):
+                yield text[start:end]
+                start, end = end - 1, end + self._segment_chars
+            else:
+                end += 1
         yield text[start:]
 
     def count(self, texts: pa.StringArray) -> pa.Int64Array:
         """The number of tokens of each text."""
         owners, parts = zip(*((i, part) for i, text in enumerate(texts.to_pylist()) for part in self.segments(text)))
         batches = balanced_slices(np.array([len(part) for part in parts]), _CHARS_AT_ONCE)
-        lengths = [len(ids) for batch in batches for ids in self._encode(list(parts[batch]))]
+        lengths = np.concatenate([self._library.lengths(list(parts[batch])) for batch in batches])
+        further = np.flatnonzero(np.diff(owners) == 0) + 1
+        lengths[further] -= np.array([self._count_alone(parts[part][0]) for part in further], int)
         return pa.array(np.bincount(owners, lengths).astype(np.int64))
 
 
@@ -84,7 +107,7 @@ def token_counts(docs: DataFrame, tokenizer: str, segment_chars: int = SEGMENT_C
     added, cut off or padded, and special strings in a text are treated as the library does by default.
     """
     file_type = tokenizer.rpartition(".")[2]
-    if file_type not in _LOADERS:
+    if file_type not in _LIBRARIES:
         raise ValueError(f"{tokenizer} is neither a .model nor a .json file")
     content = read_tokenizer(docs.sparkSession, tokenizer)
     counter = once_per_worker(docs.sparkSession, partial(TokenCounter, file_type, content, segment_chars))

@@ -23,6 +23,8 @@ from loadweave.llm.viterbi import Segmenter
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, plan_of, prose, table, tokenizer_path
 
 PARTS = ["the", "ing", "in", "aa", "'s", "   ", *"ea  \n\t=éß▁漢\U0001f9ec7"]
+NUMBERS = [separator.join(map(str, range(5000))) for separator in " ,"]
+LONG_TEXTS = [prose(Random(0), 60_000, "bb"), "今天的天气很好。\n" * 2000, *NUMBERS]
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +55,7 @@ def as_model_type(content, model_type):
 
 @pytest.mark.parametrize("name", [PIECE_MODEL, "byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_counts_of_segments_add_up_to_those_of_whole_texts(spark, library, name):
-    texts = [*ODD_TEXTS, *jumbles(200), prose(Random(0), 60_000, "bb"), "漢" * 5000]
+    texts = [*ODD_TEXTS, *jumbles(200), "漢" * 5000, *LONG_TEXTS]
     whole = [text or "" for text in texts]
     if name == PIECE_MODEL:
         expected = library.encode(whole)
@@ -63,7 +65,7 @@ def test_counts_of_segments_add_up_to_those_of_whole_texts(spark, library, name)
     assert in_order(found) == [(n, len(text.encode()), len(expected[n])) for n, text in enumerate(whole)]
     assert "Exchange" not in plan_of(found)
     counter = TokenCounter(name.rpartition(".")[2], Path(tokenizer_path(name)).read_bytes(), 100)
-    assert max(map(len, counter.segments(texts[-2]))) < 200
+    assert max(len(part) for text in LONG_TEXTS for part in counter.segments(text)) < 200
 
 
 def test_other_tokenizer_files_are_rejected(spark, content):
