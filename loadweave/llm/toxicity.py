@@ -36,7 +36,6 @@ class ToxicitySettings:
     min_toxic_texts: int = 3
     min_ratio: float = 5.0
     min_evidence: float = 20.0
-    max_stems: int = 2000
     n_trees: int = 30
     max_depth: int = 3
     learning_rate: float = 0.2
@@ -77,9 +76,7 @@ def _learn_lexicons(examples: DataFrame, settings: ToxicitySettings) -> list[dic
         cells = [(toxic, share), (clean, 1 - share)]
         evidence = 2 * sum(F.coalesce(n * F.log(n / (toxic + clean) / expected), F.lit(0)) for n, expected in cells)
         frequent = rows.where((n_texts >= settings.min_toxic_texts) & (ratio >= settings.min_ratio))
-        scored = frequent.select("stem", F.log(ratio).alias("weight"), evidence.alias("evidence")).distinct()
-        best = scored.orderBy(F.desc("evidence"), "stem").take(settings.max_stems)
-        return {row.stem: row.weight for row in best if row.evidence >= settings.min_evidence}
+        return dict(frequent.where(evidence >= settings.min_evidence).select("stem", F.log(ratio)).collect())
 
     return [lexicon(fold) for fold in [*range(settings.n_folds), None]]
 

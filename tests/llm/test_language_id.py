@@ -38,6 +38,17 @@ def test_table_lookups_equal_a_convolution_of_one_hot_bytes(network):
     np.testing.assert_allclose(network.probabilities(windows), odds / odds.sum(axis=1, keepdims=True))
 
 
+def test_predictions_equal_the_votes_of_each_text_window_by_window(spark, identifier):
+    random, size = Random(5), identifier.window_bytes
+    texts = [" ".join(prose(random, random.randint(1, 30), lang) for lang in SYLLABLES) for _ in range(40)]
+    for text, row in zip(texts, in_order(identifier.predict(documents(spark, texts)))):
+        content, votes = text.lower().encode(), 0
+        for window in (content[start : start + size] for start in range(0, len(content), size)):
+            padded = np.array([[*window, *[PADDING] * (size - len(window))]], np.uint8)
+            votes = votes + len(window) * identifier.network.probabilities(padded)[0]
+        assert row[1:] == (identifier.languages[votes.argmax()], pytest.approx(votes.max() / votes.sum(), rel=1e-4))
+
+
 def test_gradients_match_finite_differences(network):
     random = np.random.default_rng(2)
     windows, labels = random.integers(6, size=(5, 8), dtype=np.uint8), np.array([0, 1, 1, 0, 1])

@@ -1,5 +1,8 @@
 """Features of texts that can be checked by hand, and held-out accuracy. The abuse is made up for the tests."""
 
+import math
+import re
+from collections import Counter
 from random import Random
 
 import pyarrow as pa
@@ -9,7 +12,7 @@ from pyspark.sql import functions as F
 from loadweave.llm import queries
 from loadweave.llm.corpus import read_corpus_table, read_documents
 from loadweave.llm.toxicity import ToxicityModel, ToxicitySettings
-from loadweave.llm.toxicity_features import FEATURES, features, stem_counts
+from loadweave.llm.toxicity_features import FEATURES, LEXICONS, SECOND_PERSON, STEM_LENGTHS, features, stem_counts
 from loadweave.sources.store import Store
 from tests.comparison import roc_auc
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose, table
@@ -37,6 +40,55 @@ def test_features_of_short_texts(text, expected):
     assert {name: found[name] for name in expected} == pytest.approx(expected)
 
 
+def plain_stems(word):
+    return [f"{word} ", *(word[:length] for length in STEM_LENGTHS if len(word) >= length)]
+
+
+def plain_features(text, learned):
+    """The features of a text without disguised words, word by word."""
+    found = re.findall("[a-z]+", text.lower())
+    n_words, n_chars = max(len(found), 1), max(len(text), 1)
+    kinds = [{name for name, listed in LEXICONS.items() if {word, word.removesuffix("s")} & {*listed}} for word in found]
+    weights = [max(learned.get(stem, 0) for stem in plain_stems(word)) for word in found]
+    addressed = [place for place, word in enumerate(found) if word in SECOND_PERSON]
+    abusive = [place for place in range(len(found)) if kinds[place] or weights[place]]
+    return {f"{name}_density": sum(name in kind for kind in kinds) / n_words for name in LEXICONS} | {
+        "n_words": len(found),
+        "n_lexicon_words": sum(map(len, kinds)),
+        "learned_density": sum(map(bool, weights)) / n_words,
+        "learned_weight_density": sum(weights) / n_words,
+        "n_learned_words": sum(map(bool, weights)),
+        "strongest_learned_weight": max(weights, default=0),
+        "second_person_density": len(addressed) / n_words,
+        "second_person_proximity": max((1 / abs(a - b) for a in abusive for b in addressed), default=0),
+        "capital_rate": sum(map(str.isupper, text)) / n_chars,
+        "punctuation_rate": len(re.findall("[!?,]+", text)) / n_chars,
+        "exclamation_rate": len(re.findall("[!?]", text)) / n_chars,
+        "disguised_rate": 0,
+        "spelled_out_rate": sum(len("".join(found[n : n + 4])) == 4 for n in range(len(found) - 3)) / n_words,
+    }
+
+
+def test_batched_features_equal_those_of_one_text_at_a_time():
+    random, parts = Random(0), "You your IDIOTS kill damn zorg zorb table a b c d e f ! ?! , class".split()
+    texts = [" ".join(random.choices(parts, k=random.randrange(30))) for _ in range(300)]
+    assert features_of(*texts) == [pytest.approx(plain_features(text, {"zor": 2.0, "zorg ": 3.0})) for text in texts]
+
+
+def test_the_lexicon_holds_every_stem_that_passes_however_many_do(spark):
+    random, settings = Random(1), ToxicitySettings(n_trees=1)
+    slang = ["".join(random.choices("bcdfghjklmnpqrstvwxz", k=8)) for _ in range(700)]
+    texts = [" ".join(random.sample(slang, 400)) for _ in range(40)] + [prose(random, 600) for _ in range(40)]
+    labels = table(spark, [(number, int(number < 40)) for number in range(80)], LABELS)
+    used = [[word for text in part for word in set(re.findall("[a-z]+", text.lower()))] for part in (texts[:40], texts[40:])]
+    toxic, clean = (Counter(stem for word in part for stem in plain_stems(word)) for part in used)
+    share = len(used[0]) / sum(map(len, used))
+    assert not toxic & clean
+    expected = {stem: math.log(n / share + 1) for stem, n in toxic.items() if -2 * n * math.log(share) >= 20}
+    assert ToxicityModel.fit(documents(spark, texts), labels, settings).lexicon == pytest.approx(expected)
+    assert len(expected) > 3000
+
+
 def test_features_do_not_depend_on_the_neighbours_in_a_batch():
     texts = ["thank you", "idiot a b", "c d", *filter(None, ODD_TEXTS)]
     assert features_of(*texts) == [features_of(text)[0] for text in texts]
