@@ -23,7 +23,7 @@ from loadweave.operators.staging import staged
 
 @dataclass(frozen=True)
 class EmbeddingRules:
-    """Vectors link from ``min_cosine`` on. A pair right at it is missed with at most ``miss_rate``, closer ones less."""
+    """Vectors link from ``min_cosine`` on. A pair right at it is missed with at most ``miss_rate``."""
 
     min_cosine: float = 0.98
     window: int = 32

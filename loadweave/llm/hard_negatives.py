@@ -45,8 +45,10 @@ class MiningRules:
     scale: int = 256
 
     def __post_init__(self):
-        if min(self.n_positives, self.n_negatives, self.scale) < 1 or not 0 <= self.min_percent <= self.max_percent <= 100:
-            raise ValueError("counts and scale must be positive, and the percentages must ascend from 0 to 100")
+        if min(self.n_positives, self.n_negatives, self.scale) < 1:
+            raise ValueError("counts and scale must be positive")
+        if not 0 <= self.min_percent <= self.max_percent <= 100:
+            raise ValueError("the percentages must ascend from 0 to 100")
 
 
 class _Strip(NamedTuple):
@@ -70,6 +72,9 @@ class _Strip(NamedTuple):
         return pa.record_batch({"anchor_id": self.anchors["vec_id"].to_numpy()[anchor]} | found)
 
 
+type _Combiner = Callable[[_Strip], Iterator[pa.RecordBatch]]
+
+
 def _strips(tile: pa.Table, n_pairs: int) -> Iterator[_Strip]:
     tile = tile.sort_by([("is_anchor", "ascending"), ("vec_id", "ascending")])
     n_rows = np.count_nonzero(~tile["is_anchor"].to_numpy())
@@ -86,16 +91,15 @@ def _strips(tile: pa.Table, n_pairs: int) -> Iterator[_Strip]:
         yield _Strip(tile[anchors], ids[:n_rows], scores, label[anchors, None] == label[:n_rows])
 
 
-def _best_per_slot(
-    anchors: DataFrame, rows: DataFrame, scope: Column, count: int, combine: Callable[[_Strip], Iterator[pa.RecordBatch]]
-) -> DataFrame:
+def _best_per_slot(anchors: DataFrame, rows: DataFrame, scope: Column, count: int, combine: _Combiner) -> DataFrame:
     """Score each anchor against all rows of its scope, and merge what ``combine`` keeps of each tile."""
     spark = rows.sparkSession
     n_pairs = strip_pairs(spark)
     sides = [frame.withColumn("is_anchor", F.lit(frame is anchors)) for frame in (anchors, rows)]
     both = sides[0].unionByName(sides[1], allowMissingColumns=True).withColumn("scope", scope)
-    fitting = F.least(limit(spark, "taskBytes") / (8 * (F.max("width") + 1)), F.lit(_LARGEST_BLOCK))
-    n_blocks = (F.ceil(F.count_if(F.col("is_anchor") == side) / F.greatest(fitting, F.lit(1))) for side in (True, False))
+    fitting = limit(spark, "taskBytes") / (8 * (F.max("width") + 1))
+    block_rows = F.greatest(F.least(fitting, F.lit(_LARGEST_BLOCK)), F.lit(1))
+    n_blocks = (F.ceil(F.count_if(F.col("is_anchor") == side) / block_rows) for side in (True, False))
     sizes = both.groupBy("scope").agg(*n_blocks).toDF("scope", "n_anchor_blocks", "n_row_blocks")
     scopes = Lookup(sizes.where("n_anchor_blocks > 0"), "scope")
 
@@ -110,8 +114,8 @@ def _best_per_slot(
     copies = scopes.attach(both).withColumn("anchor_block", blocks(F.col("is_anchor"), "n_anchor_blocks"))
     copies = copies.withColumn("row_block", blocks(~F.col("is_anchor"), "n_row_blocks"))
     n_tiles = scopes.table.agg(F.sum(F.col("n_anchor_blocks") * F.col("n_row_blocks"))).first()[0] or 0
-    tile = ["scope", "anchor_block", "row_block"]
-    tiles = copies.drop("n_anchor_blocks", "n_row_blocks").repartition(max(task_count(rows), math.isqrt(n_tiles)), *tile)
+    tile, n_tasks = ["scope", "anchor_block", "row_block"], max(task_count(rows), math.isqrt(n_tiles))
+    tiles = copies.drop("n_anchor_blocks", "n_row_blocks").repartition(n_tasks, *tile)
     kept = tiles.groupBy(tile).applyInArrow(combine_tile, _BEST_SCHEMA)
     place = F.row_number().over(Window.partitionBy("anchor_id", "slot").orderBy(F.desc("score"), "vec_id"))
     entry = F.struct((-F.col("score")).alias("order"), "vec_id", "score", "slot")
@@ -139,7 +143,8 @@ def _with_windows(rows: DataFrame, rules: MiningRules) -> DataFrame:
         yield strip.best(strip.has_same_label & is_other, rules.n_positives, 0)
 
     def window(positive: Column) -> Column:
-        low, high = (positive.score.cast("decimal(19)") * share / 100 for share in (rules.min_percent, rules.max_percent))
+        score = positive.score.cast("decimal(19)")
+        low, high = score * rules.min_percent / 100, score * rules.max_percent / 100
         limits = F.ceil(low).cast("long").alias("low"), F.floor(high).cast("long").alias("high")
         return F.struct(positive.vec_id.alias("vec_id"), positive.score.alias("score"), *limits)
 

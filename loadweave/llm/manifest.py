@@ -149,7 +149,8 @@ class Manifest:
         equal = shown.select("leaf", F.col("leaf").alias("equal_leaf")).distinct()
         by_id = shown.groupBy("id").agg(F.min("leaf").alias("other_leaf"))
         matched = self.leaves.join(equal.hint("merge"), "leaf", "left").join(by_id.hint("merge"), "id", "left")
-        chosen = staged(matched.select(*self.leaves.columns, F.coalesce("equal_leaf", "other_leaf").alias("shown_leaf")))
+        shown_leaf = F.coalesce("equal_leaf", "other_leaf").alias("shown_leaf")
+        chosen = staged(matched.select(*self.leaves.columns, shown_leaf))
         folded = merkle_tree.fold(F.col("shown_leaf"), F.col("proof"))
         proved = self.prove(chosen, part_levels).withColumn("folded_root", folded)
         return proved.withColumn("verified", F.col("folded_root").eqNullSafe(F.lit(self.root)))

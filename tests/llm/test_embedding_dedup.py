@@ -97,7 +97,8 @@ def test_odd_rows(spark):
     rows = [(100 + number, vector, 0) for number, vector in enumerate(unusable * 2)]
     rows += [(None, [1.0, 2.0], 0), (1, [1.0, 2.0], None), (2, [1.0, 2.0], None), (3, [1.0, 2.0, 0.0], 0)]
     alone = [(vec_id, 0, vec_id, True) for vec_id, *_ in rows]
-    rows += [(5, [1.0, 2.0], 0), (5, [1.0, 2.0], 0), (5, [-2.0, 1.0], 0), (6, [1e300, 2e300], 0), (4, [1e-300, 2e-300], 0)]
+    rows += [(5, [1.0, 2.0], 0), (5, [1.0, 2.0], 0), (5, [-2.0, 1.0], 0)]
+    rows += [(6, [1e300, 2e300], 0), (4, [1e-300, 2e-300], 0)]
     # The first two have a cosine of exactly 49 / 50.
     rows += [(7, [3.0, 4.0, 5.0], 1), (8, [4.0, 3.0, 5.0], 1), (9, [2.0, 1.0] * 4000, 1), (10, [4.0, 2.0] * 4000, 1)]
     linked = [(4, 2, 4, True), *[(5, 2, 4, False)] * 2, (5, 0, 5, True), (6, 2, 4, False)]

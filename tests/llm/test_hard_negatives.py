@@ -18,9 +18,11 @@ def by_every_window(rows, every, rules=MiningRules()):
     for anchor_id, anchor, own_label in (row for row in whole if row[0] % every == 0):
         others = [row for row in whole if row[0] != anchor_id and len(row[1]) == len(anchor)]
         ranked = sorted((-math.sumprod(anchor, vector), vec_id, label == own_label) for vec_id, vector, label in others)
-        positives, negatives = ([(-order, at) for order, at, alike in ranked if alike == kind] for kind in (True, False))
+        positives = [(-order, at) for order, at, alike in ranked if alike]
+        negatives = [(-order, at) for order, at, alike in ranked if not alike]
         for score, positive_id in positives[: rules.n_positives]:
-            inside = [row for row in negatives if rules.min_percent * score <= 100 * row[0] <= rules.max_percent * score]
+            low, high = rules.min_percent * score, rules.max_percent * score
+            inside = [row for row in negatives if low <= 100 * row[0] <= high]
             for rank, (negative_score, negative_id) in enumerate(inside[: rules.n_negatives], 1):
                 found.append((anchor_id, positive_id, rank, negative_id, score, negative_score))
     return sorted(found)
@@ -32,7 +34,9 @@ def mined(spark, rows, every, rules=MiningRules()):
 
 
 @pytest.mark.parametrize(
-    ("session", "rules"), [("spark", MiningRules()), ("cramped", MiningRules(7, 4, 80, 100, scale=3))], ids=["fine", "tied"]
+    ("session", "rules"),
+    [("spark", MiningRules()), ("cramped", MiningRules(7, 4, 80, 100, scale=3))],
+    ids=["fine", "tied"],
 )
 def test_every_window_gets_its_first_rows(request, session, rules):
     random = np.random.default_rng(0)

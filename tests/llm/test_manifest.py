@@ -77,13 +77,16 @@ def test_scattered_leaves_get_the_same_proofs(manifest):
 
 def test_a_whole_part_fetches_only_the_path_above_it(manifest):
     wanted = manifest.requests(manifest.leaves.where("shard = 'aa' AND index < 32"), part_levels=5)
-    assert sorted(row[2:] for row in wanted.collect()) == [(-1, 0, 3), (-1, 1, 0), (-1, 2, 1), (2, 5, 1), (2, 6, 1), (2, 7, 1)]
+    coordinates = sorted(row[2:] for row in wanted.collect())
+    assert coordinates == [(-1, 0, 3), (-1, 1, 0), (-1, 2, 1), (2, 5, 1), (2, 6, 1), (2, 7, 1)]
 
 
 @given(st.data(), st.integers(1, 70))
 def test_the_octopus_is_the_union_of_the_paths_less_what_the_leaves_give(data, n_leaves):
     chosen, levels = data.draw(st.sets(st.integers(0, n_leaves - 1), min_size=1)), range(merkle_tree.height(n_leaves))
-    existing, derived = ({(level, at >> level) for at in some for level in levels} for some in (range(n_leaves), chosen))
+    existing, derived = (
+        {(level, at >> level) for at in some for level in levels} for some in (range(n_leaves), chosen)
+    )
     found = [(level, at) for level, indices in merkle_tree.octopus(np.array([*chosen]), n_leaves) for at in indices]
     assert found == sorted({(level, at ^ 1) for level, at in derived} & existing - derived)
 
