@@ -48,7 +48,7 @@ def _intervals(run_id: int, n_blocks: int, cells: np.ndarray) -> pa.Table:
 
 
 def _sharded_patterns(pairs: DataFrame, block_length: int, patterns_per_shard: int) -> DataFrame:
-    """Each run's distinct ``cells`` with their ``count`` of blocks, their ``shard`` and the sizes of all its ``shards``."""
+    """Each run's distinct ``cells`` with their ``count`` and ``shard``, and the sizes of all its ``shards``."""
     outcomes = ((model, *outcome) for model in MODELS for outcome in CONFUSION.values())
     counts = (F.count_if((pairs.y_true == truth) & (pairs[f"{model}_pred"] == said)) for model, truth, said in outcomes)
     block = F.floor(pairs.sample_index.cast("decimal(19)") / block_length)

@@ -48,7 +48,8 @@ def lineages(graph: Graph, n_passes: int) -> DataFrame:
             break
         leaders, edges = _contract(edges, pass_no)
         led = leaders.attach(rows.withColumn("head", F.col("lineage")[0]), {"head": ""}, how="left")
-        rows = checkpointed(led.select("node", F.array_prepend("lineage", F.coalesce("leader", "head")).alias("lineage")))
+        longer = F.array_prepend("lineage", F.coalesce("leader", "head"))
+        rows = checkpointed(led.select("node", longer.alias("lineage")))
     return rows
 
 

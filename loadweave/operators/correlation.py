@@ -125,7 +125,8 @@ class Correlations:
 
         points = self.profiles.select("meter_id", unit("profile").alias("centre"))
         tree = BallTree.build(points, self.block_meters, _FAMILY_ANGLE)
-        placed, n_tiles = tree.tiling(math.acos(threshold), math.inf if at_most is None else math.acos(at_most)).placed()
+        beyond = math.inf if at_most is None else math.acos(at_most)
+        placed, n_tiles = tree.tiling(math.acos(threshold), beyond).placed()
         return placed.withColumnRenamed("centre", "profile"), n_tiles
 
     def _scan_strong(self, reducer: Reducer) -> DataFrame:

@@ -49,7 +49,9 @@ def graph_gain_bootstrap(
     if min(block_length, resamples) < 1:
         raise ValueError("the block length and the number of resamples must be at least 1")
     store, paths = Store(spark, output_dir), {"tree_predictions": tree_table, "gcn_logits": gcn_table}
-    tables = (spark.read.parquet(str(path)) if path else read_table(spark, data_dir, name) for name, path in paths.items())
+    tables = (
+        spark.read.parquet(str(path)) if path else read_table(spark, data_dir, name) for name, path in paths.items()
+    )
     pairs = staged(metrics.paired_decisions(*map(_test_decisions, tables)))
     left_out = (F.count_if(reason).alias(name) for name, reason in metrics.reasons_not_to_compare().items())
     store.write("reports/left_out", pairs.groupBy("run_id").agg(*left_out))

@@ -52,7 +52,8 @@ def _prepare(scaled: MeterSeries, store: Store, scheme: str, quantile: float) ->
     """Store one scheme's thresholds, labels and samples, report the samples' classes and return them."""
     series, labelled = SCHEMES[scheme](scaled, quantile)
     split, name = series.calendar.split_of(F.col("hour_index")).alias("split"), F.lit(scheme).alias("scheme")
-    store.write("thresholds", series.meters().select(name, F.lit(quantile).alias("quantile"), "meter_id", "threshold_kw"))
+    thresholds = series.meters().select(name, F.lit(quantile).alias("quantile"), "meter_id", "threshold_kw")
+    store.write("thresholds", thresholds)
     hours = labelled(series.rows("load_kw", keep=["threshold_kw"]))
     store.write("labels", hours.select("meter_id", "hour_ts", split, "load_kw", "threshold_kw", "label"))
 
@@ -63,7 +64,8 @@ def _prepare(scaled: MeterSeries, store: Store, scheme: str, quantile: float) ->
     samples = store.write("samples", rows, partition_by=["split"])
     classes = splits.class_report(samples)
     empty = [part for part, counts in classes.items() if not any(counts.values())]
-    store.report("samples", {"classes": classes, "empty": empty, "lacking_a_class": splits.splits_lacking_a_class(classes)})
+    lacking = splits.splits_lacking_a_class(classes)
+    store.report("samples", {"classes": classes, "empty": empty, "lacking_a_class": lacking})
     return samples
 
 
@@ -98,5 +100,5 @@ def prepare_by_label_scheme(
     store.write("hourly_loads", series.rows("load_kw", "n_readings").drop("hour_index"))
     scaler = store.write("scaler", scaling.with_fitted_scaler(series).meters().select(*scaling.SCALER_COLUMNS))
     scaled = scaling.with_scaled_loads(series, scaler)
-    jobs = [partial(_prepare, scaled, store.child(scheme), scheme, float(quantile)) for scheme in dict.fromkeys(schemes)]
+    jobs = [partial(_prepare, scaled, store.child(name), name, float(quantile)) for name in dict.fromkeys(schemes)]
     return reduce(DataFrame.union, side_by_side(spark, jobs))

@@ -41,7 +41,8 @@ class MirroredLoads(ExportIntake):
     def read(self) -> DataFrame:
         """One row per meter and hour of the files' calendar, with the hour's ``load_total_kw``."""
         published, fillers = self.store.read_json("published"), {"load_kw": 0.0, "n_readings": 0}
-        series = MeterSeries.from_hours(self.hourly.as_of(published["hourly"]).read().where("n_readings > 0"), **fillers)
+        measured = self.hourly.as_of(published["hourly"]).read().where("n_readings > 0")
+        series = MeterSeries.from_hours(measured, **fillers)
         index = (F.col("hour") - series.calendar.first_hour).alias("hour_index")
         totals = self.totals.as_of(published["totals"]).read().select(index, "load_total_kw")
         in_calendar = totals.where(F.col("hour_index").between(0, series.calendar.n_hours - 1))

@@ -100,14 +100,15 @@ class ExportIntake(ABC):
         self._take(text_files.read_lines(self.spark, *paths) if paths else nothing, present, restamped=bool(paths))
 
     def _compare(self, lines: DataFrame, present: DataFrame) -> DataFrame:
-        """Every file that is known or offered, with its ``status``, its ``generation`` and its ``first_unread`` line."""
+        """Every file that is known or offered, with its ``status``, ``generation`` and ``first_unread`` line."""
         ledger = self.ledger().select("file_id", F.struct("path", "checksum", "generation", "days").alias("known"))
         n_known = rows_in_checksum(F.col("known.checksum"))
         offsets = Lookup(ledger.select("file_id", n_known.alias("n_known")), "file_id", stored=True)
         content = ["line_no", "line"]
         sums = checksum(content).alias("whole"), checksum(content, F.col("line_no") < F.col("n_known")).alias("start")
         offered = offsets.attach(lines, how="left").groupBy("file_id").agg(*sums)
-        seen = ledger.join(offered, "file_id", "full").join(present.withColumn("is_there", F.lit(True)), "file_id", "full")
+        marked = present.withColumn("is_there", F.lit(True))
+        seen = ledger.join(offered, "file_id", "full").join(marked, "file_id", "full")
         status = (
             F.when(F.col("known").isNull(), "new")
             .when(F.col("is_there").isNull(), "gone")
@@ -136,7 +137,8 @@ class ExportIntake(ABC):
 
     def _take(self, lines: DataFrame, present: DataFrame, restamped: bool = False) -> None:
         compared = self._compare(lines, present)
-        counts = dict.fromkeys(STATUSES, 0) | dict(compared.where("status != 'same'").groupBy("status").count().collect())
+        changes = compared.where("status != 'same'").select("file_id", "path", "status")
+        counts = dict.fromkeys(STATUSES, 0) | dict(changes.groupBy("status").count().collect())
         if self.journal and not restamped and not any(counts.values()):
             return
         to_read = compared.where(F.col("status").isin("new", "grown", "rewritten")).select(*_VERSION, "first_unread")
@@ -147,7 +149,6 @@ class ExportIntake(ABC):
             replaced = compared.where(F.col("status").isin("rewritten", "gone"))
             sums = sums.unionByName(self._retractions(replaced), allowMissingColumns=True)
             sums = hourly.merge_sums(sums, by=_VERSION)
-        changes = compared.where("status != 'same'").select("file_id", "path", "status")
         remaining = compared.where("status != 'gone'")
         self._enter(remaining, counts, sums=sums, quarantine=exports.rejects(unread, "generation"), changes=changes)
         self._catch_up()
@@ -159,7 +160,8 @@ class ExportIntake(ABC):
         sums = dict(zip(tables, written))["sums"]
         days = sums.where("n_readings > 0").groupBy("file_id").agg(F.collect_set(day_of_hour(sums.hour)).alias("added"))
         all_days = F.array_union("days", F.coalesce("added", F.array()))
-        folder.write("files", ledger.join(days, "file_id", "left").withColumn("days", all_days).select(self.ledger().columns))
+        extended = ledger.join(days, "file_id", "left").withColumn("days", all_days)
+        folder.write("files", extended.select(self.ledger().columns))
         self.store.report("files", counts)
         self.journal.append(self._describe(sums) | {"files": counts})
         self.store.write_json("journal", self.journal)

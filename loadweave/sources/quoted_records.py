@@ -23,7 +23,7 @@ def quote_parity(line: Column) -> Column:
 
 
 def _placed_lines(lines: DataFrame) -> DataFrame:
-    """Add whether a line ``starts_inside`` quotes, its ``record_no`` in its file and the data records ``before`` that."""
+    """Add whether a line ``starts_inside`` quotes, its ``record_no`` and the data records ``before`` its file."""
     marks = {"serial": F.monotonically_increasing_id(), "block": F.concat_ws("@", "path", "block_start")}
     marked = lines.withColumns(marks | {"flips": quote_parity(F.col("line"))})
     so_far = Window.partitionBy("block").orderBy("serial").rowsBetween(Window.unboundedPreceding, Window.currentRow)

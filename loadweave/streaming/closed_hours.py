@@ -78,7 +78,8 @@ class ClosedHours(StatefulFeedJob):
         own = F.struct("meter_id", _event_time(hour).alias("time"))
         mark = F.struct(F.lit(None).alias("meter_id"), _event_time(hour - self.wait_hours - 1).alias("time"))
         events = feed.where(reason.isNull()).select(F.inline(F.array(own, mark)), hourly.counted_kw().alias("kw"))
-        windows = events.withWatermark("time", f"{self.wait_hours} hours").groupBy("meter_id", F.window("time", "1 hour"))
+        timed = events.withWatermark("time", f"{self.wait_hours} hours")
+        windows = timed.groupBy("meter_id", F.window("time", "1 hour"))
         closed = windows.agg(*hourly.kw_sums()).withColumn("hour", _hour_of(F.col("window.start"))).drop("window")
         readings = feed.select(F.struct(*feed.columns).alias("reading"), reason.alias("reason"), hour.alias("hour"))
         return closed.unionByName(readings, allowMissingColumns=True)
@@ -102,7 +103,7 @@ class ClosedHours(StatefulFeedJob):
             handed_over.unpersist()
 
     def _labelled(self, sums: DataFrame, calendar: Calendar) -> DataFrame:
-        loads = hourly.with_mean_load(sums.where(F.col("meter_id").isNotNull() & (F.col("hour") >= calendar.first_hour)))
+        loads = hourly.with_mean_load(sums.where(sums.meter_id.isNotNull() & (sums.hour >= calendar.first_hour)))
         hours = calendar.hours(sums.sparkSession).select((F.col("hour_index") + calendar.first_hour).alias("hour"))
         idle = hours.withColumns({"load_kw": F.lit(0.0), "n_readings": F.lit(0)})
         counts = F.count("meter_id").alias("n_meters"), F.sum("n_readings").alias("n_readings")

@@ -10,14 +10,16 @@ from tests.awkward_tables import write_table
 
 def write_predictions(folder, samples):
     """Samples of run, index, label and both models' decisions, as test rows of both tables."""
-    write_table(folder, "tree_predictions", [(run, "test", at, truth, tree, 0.5) for run, at, truth, tree, _ in samples])
+    of_trees = [(run, "test", at, truth, tree, 0.5) for run, at, truth, tree, _ in samples]
+    write_table(folder, "tree_predictions", of_trees)
     return write_table(folder, "gcn_logits", [(run, "test", at, truth, 0.5, gcn) for run, at, truth, _, gcn in samples])
 
 
 def plain_gains(truth, tree, gcn):
     def scores(said):
         hits = (truth & said).sum()
-        return np.array([(truth == said).mean(), hits / said.sum(), hits / truth.sum(), 2 * hits / (truth + said).sum()])
+        f1 = 2 * hits / (truth + said).sum()
+        return np.array([(truth == said).mean(), hits / said.sum(), hits / truth.sum(), f1])
 
     return dict(zip(["accuracy", "precision", "recall", "f1"], scores(gcn) - scores(tree)))
 

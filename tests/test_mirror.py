@@ -34,7 +34,8 @@ def by_name(rows) -> list[tuple]:
 
 
 def test_the_tables_follow_the_folder_and_survive_a_stop(spark, tmp_path, monkeypatch):
-    growing, odd_name = [*export_lines("AB", range(30)), "no time;1", *export_lines("AB", range(29, 60))[1:]], "a [b] 1%"
+    odd_name = "a [b] 1%"
+    growing = [*export_lines("AB", range(30)), "no time;1", *export_lines("AB", range(29, 60))[1:]]
     huge = [*export_lines("AZ", range(-40, 5)), f"{START};{'9' * 30};1", "wrong;1"]
     first = {"growing": growing[:33], "cut": [";C", f"{START};1"], odd_name: huge, "still": export_lines("B", range(9))}
     folder, store = land(tmp_path / "files", **first), Store(spark, tmp_path / "out")

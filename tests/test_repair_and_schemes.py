@@ -13,7 +13,8 @@ from tests.test_preparation import land
 
 
 def test_gaps_are_bridged_within_the_time_in_service_and_other_jobs_read_the_result(spark, tmp_path):
-    rows = [("A", -5, 0.0), ("A", 0, 2.0), ("A", 1, None), ("A", 3, 7.0), ("A", 3, 9.0), ("A", 4, 0.0), ("IDLE", 1, 0.0)]
+    rows = [("A", -5, 0.0), ("A", 0, 2.0), ("A", 1, None), ("A", 3, 7.0), ("A", 3, 9.0), ("A", 4, 0.0)]
+    rows += [("IDLE", 1, 0.0)]
     rows += [("FAR", 3, -1.0), ("FAR", 3.5, 1.0), ("FAR", 9003, 9000.0), (None, 0, 1.0), ("A", None, 1.0)]
     data_dir = write_table(tmp_path, "archive_readings", [reading(*row) for row in rows])
     store = Store(spark, tmp_path / "out")
@@ -22,7 +23,8 @@ def test_gaps_are_bridged_within_the_time_in_service_and_other_jobs_read_the_res
     assert [row.load_kw for row in found[4:]] == pytest.approx(range(9001))
     service = store.read("reports/service", "meter_id string, n_hours long, n_filled long, longest_gap_hours long")
     assert sorted(service.collect()) == [("A", 4, 2, 2), ("FAR", 9001, 8999, 8999)]
-    assert sorted(store.read("quarantine", "reason string").collect()) == [("no_finite_kw",), ("no_meter",), ("no_time",)]
+    reasons = sorted(row.reason for row in store.read("quarantine", "reason string").collect())
+    assert reasons == ["no_finite_kw", "no_meter", "no_time"]
     labelled = loads.congestion_labels(spark, store.root).orderBy("hour_ts")
     assert [row.load_total_kw for row in labelled.take(4)] == [2.0, 4.0, 6.0, 8.0]
 
