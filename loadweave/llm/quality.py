@@ -71,19 +71,20 @@ def _position() -> dict[str, Column]:
 def _yardsticks(rows: DataFrame, rules: QualityRules) -> Lookup:
     """The ``estimate`` of each ``cohort`` of a language and a source, drawn towards the wider ones if it is small."""
     counts = {name for part, whole, _ in COORDINATES for name in (part, whole)}
-    different = rows.where("NOT base_failed").select("lang", "source", *sorted(counts)).distinct()
-    points = staged(different.withColumns(_position()).drop(*counts))
-    in_cohorts = points.select(F.explode(F.array(*map(_cohort, _COHORTS))).alias("cohort"), "point", "resolution")
-    fits = Lookup(robust_covariance.fit(in_cohorts, len(COORDINATES), rules.support), "cohort")
+    alike = rows.where("NOT base_failed").groupBy("lang", "source", *sorted(counts))
+    points = staged(alike.agg(F.count_distinct("text_hash").alias("n_texts")).withColumns(_position()).drop(*counts))
+    in_cohorts = points.withColumn("cohort", F.explode(F.array(*map(_cohort, _COHORTS))))
+    sizes = in_cohorts.groupBy("cohort").agg(F.sum("n_texts").alias("n_texts")).hint("merge")
+    fits = Lookup(robust_covariance.fit(in_cohorts, len(COORDINATES), rules.support).join(sizes, "cohort"), "cohort")
 
     def narrowed(wider: Column, fit: Column) -> Column:
-        weight = 1 - 0.5 ** (fit["n_points"] / rules.half_weight_size) ** 3
+        weight = 1 - 0.5 ** (fit["n_texts"] / rules.half_weight_size) ** 3
         return F.when(weight.isNotNull(), robust_covariance.mixture(fit["shape"], wider, weight)).otherwise(wider)
 
     groups = rows.select(*(_cohort(level).alias(level) for level in _COHORTS)).distinct()
     fitted = fits.attach(groups, {level: f"{level}_" for level in _COHORTS}, how="left")
     _, *narrower = (
-        F.struct(F.col(f"{level}_n_points").alias("n_points"), F.col(f"{level}_shape").alias("shape"))
+        F.struct(F.col(f"{level}_n_texts").alias("n_texts"), F.col(f"{level}_shape").alias("shape"))
         for level in _COHORTS
     )
     shapes = fitted.withColumn("shape", F.aggregate(F.array(*narrower), F.col("corpus_shape"), narrowed))
@@ -94,14 +95,14 @@ def _yardsticks(rows: DataFrame, rules: QualityRules) -> Lookup:
 def _verdicts(docs: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
     """One ``carried`` column of each row, with its statistics and verdict. Texts are measured only once."""
     labels = [F.col(name).cast("string").alias(name) for name in ("lang", "source")]
-    statistics = staged(text_statistics(docs, carried, *labels))
+    statistics = staged(text_statistics(docs, carried, *labels, F.xxhash64("text").alias("text_hash")))
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     rows = statistics.withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
     chosen = _yardsticks(rows, rules).attach(rows.withColumns(_position() | {"cohort": _cohort("own")}), how="left")
     squared = robust_covariance.squared_distance(F.col("point"), F.col("estimate"), len(COORDINATES))
     is_outlier = F.coalesce(F.col("distance") > rules.max_distance, F.lit(False))
     return chosen.withColumn("distance", F.sqrt(F.abs(squared))).select(
-        *statistics.drop("lang", "source").columns,
+        *statistics.drop("lang", "source", "text_hash").columns,
         "base_failed",
         "cohort",
         "distance",

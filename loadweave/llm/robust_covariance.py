@@ -142,18 +142,18 @@ class _Concentration:
         # A weight of 0 or 1. A filter would move the distance into the join, whose code is then too long to compile.
         inside = (F.col("distance") <= F.col("radius")).cast("double")
         weighted = radii.attach(scored).where("start = radius_start").withColumn("inside", inside)
-        moments = weighted.groupBy("cohort", "start").agg(F.count("*").alias("n_points"), *self._moments)
+        moments = weighted.groupBy("cohort", "start").agg(*self._moments)
         earlier = fits.table.select("cohort", "start", "resolution", F.col("estimate.log_determinant").alias("before"))
         renewed = moments.join(earlier.hint("merge"), ["cohort", "start"]).withColumn("shape", self._shape)
         gain = F.col("before") - F.col("estimate.log_determinant")
         settled = F.coalesce(gain < _SETTLED_LOG_DETERMINANT, F.lit(True)) & F.lit(not is_first)
         return renewed.withColumn("estimate", self._estimate).select(
-            "cohort", "start", "resolution", "n_points", "shape", "estimate", settled.alias("settled")
+            "cohort", "start", "resolution", "shape", "estimate", settled.alias("settled")
         )
 
 
 def fit(points: DataFrame, n_dimensions: int, support: float) -> DataFrame:
-    """The ``n_points`` and the MCD ``shape`` of every ``cohort``, however small, from rows of finite ``point``.
+    """The MCD ``shape`` of every ``cohort``, however small, from rows of finite ``point``.
 
     ``support`` is the share of points that a shape rests on. A row's ``resolution`` is the smallest step that each
     of its coordinates can take. The cohort's mean of it is all the spread that a constant coordinate gets, and
@@ -168,5 +168,5 @@ def fit(points: DataFrame, n_dimensions: int, support: float) -> DataFrame:
         stepped = Lookup(concentration.step(points.drop("resolution"), fits, is_first=not settled), "cohort")
         settled.append(stepped.table.where("settled"))
         fits = stepped.alike(stepped.table.where("NOT settled"))
-    tightest = F.min_by(F.struct("n_points", "shape"), F.struct("estimate.log_determinant", "start"))
-    return reduce(DataFrame.union, settled).groupBy("cohort").agg(tightest.alias("fit")).select("cohort", "fit.*")
+    tightest = F.min_by("shape", F.struct("estimate.log_determinant", "start"))
+    return reduce(DataFrame.union, settled).groupBy("cohort").agg(tightest.alias("shape"))

@@ -48,7 +48,8 @@ def plain_features(text, learned):
     """The features of a text without disguised words, word by word."""
     found = re.findall("[a-z]+", text.lower())
     n_words, n_chars = max(len(found), 1), max(len(text), 1)
-    kinds = [{name for name, listed in LEXICONS.items() if {word, word.removesuffix("s")} & {*listed}} for word in found]
+    forms = [{word, word.removesuffix("s")} for word in found]
+    kinds = [{name for name, listed in LEXICONS.items() if each & {*listed}} for each in forms]
     weights = [max(learned.get(stem, 0) for stem in plain_stems(word)) for word in found]
     addressed = [place for place, word in enumerate(found) if word in SECOND_PERSON]
     abusive = [place for place in range(len(found)) if kinds[place] or weights[place]]
@@ -80,7 +81,8 @@ def test_the_lexicon_holds_every_stem_that_passes_however_many_do(spark):
     slang = ["".join(random.choices("bcdfghjklmnpqrstvwxz", k=8)) for _ in range(700)]
     texts = [" ".join(random.sample(slang, 400)) for _ in range(40)] + [prose(random, 600) for _ in range(40)]
     labels = table(spark, [(number, int(number < 40)) for number in range(80)], LABELS)
-    used = [[word for text in part for word in set(re.findall("[a-z]+", text.lower()))] for part in (texts[:40], texts[40:])]
+    distinct = [list(set(re.findall("[a-z]+", text.lower()))) for text in texts]
+    used = sum(distinct[:40], []), sum(distinct[40:], [])
     toxic, clean = (Counter(stem for word in part for stem in plain_stems(word)) for part in used)
     share = len(used[0]) / sum(map(len, used))
     assert not toxic & clean
