@@ -6,7 +6,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadweave.functions.matrices import to_lists, to_matrix
@@ -139,6 +139,26 @@ class Correlations:
         """``src`` < ``dst`` and ``r`` of every pair that reaches the threshold in single precision."""
         return self._scan_strong(Reducer(Pairs.named, EDGES_SCHEMA, threshold))
 
+    def nearest(self, count: int, threshold: float = EDGE_THRESHOLD) -> DataFrame:
+        """The strongest edges of each ``meter_id``: ``rank``, ``neighbour_id``, ``r`` and whether it is ``mutual``.
+
+        Correlations are compared in single precision, and ties go to the smaller id. A tile keeps only each of
+        its meters' best, so even a family of a million meters is never written out as pairs.
+        """
+        if count < 1:
+            raise ValueError(f"a meter needs at least one neighbour, not {count}")
+        schema = "meter_id string, neighbour_id string, r double"
+        kept = self._scan_strong(Reducer(partial(Pairs.strongest, count=count), schema, threshold, both_ways=True))
+        by_strength = Window.partitionBy("meter_id").orderBy(F.col("r").cast("float").desc(), "neighbour_id")
+        ranked = kept.withColumn("rank", F.row_number().over(by_strength)).where(F.col("rank") <= count)
+        of_pair = Window.partitionBy(F.least("meter_id", "neighbour_id"), F.greatest("meter_id", "neighbour_id"))
+        return ranked.select("meter_id", "rank", "neighbour_id", "r", (F.count("*").over(of_pair) > 1).alias("mutual"))
+
+    def mutual_edges(self, max_degree: int, threshold: float = EDGE_THRESHOLD) -> DataFrame:
+        """The ``edges`` that are among the ``max_degree`` strongest of both their ends, so that no node is a hub."""
+        chosen = self.nearest(max_degree, threshold).where("mutual AND meter_id < neighbour_id")
+        return chosen.select("meter_id", "neighbour_id", "r").toDF("src", "dst", "r")
+
     def extremes(self) -> tuple[float, float]:
         """The lowest and the highest of 0 and all correlations, by branch and bound.
 

@@ -59,14 +59,31 @@ class Pairs(NamedTuple):
         first, second = self.ends()
         return {"src": self.meter_ids.take(first), "dst": self.meter_ids.take(second), "r": self.r}
 
+    def strongest(self, count: int) -> dict:
+        """Each row's ``meter_id`` with its first few ``neighbour_id`` and ``r``: by single-precision r, then by id."""
+        r, own, picks = np.zeros(self.wanted.shape), np.arange(len(self.rows)), []
+        r[self.wanted] = self.r
+        left = np.where(self.wanted, r.astype(np.float32), -np.inf)
+        for _ in range(min(count, len(self.columns))):
+            best = left.argmax(axis=1)
+            picks.append(np.column_stack([own, best])[left[own, best] > -np.inf])
+            left[own, best] = -np.inf
+        row, column = np.concatenate(picks).T
+        ends = self.meter_ids.take(self.rows[row]), self.meter_ids.take(self.columns[column])
+        return {"meter_id": ends[0], "neighbour_id": ends[1], "r": r[row, column]}
+
 
 class Reducer(NamedTuple):
-    """Turns each strip into columns of ``schema``. It only sees products that are ``at_least`` as given."""
+    """Turns each strip into columns of ``schema``. It only sees products that are ``at_least`` as given.
+
+    With ``both_ways`` every pair comes twice, so that a strip's row holds all of a meter's pairs in the tile.
+    """
 
     reduce: Callable[[Pairs], dict]
     schema: str
     at_least: float = -1.0
     to_unit_rows: Callable[[pa.ChunkedArray], np.ndarray] = unit_rows
+    both_ways: bool = False
 
 
 def strip_pairs(spark: SparkSession) -> int:
@@ -75,18 +92,19 @@ def strip_pairs(spark: SparkSession) -> int:
 
 
 def strips_of(
-    vectors: np.ndarray, block: np.ndarray, low: int, high: int, n_pairs: int
+    vectors: np.ndarray, block: np.ndarray, low: int, high: int, n_pairs: int, both_ways: bool = False
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The places of some rows of the low block and of the rows of the high one, and their products.
 
-    Within one block, a strip's columns start at its first row.
+    Within one block, a strip's columns start at its first row. ``both_ways`` adds the mirrored products.
     """
-    rows, columns = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    right = vectors[columns]
-    height = max(1, n_pairs // max(len(columns), 1))
-    for start in range(0, len(rows) if len(columns) else 0, height):
-        strip, skipped = rows[start : start + height], start if low == high else 0
-        yield strip, columns[skipped:], vectors[strip] @ right[skipped:].T
+    for first, second in sorted({(low, high), (high, low)}) if both_ways else [(low, high)]:
+        rows, columns = np.flatnonzero(block == first), np.flatnonzero(block == second)
+        right = vectors[columns]
+        height = max(1, n_pairs // max(len(columns), 1))
+        for start in range(0, len(rows) if len(columns) else 0, height):
+            strip, skipped = rows[start : start + height], start if low == high and not both_ways else 0
+            yield strip, columns[skipped:], vectors[strip] @ right[skipped:].T
 
 
 def scan_groups(grouped: DataFrame, n_tiles: int, reducer: Reducer) -> DataFrame:
@@ -103,11 +121,11 @@ def scan_blocks(placed: DataFrame, n_tiles: int, reducer: Reducer) -> DataFrame:
     def reduce_tile(tile: pa.Table, low: int, high: int) -> Iterator[dict]:
         tile = tile.sort_by("meter_id")
         ids, unit = tile["meter_id"].combine_chunks(), reducer.to_unit_rows(tile["profile"])
-        for rows, columns, products in strips_of(unit, tile["block"].to_numpy(), low, high, n_pairs):
+        for rows, columns, products in strips_of(unit, tile["block"].to_numpy(), low, high, n_pairs, reducer.both_ways):
             r = np.clip(products, -1.0, 1.0)
             wanted = reaches(r, reducer.at_least)
             if low == high:
-                wanted &= rows[:, None] < columns
+                wanted &= rows[:, None] != columns if reducer.both_ways else rows[:, None] < columns
             if wanted.any():
                 yield reducer.reduce(Pairs(ids, rows, columns, wanted, r[wanted]))
 

@@ -1,6 +1,7 @@
 """Jobs that correlate load profiles and build the similarity graph from them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from loadweave.sources.tables import read_table
 
 QUANTILE_PERCENTS = (25, 50, 75, 85, 90)
 SWEEP_PERCENTS = (50, 55, 60, 65, 70, 75, 80, 85, 90)
+NEIGHBOURS = 5
 
 NODES_SCHEMA = "meter_id string, node_index bigint, degree bigint, component string, component_size bigint"
 
@@ -76,6 +78,22 @@ def similarity_edges(spark: SparkSession, data_dir: str, *, threshold: float = E
     return Correlations(load_series(spark, data_dir)).edges(threshold)
 
 
+def nearest_meters(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    neighbours: int = NEIGHBOURS,
+    threshold: float = EDGE_THRESHOLD,
+) -> DataFrame:
+    """Store each meter's most strongly correlated ``neighbours`` among those that reach the threshold, exactly.
+
+    A family of alike meters has as many edges as pairs. This table grows only with the meters.
+    """
+    nearest = Correlations(load_series(spark, data_dir)).nearest(neighbours, threshold)
+    return Store(spark, output_dir).write("nearest_meters", nearest)
+
+
 def approx_similarity_edges(
     spark: SparkSession, data_dir: str, *, threshold: float = EDGE_THRESHOLD, seed: int = SEED
 ) -> DataFrame:
@@ -91,7 +109,10 @@ def correlation_threshold_sweep(
 
 
 def store_similarity_graph(
-    series: MeterSeries, store: Store, threshold: float = EDGE_THRESHOLD, approximate: bool = False
+    series: MeterSeries,
+    store: Store,
+    threshold: float = EDGE_THRESHOLD,
+    edges_of: Callable[..., DataFrame] = Correlations.edges,
 ) -> DataFrame:
     """Store the graph of these loads with its statistics, and return its ``nodes``."""
     screened = profiles.variance_screen(series)
@@ -103,8 +124,7 @@ def store_similarity_graph(
         return numbered.withColumnRenamed("meter_id", "node")
 
     def find_edges() -> DataFrame:
-        pairs = Correlations(series)
-        return store.write("edges", likely_edges(pairs, threshold, SEED) if approximate else pairs.edges(threshold))
+        return store.write("edges", edges_of(Correlations(series), threshold=threshold))
 
     positions, edges = side_by_side(store.spark, [list_nodes, find_edges])
     built = Graph(positions.select("node"), edges)
@@ -125,15 +145,22 @@ def build_similarity_graph(
     *,
     threshold: float = EDGE_THRESHOLD,
     approximate: bool = False,
+    max_degree: int | None = None,
 ) -> DataFrame:
     """Build and store the similarity graph, and return each node's index, degree and component.
 
-    ``approximate`` takes the edges of ``approx_similarity_edges``, for many millions of meters.
+    ``approximate`` takes the edges of ``approx_similarity_edges``, for many millions of meters. ``max_degree``
+    takes the mutual ones of ``nearest_meters``; a network trains fastest on such a graph without hubs.
     """
+    if approximate and max_degree is not None:
+        raise ValueError("a graph is either approximate or of bounded degree")
+    edges_of = partial(likely_edges, seed=SEED) if approximate else Correlations.edges
+    if max_degree is not None:
+        edges_of = partial(Correlations.mutual_edges, max_degree=max_degree)
     store, series = Store(spark, output_dir), load_series(spark, data_dir)
     dated = series.with_columns(first_ts=series.calendar.time_of(series.first_index))
     loads = store.write("hourly_loads", dated.frame)
-    return store_similarity_graph(series.with_frame(loads), store, threshold, approximate)
+    return store_similarity_graph(series.with_frame(loads), store, threshold, edges_of)
 
 
 def weighted_graph_propagation(spark: SparkSession, data_dir: str, *, threshold: float = EDGE_THRESHOLD) -> DataFrame:

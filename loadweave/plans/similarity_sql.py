@@ -23,6 +23,15 @@ PAIR_CORRELATION = f"WITH {PAIRS} SELECT src AS meter_a, dst AS meter_b, r FROM
 
 SIMILARITY_EDGES = f"WITH {PAIRS} SELECT * FROM edges"
 
+NEAREST_METERS = f"""
+WITH {PAIRS},
+ranked AS (
+    SELECT src, row_number() OVER (PARTITION BY src ORDER BY r::FLOAT DESC, dst)::INT AS rank, dst, r
+    FROM (FROM edges UNION ALL SELECT dst, src, r FROM edges) QUALIFY rank <= 5
+)
+SELECT own.src AS meter_id, own.rank, own.dst AS neighbour_id, own.r, back.rank IS NOT NULL AS mutual
+FROM ranked own LEFT JOIN ranked back ON back.src = own.dst AND back.dst = own.src"""
+
 CORRELATION_SUMMARY = f"""
 WITH {PAIRS}
 SELECT (SELECT count(*) FROM nodes) AS n_meters, (SELECT count(*) FROM pairs) AS n_pairs,

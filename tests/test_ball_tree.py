@@ -14,6 +14,8 @@ from loadweave.operators.calendar import Calendar
 from loadweave.operators.correlation import Correlations
 from loadweave.operators.pair_tiles import scan_blocks
 from loadweave.operators.series import MeterSeries
+from loadweave.plans import similarity
+from loadweave.sources.store import Store
 
 N_HOURS, N_CALIBRATION = 100, 70
 
@@ -80,6 +82,28 @@ def opposed(spark):
     return correlations_of(spark, loads, 60), np.corrcoef(loads[:, :N_CALIBRATION]) - np.eye(len(loads))
 
 
+@pytest.mark.parametrize("block_meters", [50, 1000])
+def test_nearest_meters_are_exact_within_a_huge_family_and_among_equal_ones(spark, block_meters):
+    loads = np.vstack([in_families(1, 200), in_families(60, 5, noise=0.4), np.tile(in_families(2, 1), (40, 1))])
+    truth = np.corrcoef(loads[:, :N_CALIBRATION]).astype(np.float32) - 2 * np.eye(len(loads))
+    best = np.argsort(-truth, axis=1, kind="stable")[:, :3]
+    chosen = {(own, int(other)): place + 1 for (own, place), other in np.ndenumerate(best) if truth[own, other] >= 0.85}
+    correlations = correlations_of(spark, loads, block_meters)
+    found = correlations.nearest(3).collect()
+    assert sorted((int(row.meter_id), int(row.neighbour_id), row.rank, row.mutual) for row in found) == sorted(
+        (*pair, rank, pair[::-1] in chosen) for pair, rank in chosen.items()
+    )
+    assert all(row.r == pytest.approx(truth[int(row.meter_id), int(row.neighbour_id)]) for row in found)
+
+
+def test_a_graph_of_bounded_degree_has_the_mutually_nearest_meters_as_its_edges(spark, small_dir, tmp_path):
+    nodes = similarity.build_similarity_graph(spark, small_dir, tmp_path, max_degree=2)
+    nearest = similarity.nearest_meters(spark, small_dir, neighbours=2).collect()
+    mutual = {tuple(sorted([row.meter_id, row.neighbour_id])) for row in nearest if row.mutual}
+    assert sorted(Store(spark, tmp_path).read("edges", "src string, dst string").collect()) == sorted(mutual)
+    assert nodes.agg(F.max("degree")).first()[0] == 2
+
+
 def test_the_summary_is_exact_without_comparing_most_tiles(opposed):
     correlations, truth = opposed
     with mock.patch("loadweave.operators.correlation.scan_blocks", wraps=scan_blocks) as scan:
