@@ -135,6 +135,19 @@ def test_halving_refuses_impossible_rounds_and_a_split_with_one_class(spark, awk
         trees.halving_tree_search(spark, tmp_path)
 
 
+def test_each_point_of_the_boosting_curve_is_the_loss_of_a_model_of_that_size(spark, awkward_dir, tmp_path):
+    samples, expected = trees._Samples(spark, awkward_dir), []
+    for n_trees in (1, 2, 3):
+        model = samples.fit(TreeParams(n_trees, max_depth=2))
+        scored = model.trees.score(samples.rows).toPandas()
+        losses = -np.log(scored.y_proba.where(scored.label == 1, 1 - scored.y_proba)).groupby(scored.split).mean()
+        expected.append([n_trees, losses["train"], losses["val"]])
+    model.save(Store(spark, tmp_path))
+    curve = trees.tree_boosting_curve(spark, awkward_dir, model_dir=tmp_path).collect()
+    np.testing.assert_allclose([row[:3] for row in curve], expected)
+    assert [row for row in curve if row.is_best] == [min(curve, key=lambda row: row.val_loss)]
+
+
 def test_the_first_best_trial_is_refitted_and_tested(spark, awkward_dir, tmp_path, requested):
     found = trees.tune_and_refit_trees(spark, awkward_dir, tmp_path, trials=3, folds=2).collect()
     best = max(found, key=lambda row: row.score)
