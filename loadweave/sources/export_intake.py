@@ -139,7 +139,10 @@ class ExportIntake(ABC):
         compared = self._compare(lines, present)
         changes = compared.where("status != 'same'").select("file_id", "path", "status")
         counts = dict.fromkeys(STATUSES, 0) | dict(changes.groupBy("status").count().collect())
-        if self.journal and not restamped and not any(counts.values()):
+        if self.journal and not any(counts.values()):
+            if restamped:
+                # No delivery, but with their new stamps these files need not be opened again.
+                self.store.write(f"deliveries/{len(self.journal) - 1}/files", compared.select(self.ledger().columns))
             return
         to_read = compared.where(F.col("status").isin("new", "grown", "rewritten")).select(*_VERSION, "first_unread")
         classified = exports.classify_lines(Lookup(to_read, "file_id", stored=True).attach(lines))

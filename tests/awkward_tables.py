@@ -134,6 +134,8 @@ def _predictions(random: Random) -> tuple[list[tuple], list[tuple]]:
                 trees.append((run_id, split, index, truth, int(proba > 0.5), proba))
                 if index % 10:
                     logits.append((run_id, split, index, truth ^ (index % 17 == 0), 0.5, round(random.gauss(truth), 1)))
+    for rows in (trees, logits):
+        rows += [(run_id, "val", *rest) for run_id, split, *rest in rows if split == "train"]
     odd_trees = [(None, 1, 0.5), (2, 0, 0.5), (1, None, 0.5), (1, 1, math.nan), (0, 0, None), (0, 1, 1.5), (1, 0, -0.0)]
     odd_logits = [(1, 900.0, -900.0), (0, 2.0, 2.0), (None, 0.0, 1.0), (1, math.inf, 0.0), (0, math.nan, 0.0)]
     trees += [(1, "test", 2000 + n, *row) for n, row in enumerate(odd_trees)] + [(4, "val", 0, None, None, None)]
