@@ -47,9 +47,11 @@ def fit_network_trees(
     rows = TrainingSet.of(folded, ["hour_index"], train.count(), ranked.n_meters)
     if trials:
         val = hours.where(F.col("split") == "val")
-        params, log = tree_search.search(rows, val, trials, N_FOLDS, params.seed, store)
+        trees, log = tree_search.search(rows, val, trials, N_FOLDS, params.seed, store)
         store.write_json("trials", log)
-    trees, order = Trees.fit(rows, params), ranked.meters().select("meter_id", "position")
+    else:
+        trees = Trees.fit(rows, params)
+    order = ranked.meters().select("meter_id", "position")
     with store.bundle("tree_model") as parts:
         parts.write("meter_order", order)
         trees.save(parts)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loadweave.errors import DataError
 from loadweave.models import tree_search
-from loadweave.models.trees import PRESET, TreeParams, Trees
+from loadweave.models.trees import PRESET, TrainingSet, TreeParams, Trees
 from loadweave.operators.tabular import with_resolved_labels
 from loadweave.plans import backtest, gcn, graph_inputs, load_models, study, tabular, trees
 from loadweave.sources import run_logs
@@ -153,12 +153,42 @@ def test_the_first_best_trial_is_refitted_and_tested(spark, awkward_dir, tmp_pat
     best = max(found, key=lambda row: row.score)
     assert [row for row in found if row.is_best] == [row for row in found if row.test_f1 is not None] == [best]
     assert best.score == pytest.approx((best.cv_f1 + best.val_f1) / 2)
-    assert [params.n_estimators for params in requested] == [150] * 9 + [200]
-    assert requested[-1].gamma == best.gamma
+    assert sorted(params.n_estimators for params in requested) == [150] * 6 + [200] * 3
+    assert Store(spark, tmp_path).read_json("params")["gamma"] == best.gamma
     report = read_documents(spark, Store(spark, tmp_path).path("metrics")).toDF("run_id", "doc")
     assert [row.score for row in run_logs.trials(report).collect()] == [row.score for row in found]
 
 
+def test_growing_the_final_models_at_once_gives_what_separate_fits_give(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(tree_search, "FINAL_TREES", 4)
+    samples, params = trees._Samples(spark, small_dir), TreeParams(3, max_depth=3, gamma=1.0)
+    val, alone = samples.split("val"), samples.training_set()
+    judge = tree_search._Judge(samples.training_set(2), val, 2, Store(spark, tmp_path))
+    tried = judge._fit_on_all({0: params})(params)
+    with monkeypatch.context() as without_fits:
+        without_fits.delattr("loadweave.models.trees.GBTClassifier")
+        final = judge.winner([params], [{"trial": 0, "is_best": True}])
+    for found, n_trees in ((tried, 3), (final, 4)):
+        expected = Trees.fit(alone, replace(params, n_estimators=n_trees))
+        assert (found.params, found.model.getNumTrees) == (expected.params, n_trees)
+        assert_same_rows(found.score(val), expected.score(val), tolerance=0)
+
+
+def test_fits_side_by_side_share_their_tasks_repeatably_and_within_the_size_bound(spark):
+    def layout(n_input_parts, n_features):
+        rows = spark.range(0, 400, 1, n_input_parts).selectExpr("id", "id AS label", "array(1.0D) AS features")
+        train = TrainingSet.of(rows, ["id"], 400, n_features)
+        shared = train.shared_by(5).rows.select(F.spark_partition_id(), "label").collect()
+        assert sorted(label for _, label in shared) == list(range(400))
+        return train.rows.rdd.getNumPartitions(), len({part for part, _ in shared}), shared
+
+    narrow = layout(1, 10_000)
+    assert narrow == layout(3, 10_000) and narrow[:2] == (10, 2)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("loadweave.models.trees._LARGEST_TASK", 1_000_000)
+        assert layout(1, 10_000)[:2] == (10, 4)
+
+
 def test_a_stopped_search_repeats_only_its_unfinished_fits(spark, awkward_dir, tmp_path, requested, monkeypatch):
     fits = []
 
