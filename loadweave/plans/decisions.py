@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadweave.functions.numbers import exceeds, is_binary, ratio
 from loadweave.functions.scores import has_finite_logits, log_odds, softmax_columns
-from loadweave.operators import metrics
+from loadweave.operators import isotonic, metrics
 from loadweave.operators.bootstrap import bootstrap_gains
 from loadweave.operators.curves import ScoreSweep
 from loadweave.operators.joins import Lookup
@@ -102,3 +102,19 @@ def tune_decision_threshold(spark: SparkSession, data_dir: str, output_dir: str
 
     figures = *metrics.confusion_cells(), f1("y_pred").alias("test_f1"), f1("default_pred").alias("default_test_f1")
     return thresholds.join(decisions.groupBy(_RUN_MODEL).agg(*figures), _RUN_MODEL, "left").fillna(0)
+
+
+def calibrate_probabilities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn each run's and model's scores into probabilities that can be taken at face value.
+
+    Training with class weights overstates congestion. An isotonic fit on the validation samples undoes that, and
+    never reverses the order of two scores. Its steps and the test samples' probabilities are stored. The result has
+    the test samples' Brier score before and after; the latter is null for a model without validation samples.
+    """
+    store, scores = Store(spark, output_dir), _scores(spark, data_dir)
+    steps = store.write("steps", isotonic.fit_steps(scores.where("split = 'val'"), _RUN_MODEL))
+    raw = F.when(F.col("model") == "tree", F.col("score")).otherwise(1 / (1 + F.exp(-F.col("score"))))
+    test = scores.where("split = 'test'").select(*_RUN_MODEL, "sample_index", "y_true", "score", raw.alias("raw"))
+    stored = store.write("probabilities", isotonic.apply_steps(test, steps, _RUN_MODEL, "sample_index"))
+    errors = (F.avg((F.col(name) - F.col("y_true")) ** 2).alias(f"{name}_brier") for name in ("raw", "calibrated"))
+    return stored.groupBy(_RUN_MODEL).agg(F.count("*").alias("n_test"), *errors)
