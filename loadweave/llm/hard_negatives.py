@@ -31,7 +31,7 @@ _BEST_SCHEMA = "anchor_id bigint, slot bigint, vec_id bigint, score bigint"
 _LARGEST_BLOCK = 8192
 # Vectors with a squared length below the first bound have scores that fit a long, below the second a double.
 _LONG_SQUARES, _DOUBLE_SQUARES = 2.0**62, 2.0**52
-_LOWEST = np.iinfo(np.int64).min
+_LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
@@ -59,20 +59,32 @@ class _Strip(NamedTuple):
     scores: np.ndarray
     has_same_label: np.ndarray
 
-    def best(self, wanted: np.ndarray, count: int, slot: int) -> pa.RecordBatch:
-        """Each anchor's first ``count`` wanted rows, by descending score and then by id."""
-        scores, anchor = np.where(wanted, self.scores, _LOWEST), np.arange(len(self.scores))
-        picks = []
+    def best(self, wanted: np.ndarray, limits: np.ndarray, count: int) -> pa.RecordBatch:
+        """The first ``count`` wanted rows of each anchor and slot, by descending score and then by id.
+
+        An anchor's ``limits`` descend, and its slot j holds the scores above limit j + 1 up to limit j.
+        Only the scores inside the slots are ranked, so more slots mean no more passes over the matrix.
+        """
+        cells = np.flatnonzero(wanted & (self.scores <= limits[:, :1]) & (self.scores > limits[:, -1:]))
+        (anchor, row), score = np.divmod(cells, len(self.ids)), self.scores.take(cells)
+        slot = sum((score <= inner[anchor] for inner in limits.T[1:-1]), np.zeros_like(anchor))
+        group, left = anchor * limits.shape[1] + slot, score.copy()
         for _ in range(count):
-            row = scores.argmax(axis=1)
-            picks.append(np.column_stack([anchor, row])[scores[anchor, row] > _LOWEST])
-            scores[anchor, row] = _LOWEST
-        anchor, row = np.concatenate(picks).T
-        found = {"slot": np.full(len(row), slot), "vec_id": self.ids[row], "score": self.scores[anchor, row]}
-        return pa.record_batch({"anchor_id": self.anchors["vec_id"].to_numpy()[anchor]} | found)
+            highest = np.full(limits.size, _LOWEST + 1)
+            np.maximum.at(highest, group, left)
+            tied = np.flatnonzero(left == highest[group])
+            left[tied[np.unique(group[tied], return_index=True)[1]]] = _LOWEST
+        kept = np.flatnonzero(left == _LOWEST)
+        found = {"slot": slot[kept], "vec_id": self.ids[row[kept]], "score": score[kept]}
+        return pa.record_batch({"anchor_id": self.anchors["vec_id"].to_numpy()[anchor[kept]]} | found)
+
+    def floors(self, wanted: np.ndarray, count: int) -> np.ndarray:
+        """For each anchor, a score below its ``count`` best wanted ones, from the best of so many parts of the rows."""
+        parts = np.array_split(np.where(wanted, self.scores, _LOWEST + 1), count, axis=1)
+        return np.min([part.max(axis=1, initial=_LOWEST + 1) for part in parts], axis=0) - 1
 
 
-type _Combiner = Callable[[_Strip], Iterator[pa.RecordBatch]]
+type _Combiner = Callable[[_Strip], pa.RecordBatch]
 
 
 def _strips(tile: pa.Table, n_pairs: int) -> Iterator[_Strip]:
@@ -108,8 +120,7 @@ def _best_per_slot(anchors: DataFrame, rows: DataFrame, scope: Column, count: in
         return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), F.col(n_side_blocks) - 1)))
 
     def combine_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for strip in _strips(pa.Table.from_batches(batches), n_pairs):
-            yield from combine(strip)
+        yield from map(combine, _strips(pa.Table.from_batches(batches), n_pairs))
 
     copies = scopes.attach(both).withColumn("anchor_block", blocks(F.col("is_anchor"), "n_anchor_blocks"))
     copies = copies.withColumn("row_block", blocks(~F.col("is_anchor"), "n_row_blocks"))
@@ -138,9 +149,10 @@ def _quantised(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFram
 def _with_windows(rows: DataFrame, rules: MiningRules) -> DataFrame:
     """The anchors that have a positive, with ``windows``: ``vec_id``, ``score``, ``low`` and ``high``, best first."""
 
-    def combine(strip: _Strip) -> Iterator[pa.RecordBatch]:
-        is_other = strip.anchors["vec_id"].to_numpy()[:, None] != strip.ids
-        yield strip.best(strip.has_same_label & is_other, rules.n_positives, 0)
+    def combine(strip: _Strip) -> pa.RecordBatch:
+        wanted = strip.has_same_label & (strip.anchors["vec_id"].to_numpy()[:, None] != strip.ids)
+        floors = strip.floors(wanted, rules.n_positives)
+        return strip.best(wanted, np.column_stack([np.full_like(floors, _HIGHEST), floors]), rules.n_positives)
 
     def window(positive: Column) -> Column:
         score = positive.score.cast("decimal(19)")
@@ -157,13 +169,11 @@ def _with_windows(rows: DataFrame, rules: MiningRules) -> DataFrame:
 def _slot_leaders(anchors: DataFrame, rows: DataFrame, rules: MiningRules) -> DataFrame:
     """Each anchor's best negatives of every slot. Slot j reaches from window j's upper limit down to the next one's."""
 
-    def combine(strip: _Strip) -> Iterator[pa.RecordBatch]:
-        limits = to_matrix(strip.anchors["limits"])
-        is_left = ~strip.has_same_label & (strip.scores <= limits[:, :1])
-        for slot in range(rules.n_positives):
-            is_lower = strip.scores <= limits[:, slot + 1, None]
-            yield strip.best(is_left & ~is_lower, rules.n_negatives, slot)
-            is_left &= is_lower
+    def combine(strip: _Strip) -> pa.RecordBatch:
+        limits, wanted = to_matrix(strip.anchors["limits"]), ~strip.has_same_label
+        # The last slot is by far the widest. Its floor rises to where its best rows are sure to lie above.
+        floors = strip.floors(wanted & (strip.scores <= limits[:, -2:-1]), rules.n_negatives)
+        return strip.best(wanted, np.maximum(limits, floors[:, None]), rules.n_negatives)
 
     floors = F.array_repeat(F.array_min("windows.low") - 1, rules.n_positives + 1 - F.size("windows"))
     limited = anchors.withColumn("limits", F.concat("windows.high", floors)).drop("windows")

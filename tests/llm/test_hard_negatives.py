@@ -1,13 +1,17 @@
 """Hard-negative mining against a search of every window in plain Python."""
 
 import math
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from loadweave.llm import queries, queries_sql
-from loadweave.llm.hard_negatives import MiningRules, mine_hard_negatives
+from loadweave.llm.hard_negatives import MiningRules, _Strip, mine_hard_negatives
 from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpora import embeddings
 
@@ -47,6 +51,23 @@ def test_every_window_gets_its_first_rows(request, session, rules):
     assert mined(request.getfixturevalue(session), rows, 3, rules) == expected
 
 
+@settings(deadline=None)
+@given(
+    st.lists(st.tuples(st.integers(-6, 6), st.booleans()), min_size=1, max_size=40),
+    st.lists(st.integers(-7, 7), min_size=2, max_size=6),
+    st.integers(1, 4),
+)
+def test_a_strip_keeps_the_first_rows_of_each_slot_and_its_floor_cuts_none_of_the_best(cells, limits, count):
+    scores, wanted = (np.array([column]) for column in zip(*cells))
+    strip, limits = _Strip(pa.table({"vec_id": [0]}), np.arange(len(cells)), scores, wanted), sorted(limits)[::-1]
+    ranked = sorted((-score, row) for row, (score, is_wanted) in enumerate(cells) if is_wanted)
+    slots = ([row for order, row in ranked if low < -order <= high] for high, low in pairwise(limits))
+    expected = [(slot, row) for slot, rows in enumerate(slots) for row in rows[:count]]
+    found = strip.best(wanted, np.array([limits]), count).to_pydict()
+    assert sorted(zip(found["slot"], found["vec_id"])) == sorted(expected)
+    assert all(-order > strip.floors(wanted, count)[0] for order, _ in ranked[:count])
+
+
 def test_limits_are_inclusive_and_scores_at_or_below_zero_are_handled(spark):
     scores = {0: (1, 0), 1: (100, 0), 2: (0, 0), 3: (-100, 0), 4: (96, 1), 5: (95, 1), 6: (50, 2), 7: (49, 1)}
     scores |= {8: (0, 1), 9: (-60, 1)}
