@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from loadweave.errors import DataError
 from loadweave.functions.arrays import array_sum
-from loadweave.models import tree_search
+from loadweave.models.tree_search import Tuning
 from loadweave.models.trees import TrainingSet, TreeParams, Trees, feature_array
 from loadweave.operators.calendar import WINDOW_HOURS
 from loadweave.operators.parallel import spread_by
 from loadweave.operators.series import MeterSeries
-from loadweave.operators.splits import N_FOLDS, assign_folds
+from loadweave.operators.splits import assign_folds, assign_forward_folds
 from loadweave.operators.staging import checkpointed, small_frame, staged
 from loadweave.operators.windows import hour_windows
 from loadweave.sources.store import Store
@@ -29,12 +29,12 @@ class NetworkFit:
 
 
 def fit_network_trees(
-    scaled: MeterSeries, labels: DataFrame, params: TreeParams, store: Store, trials: int = 0
+    scaled: MeterSeries, labels: DataFrame, params: TreeParams, store: Store, tuning: Tuning = Tuning()
 ) -> NetworkFit:
     """Fit one model on the train hours of ``labels``, store it with its meter order, and score all hours.
 
-    Every meter is a feature, so an hour's row takes 8 bytes per meter. With ``trials`` above 0, a search
-    of that many trials replaces ``params``.
+    Every meter is a feature, so an hour's row takes 8 bytes per meter. With any trials of ``tuning``, their
+    winner replaces ``params``.
     """
     ranked = scaled.with_positions()
     if not ranked.n_meters:
@@ -43,14 +43,9 @@ def fit_network_trees(
     vectors = spread_by(ranked.rows("scaled", keep=["position"]), "hour_index").groupBy("hour_index").agg(features)
     hours = staged(scaled.calendar.join(vectors, labels.drop("load_total_kw")))
     train = hours.where(F.col("split") == "train").select("hour_index", "features", "label")
-    folded = assign_folds(train, "hour_index") if trials else train
+    folded = assign_folds(train, "hour_index") if tuning.trials else train
     rows = TrainingSet.of(folded, ["hour_index"], train.count(), ranked.n_meters)
-    if trials:
-        val = hours.where(F.col("split") == "val")
-        trees, log = tree_search.search(rows, val, trials, N_FOLDS, params.seed, store)
-        store.write_json("trials", log)
-    else:
-        trees = Trees.fit(rows, params)
+    trees = tuning.fit(rows, hours.where(F.col("split") == "val"), params, store)
     order = ranked.meters().select("meter_id", "position")
     with store.bundle("tree_model") as parts:
         parts.write("meter_order", order)
@@ -73,13 +68,20 @@ def with_past_day(hours: DataFrame, further: Sequence[Column] = ()) -> DataFrame
     return checkpointed(samples.withColumn("features", feature_array([*past, *derived, *further])).drop("past"))
 
 
-def fit_forecaster(train: DataFrame, params: TreeParams, store: Store) -> Trees:
-    """Fit and store trees on labelled rows of ``with_past_day``; fail unless they hold both classes."""
+def fit_forecaster(
+    train: DataFrame, params: TreeParams, store: Store, tuning: Tuning = Tuning(), val: DataFrame | None = None
+) -> Trees:
+    """Fit and store trees on labelled rows of ``with_past_day``; fail unless they hold both classes.
+
+    Trials of ``tuning`` need the later hours ``val``. Their folds go forward in time, each judged by trees that saw
+    only earlier hours, because neighbouring samples share all but one hour and mixed folds would reward memorising.
+    """
     rows = train.select("hour_index", "features", "label")
     n_rows, n_congested, width = rows.agg(F.count("*"), F.count_if(rows.label == 1), F.max(F.size("features"))).first()
     if not 0 < n_congested < n_rows:
         raise DataError(f"training needs both classes, but {n_congested} of its {n_rows} hours are congested")
-    trees = Trees.fit(TrainingSet.of(rows, ["hour_index"], n_rows, width), params)
+    folded = assign_forward_folds(rows) if tuning.trials else rows
+    trees = tuning.fit(TrainingSet.of(folded, ["hour_index"], n_rows, width), val, params, store, forward=True)
     with store.bundle("tree_model") as parts:
         trees.save(parts)
     return trees

@@ -65,6 +65,14 @@ def assign_folds(samples: DataFrame, key: str, n_folds: int = N_FOLDS) -> DataFr
     return rows.withColumn("fold", _by_position(runs)).drop(_POSITION)
 
 
+def assign_forward_folds(hours: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
+    """Cut consecutive hours into equal spans and add their ``fold``, from -1. That first span is never held out."""
+    first, n_hours = hours.agg(F.min("hour_index"), F.count("*")).first()
+    if n_hours <= n_folds:
+        raise DataError(f"{n_folds} folds in time order need more than {n_hours} hours")
+    return hours.withColumn("fold", F.floor((F.col("hour_index") - first) * (n_folds + 1) / n_hours) - 1)
+
+
 def class_counts(samples: DataFrame) -> DataFrame:
     """``n_normal`` and ``n_congested`` for each of the three splits, also for an empty one."""
     unlabelled = small_frame(samples.sparkSession, [{"split": split} for split in SPLITS], "split string, label int")

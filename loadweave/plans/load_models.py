@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loadweave.errors import DataError
 from loadweave.functions.numbers import exceeds, finite_or_null
 from loadweave.models.network_trees import fit_network_trees
+from loadweave.models.tree_search import Tuning
 from loadweave.models.trees import TrainingSet, TreeParams, Trees, feature_array
 from loadweave.operators import splits, windows
 from loadweave.operators.calendar import WINDOW_HOURS
@@ -24,20 +25,27 @@ from loadweave.sources.store import Store
 
 
 def network_tree_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, trials: int = 0, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    trials: int = 0,
+    halving: bool = False,
+    seed: int = SEED,
 ) -> DataFrame:
     """Detect congested hours with trees that see every meter's scaled load in the same hour.
 
     Hours are split in time order, or in a study folder as its ``prepared`` tables say. With
-    ``trials`` above 0 the trees' parameters are searched first.
+    ``trials`` above 0 the trees' parameters are searched first, and ``halving`` drops the weak trials early.
     """
+    tuning = Tuning(trials, halving)
     store, prepared = Store(spark, output_dir), Store(spark, data_dir).child("prepared")
     if prepared.has("scaler"):
         scaled, labels = preparation.stored_scaled_series(prepared), preparation.stored(prepared, "labels")
     else:
         series = load_series(spark, data_dir)
         scaled, labels = with_scaled_loads(series), NetworkHours.from_series(series).frame
-    fit = fit_network_trees(scaled, labels, TreeParams(seed=seed), store, trials)
+    fit = fit_network_trees(scaled, labels, TreeParams(seed=seed), store, tuning)
     store.write("meter_importance", fit.importances, order_by=[F.desc("importance"), "meter_id"])
     n_features = F.lit(fit.n_features).cast("long").alias("n_features")
     return fit.predictions.select("hour_ts", "split", n_features, "y_true", "y_pred", "y_proba")

@@ -7,7 +7,7 @@ The first stage's input is the raw files, by path, size and time; if those are g
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from loadweave.errors import DataError
 from loadweave.models.network_trees import fit_forecaster, with_past_day
+from loadweave.models.tree_search import Tuning
 from loadweave.models.trees import TreeParams
 from loadweave.operators.curves import all_metrics
 from loadweave.operators.metrics import compare_models
@@ -96,10 +97,11 @@ class Study:
         """Classify each hour with trees on its own loads."""
         output.write("predictions", network_tree_classifier(output.spark, self.store.root, output.root, **options))
 
-    def train_forecasting_trees(self, output: Store, *, seed: int) -> None:
+    def train_forecasting_trees(self, output: Store, *, seed: int, **tuning) -> None:
         """Forecast each hour with trees on the 24 before it."""
         samples = with_past_day(preparation.stored(self.store.child("prepared"), "labels"))
-        trees = fit_forecaster(samples.where(F.col("split") == "train"), TreeParams(seed=seed), output)
+        train, val = (samples.where(F.col("split") == split) for split in ("train", "val"))
+        trees = fit_forecaster(train, TreeParams(seed=seed), output, Tuning(**tuning), val)
         output.write("predictions", trees.score(samples).withColumnRenamed("label", "y_true"))
 
     def compare(self, output: Store) -> None:
@@ -124,14 +126,16 @@ def congestion_study_end_to_end(
     *,
     epochs: int = 5,
     tree_trials: int = 0,
+    halving: bool = False,
     seed: int = SEED,
 ) -> DataFrame:
     """Run or resume the study from the wide load files, with random splits; return both models' predictions.
 
-    With ``tree_trials`` above 0 the trees' parameters are searched instead of taken as they are.
+    With ``tree_trials`` above 0 the trees' parameters are searched instead of taken as they are, and
+    ``halving`` drops the weak trials early.
     """
     study = Study(Store(spark, output_dir), data_dir)
-    trees = study.train_detecting_trees, {"trials": tree_trials, "seed": seed}
+    trees = study.train_detecting_trees, asdict(Tuning(tree_trials, halving)) | {"seed": seed}
     study.run({"seed": seed}, {"needs_edge": False}, {"epochs": epochs, "seed": seed}, trees)
     return study.predictions()
 
@@ -144,17 +148,23 @@ def time_ordered_study(
     train_end: str | None = None,
     val_end: str | None = None,
     epochs: int = 10,
+    tree_trials: int = 0,
+    halving: bool = False,
     seed: int = SEED,
 ) -> DataFrame:
     """Run or resume the study without look-ahead, and return both models' forecasts of every hour.
 
     Threshold, scaler, graph and models are all fitted on the earliest hours: 70% of them, or those up
     to ``train_end``. A validation or test split that lacks a class is reported, but does not stop the study.
+
+    With ``tree_trials`` above 0 the trees' parameters are searched, on folds that go forward in time.
+    ``halving`` drops the weak trials early, and needs both classes among the validation hours.
     """
     study = Study(Store(spark, output_dir), data_dir)
     preparing = {"in_time_order": True, "train_end": train_end, "val_end": val_end}
     training = {"epochs": epochs, "seed": seed, "allow_one_class": True}
-    study.run(preparing, {"needs_edge": True}, training, (study.train_forecasting_trees, {"seed": seed}))
+    trees = study.train_forecasting_trees, asdict(Tuning(tree_trials, halving)) | {"seed": seed}
+    study.run(preparing, {"needs_edge": True}, training, trees)
     threshold = preparation.stored(study.store.child("prepared"), "threshold").first().threshold_kw
     hours = study.predictions().groupBy(
         F.col("hour_ts").alias("target_ts"),

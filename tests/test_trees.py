@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from loadweave.errors import DataError
 from loadweave.models import tree_search
+from loadweave.models.halving import Rounds
+from loadweave.models.network_trees import fit_forecaster
 from loadweave.models.trees import PRESET, TrainingSet, TreeParams, Trees
 from loadweave.operators.tabular import with_resolved_labels
 from loadweave.plans import backtest, gcn, graph_inputs, load_models, study, tabular, trees
@@ -135,6 +137,44 @@ def test_halving_refuses_impossible_rounds_and_a_split_with_one_class(spark, awk
         trees.halving_tree_search(spark, tmp_path)
 
 
+def test_rounds_by_thirds_suit_any_number_of_candidates():
+    assert trees.DEFAULT_ROUNDS == Rounds((50, 17, 6, 2), (6, 17, 50, 150))
+    assert [Rounds.by_thirds(n, 9).candidates for n in (1, 2, 3, 7)] == [(1,), (2,), (3, 2), (7, 3, 2)]
+    assert Rounds.by_thirds(100, 4).budgets == (1, 1, 1, 2, 4)
+
+
+def test_the_trees_on_all_meters_are_tuned_by_halving(spark, tmp_path, requested):
+    peaks = [reading("PEAKS", hour, 1.0 + (hour % 22 == 0)) for hour in range(1200)]
+    data_dir = write_table(tmp_path, "meter_readings", [*peaks, reading("IDLE", 0, 0.0)])
+    found = load_models.network_tree_classifier(spark, data_dir, tmp_path, trials=4, halving=True).toPandas()
+    assert sorted(params.n_estimators for params in requested) == [50] * 4 + [150] * 10 + [200] * 2
+    assert [entry["round_no"] for entry in Store(spark, tmp_path).read_json("trials")] == [1] * 4 + [2] * 2
+    assert (found.y_pred == found.y_true).all()
+    with pytest.raises(ValueError, match="0 trials"):
+        load_models.network_tree_classifier(spark, data_dir, halving=True)
+
+
+def test_a_tuned_forecaster_judges_each_fold_by_earlier_hours_alone(spark, tmp_path, requested, monkeypatch):
+    hours = spark.range(24, 104).selectExpr("id AS hour_index", "array(double(id)) AS features", "id % 2 AS label")
+    train, val, seen = hours.where("hour_index < 84"), hours.where("hour_index >= 84"), []
+
+    def note_hours(fit, held, params):
+        if held is not val:
+            seen.append([sorted(row.features[0] for row in rows.collect()) for rows in (fit.args[0].rows, held)])
+        return {"f1": params.gamma, "weighted_f1": 0.5}
+
+    def tuned(train, val, **tuning):
+        return fit_forecaster(train, TreeParams(), Store(spark, tmp_path), tree_search.Tuning(**tuning), val)
+
+    monkeypatch.setattr(tree_search, "_held_out_metrics", note_hours)
+    tuned(train, val, trials=1)
+    assert sorted(seen) == [[[*range(24, start)], [*range(start, start + 10)]] for start in range(34, 84, 10)]
+    with pytest.raises(DataError, match="both classes"):
+        tuned(train, val.where("label = 0"), trials=3, halving=True)
+    with pytest.raises(DataError, match="more than 5 hours"):
+        tuned(train.where("hour_index < 29"), val, trials=1)
+
+
 def test_each_point_of_the_boosting_curve_is_the_loss_of_a_model_of_that_size(spark, awkward_dir, tmp_path):
     samples, expected = trees._Samples(spark, awkward_dir), []
     for n_trees in (1, 2, 3):
