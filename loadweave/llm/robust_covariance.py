@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from loadweave.functions.numbers import add_all
 from loadweave.operators.joins import Lookup
+from loadweave.operators.staging import staged
 
 # The subset of a step is off by at most one in so many points of its cohort.
 _RANK_ACCURACY = 1000
@@ -128,6 +129,11 @@ class _Concentration:
         self._moments = [(F.sum(inside * point[i]) / F.sum(inside)).alias(f"mean_{i}") for i in range(n)]
         for i, j in pairs:
             self._moments.append((F.sum(inside * point[i] * point[j]) / F.sum(inside)).alias(f"product_{i}_{j}"))
+        # These are equal in all rows of a fit. Taking them along spares a join with the fits afterwards.
+        self._carried = (
+            F.array(*(F.max(F.col("resolution")[i]) for i in range(n))).alias("resolution"),
+            F.max("estimate.log_determinant").alias("before"),
+        )
         # The core of a normal distribution is tighter than the whole by this factor.
         widening = support / chi_square_probability(chi_square_quantile(support, n), n + 2)
         means = [F.col(f"mean_{i}") for i in range(n)]
@@ -142,9 +148,8 @@ class _Concentration:
         # A weight of 0 or 1. A filter would move the distance into the join, whose code is then too long to compile.
         inside = (F.col("distance") <= F.col("radius")).cast("double")
         weighted = radii.attach(scored).where("start = radius_start").withColumn("inside", inside)
-        moments = weighted.groupBy("cohort", "start").agg(*self._moments)
-        earlier = fits.table.select("cohort", "start", "resolution", F.col("estimate.log_determinant").alias("before"))
-        renewed = moments.join(earlier.hint("merge"), ["cohort", "start"]).withColumn("shape", self._shape)
+        moments = weighted.groupBy("cohort", "start").agg(*self._moments, *self._carried)
+        renewed = moments.withColumn("shape", self._shape)
         gain = F.col("before") - F.col("estimate.log_determinant")
         settled = F.coalesce(gain < _SETTLED_LOG_DETERMINANT, F.lit(True)) & F.lit(not is_first)
         return renewed.withColumn("estimate", self._estimate).select(
@@ -163,10 +168,11 @@ def fit(points: DataFrame, n_dimensions: int, support: float) -> DataFrame:
     bounds from below. Settled fits leave the loop, and of a cohort's two starts the lower determinant wins.
     """
     concentration, settled = _Concentration(n_dimensions, support), []
-    fits = Lookup(_starts(points, n_dimensions), "cohort")
+    fits = Lookup(staged(_starts(points, n_dimensions)), "cohort", stored=True)
     while not settled or not fits.table.isEmpty():
-        stepped = Lookup(concentration.step(points.drop("resolution"), fits, is_first=not settled), "cohort")
-        settled.append(stepped.table.where("settled"))
-        fits = stepped.alike(stepped.table.where("NOT settled"))
+        stepped = staged(concentration.step(points.drop("resolution"), fits, is_first=not settled))
+        settled.append(stepped.where("settled"))
+        unsettled = stepped.where("NOT settled")
+        fits = fits.alike(unsettled) if fits.is_small else Lookup(unsettled, "cohort", stored=True)
     tightest = F.min_by("shape", F.struct("estimate.log_determinant", "start"))
     return reduce(DataFrame.union, settled).groupBy("cohort").agg(tightest.alias("shape"))
