@@ -311,16 +311,22 @@ def test_the_time_ordered_study_reruns_on_changed_files_and_learns_nothing_from_
 ):
     lines, last_unchanged = pq.read_table(f"{awkward_dir}/load_export_lines.parquet"), datetime(2023, 3, 27, 4)
 
-    def run(table):
-        pq.write_table(table, tmp_path / "load_export_lines.parquet")
+    def run(table, **tuning):
+        if table is not None:
+            pq.write_table(table, tmp_path / "load_export_lines.parquet")
         ends = {"train_end": "2023-03-24 23:00", "val_end": "2023-03-25 05:00"}
-        return study.time_ordered_study(spark, tmp_path, tmp_path / "study", epochs=2, **ends).toArrow()
+        return study.time_ordered_study(spark, tmp_path, tmp_path / "study", epochs=2, **ends, **tuning).toArrow()
 
     whole, shortened = run(lines), run(lines.filter(pc.field("line_no") <= 8 * 24 + 5))
     assert whole["split"].to_pandas().value_counts().to_dict() == {"train": 120, "val": 6, "test": 66}
     assert_same_rows(shortened, whole.filter(pc.field("target_ts") <= last_unchanged))
     assert "val" in Store(spark, tmp_path / "study").read_json("prepared/reports/sample_targets")["lacking_a_class"]
 
+    store = Store(spark, tmp_path / "study")
+    network, tuned = store.version("gcn/finished"), run(None, tree_trials=1)
+    assert (store.version("gcn/finished"), len(store.read_json("tree/trials"))) == (network, 1)
+    assert len(tuned) == len(shortened)
+
 
 def test_each_backtest_year_is_judged_by_the_years_before_it(spark, tmp_path, requested):
     times = [datetime(2020, 11, 1) + timedelta(hours=hour) for hour in range(24 * 440)]
