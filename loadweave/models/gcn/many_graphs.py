@@ -64,7 +64,8 @@ def graph_logits(
     """
     spark = sizes.sparkSession
     hours = np.arange(max(first_hour, WINDOW_HOURS), scaled.calendar.n_hours)
-    fits = (F.col("n_nodes") <= limit(spark, "replicatedNodes")) & (F.col("n_edges") <= limit(spark, "taskRows"))
+    most_nodes = min(limit(spark, "replicatedNodes"), limit(spark, "taskNodes"))
+    fits = (F.col("n_nodes") <= most_nodes) & (F.col("n_edges") <= limit(spark, "taskRows"))
 
     def of_large(graph: Row) -> DataFrame:
         own_nodes, own_edges = (rows.where(F.col("matrix_id") == graph.matrix_id) for rows in (nodes, edges))
