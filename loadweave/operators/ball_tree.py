@@ -7,7 +7,7 @@ both radii, no vector of one is within that angle of a vector of the other. One
    its consecutive rows. That repeats on the merged sums, in a new order each time, until little changes
    (locally ordered clustering; Meister and Bittner, 2018). There is no limit on the number of clusters.
 2. The vectors are laid out cluster by cluster and cut into blocks.
-3. Each cluster's part of a block gets the smallest ball around its mean that holds it.
+3. Each cluster's part of a block gets the smallest ball around its mean that holds it; a long part gets several.
 
 The balls are the input of the next level, which gathers more widely. A search goes down from the top:
 each level compares only the blocks whose balls met on the level above. The top level, which would not
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadweave.functions.matrices import in_tables, to_lists, to_matrix
+from loadweave.functions.matrices import in_slices, in_tables, take_rows, to_lists, to_matrix
 from loadweave.limits import parallelism
 from loadweave.operators.joins import Lookup
 from loadweave.operators.ordering import number_rows
@@ -53,12 +53,15 @@ def angle_of(cosines: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosines, -1.0, 1.0))
 
 
-def _leaders(units: np.ndarray, angle: float, n_pairs: int) -> np.ndarray:
+def _leaders(vectors: pa.ChunkedArray, angle: float, n_pairs: int) -> np.ndarray:
     """For each row, the row that gathers it: each one that is still free takes all free ones within the angle."""
-    leader = np.full(len(units), -1)
+    lengths = np.concatenate([np.linalg.norm(to_matrix(some), axis=1) for some in in_slices(vectors)])
+    leader = np.full(len(vectors), -1)
     while len(free := np.flatnonzero(leader < 0)):
         strip = free[: max(1, n_pairs // len(free))]
-        for row, is_alike in zip(strip, units[strip] @ units[free].T >= math.cos(angle)):
+        units = normalised(take_rows(vectors, strip))
+        alike = [units @ take_rows(vectors, some).T >= math.cos(angle) * lengths[some] for some in in_slices(free)]
+        for row, is_alike in zip(strip, np.hstack(alike)):
             if leader[row] < 0:
                 leader[free[is_alike & (leader[free] < 0)]] = row
                 leader[row] = row
@@ -87,13 +90,16 @@ def _merge_neighbours(sums: DataFrame, n_sums: int, block_rows: int, angle: floa
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_tables(batches, block_rows):
-            totals, ids = to_matrix(rows["total"]), rows["cluster"].to_numpy()
-            leader = _leaders(normalised(totals), angle, n_pairs)
+            totals, ids = rows["total"], rows["cluster"].to_numpy()
+            leader = _leaders(totals, angle, n_pairs)
             order = np.argsort(leader, kind="stable")
             leaders, starts = np.unique(leader[order], return_index=True)
             parts = pa.ListArray.from_arrays(np.append(starts, len(ids)).astype(np.int32), ids[order])
-            merged = to_lists(np.add.reduceat(totals[order], starts))
-            yield pa.record_batch({"cluster": ids[leaders], "total": merged, "parts": parts})
+            merged = np.zeros((len(leaders), len(totals[0])))
+            for places in in_slices(order):
+                own, firsts = np.unique(leader[places], return_index=True)
+                merged[np.searchsorted(leaders, own)] += np.add.reduceat(take_rows(totals, places), firsts)
+            yield pa.record_batch({"cluster": ids[leaders], "total": to_lists(merged), "parts": parts})
 
     n_blocks = math.ceil(n_sums / block_rows)
     n_tasks = max(min(n_blocks, parallelism(spark)), math.isqrt(n_blocks))
@@ -119,10 +125,12 @@ def _clusters(balls: DataFrame, n_balls: int, block_rows: int, angle: float) ->
 
 
 def _balls_of_block(block: pa.Table) -> pa.Table:
-    block = block.sort_by("cluster")
-    starts = np.unique(block["cluster"].to_numpy(), return_index=True)[1]
-    balls = enclosing_balls(to_matrix(block["centre"]), block["radius"].to_numpy(), starts)
-    return pa.table(balls | {"below": block["block"].take(starts)})
+    cluster, radius, parts = block["cluster"].to_numpy(), block["radius"].to_numpy(), []
+    for places in in_slices(np.argsort(cluster, kind="stable")):
+        starts = np.unique(cluster[places], return_index=True)[1]
+        balls = enclosing_balls(take_rows(block["centre"], places), radius[places], starts)
+        parts.append(pa.table(balls | {"below": block["block"].take(starts)}))
+    return pa.concat_tables(parts)
 
 
 @dataclass(frozen=True)

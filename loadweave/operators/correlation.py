@@ -3,13 +3,14 @@
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadweave.functions.matrices import to_lists, to_matrix
+from loadweave.functions.matrices import in_slices, to_lists, to_matrix
 from loadweave.functions.numbers import quantile_position, ratio
 from loadweave.limits import limit, parallelism
 from loadweave.operators.ball_tree import BallTree
@@ -119,11 +120,11 @@ class Correlations:
         """Unit profiles in blocks, and their number of tiles, for pairs from ``threshold`` up or ``at_most`` down."""
         to_unit_rows = self.unit_rows
 
-        @F.arrow_udf("array<double>")
-        def unit(profiles: pa.Array) -> pa.Array:
-            return to_lists(to_unit_rows(profiles))
+        def unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for some in chain.from_iterable(map(in_slices, batches)):
+                yield pa.record_batch({"meter_id": some["meter_id"], "centre": to_lists(to_unit_rows(some["profile"]))})
 
-        points = self.profiles.select("meter_id", unit("profile").alias("centre"))
+        points = self.profiles.mapInArrow(unit, "meter_id string, centre array<double>")
         tree = BallTree.build(points, self.block_meters, _FAMILY_ANGLE)
         beyond = math.inf if at_most is None else math.acos(at_most)
         placed, n_tiles = tree.tiling(math.acos(threshold), beyond).placed()
@@ -142,7 +143,7 @@ class Correlations:
     def nearest(self, count: int, threshold: float = EDGE_THRESHOLD) -> DataFrame:
         """The strongest edges of each ``meter_id``: ``rank``, ``neighbour_id``, ``r`` and whether it is ``mutual``.
 
-        Correlations are compared in single precision, and ties go to the smaller id. A tile keeps only each of
+        Correlations are compared in single precision, and ties go to the smaller id. A strip keeps only each of
         its meters' best, so even a family of a million meters is never written out as pairs.
         """
         if count < 1:

@@ -11,10 +11,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadweave.functions.matrices import to_matrix
+from loadweave.functions.matrices import take_rows, to_lists, to_matrix
 from loadweave.limits import limit, parallelism
 
 # A strip's products and their two index arrays, with room for temporaries.
@@ -76,13 +77,13 @@ class Pairs(NamedTuple):
 class Reducer(NamedTuple):
     """Turns each strip into columns of ``schema``. It only sees products that are ``at_least`` as given.
 
-    With ``both_ways`` every pair comes twice, so that a strip's row holds all of a meter's pairs in the tile.
+    With ``both_ways`` every pair comes twice, once with each of its meters as the row.
     """
 
     reduce: Callable[[Pairs], dict]
     schema: str
     at_least: float = -1.0
-    to_unit_rows: Callable[[pa.ChunkedArray], np.ndarray] = unit_rows
+    to_unit_rows: Callable[[pa.Array], np.ndarray] = unit_rows
     both_ways: bool = False
 
 
@@ -107,6 +108,21 @@ def strips_of(
             yield strip, columns[skipped:], vectors[strip] @ right[skipped:].T
 
 
+def _narrow_strips(
+    vectors: Callable[[np.ndarray], np.ndarray], block: np.ndarray, low: int, high: int, n_pairs: int, both_ways: bool
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Like ``strips_of``, but the columns are cut too, so that only the vectors of one strip are held at a time."""
+    width = 2 * math.isqrt(n_pairs) or 1
+    for first, second in sorted({(low, high), (high, low)}) if both_ways else [(low, high)]:
+        rows, columns = np.flatnonzero(block == first), np.flatnonzero(block == second)
+        for some in (columns[start : start + width] for start in range(0, len(columns), width)):
+            right, height = vectors(some), max(1, n_pairs // len(some))
+            for strip in (rows[start : start + height] for start in range(0, len(rows), height)):
+                skipped = np.searchsorted(some, strip[0]) if low == high and not both_ways else 0
+                if skipped < len(some):
+                    yield strip, some[skipped:], vectors(strip) @ right[skipped:].T
+
+
 def scan_groups(grouped: DataFrame, n_tiles: int, reducer: Reducer) -> DataFrame:
     """Reduce the pairs within each ``group`` of ``meter_id`` and ``profile``, which is cut into ``n_blocks``."""
     n_blocks = F.col("n_blocks")
@@ -119,10 +135,14 @@ def scan_blocks(placed: DataFrame, n_tiles: int, reducer: Reducer) -> DataFrame:
     n_pairs = strip_pairs(placed.sparkSession)
 
     def reduce_tile(tile: pa.Table, low: int, high: int) -> Iterator[dict]:
-        tile = tile.sort_by("meter_id")
-        ids, unit = tile["meter_id"].combine_chunks(), reducer.to_unit_rows(tile["profile"])
-        for rows, columns, products in strips_of(unit, tile["block"].to_numpy(), low, high, n_pairs, reducer.both_ways):
-            r = np.clip(products, -1.0, 1.0)
+        order = pc.sort_indices(tile["meter_id"]).to_numpy().astype(np.intp)
+        ids, block = tile["meter_id"].combine_chunks().take(order), tile["block"].to_numpy()[order]
+
+        def unit(places: np.ndarray) -> np.ndarray:
+            return reducer.to_unit_rows(to_lists(take_rows(tile["profile"], order[places])))
+
+        for rows, columns, products in _narrow_strips(unit, block, low, high, n_pairs, reducer.both_ways):
+            r = np.clip(products, -1.0, 1.0, out=products)
             wanted = reaches(r, reducer.at_least)
             if low == high:
                 wanted &= rows[:, None] != columns if reducer.both_ways else rows[:, None] < columns
