@@ -7,7 +7,12 @@ import numpy as np
 import pyarrow as pa
 
 from loadweave.functions.matrices import to_lists
+from loadweave.models.gcn import sample_parallel
+from loadweave.models.gcn.network import Network
+from loadweave.models.gcn.strips import StripSample
 from loadweave.operators import ball_tree, pair_tiles
+from loadweave.operators.strip_matrix import StripMatrix
+from tests.test_strips import UPDATE, entries_with_a_hub
 
 
 def with_peak_bytes(work):
@@ -40,3 +45,17 @@ def test_a_block_is_enclosed_without_a_copy_of_it():
     angles = ball_tree.angle_of(units @ np.array(balls["centre"].to_pylist()).T)
     assert (angles <= balls["radius"].to_numpy() + 1e-9).any(axis=1).all()
     assert peak < units.nbytes / 2
+
+
+def test_an_update_holds_little_more_than_the_outputs_of_the_layers():
+    n_nodes, network = 30_000, Network.random(64, 3, 0.3, seed=0)
+    sample = StripSample(StripMatrix.of(*entries_with_a_hub(n_nodes), n_nodes))
+    sample.load(UPDATE, np.ones((n_nodes, 1, 24), np.float32), None)
+    _, peak = with_peak_bytes(lambda: sample.accumulate(network, network.no_totals(UPDATE)))
+    assert peak < 1.5 * (3 * 64 * 4 * n_nodes)
+
+
+def test_slabs_are_unpacked_one_at_a_time():
+    rows = pa.record_batch({"slab": range(10), "loads": [bytes(10**6)] * 10, "labels": pa.nulls(10, pa.binary())})
+    sizes, peak = with_peak_bytes(lambda: [len(loads) for _, loads, _ in sample_parallel._slabs_in([rows])])
+    assert sizes == [10**6] * 10 and peak < 4 * 10**6
