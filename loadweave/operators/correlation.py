@@ -183,7 +183,7 @@ class Correlations:
         to_unit_rows = self.unit_rows
 
         def sums_by_hour(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for unit in (to_unit_rows(batch["profile"]) for batch in batches):
+            for unit in (to_unit_rows(some) for batch in batches for some in in_slices(batch["profile"])):
                 sums = {"total": unit.sum(axis=0), "diagonal": np.square(unit).sum(axis=0)}
                 yield pa.record_batch({"hour": np.arange(unit.shape[1])} | sums)
 

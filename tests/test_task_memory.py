@@ -11,6 +11,7 @@ from loadweave.models.gcn import sample_parallel
 from loadweave.models.gcn.network import Network
 from loadweave.models.gcn.strips import StripSample
 from loadweave.operators import ball_tree, pair_tiles
+from loadweave.operators.correlation import Correlations
 from loadweave.operators.strip_matrix import StripMatrix
 from tests.test_strips import UPDATE, entries_with_a_hub
 
@@ -59,3 +60,13 @@ def test_slabs_are_unpacked_one_at_a_time():
     rows = pa.record_batch({"slab": range(10), "loads": [bytes(10**6)] * 10, "labels": pa.nulls(10, pa.binary())})
     sizes, peak = with_peak_bytes(lambda: [len(loads) for _, loads, _ in sample_parallel._slabs_in([rows])])
     assert sizes == [10**6] * 10 and peak < 4 * 10**6
+
+
+def test_the_mean_correlation_is_summed_without_a_copy_of_a_batch(spark):
+    correlations = mock.Mock(unit_rows=pair_tiles.unit_rows, n_meters=0, n_pairs=0)
+    Correlations.summary(correlations)
+    sums_by_hour = correlations.profiles.select().mapInArrow.call_args.args[0]
+    profiles = to_lists(np.random.default_rng(0).normal(size=(10_000, 200)))
+    parts, peak = with_peak_bytes(lambda: list(sums_by_hour([pa.record_batch({"profile": profiles})])))
+    np.testing.assert_allclose(sum(part["total"].to_numpy() for part in parts), pair_tiles.unit_rows(profiles).sum(0))
+    assert peak < profiles.nbytes / 2
