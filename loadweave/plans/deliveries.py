@@ -95,20 +95,23 @@ class LatestReadings:
     def __init__(self, store: Store):
         self.store = store
         schema = f"{SCHEMAS['meter_readings']}, first_received_at timestamp_ntz"
-        self.table = MergeTable(store, "readings", schema, day_number(F.col("ts")), self._keep_latest)
+        self.table = MergeTable(store, "readings", schema, day_number(F.col("ts")), self._keep_latest, arranged=True)
 
     def upsert(self, delivery: int, readings: DataFrame) -> None:
         """Apply a delivery, unless one with this number was already applied. Order does not matter."""
         if self.table.has_applied(delivery):
             return
         self.store.write(f"quarantine/delivery-{delivery}", readings.where(~hourly.is_placeable()))
-        cleaned = {"kw": finite_or_null(F.col("kw")), "first_received_at": F.col("received_at")}
-        self.table.merge(delivery, self._keep_latest(readings.where(hourly.is_placeable()).withColumns(cleaned)))
+        cleaned = readings.where(hourly.is_placeable()).withColumn("kw", finite_or_null(F.col("kw")))
+        self.table.merge(delivery, self._keep_latest(cleaned, "received_at"))
 
     @staticmethod
-    def _keep_latest(rows: DataFrame) -> DataFrame:
-        keys = rows.groupBy("meter_id", "ts").agg(
-            F.max(F.struct("received_at", "kw")).alias("latest"), F.min("first_received_at").alias("first_received_at")
+    def _keep_latest(rows: DataFrame, first_arrival: str = "first_received_at") -> DataFrame:
+        """One shuffle groups the rows and lays them out by day. Few keys repeat, so none are combined before it."""
+        key = ["day", "meter_id", "ts"]
+        placed = rows.withColumn("day", day_number(F.col("ts"))).repartitionByRange(*key)
+        keys = placed.groupBy(key).agg(
+            F.max(F.struct("received_at", "kw")).alias("latest"), F.min(first_arrival).alias("first_received_at")
         )
         return keys.select("meter_id", "ts", "latest.*", "first_received_at")
 

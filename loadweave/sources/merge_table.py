@@ -35,7 +35,8 @@ class MergeTable:
     """``combine`` reduces rows to one per key, in any grouping. ``partition`` computes a key's partition.
 
     Changes are numbered by the caller. With ``in_order``, as for the batches of a stream, numbers only
-    rise, and the table remembers just the last.
+    rise, and the table remembers just the last. With ``arranged``, changes and the results of ``combine``
+    come laid out by partition, and are written without another shuffle.
     """
 
     def __init__(
@@ -47,6 +48,7 @@ class MergeTable:
         combine: Callable[[DataFrame], DataFrame],
         *,
         in_order: bool = False,
+        arranged: bool = False,
     ):
         self.store = store.child(name)
         self.schema = schema
@@ -54,6 +56,7 @@ class MergeTable:
         self.partition = partition.alias(_PART)
         self.combine = combine
         self.in_order = in_order
+        self.arranged = arranged
         empty = {"changes": {}, "layers": {}, "last_added": [], "basis": None}
         self.manifest = self.store.read_json("manifest") if self.store.has("manifest") else empty
 
@@ -99,7 +102,8 @@ class MergeTable:
         return {name.partition("=")[2]: files.join("data", version, name) for name in names if name.startswith(_PART)}
 
     def _write(self, rows: DataFrame) -> dict[str, dict]:
-        placed = rows.select(*self.columns, self.partition).hint("rebalance", _PART)
+        placed = rows.select(*self.columns, self.partition)
+        placed = placed if self.arranged else placed.hint("rebalance", _PART)
         path = self.store.export("data", placed, "parquet", partition_by=[_PART], compression="zstd")
         return {
             key: {"folder": folder, "bytes": files.size(self.store.spark, files.join(self.store.root, folder))}
