@@ -1,6 +1,7 @@
 """What a task allocates beside the rows that it is handed."""
 
 import tracemalloc
+from dataclasses import replace
 from unittest import mock
 
 import numpy as np
@@ -70,3 +71,12 @@ def test_the_mean_correlation_is_summed_without_a_copy_of_a_batch(spark):
     parts, peak = with_peak_bytes(lambda: list(sums_by_hour([pa.record_batch({"profile": profiles})])))
     np.testing.assert_allclose(sum(part["total"].to_numpy() for part in parts), pair_tiles.unit_rows(profiles).sum(0))
     assert peak < profiles.nbytes / 2
+
+
+def test_a_layer_is_written_straight_into_its_room():
+    n_nodes, network = 4096, replace(Network.random(64, 3, 0.3, seed=0), uses_edges=False)
+    sample = StripSample(StripMatrix.of(*entries_with_a_hub(n_nodes), n_nodes))
+    sample.load(UPDATE._replace(step=None), np.ones((n_nodes, 1, 24), np.float32), None)
+    expected = sample.logits(network)
+    found, peak = with_peak_bytes(lambda: sample.logits(network))
+    assert (found == expected).all() and peak < (2048 * 64 * 4) / 2
