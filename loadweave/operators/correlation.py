@@ -221,27 +221,30 @@ class Correlations:
         percents = sorted(percents)
         thresholds = (np.array(percents) / 100).astype(np.float32)
 
-        def ends_by_level(pairs: Pairs) -> dict:
-            level = np.searchsorted(thresholds, pairs.r.astype(np.float32), "right") - 1
-            ends = np.bincount(np.concatenate([end * len(thresholds) + level for end in pairs.ends()]))
-            meter, reached = np.divmod(np.flatnonzero(ends), len(thresholds))
-            return {"meter_id": pairs.meter_ids.take(meter), "level": reached, "n": ends[ends > 0]}
+        def tally(pairs: Pairs) -> dict:
+            """The highest level that each meter reaches. The strongest meter also carries every level's edges."""
+            r, places = pairs.masked(), np.append(pairs.rows, pairs.columns)
+            best = np.searchsorted(thresholds, np.append(r.max(axis=1), r.max(axis=0)), "right") - 1
+            levels, linked = np.arange(best.max() + 1), np.flatnonzero(best >= 0)
+            n_edges = -np.diff([np.count_nonzero(r >= threshold) for threshold in thresholds[levels]], append=0)
+            ids = pairs.meter_ids.take(places[np.append(np.full(len(levels), best.argmax()), linked)])
+            return {"meter_id": ids, "level": np.append(levels, best[linked]), "n": np.pad(n_edges, (0, len(linked)))}
 
         def figures(level: int, percent: int) -> Column:
-            n_edges = F.coalesce(F.shiftright(F.sum(f"degree_{level}"), 1), F.lit(0))
+            n_edges = F.coalesce(F.sum(f"edges_{level}"), F.lit(0))
             return F.struct(
                 F.lit(percent).alias("threshold_percent"),
                 F.lit(self.n_meters).cast("long").alias("n_nodes"),
                 n_edges.alias("n_edges"),
                 ratio(n_edges, F.lit(self.n_pairs)).alias("density"),
-                (self.n_meters - F.count(f"degree_{level}")).alias("n_isolated"),
+                (self.n_meters - F.count(f"edges_{level}")).alias("n_isolated"),
             )
 
-        ends = self._scan_strong(Reducer(ends_by_level, "meter_id string, level bigint, n bigint", thresholds[0]))
-        degrees = ends.groupBy("meter_id").agg(
-            *(F.sum(F.when(ends.level >= level, ends.n)).alias(f"degree_{level}") for level in range(len(percents)))
+        ends = self._scan_strong(Reducer(tally, "meter_id string, level bigint, n bigint", thresholds[0]))
+        meters = ends.groupBy("meter_id").agg(
+            *(F.sum(F.when(ends.level >= level, ends.n)).alias(f"edges_{level}") for level in range(len(percents)))
         )
-        table = degrees.agg(F.array(*(figures(*entry) for entry in enumerate(percents))).alias("table"))
+        table = meters.agg(F.array(*(figures(*entry) for entry in enumerate(percents))).alias("table"))
         return table.select(F.inline("table"))
 
     def estimated_quantiles(
@@ -254,8 +257,9 @@ class Correlations:
         """
 
         def summarise(pairs: Pairs) -> dict:
-            ends = np.unique(np.linspace(0, len(pairs.r), _SUMMARY_POINTS + 1).astype(np.int64))
-            return {"value": np.sort(pairs.r)[(ends[:-1] + ends[1:]) // 2], "n": np.diff(ends)}
+            rising = np.sort(pairs.r)
+            ends = np.unique(np.linspace(0, len(rising), _SUMMARY_POINTS + 1).astype(np.int64))
+            return {"value": rising[(ends[:-1] + ends[1:]) // 2], "n": np.diff(ends)}
 
         n_groups = max(1, self.n_meters // group_meters)
         summaries = self._scan_random_groups(Reducer(summarise, "value double, n bigint"), n_groups, seed)

@@ -42,13 +42,22 @@ def reaches(r: np.ndarray, threshold: float) -> np.ndarray:
 
 
 class Pairs(NamedTuple):
-    """A strip of a tile: the products ``r`` of the ``wanted`` cells between its rows and columns."""
+    """A strip of a tile: the ``products`` of its rows and columns, of which the ``wanted`` cells are its pairs."""
 
     meter_ids: pa.Array
     rows: np.ndarray
     columns: np.ndarray
     wanted: np.ndarray
-    r: np.ndarray
+    products: np.ndarray
+
+    @property
+    def r(self) -> np.ndarray:
+        """A copy of the pairs' products."""
+        return self.products[self.wanted]
+
+    def masked(self) -> np.ndarray:
+        """All cells in single precision, with minus infinity in those that are not wanted."""
+        return np.where(self.wanted, self.products.astype(np.float32), -np.inf)
 
     def ends(self) -> tuple[np.ndarray, np.ndarray]:
         """Each pair's two places in ``meter_ids``, that of the smaller id first."""
@@ -147,7 +156,7 @@ def scan_blocks(placed: DataFrame, n_tiles: int, reducer: Reducer) -> DataFrame:
             if low == high:
                 wanted &= rows[:, None] != columns if reducer.both_ways else rows[:, None] < columns
             if wanted.any():
-                yield reducer.reduce(Pairs(ids, rows, columns, wanted, r[wanted]))
+                yield reducer.reduce(Pairs(ids, rows, columns, wanted, r))
 
     meters = placed.select("group", "meter_id", "profile", "block", "partners")
     return map_tiles(meters, n_tiles, reduce_tile, reducer.schema)

@@ -80,3 +80,20 @@ def test_a_layer_is_written_straight_into_its_room():
     expected = sample.logits(network)
     found, peak = with_peak_bytes(lambda: sample.logits(network))
     assert (found == expected).all() and peak < (2048 * 64 * 4) / 2
+
+
+def crowded_strip():
+    """A strip of a large family: all its pairs are wanted."""
+    products = np.random.default_rng(0).uniform(0.5, 1, (512, 2048))
+    ids = pa.array([f"{number:05d}" for number in range(2560)])
+    return pair_tiles.Pairs(ids, np.arange(512), np.arange(512, 2560), products > 0, products)
+
+
+def test_a_sweep_counts_a_strip_without_listing_its_pairs(spark):
+    correlations, pairs = mock.Mock(n_meters=0, n_pairs=0), crowded_strip()
+    correlations._scan_strong.side_effect = lambda reducer: spark.createDataFrame([], reducer.schema)
+    Correlations.threshold_sweep(correlations, [50, 75])
+    found, peak = with_peak_bytes(lambda: correlations._scan_strong.call_args.args[0].reduce(pairs))
+    n_strong = pair_tiles.reaches(pairs.r, 0.75).sum()
+    assert np.bincount(found["level"], found["n"]).tolist() == [pairs.r.size - n_strong, n_strong]
+    assert peak < 1.5 * pairs.r.nbytes
