@@ -77,6 +77,20 @@ def enclosing_balls(centres: np.ndarray, radii: np.ndarray, starts: np.ndarray)
     return {"centre": to_lists(middles), "radius": np.maximum.reduceat(reach, starts)}
 
 
+def _merged(rows: pa.Table, leader: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The rows added up by their leaders, a few of those at a time, as there may be as many as rows."""
+    totals, ids, by_leader = rows["total"], rows["cluster"].to_numpy(), np.argsort(leader, kind="stable")
+    for leaders in in_slices(np.unique(leader)):
+        order = by_leader[np.isin(leader[by_leader], leaders)]
+        starts = np.append(np.searchsorted(leader[order], leaders), len(order))
+        parts = pa.ListArray.from_arrays(starts.astype(np.int32), ids[order])
+        merged = np.zeros((len(leaders), len(totals[0])))
+        for places in in_slices(order):
+            own, firsts = np.unique(leader[places], return_index=True)
+            merged[np.searchsorted(leaders, own)] += np.add.reduceat(take_rows(totals, places), firsts)
+        yield pa.record_batch({"cluster": ids[leaders], "total": to_lists(merged), "parts": parts})
+
+
 def _merge_neighbours(sums: DataFrame, n_sums: int, block_rows: int, angle: float, seed: int) -> DataFrame:
     """One round of merging: each new ``cluster`` with its ``total`` and its ``parts``, at most a block of them."""
     spark = sums.sparkSession
@@ -90,16 +104,7 @@ def _merge_neighbours(sums: DataFrame, n_sums: int, block_rows: int, angle: floa
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_tables(batches, block_rows):
-            totals, ids = rows["total"], rows["cluster"].to_numpy()
-            leader = _leaders(totals, angle, n_pairs)
-            order = np.argsort(leader, kind="stable")
-            leaders, starts = np.unique(leader[order], return_index=True)
-            parts = pa.ListArray.from_arrays(np.append(starts, len(ids)).astype(np.int32), ids[order])
-            merged = np.zeros((len(leaders), len(totals[0])))
-            for places in in_slices(order):
-                own, firsts = np.unique(leader[places], return_index=True)
-                merged[np.searchsorted(leaders, own)] += np.add.reduceat(take_rows(totals, places), firsts)
-            yield pa.record_batch({"cluster": ids[leaders], "total": to_lists(merged), "parts": parts})
+            yield from _merged(rows, _leaders(rows["total"], angle, n_pairs))
 
     n_blocks = math.ceil(n_sums / block_rows)
     n_tasks = max(min(n_blocks, parallelism(spark)), math.isqrt(n_blocks))

@@ -61,8 +61,9 @@ class Pairs(NamedTuple):
 
     def ends(self) -> tuple[np.ndarray, np.ndarray]:
         """Each pair's two places in ``meter_ids``, that of the smaller id first."""
-        row, column = np.nonzero(self.wanted)
-        return np.minimum(self.rows[row], self.columns[column]), np.maximum(self.rows[row], self.columns[column])
+        sides = self.rows.astype(np.int32)[:, None], self.columns.astype(np.int32)
+        one, other = (np.broadcast_to(places, self.wanted.shape)[self.wanted] for places in sides)
+        return np.minimum(one, other), np.maximum(one, other, out=other)
 
     def named(self) -> dict:
         """The columns ``src``, ``dst`` and ``r``."""

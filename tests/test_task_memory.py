@@ -97,3 +97,20 @@ def test_a_sweep_counts_a_strip_without_listing_its_pairs(spark):
     n_strong = pair_tiles.reaches(pairs.r, 0.75).sum()
     assert np.bincount(found["level"], found["n"]).tolist() == [pairs.r.size - n_strong, n_strong]
     assert peak < 1.5 * pairs.r.nbytes
+
+
+def test_the_ends_of_a_strips_edges_take_little_more_room_than_its_products():
+    pairs = crowded_strip()
+    (first, second), peak = with_peak_bytes(pairs.ends)
+    assert (first == pairs.rows.repeat(2048)).all() and (second == np.tile(pairs.columns, 512)).all()
+    assert peak < 2 * pairs.r.nbytes
+
+
+def test_a_block_of_small_clusters_is_merged_without_a_copy_of_it():
+    totals, number = np.random.default_rng(0).normal(size=(12_000, 200)), np.arange(12_000)
+    rows, leader = pa.table({"cluster": number, "total": to_lists(totals)}), number % 11_000
+    merged = pa.Table.from_batches(ball_tree._merged(rows, leader))
+    assert merged["parts"].to_pylist() == [[*range(first, 12_000, 11_000)] for first in range(11_000)]
+    assert merged["total"][999].as_py() == (totals[999] + totals[11_999]).tolist()
+    _, peak = with_peak_bytes(lambda: sum(map(len, ball_tree._merged(rows, leader))))
+    assert peak < totals.nbytes / 3
