@@ -4,6 +4,7 @@ Its steps hand over through stored tables, so a run that stopped can be finished
 files. Hours and samples are split in time order, or each at random within their classes.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loadweave.errors import DataError
 from loadweave.functions.arrays import array_sum
+from loadweave.limits import limit
 from loadweave.operators import scaling, splits
 from loadweave.operators.calendar import SPLITS, WINDOW_HOURS
 from loadweave.operators.hourly import hourly_means, series_of_loads
@@ -100,13 +102,21 @@ def stored_scaled_series(store: Store) -> MeterSeries:
 def write_scaled(store: Store, scaled: MeterSeries) -> DataFrame:
     """Store the scaled table in time order, as a whole and with one folder per split, from one shuffle.
 
-    All hours have equally many rows, so equal stretches of time need no sampling to balance the tasks.
+    All hours have equally many rows, so equal stretches of time need no sampling to balance the tasks. They are
+    short enough to be sorted without spilling. Labels that can be broadcast are added only after the shuffle.
     """
-    table = scaled.calendar.join(scaled.rows("load_kw", "scaled"), stored(store, "labels").drop("hour_ts"))
-    n_tasks, order = task_count(table), ["hour_ts", "meter_id"]
-    stretch = (F.col("hour_index") / scaled.calendar.n_hours * n_tasks).cast("int")
+    calendar, labels = scaled.calendar, stored(store, "labels").drop("hour_ts")
+    loads = scaled.rows("load_kw", "scaled").drop("hour_ts")
+    for_memory = min(math.ceil(scaled.n_meters * calendar.n_hours / limit(store.spark, "taskRows")), calendar.n_hours)
+    n_tasks, order = max(task_count(loads), for_memory), ["hour_ts", "meter_id"]
+    stretch = F.expr(f"int(bigint(hour_index) * {n_tasks} div {calendar.n_hours})")
+    if calendar.can_broadcast(labels):
+        table = calendar.join(loads.repartitionById(n_tasks, stretch), labels)
+    else:
+        table = calendar.join(loads, labels).repartitionById(n_tasks, stretch)
     columns = ["meter_id", "hour_ts", "load_kw", "load_total_kw", "label", "split", "scaled"]
-    in_order = table.repartitionById(n_tasks, stretch).sortWithinPartitions(order).select(columns).persist()
+    dated = table.withColumn("hour_ts", calendar.time_of(F.col("hour_index")))
+    in_order = dated.select(columns).sortWithinPartitions(order).persist()
     try:
         store.write("scaled", in_order)
         return store.write("scaled_by_split", in_order.sortWithinPartitions("split", *order), partition_by=["split"])

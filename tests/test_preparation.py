@@ -4,6 +4,8 @@ from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from loadweave.errors import DataError
@@ -123,3 +125,15 @@ def test_plain_split_files_become_keyed_tables(spark, tmp_path):
 
     with pytest.raises(DataError, match="test file lacks the columns.*MT_kind"):
         interchange.import_split_files(spark, land(folder, test=["MT_001,label", "1,1"]))
+
+
+def test_the_scaled_table_is_sorted_in_stretches_of_bounded_size(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.loadweave.taskRows", 40)
+    land(tmp_path / "load_export_lines", only=export_lines("AB", range(200)))
+    store = Store(session, tmp_path / "prepared")
+    preparation.preprocess_load_exports(session, tmp_path, store.root, in_time_order=True)
+    parts = [pq.read_table(part) for part in sorted(Path(store.path("scaled")).glob("part-*"))]
+    assert [len(part) for part in parts] == [40] * 10
+    whole = pa.concat_tables(parts)
+    assert whole == whole.sort_by([("hour_ts", "ascending"), ("meter_id", "ascending")])
