@@ -46,9 +46,13 @@ def _counted_values(kept_bins: np.ndarray) -> Reducer:
     """Counts each ``value`` in the kept bins. The middle of any other ``bin`` stands for all its values."""
 
     def count_values(pairs: Pairs) -> dict:
-        bin_no = _bin_of(pairs.r)
-        values, n = np.unique(pairs.r[kept_bins[bin_no]], return_counts=True)
-        others = np.bincount(bin_no, minlength=len(kept_bins)) * ~kept_bins
+        others, kept = np.zeros(len(kept_bins), np.int64), []
+        for r in pairs.r_in_parts():
+            bin_no = _bin_of(r)
+            kept.append(r[kept_bins.take(bin_no)])
+            others += np.bincount(bin_no, minlength=len(kept_bins))
+        others[kept_bins] = 0
+        values, n = np.unique(np.concatenate(kept), return_counts=True)
         values = np.append(values, (np.flatnonzero(others) + 0.5) / (_HISTOGRAM_BINS / 2) - 1)
         return {"bin": _bin_of(values), "value": values, "n": np.append(n, others[others > 0])}
 

@@ -20,6 +20,8 @@ from loadweave.limits import limit, parallelism
 
 # A strip's products and their two index arrays, with room for temporaries.
 _BYTES_PER_PAIR = 64
+# So many products and their temporaries stay in the processor's cache.
+_PART_PAIRS = 2**16
 
 
 def unit_rows(profiles: pa.Array | pa.ChunkedArray, n_zeros: int = 0) -> np.ndarray:
@@ -55,6 +57,12 @@ class Pairs(NamedTuple):
         """A copy of the pairs' products."""
         return self.products[self.wanted]
 
+    def r_in_parts(self) -> Iterator[np.ndarray]:
+        """``r``, a few rows at a time."""
+        step = max(1, _PART_PAIRS // len(self.columns))
+        for start in range(0, len(self.rows), step):
+            yield self.products[start : start + step][self.wanted[start : start + step]]
+
     def masked(self) -> np.ndarray:
         """All cells in single precision, with minus infinity in those that are not wanted."""
         return np.where(self.wanted, self.products.astype(np.float32), -np.inf)

@@ -11,7 +11,7 @@ from loadweave.functions.matrices import to_lists
 from loadweave.models.gcn import sample_parallel
 from loadweave.models.gcn.network import Network
 from loadweave.models.gcn.strips import StripSample
-from loadweave.operators import ball_tree, pair_tiles
+from loadweave.operators import ball_tree, correlation, pair_tiles
 from loadweave.operators.correlation import Correlations
 from loadweave.operators.strip_matrix import StripMatrix
 from tests.test_strips import UPDATE, entries_with_a_hub
@@ -114,3 +114,12 @@ def test_a_block_of_small_clusters_is_merged_without_a_copy_of_it():
     assert merged["total"][999].as_py() == (totals[999] + totals[11_999]).tolist()
     _, peak = with_peak_bytes(lambda: sum(map(len, ball_tree._merged(rows, leader))))
     assert peak < totals.nbytes / 3
+
+
+def test_a_strip_is_counted_by_bins_without_a_copy_of_it():
+    pairs, kept_bins = crowded_strip(), np.arange(correlation._HISTOGRAM_BINS + 1) == 14_000
+    found, peak = with_peak_bytes(lambda: correlation._counted_values(kept_bins).reduce(pairs))
+    bin_no = correlation._bin_of(pairs.r)
+    assert (np.bincount(found["bin"], found["n"]) == np.bincount(bin_no)).all()
+    assert found["value"][found["bin"] == 14_000].tolist() == sorted(pairs.r[bin_no == 14_000])
+    assert peak < pairs.r.nbytes / 2
