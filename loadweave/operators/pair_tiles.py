@@ -80,16 +80,14 @@ class Pairs(NamedTuple):
 
     def strongest(self, count: int) -> dict:
         """Each row's ``meter_id`` with its first few ``neighbour_id`` and ``r``: by single-precision r, then by id."""
-        r, own, picks = np.zeros(self.wanted.shape), np.arange(len(self.rows)), []
-        r[self.wanted] = self.r
-        left = np.where(self.wanted, r.astype(np.float32), -np.inf)
+        left, own, picks = self.masked(), np.arange(len(self.rows)), []
         for _ in range(min(count, len(self.columns))):
             best = left.argmax(axis=1)
             picks.append(np.column_stack([own, best])[left[own, best] > -np.inf])
             left[own, best] = -np.inf
         row, column = np.concatenate(picks).T
         ends = self.meter_ids.take(self.rows[row]), self.meter_ids.take(self.columns[column])
-        return {"meter_id": ends[0], "neighbour_id": ends[1], "r": r[row, column]}
+        return {"meter_id": ends[0], "neighbour_id": ends[1], "r": self.products[row, column]}
 
 
 class Reducer(NamedTuple):

@@ -123,3 +123,10 @@ def test_a_strip_is_counted_by_bins_without_a_copy_of_it():
     assert (np.bincount(found["bin"], found["n"]) == np.bincount(bin_no)).all()
     assert found["value"][found["bin"] == 14_000].tolist() == sorted(pairs.r[bin_no == 14_000])
     assert peak < pairs.r.nbytes / 2
+
+
+def test_the_strongest_pairs_are_picked_without_rebuilding_the_strip():
+    pairs = crowded_strip()
+    found, peak = with_peak_bytes(lambda: pairs.strongest(2))
+    np.testing.assert_allclose(found["r"].reshape(2, -1).T, -np.sort(-pairs.products)[:, :2], atol=1e-7)
+    assert peak < 1.5 * pairs.r.nbytes
