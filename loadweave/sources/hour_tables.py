@@ -12,7 +12,8 @@ _HOURS_PER_PARTITION = 24 * 366
 
 def sums_table(store: Store, name: str) -> MergeTable:
     """A table of ``hourly_sums``, partitioned by day."""
-    return MergeTable(store, name, SUMS_SCHEMA, day_of_hour(F.col("hour")), merge_sums, in_order=True)
+    day = day_of_hour(F.col("hour"))
+    return MergeTable(store, name, SUMS_SCHEMA, day, merge_sums, in_order=True, key=["meter_id", "hour"])
 
 
 def hour_table(store: Store, name: str, columns: str) -> UpsertTable:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadweave.limits import limit
 from loadweave.operators.staging import small_frame
 from loadweave.sources import files
 from loadweave.sources.store import Store
@@ -19,6 +20,10 @@ from loadweave.sources.store import Store
 MOST_LAYERS = 8
 
 _PART = "part"
+# A layer is merely amended if it is this many times as large as all others of its partition together.
+_AMENDED_RATIO = 4
+# What a 64-bit hash takes in a broadcast table.
+_BYTES_PER_HASH = 48
 
 
 def _compaction_start(layers: Sequence[dict]) -> int:
@@ -31,12 +36,18 @@ def _compaction_start(layers: Sequence[dict]) -> int:
     return next((start for start, size in enumerate(sizes) if size <= sum(sizes[start + 1 :])), len(sizes) - 2)
 
 
+def _is_amended(by_size: Sequence[dict]) -> bool:
+    """Whether the last of a partition's layers holds nearly all of it."""
+    return _AMENDED_RATIO * sum(layer["bytes"] for layer in by_size[:-1]) <= by_size[-1]["bytes"]
+
+
 class MergeTable:
     """``combine`` reduces rows to one per key, in any grouping. ``partition`` computes a key's partition.
 
     Changes are numbered by the caller. With ``in_order``, as for the batches of a stream, numbers only
     rise, and the table remembers just the last. With ``arranged``, changes and the results of ``combine``
-    come laid out by partition, and are written without another shuffle.
+    come laid out by partition, and are written without another shuffle. Given the ``key`` columns, reading
+    does not shuffle a large layer for the sake of a few late rows.
     """
 
     def __init__(
@@ -49,6 +60,7 @@ class MergeTable:
         *,
         in_order: bool = False,
         arranged: bool = False,
+        key: Sequence[str] = (),
     ):
         self.store = store.child(name)
         self.schema = schema
@@ -57,6 +69,7 @@ class MergeTable:
         self.combine = combine
         self.in_order = in_order
         self.arranged = arranged
+        self.key = key
         empty = {"changes": {}, "layers": {}, "last_added": [], "basis": None}
         self.manifest = self.store.read_json("manifest") if self.store.has("manifest") else empty
 
@@ -85,8 +98,24 @@ class MergeTable:
         stored = self.manifest["layers"]
         wanted = [layers for key, layers in stored.items() if partitions is None or int(key) in partitions]
         settled = self._scan(layers[0] for layers in wanted if len(layers) == 1)
-        layered = [layer for layers in wanted if len(layers) > 1 for layer in layers]
-        return settled.unionByName(self.combine(self._scan(layered)).select(self.columns)) if layered else settled
+        layered = [layers for layers in wanted if len(layers) > 1]
+        return settled.unionByName(self._combined(layered)) if layered else settled
+
+    def _combined(self, partitions: Sequence[list[dict]]) -> DataFrame:
+        """One row per key of these partitions. Of an amended layer, only the keys that others have too are shuffled."""
+        by_size = (sorted(layers, key=lambda layer: layer["bytes"]) for layers in partitions)
+        amended = [layers for layers in by_size if self.key and _is_amended(layers)]
+        layers = [layer for layers in partitions for layer in layers]
+        amendments = self._scan(layer for layers in amended for layer in layers[:-1])
+        if not amended or amendments.count() * _BYTES_PER_HASH > limit(self.store.spark, "broadcastBytes"):
+            return self.combine(self._scan(layers)).select(self.columns)
+        largest = {layers[-1]["folder"]: layers[-1] for layers in amended}
+        large, others = self._scan(largest.values()), [layer for layer in layers if layer["folder"] not in largest]
+        # A collision only sends one more row through ``combine``.
+        hashes = F.broadcast(amendments.select(F.xxhash64(*self.key).alias("amended_hash")))
+        matches = F.xxhash64(*self.key) == F.col("amended_hash")
+        combined = self.combine(large.join(hashes, matches, "semi").unionByName(self._scan(others)))
+        return large.join(hashes, matches, "anti").unionByName(combined.select(self.columns))
 
     def read_outermost(self) -> DataFrame:
         """All layers of the lowest and the highest partition, uncombined: enough to find the table's extent."""
